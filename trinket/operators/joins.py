@@ -1,0 +1,84 @@
+"""Left joins to a table with one row per key that hold up when one key has most of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trinket.sources.scratch import checkpoint
+
+MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 << 20
+
+HOT_KEY_ROWS = 100_000
+_SAMPLE_FRACTION = 0.001
+_MAX_SALTED_KEYS = 1000
+_MAX_SALTS = 1024
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    tasks: int | None = None,
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Add the columns of ``table``, which has at most one row per key, to all ``rows``.
+
+    Adaptive execution cannot split a skewed join whose other side comes straight from an
+    aggregation, so hot keys are salted here: their rows stay as spread as they arrive, and their
+    one table row is repeated for each salt. A sample decides which keys are hot; it shapes the
+    plan and never the result. It costs a pass over the keys, so ``rows`` should be cheap to scan.
+
+    ``tasks`` fixes the number of join tasks. Use it when costly work follows, as Spark would
+    otherwise size the tasks by bytes alone.
+    """
+    keys = list(keys)
+    columns = _joined_columns(rows, table, keys)
+    if hot_hashes := _hot_key_hashes(rows, keys, hot_key_rows):
+        most_salts = min(4 * shuffle_partitions(rows), _MAX_SALTS)
+        salts = F.when(F.xxhash64(*keys).isin(hot_hashes), most_salts).otherwise(1)
+        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys.append("_salt")
+    if tasks:
+        rows, table = rows.repartition(tasks, *keys), table.repartition(tasks, *keys)
+    return rows.join(table, keys, "left").select(columns)
+
+
+def lookup_small(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """``lookup`` for a table that is usually small, such as one with a row per class.
+
+    The table is computed and measured first. If it is small it is broadcast and ``rows`` are not
+    shuffled at all; otherwise it is joined like any other.
+    """
+    keys = list(keys)
+    table = checkpoint(table)
+    row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    count, size = table.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
+    if count > max_rows or size > MAX_BROADCAST_BYTES:
+        return lookup(rows, table, keys)
+    return rows.join(F.broadcast(table), keys, "left").select(_joined_columns(rows, table, keys))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions a shuffle has in this session."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _joined_columns(rows: DataFrame, table: DataFrame, keys: list[str]) -> list[str]:
+    return rows.columns + [name for name in table.columns if name not in keys]
+
+
+def _hot_key_hashes(rows: DataFrame, keys: list[str], hot_key_rows: int) -> list[int]:
+    # Keys beyond the most frequent thousand hold under 0.1% of the rows each and join unsalted.
+    counts = (
+        rows.select(F.xxhash64(*keys).alias("key_hash"))
+        .sample(_SAMPLE_FRACTION, seed=0)
+        .groupBy("key_hash")
+        .count()
+    )
+    hot = counts.where(F.col("count") >= hot_key_rows * _SAMPLE_FRACTION)
+    return [row.key_hash for row in hot.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)]

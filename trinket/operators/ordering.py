@@ -1,0 +1,128 @@
+"""Positions and running aggregates within groups of any size.
+
+A window puts a whole group in one task. These operators cut each group into ordered blocks, work
+on the blocks in parallel, and carry only one summary row per block across the group. Group
+columns must not be null.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from trinket.functions.common import ColumnOrName, column, quotient
+from trinket.operators.joins import lookup_small, shuffle_partitions
+from trinket.sources.scratch import checkpoint
+
+BLOCK_ROWS = 16_384
+
+
+@dataclass(frozen=True)
+class Running:
+    """An aggregate over earlier rows, and how two partial results of it combine."""
+
+    value: Column
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def sum_before(value: ColumnOrName) -> Running:
+    """The sum over all earlier rows; zero for the first."""
+    return Running(column(value), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+
+
+def max_before(value: ColumnOrName) -> Running:
+    """The highest value of all earlier rows; null if they have none."""
+    return Running(column(value), F.max, F.greatest)
+
+
+def counter_block(counter: ColumnOrName) -> Column:
+    """Blocks for rows ordered by a counter that is unique within its group."""
+    return quotient(counter, BLOCK_ROWS)
+
+
+def draw_block(rows: DataFrame, drawn: ColumnOrName) -> Column:
+    """Blocks for rows ordered by a 64-bit draw: a few for each shuffle partition."""
+    return F.shiftright(drawn, 62 - shuffle_partitions(rows).bit_length())
+
+
+def accumulate(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[ColumnOrName],
+    block: Column,
+    **measures: Running,
+) -> DataFrame:
+    """Add one column per measure, taken over the earlier rows of each row's group.
+
+    ``block`` must never fall along ``order``. It decides how the work is divided, not the result.
+    """
+    blocked = rows.withColumn("_block", block)
+    block_key = [*group, "_block"]
+    earlier = (Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy(*group).orderBy("_block").rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy(*block_key).orderBy(*order).rowsBetween(*earlier)
+
+    totals, carries, results = [], [], []
+    for name, measure in measures.items():
+        carry, total = f"_carry_{name}", measure.aggregate(measure.value)
+        totals.append(total.alias(carry))
+        carries.append(measure.aggregate(F.col(carry)).over(earlier_blocks).alias(carry))
+        results.append(measure.combine(F.col(carry), total.over(earlier_rows)).alias(name))
+    carried = blocked.groupBy(block_key).agg(*totals).select(*block_key, *carries)
+    return blocked.join(carried, block_key, "left").select(*rows.columns, *results)
+
+
+def with_positions(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """Add each row's 0-based ``position`` in its group, and the group's size as ``group_rows``.
+
+    This suits any order, however its values are spread: Spark's range partitioning picks the
+    blocks. As it does so from a sample, the sorted rows are checkpointed before they are counted.
+    """
+    sort_key = [*group, *order]
+    ranged = checkpoint(
+        rows.repartitionByRange(*sort_key)
+        .sortWithinPartitions(*sort_key)
+        .withColumns({"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    )
+    block_key = [*group, "_block"]
+    whole_group = Window.partitionBy(*group)
+    rows_before = F.sum("_rows").over(whole_group.orderBy("_block")) - F.col("_rows")
+    blocks = (
+        ranged.groupBy(block_key)
+        .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
+        .select(
+            *block_key,
+            (rows_before - F.col("_first")).alias("_shift"),
+            F.sum("_rows").over(whole_group).alias("group_rows"),
+        )
+    )
+    position = (F.col("_serial") + F.col("_shift")).alias("position")
+    return lookup_small(ranged, blocks, block_key).select(*rows.columns, position, "group_rows")
+
+
+def replicate(rows: DataFrame, copies: str) -> DataFrame:
+    """Repeat each row ``copies`` times, at least once, numbering the repeats from 0 in ``copy_no``.
+
+    The copies of one row are produced in blocks by many tasks.
+    """
+    last_copy = F.col(copies) - 1
+    block_starts = F.sequence(F.lit(0).cast("bigint"), last_copy, F.lit(BLOCK_ROWS).cast("bigint"))
+    blocks = rows.withColumn("_start", F.explode(block_starts))
+    copy_numbers = F.sequence("_start", F.least(F.col("_start") + (BLOCK_ROWS - 1), last_copy))
+    spread_out = blocks.repartition(shuffle_partitions(rows), *blocks.columns)
+    return spread_out.select(*rows.columns, F.explode(copy_numbers).alias("copy_no"))
+
+
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], limit: int, rank: str
+) -> DataFrame:
+    """The first ``limit`` rows of each group, with their 1-based ``rank``.
+
+    Spark applies such a limit in every task before the shuffle, so a large group does no harm.
+    """
+    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.where(F.col(rank) <= limit)

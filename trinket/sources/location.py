@@ -1,0 +1,73 @@
+"""Small-file operations on any file system that Spark can write to."""
+
+from __future__ import annotations
+
+import uuid
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def __str__(self) -> str:
+        return self.path
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def uri(self) -> str:
+        """The absolute address, with its scheme."""
+        return self.file_system.makeQualified(self.hadoop_path).toUri().toASCIIString()
+
+    @cached_property
+    def hadoop_path(self):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+
+    @cached_property
+    def file_system(self):
+        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self.file_system.exists(self.hadoop_path)
+
+    def names(self) -> list[str]:
+        """The sorted names directly inside this folder; none if it is absent."""
+        if not self.exists():
+            return []
+        entries = self.file_system.listStatus(self.hadoop_path)
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def size(self) -> int:
+        """Bytes in this file, or in all files below this folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
+    def read_bytes(self) -> bytes:
+        stream = self.file_system.open(self.hadoop_path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create this file. It appears whole or not at all, and never replaces another."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.tmp")
+        stream = self.file_system.create(draft.hadoop_path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        if not self.file_system.rename(draft.hadoop_path, self.hadoop_path):
+            raise OSError(f"could not create {self.path}")

@@ -1,0 +1,50 @@
+"""Intermediate results, kept in the shared folder so that they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trinket.sources.location import Location
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> Location:
+    """Make a new, empty folder that all executors see. It goes when the application ends."""
+    folder = Location(spark, _shared_folder(spark)) / f"trinket-{label}-{uuid.uuid4().hex}"
+    folder.file_system.mkdirs(folder.hadoop_path)
+    folder.file_system.deleteOnExit(folder.hadoop_path)
+    return folder
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now, once, and continue from a copy in the shared folder."""
+    _shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: better for wide rows of which readers need a part."""
+    spark = rows.sparkSession
+    path = (scratch_folder(spark, label) / "rows").path
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        folder = _single_machine_folder(spark)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def _single_machine_folder(spark: SparkSession) -> str:
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    folder = Location(spark, "file://" + tempfile.mkdtemp(prefix="trinket-"))
+    folder.file_system.deleteOnExit(folder.hadoop_path)
+    return folder.path

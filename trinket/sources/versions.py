@@ -1,0 +1,62 @@
+"""Replacing a job's output without ever showing a half-written one."""
+
+import re
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+
+from trinket.sources.location import Location
+
+PUBLISHED_MARKER = "_PUBLISHED"
+_VERSION_NAME = re.compile(r"v[0-9]{9}")
+
+
+class VersionedFolder:
+    """An output folder whose content is its newest published subfolder.
+
+    Each run writes a new subfolder and marks it when all of it is there, so a run that stops
+    leaves the earlier content whole and a rerun never mixes with it. There is one writer at a
+    time. An instance tidies up only the versions that it wrote itself.
+    """
+
+    def __init__(self, root: Location):
+        self.root = root
+        self._written: set[str] = set()
+
+    def find_current(self) -> Location | None:
+        """The newest published version, if there is one."""
+        versions = (self.root / name for name in reversed(self._version_names()))
+        return next((v for v in versions if (v / PUBLISHED_MARKER).exists()), None)
+
+    def current(self) -> Location:
+        """The newest published version."""
+        version = self.find_current()
+        if version is None:
+            raise FileNotFoundError(f"nothing has been published in {self.root}")
+        return version
+
+    @contextmanager
+    def publish(self, builds_on: Collection[str] = ()) -> Iterator[Location]:
+        """Give a new folder to fill, which becomes current if the block ends without an error.
+
+        ``builds_on`` names the earlier versions that the new one still needs.
+        """
+        names = self._version_names()
+        number = int(names[-1][1:]) + 1 if names else 1
+        version = self.root / f"v{number:09d}"
+        self._written.add(version.name)
+        try:
+            yield version
+        except Exception:
+            self._discard({version.name})
+            raise
+        (version / PUBLISHED_MARKER).write_bytes(b"")
+        self._discard(self._written - {version.name, *builds_on})
+
+    def _version_names(self) -> list[str]:
+        return [name for name in self.root.names() if _VERSION_NAME.fullmatch(name)]
+
+    def _discard(self, names: set[str]) -> None:
+        for name in names & self._written:
+            version = self.root / name
+            version.file_system.delete(version.hadoop_path, True)
+        self._written -= names
