@@ -17,8 +17,15 @@ SETTINGS = {
 
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None, settings: Mapping[str, str] | None = None, memory: str | None = None
 ) -> SparkSession:
-    """Start or join a session. Without ``master``, the one given to spark-submit applies."""
+    """Start or join a session. Without ``master``, the one given to spark-submit applies.
+
+    ``memory`` sizes the JVM of a local session, for example ``"8g"``.
+    """
     builder = SparkSession.builder.appName("trinket").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    if master:
+        builder = builder.master(master)
+    if memory:
+        builder = builder.config("spark.driver.memory", memory)
+    return builder.getOrCreate()
