@@ -43,7 +43,9 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.fixture(params=["sample", "odd", "empty"])
 def data_dir(request):
-    """Each of the three data folders in turn."""
+    """Each of the three data folders in turn; the odd one is run with the plans of a cluster."""
+    if request.param == "odd":
+        request.getfixturevalue("like_a_cluster")
     return request.getfixturevalue(f"{request.param}_dir")
 
 

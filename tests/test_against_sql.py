@@ -1,29 +1,21 @@
 """Every query that has a SQL statement beside it returns what the statement does."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
 from tests.support.compare import assert_same_rows, run_sql
-from trinket import queries
+from trinket.queries import all_queries
 
+STATED_QUERIES = [
+    pytest.param(query, statement, id=name)
+    for name, query in all_queries().items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+]
 
-def stated_queries():
-    for entry in pkgutil.iter_modules(queries.__path__):
-        names = vars(importlib.import_module(f"{queries.__name__}.{entry.name}"))
-        for name, statement in names.items():
-            if name.endswith("_SQL"):
-                query = names[name.removesuffix("_SQL").lower()]
-                yield pytest.param(query, statement, id=query.__name__)
 
-
-def assert_agrees(spark, query, statement, data_dir):
+@pytest.mark.parametrize(("query", "statement"), STATED_QUERIES)
+def test_query_agrees_with_its_sql(spark, query, statement, data_dir):
     actual, expected = query(spark, data_dir), run_sql(statement, data_dir)
     assert actual.columns == expected.column_names
     assert_same_rows(actual, expected.to_pylist())
-
-
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_agrees_with_its_sql(spark, query, statement, data_dir):
-    assert_agrees(spark, query, statement, data_dir)

@@ -1,0 +1,88 @@
+"""The joins and orderings that keep hot keys and large groups out of single tasks."""
+
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from tests.support.compare import assert_same_rows
+from trinket.functions.text import fixed_point
+from trinket.operators import ordering
+from trinket.operators.joins import lookup, lookup_small
+
+pytestmark = pytest.mark.usefixtures("like_a_cluster")
+
+
+def largest_task_share(frame) -> float:
+    sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.fixture
+def skewed(spark):
+    """Half of the rows have the key 0."""
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 5000)
+    return spark.range(400_000, numPartitions=28).withColumn("key", key)
+
+
+@pytest.fixture
+def grouped(spark):
+    return spark.range(3000, numPartitions=5).select(
+        F.least(F.col("id") % 9, F.lit(3)).alias("group"),
+        F.xxhash64("id").alias("order"),
+        F.nullif(F.col("id") % 11, F.lit(0)).alias("value"),
+    )
+
+
+def test_lookup_spreads_a_hot_key_and_changes_no_row(spark, skewed):
+    table = spark.range(4000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    salted, usual = lookup(skewed, table, ["key"]), skewed.join(table, "key", "left")
+    assert salted.columns == ["id", "key", "value"]
+    assert salted.count() == usual.count()
+    assert salted.exceptAll(usual.select(salted.columns)).isEmpty()
+    assert largest_task_share(salted) < 0.3 < 0.5 < largest_task_share(usual)
+
+
+@pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (9, False)])
+def test_lookup_small_broadcasts_only_within_its_limit(spark, capsys, max_rows, is_broadcast):
+    table = spark.range(10).withColumn("double", F.col("id") * 2)
+    joined = lookup_small(spark.range(5, 15), table, ["id"], max_rows)
+    joined.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+    assert_same_rows(joined, [(n, 2 * n if n < 10 else None) for n in range(5, 15)])
+
+
+def test_accumulate_equals_one_window_per_group(grouped):
+    earlier = Window.partitionBy("group").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
+    actual = ordering.accumulate(
+        grouped,
+        ["group"],
+        ["order"],
+        ordering.draw_block(grouped, "order"),
+        total=ordering.sum_before("value"),
+        peak=ordering.max_before("value"),
+    )
+    total, peak = F.zeroifnull(F.sum("value").over(earlier)), F.max("value").over(earlier)
+    assert_same_rows(actual, grouped.select("*", total, peak))
+
+
+def test_positions_equal_one_window_per_group(grouped):
+    order, whole = [F.desc("value"), "order"], Window.partitionBy("group")
+    actual = ordering.with_positions(grouped, ["group"], order)
+    position = F.row_number().over(whole.orderBy(*order)) - 1
+    assert_same_rows(actual, grouped.select("*", position, F.count("*").over(whole)))
+    assert largest_task_share(actual) < 0.3
+
+
+def test_replicate_makes_the_copies_of_one_row_in_many_tasks(spark):
+    rows = spark.createDataFrame([("hot", 1_000_001), ("cold", 1)], "name string, copies bigint")
+    copies = ordering.replicate(rows, "copies")
+    counts = copies.groupBy("name").agg(F.count("*"), F.count_distinct("copy_no"), F.max("copy_no"))
+    assert_same_rows(counts, [("hot", 1_000_001, 1_000_001, 1_000_000), ("cold", 1, 1, 0)])
+    assert largest_task_share(copies) < 0.3
+
+
+def test_fixed_point_works_from_the_exact_binary_value(spark):
+    numbers = [80.125, 80.375, 2.675, 0.005, float("nan"), float("-inf"), None]
+    frame = spark.createDataFrame([(number,) for number in numbers], "x double")
+    texts = [row[0] for row in frame.select(fixed_point("x", 2)).collect()]
+    assert texts == ["80.12", "80.38", "2.67", "0.01", "nan", "-inf", None]

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from trinket.functions.common import ColumnOrName, column
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = rf'(?:"{_INSIDE_QUOTES}")?+{_PLAIN}'
+INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+PLAIN_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = rf'(?:"{INSIDE_QUOTES}")?+{PLAIN_TEXT}'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _NEXT_RECORD = rf"\G(?:{_BYTE_ORDER_MARK})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
-_QUOTED_START = rf'\A"({_INSIDE_QUOTES})"'
+_QUOTED_START = rf'\A"({INSIDE_QUOTES})"'
 
 
 def split_records(text: ColumnOrName) -> Column:

@@ -100,7 +100,9 @@ class ShardedExamples:
             parts = math.ceil(parts / FAN_IN)
             grouped = partials.repartitionById(parts, quotient("part", FAN_IN).cast("int"))
             partials = grouped.sortWithinPartitions("part").mapInArrow(_add_group, _PARTIAL)
-        return _add(partials.toArrow().to_batches())
+        results = partials.toArrow()
+        # Spark skips empty shards, so without any example only an empty one shows the shape.
+        return _add(results.to_batches()) if len(results) else work(_unpack([], width))
 
 
 def _packer(classes: tuple[str, ...], width: int) -> Callable:
@@ -119,7 +121,7 @@ def _packer(classes: tuple[str, ...], width: int) -> Callable:
     return pack
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], width: int) -> Shard:
+def _unpack(batches: Iterable[pa.RecordBatch], width: int) -> Shard:
     blocks = list(batches)
 
     def joined(name: str, dtype: type) -> np.ndarray:

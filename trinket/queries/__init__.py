@@ -5,3 +5,22 @@ to a fresh scratch folder; call the job in ``trinket.plans`` or ``trinket.stream
 output. A ``*_SQL`` constant beside a query states the same result in DuckDB's SQL, and the tests
 compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package by its name."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{entry.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_query = list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+            if is_query and not name.startswith("_"):
+                found[name] = function
+    return found

@@ -8,7 +8,7 @@ from trinket.queries.catalog import filter_accessories
 from trinket.queries.sql_parts import ACCESSORIES, DICTIONARY, cleaned
 from trinket.reporting import log
 from trinket.sources.scratch import scratch_folder
-from trinket.sources.split_csv import read_split_csv, write_split_csv
+from trinket.sources.split_csv import publish_split_csv, read_split_csv
 from trinket.sources.tables import read_table
 from trinket.vocabulary import TRAIN
 
@@ -22,7 +22,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_metadata_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the split as CSV, read it back, and total per split and type what arrived."""
     rows, output = _split_rows(spark, data_dir), scratch_folder(spark, "metadata")
-    write_split_csv(rows, output)
+    publish_split_csv(rows, output)
     return (
         read_split_csv(output, rows.schema)
         .groupBy("split_name", "article_type")

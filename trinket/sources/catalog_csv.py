@@ -27,25 +27,26 @@ CHUNK_RECORDS = 2048
 
 def csv_headers(files: DataFrame) -> DataFrame:
     """``file_path`` and ``header`` of every file, the empty ones too."""
-    headers = files.select("file_path", first_record("csv_text").alias("record"))
+    first_parts = _as_parts(files).where(F.col("records_before") == 0)
+    firsts = first_parts.select("file_path", first_record("csv_text").alias("record"))
+    headers = firsts.groupBy("file_path").agg(F.max("record").alias("record"))
     return headers.select("file_path", split_fields("record").alias("header"))
 
 
 def csv_chunks(files: DataFrame, chunk_records: int = CHUNK_RECORDS) -> DataFrame:
-    """Cut each file's ``csv_text`` into chunks of whole records and spread them over the cluster.
+    """Cut each ``csv_text`` into chunks of whole records and spread them over the cluster.
 
-    Finding the record ends is the only work that a large file keeps in one task. A chunk has its
-    file's ``file_path``, ``modified_at`` and ``header``, the ``texts`` of its records, and the
+    ``files`` has a row per file, or per part of one as ``read_csv_parts`` gives them. A chunk has
+    its file's ``file_path``, ``modified_at`` and ``header``, the ``texts`` of its records, and the
     number of the first as ``first_record_no``, the header being record 0.
     """
-    records = files.select(
-        "file_path", "modified_at", evaluate_once(split_records("csv_text")).alias("records")
-    ).where(F.size("records") > 0)
-    with_header = records.withColumn("header", split_fields(F.col("records")[0]))
+    records = _as_parts(files).withColumn("records", evaluate_once(split_records("csv_text")))
+    header = split_fields(F.coalesce("header_text", F.get("records", 0)))
+    with_header = records.where(F.size("records") > 0).withColumn("header", header)
     chunks = F.transform(
         F.sequence(F.lit(0), F.size("records") - 1, F.lit(chunk_records)),
         lambda start: F.struct(
-            start.cast("bigint").alias("first_record_no"),
+            (F.col("records_before") + start).alias("first_record_no"),
             F.slice("records", start + 1, chunk_records).alias("texts"),
         ),
     )
@@ -134,6 +135,12 @@ def column_types(chunks: DataFrame) -> DataFrame:
     )
 
 
+def _as_parts(files: DataFrame) -> DataFrame:
+    """A whole file is its own only part."""
+    whole = {"records_before": F.lit(0).cast("bigint"), "header_text": F.lit(None).cast("string")}
+    return files if "records_before" in files.columns else files.withColumns(whole)
+
+
 def _rows(chunks: DataFrame) -> DataFrame:
     records = chunks.select("*", F.posexplode("texts").alias("_offset", "record_text"))
     numbered = records.withColumn("record_no", F.col("first_record_no") + F.col("_offset"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trinket.functions.paths import RAW_FOLDER
 from trinket.sources.catalog_csv import csv_chunks, csv_headers
+from trinket.sources.csv_parts import read_csv_parts
 from trinket.sources.folders import list_folder, with_contents
 from trinket.sources.location import Location
 from trinket.sources.statistics_json import read_statistics, write_statistics
@@ -43,11 +44,10 @@ class RawDataset:
         if any(_has_table(folder, name) for name in _PACKED_TABLES):
             return cls.of(*(_table_or_empty(folder, name) for name in _PACKED_TABLES))
 
-        files = with_contents(list_folder(folder), folder)
-        path = F.col("file_path")
+        listing, path = list_folder(folder), F.col("file_path")
         is_export = path.endswith(".csv") & ~path.startswith(f"{RAW_FOLDER}/")
-        exports = files.where(is_export).withColumn("csv_text", F.col("file_bytes").cast("string"))
-        return cls.of(exports, files.where(~is_export))
+        exports = read_csv_parts(listing.where(is_export), folder)
+        return cls.of(exports, with_contents(listing.where(~is_export), folder))
 
 
 class ProcessedDataset:

@@ -8,11 +8,12 @@ from trinket.operators.catalog import clean_missing
 from trinket.sources.location import Location
 from trinket.sources.versions import VersionedFolder
 
-# Standard CSV that loses nothing: quotes are doubled, backslashes and outer spaces are plain text,
+# Standard CSV that loses nothing: quotes are doubled, every other character is plain text,
 # and a fixed line end keeps the reader from rewriting line breaks inside values.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -22,11 +23,16 @@ _DIALECT = {
 _RECORDS_PER_FILE = 1_000_000
 
 
-def write_split_csv(rows: DataFrame, output: Location) -> None:
-    """Publish the rows as CSV files with headers, in one folder per ``split_name``."""
+def write_split_csv(rows: DataFrame, folder: Location) -> None:
+    """Write the rows to a new folder as CSV files with headers, each ``split_name`` on its own."""
+    writer = rows.write.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=_RECORDS_PER_FILE)
+    writer.partitionBy("split_name").csv(folder.path)
+
+
+def publish_split_csv(rows: DataFrame, output: Location) -> None:
+    """Make the CSV files the content of an output folder, in place of any earlier ones."""
     with VersionedFolder(output).publish() as version:
-        writer = rows.write.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=_RECORDS_PER_FILE)
-        writer.partitionBy("split_name").csv((version / "metadata").path)
+        write_split_csv(rows, version / "metadata")
 
 
 def read_split_csv(output: Location, schema: StructType) -> DataFrame:
