@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows
 from trinket.functions.text import fixed_point
 from trinket.operators import ordering
-from trinket.operators.joins import lookup, lookup_small
+from trinket.operators.joins import SmallTable, lookup
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -40,12 +40,13 @@ def test_lookup_spreads_a_hot_key_and_changes_no_row(spark, skewed):
     assert salted.count() == usual.count()
     assert salted.exceptAll(usual.select(salted.columns)).isEmpty()
     assert largest_task_share(salted) < 0.3 < 0.5 < largest_task_share(usual)
+    assert largest_task_share(lookup(skewed.coalesce(1), table, ["key"], spread_by="id")) < 0.3
 
 
-@pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (9, False)])
-def test_lookup_small_broadcasts_only_within_its_limit(spark, capsys, max_rows, is_broadcast):
-    table = spark.range(10).withColumn("double", F.col("id") * 2)
-    joined = lookup_small(spark.range(5, 15), table, ["id"], max_rows)
+@pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(1000, True), (100, False)])
+def test_a_small_table_is_broadcast_only_within_its_limit(spark, capsys, max_bytes, is_broadcast):
+    table = SmallTable(spark.range(10).withColumn("double", F.col("id") * 2), max_bytes)
+    joined = table.add_to(spark.range(5, 15), ["id"])
     joined.explain()
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
     assert_same_rows(joined, [(n, 2 * n if n < 10 else None) for n in range(5, 15)])

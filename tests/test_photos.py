@@ -15,7 +15,7 @@ from trinket.functions.decode import decode_photo
 from trinket.models.backbones import GRID, Backbone, onnx_backbone
 from trinket.models.preprocessing import RESNET_INPUT, VIT_INPUT
 from trinket.operators.images import encode_photos, with_tensors
-from trinket.operators.training_set import training_features, training_tensors
+from trinket.operators.training_set import photo_inputs, training_tensors
 from trinket.queries import features, photos, predictions
 from trinket.sources.tables import read_tables
 
@@ -193,7 +193,7 @@ def test_load_training_set(spark, odd_dir, like_a_cluster):
 def test_training_features_and_tensors_come_from_the_first_hit(spark, odd_dir):
     rows, files = read_tables(spark, odd_dir, "split_rows", "processed_files")
     stored = contents_of(odd_dir, "processed_files")
-    encoded = training_features(rows, files, GRID).collect()
+    encoded = photo_inputs(rows, files, GRID).collect()
     assert len(encoded) == rows.count()
     for row in encoded:
         content = stored.get(first_hit(row, stored))

@@ -72,6 +72,11 @@ def is_split_photo(path: ColumnOrName = "file_path") -> Column:
     return (path.startswith(f"{TRAIN}/") | path.startswith(f"{VAL}/")) & is_photo(path)
 
 
+def is_searched_first(path: ColumnOrName = "file_path") -> Column:
+    """Whether the path is in the train folder, where a row's photo is looked for first."""
+    return column(path).startswith(f"{TRAIN}/")
+
+
 def _is_photo_at_depth(path: Column, top: str, subfolders: int) -> Column:
     # The prefix test is what Parquet can use to skip row groups.
     pattern = rf"\A[^/]+(?:/[^/]+){{{subfolders + 1}}}\Q{PHOTO_ENDING}\E\z"

@@ -1,11 +1,13 @@
 """Checks on array columns, and their passage between Arrow and NumPy inside tasks."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trinket.functions.common import ColumnOrName
+from trinket.functions.common import ColumnOrName, column
 
 
 def all_finite(vector: ColumnOrName) -> Column:
@@ -29,6 +31,11 @@ def zeros(width: int) -> Column:
     return F.array_repeat(F.lit(0).cast("float"), width)
 
 
+def elements(vector: ColumnOrName, names: Sequence[str]) -> list[Column]:
+    """The first elements of an array as columns with these names."""
+    return [column(vector)[place].alias(name) for place, name in enumerate(names)]
+
+
 def to_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """View equally long Arrow lists as a matrix with one row per list."""
     return vectors.flatten().to_numpy().reshape(len(vectors), width)

@@ -11,14 +11,17 @@ from trinket.models.preprocessing import CROP, RESNET_INPUT, Preprocessing
 
 Network = Callable[[np.ndarray], np.ndarray]
 
-_GRID_CELLS = 4
+# Rows and columns at which a tensor is probed: a quarter, half and three quarters of the way.
+_PROBED = slice(CROP // 4, None, CROP // 4)
+PROBES = 27
 
 
 @dataclass(frozen=True)
 class Backbone:
-    """A network that maps float32 tensors (n, 3, 224, 224) to vectors (n, width).
+    """A network that maps float32 tensors (n, 3, side, side) to vectors (n, width).
 
     ``load`` runs once in each task and returns the network, so large weights need not be pickled.
+    A ``side`` that divides 224 asks for the tensor averaged over square cells.
     """
 
     name: str
@@ -26,17 +29,30 @@ class Backbone:
     load: Callable[[], Network]
     preprocessing: Preprocessing = RESNET_INPUT
     batch_size: int = 32
+    side: int = CROP
 
 
-def cell_means(tensors: np.ndarray) -> np.ndarray:
-    """The mean of each cell of a 4 x 4 grid, ordered by channel, cell row and cell column."""
-    side = CROP // _GRID_CELLS
-    bands = tensors.reshape(len(tensors), 3 * _GRID_CELLS, side, CROP).mean(axis=2)
-    return bands.reshape(len(tensors), -1, side).mean(axis=2)
+def _flatten(tensors: np.ndarray) -> np.ndarray:
+    return tensors.reshape(len(tensors), -1)
 
 
-# Needs no weights. Batches of one keep each tensor in the processor's cache until it is reduced.
-GRID = Backbone("grid", 3 * _GRID_CELLS**2, lambda: cell_means, batch_size=1)
+def _summarize(tensors: np.ndarray) -> np.ndarray:
+    means = tensors.mean(axis=2).mean(axis=2)
+    return np.hstack([means, _flatten(tensors[:, :, _PROBED, _PROBED])])
+
+
+# The means of 4 x 4 cells, by channel, cell row and cell column. It needs no weights.
+GRID = Backbone("grid", 48, lambda: _flatten, side=4)
+
+
+def whole_tensor(preprocessing: Preprocessing) -> Backbone:
+    """Delivers the 3 x 224 x 224 input itself, by channel, row and column."""
+    return Backbone("tensor", 3 * CROP * CROP, lambda: _flatten, preprocessing, batch_size=1)
+
+
+def tensor_summary(preprocessing: Preprocessing) -> Backbone:
+    """Builds the whole input and delivers its three channel means, then ``PROBES`` of its values."""
+    return Backbone("summary", 3 + PROBES, lambda: _summarize, preprocessing, batch_size=1)
 
 
 def onnx_backbone(
@@ -63,6 +79,6 @@ def onnx_backbone(
         devices = [p for p in ("CUDAExecutionProvider", "CPUExecutionProvider") if p in available]
         model = onnxruntime.InferenceSession(SparkFiles.get(file_name), options, devices)
         input_name = model.get_inputs()[0].name
-        return lambda tensors: model.run(None, {input_name: tensors})[0].reshape(len(tensors), -1)
+        return lambda tensors: _flatten(model.run(None, {input_name: tensors})[0])
 
     return Backbone(name, width, load, preprocessing)

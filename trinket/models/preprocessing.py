@@ -1,11 +1,13 @@
 """Turning one decoded photo into a network's input tensor."""
 
 from dataclasses import dataclass
+from functools import lru_cache, partial
 
 import numpy as np
 
 CROP = 224
-TENSOR_SHAPE = (3, CROP, CROP)
+
+_SIZES_REMEMBERED = 32
 
 
 @dataclass(frozen=True)
@@ -21,23 +23,37 @@ class Preprocessing:
         resized = [side * self.shorter_side // min(width, height) for side in (width, height)]
         return (*resized, *(round((side - CROP) / 2) for side in resized))
 
-    def write_tensor(self, pixels: np.ndarray, tensor: np.ndarray) -> None:
-        """Fill a float32 array of ``TENSOR_SHAPE`` from 8-bit pixels of shape (height, width, 3).
 
-        Resizing and cropping an axis is one matrix product, so only the kept pixels are computed.
-        """
+class TensorMaker:
+    """Applies a ``Preprocessing`` to photo after photo, reusing the weights of recurring sizes.
+
+    Resizing and cropping an axis is one matrix product, so only the kept pixels are computed. With
+    a ``side`` below 224, each value is the mean of a square cell of the full tensor. That averaging
+    goes into the same matrices, which spares building the full tensor.
+    """
+
+    def __init__(self, preprocessing: Preprocessing, side: int = CROP):
+        self._preprocessing = preprocessing
+        self._resampling = lru_cache(_SIZES_REMEMBERED)(partial(_resampling, side=side))
+        self._mean, self._deviation = (
+            255 * np.float32(values).reshape(3, 1, 1)
+            for values in (preprocessing.mean, preprocessing.deviation)
+        )
+
+    def write(self, pixels: np.ndarray, tensor: np.ndarray) -> tuple[int, int, int, int]:
+        """Fill a float32 tensor (3, side, side) from pixels (height, width, 3); give the geometry."""
         height, width, _ = pixels.shape
-        resized_width, resized_height, left, top = self.geometry(width, height)
-        rows, row_weights = _resampling(height, resized_height, top)
-        columns, column_weights = _resampling(width, resized_width, left)
+        geometry = new_width, new_height, left, top = self._preprocessing.geometry(width, height)
+        rows, row_weights = self._resampling(height, new_height, top)
+        columns, column_weights = self._resampling(width, new_width, left)
         channels = pixels[rows, columns].transpose(2, 0, 1).astype(np.float32, order="C")
-        mean, deviation = (np.float32(v).reshape(3, 1, 1) for v in (self.mean, self.deviation))
         # The weights add up to one, so standardising may come between the two products.
-        standardised = (channels @ column_weights.T - 255 * mean) / (255 * deviation)
+        standardised = (channels @ column_weights.T - self._mean) / self._deviation
         np.matmul(row_weights, standardised, out=tensor)
+        return geometry
 
 
-def _resampling(size: int, resized: int, start: int) -> tuple[slice, np.ndarray]:
+def _resampling(size: int, resized: int, start: int, side: int) -> tuple[slice, np.ndarray]:
     """The source pixels behind the crop along one axis, and their bilinear weights.
 
     Each target pixel is a tent-weighted mean about its centre. When shrinking, the tent widens
@@ -49,7 +65,8 @@ def _resampling(size: int, resized: int, start: int) -> tuple[slice, np.ndarray]
     first, stop = max(int(centres[0] - reach), 0), min(int(centres[-1] + reach) + 1, size)
     offsets = (centres - first).astype(np.float32)[:, None]
     weights = np.maximum(reach - np.abs(np.arange(stop - first, dtype=np.float32) - offsets), 0)
-    return slice(first, stop), weights / weights.sum(axis=1, keepdims=True)
+    weights /= weights.sum(axis=1, keepdims=True)
+    return slice(first, stop), weights.reshape(side, CROP // side, -1).mean(axis=1)
 
 
 # The inputs that the pretrained networks expect; ResNet uses the ImageNet channel statistics.

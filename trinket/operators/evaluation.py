@@ -17,6 +17,7 @@ from trinket.operators.features import attach_vectors
 from trinket.operators.images import encode_photos, spread
 from trinket.sources.checkpoints import Checkpoint, each_checkpoint
 from trinket.sources.scratch import checkpoint
+from trinket.sources.tables import few_rows
 from trinket.vocabulary import BATCH_SIZE, BEST_MODEL, FEATURE_WIDTHS, FINAL_MODEL, SEED, VAL
 
 # Runs whose heads score the rows together in one pass. This bounds what a task holds, however
@@ -54,7 +55,7 @@ def spot_check(
     """Predict one random row, drawing first a type and then a row of it."""
     picked = pick_across_groups(rows, "article_type", "row_no", seed).take(1)
     own_features = features.where(F.col("product_id").isin([row.product_id for row in picked]))
-    return predict_rows(rows.sparkSession.createDataFrame(picked, rows.schema), own_features, model)
+    return predict_rows(few_rows(rows.sparkSession, picked, rows.schema), own_features, model)
 
 
 def validate_all(
@@ -203,4 +204,4 @@ def _with_every(
 
 
 def _union(rows: DataFrame, passes: list[DataFrame], schema: str) -> DataFrame:
-    return reduce(DataFrame.unionByName, passes or [rows.sparkSession.createDataFrame([], schema)])
+    return reduce(DataFrame.unionByName, passes or [few_rows(rows.sparkSession, [], schema)])

@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 
 from trinket.functions.common import is_finite, quotient, without_nan
 from trinket.functions.text import fixed_point
-from trinket.operators.joins import lookup
-from trinket.operators.ordering import accumulate, counter_block, max_before, with_positions
+from trinket.operators.joins import SmallTable
+from trinket.operators.ordering import (
+    BLOCK_ROWS,
+    accumulate_along,
+    max_before,
+    reaches,
+    with_positions,
+)
 from trinket.sources.history_json import LIST_OF_METRIC, METRICS, history_length
 from trinket.sources.scratch import checkpoint
 from trinket.vocabulary import TUNING_PHASE, WARMUP_PHASE
@@ -40,7 +46,8 @@ def number_epochs(log: DataFrame) -> DataFrame:
     warmups = log.where(in_warmup).groupBy("run_id").agg(warmup_length)
     epochs_before = F.when(in_warmup, 0).otherwise(F.zeroifnull("_warmup_length"))
     return (
-        lookup(log, warmups, ["run_id"])
+        SmallTable(warmups)
+        .add_to(log, ["run_id"])
         .groupBy(*EPOCH_KEY, (epochs_before + F.col("phase_epoch") + 1).alias("epoch"))
         .agg(F.count_distinct("logged_at").alias("attempts"), *_latest_metrics())
     )
@@ -49,8 +56,8 @@ def number_epochs(log: DataFrame) -> DataFrame:
 def flag_new_bests(log: DataFrame) -> DataFrame:
     """For each tuning epoch, the ``best_before`` it and whether it strictly beats that."""
     epochs, accuracy = tuning_accuracies(log), without_nan("val_acc")
-    block = counter_block("phase_epoch")
-    peaks = accumulate(epochs, ["run_id"], ["phase_epoch"], block, peak=max_before(accuracy))
+    is_long = reaches(log, "phase_epoch", BLOCK_ROWS)
+    peaks = accumulate_along(epochs, ["run_id"], "phase_epoch", is_long, peak=max_before(accuracy))
     best_before = F.greatest("peak", F.lit(0.0))
     return peaks.select(
         *epochs.columns,

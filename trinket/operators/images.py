@@ -14,17 +14,13 @@ from pyspark.sql import functions as F
 
 from trinket.functions.common import evaluate_once
 from trinket.functions.decode import decode_photo
-from trinket.functions.vectors import to_struct, to_vectors
-from trinket.models.backbones import Backbone, Network
-from trinket.models.preprocessing import CROP, TENSOR_SHAPE, Preprocessing
+from trinket.functions.vectors import elements, to_struct, to_vectors
+from trinket.models.backbones import PROBES, Backbone, Network, tensor_summary, whole_tensor
+from trinket.models.preprocessing import Preprocessing, TensorMaker
 
 CHANNEL_MEANS = ("mean_r", "mean_g", "mean_b")
 GEOMETRY = ("resized_width", "resized_height", "crop_left", "crop_top")
 
-# Rows and columns at which a tensor is probed: a quarter, half and three quarters of the way.
-_PROBED = slice(CROP // 4, None, CROP // 4)
-_PROBES = 27
-
 _RESULT_BATCH_VALUES = 1 << 22
 
 
@@ -34,7 +30,7 @@ def spread(files: DataFrame) -> DataFrame:
     For rows read straight from files, before per-photo work.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_path")
+    return files if files.rdd.getNumPartitions() > cores else files.repartition(cores, "file_path")
 
 
 def describe_photos(files: DataFrame) -> DataFrame:
@@ -54,14 +50,13 @@ def describe_photos(files: DataFrame) -> DataFrame:
             centre_rgb=pa.array(centres, pa.list_(pa.int32())),
         )
 
-    photo = F.col("_photo")
     described = files.withColumn("_photo", describe(decode_photo(files.sparkSession, "file_bytes")))
     return described.select(
         *files.drop("file_bytes").columns,
-        photo["width"].isNotNull().alias("is_readable"),
+        F.isnotnull("_photo.width").alias("is_readable"),
         "_photo.width",
         "_photo.height",
-        *(photo["means"][channel].alias(name) for channel, name in enumerate(CHANNEL_MEANS)),
+        *elements("_photo.means", CHANNEL_MEANS),
         "_photo.centre_rgb",
     )
 
@@ -87,41 +82,28 @@ def encode_photos(files: DataFrame, backbone: Backbone) -> DataFrame:
 
 def with_tensors(files: DataFrame, preprocessing: Preprocessing) -> DataFrame:
     """Like ``encode_photos``, but deliver each whole 3 x 224 x 224 ``tensor`` as a flat array."""
-
-    def flatten(tensors: np.ndarray) -> np.ndarray:
-        return tensors.reshape(len(tensors), -1)
-
-    identity = Backbone("tensor", int(np.prod(TENSOR_SHAPE)), lambda: flatten, preprocessing, 1)
-    return encode_photos(files, identity).withColumnRenamed("features", "tensor")
+    return encode_photos(files, whole_tensor(preprocessing)).withColumnRenamed("features", "tensor")
 
 
 def summarize_tensors(files: DataFrame, preprocessing: Preprocessing) -> DataFrame:
     """Build the tensors of ``with_tensors`` but keep only their geometry, means and ``probes``."""
-
-    def summarize(tensors: np.ndarray) -> np.ndarray:
-        probes = tensors[:, :, _PROBED, _PROBED].reshape(len(tensors), _PROBES)
-        return np.hstack([tensors.mean(axis=2).mean(axis=2), probes])
-
-    channels = len(CHANNEL_MEANS)
-    summary = Backbone("summary", channels + _PROBES, lambda: summarize, preprocessing, 1)
-    return encode_photos(files, summary).select(
+    return encode_photos(files, tensor_summary(preprocessing)).select(
         *files.drop("file_bytes").columns,
         "is_fallback",
-        *(F.col("geometry")[place].alias(name) for place, name in enumerate(GEOMETRY)),
-        *(F.col("features")[c].cast("double").alias(name) for c, name in enumerate(CHANNEL_MEANS)),
-        F.slice("features", channels + 1, _PROBES).alias("probes"),
+        *elements("geometry", GEOMETRY),
+        *elements(F.col("features").cast("array<double>"), CHANNEL_MEANS),
+        F.slice("features", -PROBES, PROBES).alias("probes"),
     )
 
 
 def _encode(photos: pa.StructArray, backbone: Backbone, network: Network) -> pa.StructArray:
-    black = np.zeros((1, 1, 3), np.uint8)
-    tensors = np.empty((backbone.batch_size, *TENSOR_SHAPE), np.float32)
+    maker = TensorMaker(backbone.preprocessing, backbone.side)
+    black = np.zeros((2, 2, 3), np.uint8)
+    tensors = np.empty((backbone.batch_size, 3, backbone.side, backbone.side), np.float32)
     geometry, vectors = [], []
     for batch in batched(_each_photo(photos), backbone.batch_size):
-        for photo, tensor in zip(batch, tensors):
-            pixels = black if photo is None else photo
-            backbone.preprocessing.write_tensor(pixels, tensor)
-            geometry.append(backbone.preprocessing.geometry(pixels.shape[1], pixels.shape[0]))
+        for pixels, tensor in zip(batch, tensors):
+            geometry.append(maker.write(black if pixels is None else pixels, tensor))
         vectors.append(np.array(network(tensors[: len(batch)]), np.float32))
         if vectors[-1].shape != (len(batch), backbone.width):
             raise ValueError(

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trinket.sources.scratch import checkpoint
 
-MAX_BROADCAST_ROWS = 100_000
-MAX_BROADCAST_BYTES = 32 << 20
+MAX_BROADCAST_BYTES = 64 << 20
+_ROW_OVERHEAD_BYTES = 32
 
-HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS = 20_000
 _SAMPLE_FRACTION = 0.001
 _MAX_SALTED_KEYS = 1000
 _MAX_SALTS = 1024
@@ -20,7 +20,7 @@ def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    tasks: int | None = None,
+    spread_by: str | None = None,
     hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Add the columns of ``table``, which has at most one row per key, to all ``rows``.
@@ -30,37 +30,38 @@ def lookup(
     one table row is repeated for each salt. A sample decides which keys are hot; it shapes the
     plan and never the result. It costs a pass over the keys, so ``rows`` should be cheap to scan.
 
-    ``tasks`` fixes the number of join tasks. Use it when costly work follows, as Spark would
-    otherwise size the tasks by bytes alone.
+    If costly work on each row follows, name a column that tells rows apart as ``spread_by``. The
+    result is then spread evenly over all shuffle partitions, however few bytes it has.
     """
     keys = list(keys)
-    columns = _joined_columns(rows, table, keys)
+    columns, tasks = _joined_columns(rows, table, keys), shuffle_partitions(rows)
     if hot_hashes := _hot_key_hashes(rows, keys, hot_key_rows):
-        most_salts = min(4 * shuffle_partitions(rows), _MAX_SALTS)
-        salts = F.when(F.xxhash64(*keys).isin(hot_hashes), most_salts).otherwise(1)
-        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        salts = F.when(F.xxhash64(*keys).isin(hot_hashes), min(16 * tasks, _MAX_SALTS)).otherwise(1)
+        source = F.hash(spread_by) if spread_by else F.spark_partition_id()
+        rows = rows.withColumn("_salt", F.pmod(source, salts))
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         keys.append("_salt")
-    if tasks:
-        rows, table = rows.repartition(tasks, *keys), table.repartition(tasks, *keys)
+    if spread_by:
+        rows = rows.repartition(tasks, *keys)
     return rows.join(table, keys, "left").select(columns)
 
 
-def lookup_small(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """``lookup`` for a table that is usually small, such as one with a row per class.
+class SmallTable:
+    """A table that is usually small, such as one with a row per class, computed and measured."""
 
-    The table is computed and measured first. If it is small it is broadcast and ``rows`` are not
-    shuffled at all; otherwise it is joined like any other.
-    """
-    keys = list(keys)
-    table = checkpoint(table)
-    row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    count, size = table.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
-    if count > max_rows or size > MAX_BROADCAST_BYTES:
-        return lookup(rows, table, keys)
-    return rows.join(F.broadcast(table), keys, "left").select(_joined_columns(rows, table, keys))
+    def __init__(self, table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES):
+        measured = Observation()
+        row_bytes = F.octet_length(F.to_json(F.struct(*table.columns))) + _ROW_OVERHEAD_BYTES
+        self.rows = checkpoint(table.observe(measured, F.sum(row_bytes).alias("bytes")))
+        self._fits = (measured.get["bytes"] or 0) <= max_bytes
+
+    def add_to(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Like ``lookup``, but without any shuffle of ``rows`` if this table is indeed small."""
+        keys = list(keys)
+        if not self._fits:
+            return lookup(rows, self.rows, keys)
+        joined = rows.join(F.broadcast(self.rows), keys, "left")
+        return joined.select(_joined_columns(rows, self.rows, keys))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

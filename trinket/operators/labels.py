@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trinket.functions.common import sum_if
-from trinket.operators.joins import lookup_small
+from trinket.operators.joins import SmallTable
 from trinket.operators.ordering import with_positions
 from trinket.operators.split import rows_per_split
 from trinket.vocabulary import TRAIN, VAL
@@ -22,13 +22,14 @@ def build_dictionary(split_rows: DataFrame) -> DataFrame:
 
 def encode_labels(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add ``label_idx``; null for a type that the dictionary lacks."""
-    return lookup_small(rows, dictionary.select("article_type", "label_idx"), ["article_type"])
+    indexes = dictionary.select("article_type", "label_idx")
+    return SmallTable(indexes).add_to(rows, ["article_type"])
 
 
 def decode_labels(rows: DataFrame, dictionary: DataFrame, index: str, name: str) -> DataFrame:
     """Add the type that the column ``index`` stands for as ``name``; null for an unknown index."""
     names = dictionary.select(F.col("label_idx").alias(index), F.col("article_type").alias(name))
-    return lookup_small(rows, names, [index])
+    return SmallTable(names).add_to(rows, [index])
 
 
 def count_unseen_rows(split_rows: DataFrame) -> int:

@@ -108,7 +108,7 @@ def resolve_photos(split_rows: DataFrame, files: DataFrame) -> DataFrame:
     stored = (
         files.where(paths.is_split_photo())
         .groupBy(paths.below_top_folder().alias("_wanted"))
-        .agg(F.count("*").alias("hits"), F.bool_or(paths.piece(1) == TRAIN).alias("_in_train"))
+        .agg(F.count("*").alias("hits"), F.bool_or(paths.is_searched_first()).alias("_in_train"))
     )
     found = lookup(split_rows.withColumn("_wanted", paths.path_in_split()), stored, ["_wanted"])
     folder = F.when(F.col("_in_train"), TRAIN).when(~F.col("_in_train"), VAL)

@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 
 from trinket.functions.common import percent, quotient
 from trinket.functions.vectors import all_finite
-from trinket.operators.joins import lookup_small
-from trinket.operators.ordering import accumulate, counter_block, sum_before, top_per_group
+from trinket.operators.joins import SmallTable
+from trinket.operators.ordering import (
+    BLOCK_ROWS,
+    accumulate_along,
+    reaches,
+    sum_before,
+    top_per_group,
+)
 from trinket.vocabulary import BATCH_SIZE, VAL
 
 PASS = ("run_id", "epoch", "split_name")
@@ -96,11 +102,11 @@ def pass_metrics(log: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
 
 def trace_passes(log: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Per batch with a scorable row, its loss and the pass's accuracy up to and including it."""
-    traced = accumulate(
+    traced = accumulate_along(
         _batches(log.where(is_scorable()), batch_size),
         PASS,
-        ["batch_no"],
-        counter_block("batch_no"),
+        "batch_no",
+        has_long_groups=reaches(log, "sample_no", BLOCK_ROWS * batch_size),
         rows_before=sum_before("scored_rows"),
         correct_before=sum_before("correct_rows"),
     )
@@ -118,7 +124,7 @@ def last_validation_pass(log: DataFrame) -> DataFrame:
     """The validation rows of each run's highest epoch that has any."""
     val = log.where(F.col("split_name") == VAL)
     last_epochs = val.groupBy("run_id").agg(F.max("epoch").alias("_last_epoch"))
-    placed = lookup_small(val, last_epochs, ["run_id"])
+    placed = SmallTable(last_epochs).add_to(val, ["run_id"])
     return placed.where(F.col("epoch") == F.col("_last_epoch")).drop("_last_epoch")
 
 
@@ -180,9 +186,14 @@ def _scorable(log: DataFrame) -> DataFrame:
 
 
 def _batches(log: DataFrame, batch_size: int) -> DataFrame:
+    """Totals per batch. A set of a batch's few rows drops the repeats within the same shuffle."""
+    outputs = F.collect_set(F.struct("sample_no", "loss", "is_correct")).alias("outputs")
     return (
-        drop_repeats(score_outputs(log))
+        score_outputs(log)
         .groupBy(*PASS, quotient("sample_no", batch_size).alias("batch_no"))
+        .agg(outputs)
+        .select(*PASS, "batch_no", F.inline("outputs"))
+        .groupBy(*PASS, "batch_no")
         .agg(
             F.count("*").alias("all_rows"),
             F.count("is_correct").alias("scored_rows"),

@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trinket.functions.common import ColumnOrName, column, quotient
-from trinket.operators.joins import lookup_small, shuffle_partitions
+from trinket.operators.joins import SmallTable, shuffle_partitions
 from trinket.sources.scratch import checkpoint
 
 BLOCK_ROWS = 16_384
 
+_EARLIER = (Window.unboundedPreceding, -1)
+
 
 @dataclass(frozen=True)
 class Running:
@@ -37,9 +39,9 @@ def max_before(value: ColumnOrName) -> Running:
     return Running(column(value), F.max, F.greatest)
 
 
-def counter_block(counter: ColumnOrName) -> Column:
-    """Blocks for rows ordered by a counter that is unique within its group."""
-    return quotient(counter, BLOCK_ROWS)
+def reaches(rows: DataFrame, counter: str, limit: int) -> bool:
+    """Whether a counter gets as far from zero as the limit. Parquet mostly knows from its footers."""
+    return not rows.where(~F.col(counter).between(1 - limit, limit - 1)).isEmpty()
 
 
 def draw_block(rows: DataFrame, drawn: ColumnOrName) -> Column:
@@ -57,12 +59,12 @@ def accumulate(
     """Add one column per measure, taken over the earlier rows of each row's group.
 
     ``block`` must never fall along ``order``. It decides how the work is divided, not the result.
+    ``rows`` are read twice.
     """
     blocked = rows.withColumn("_block", block)
     block_key = [*group, "_block"]
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy(*group).orderBy("_block").rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy(*block_key).orderBy(*order).rowsBetween(*earlier)
+    earlier_blocks = Window.partitionBy(*group).orderBy("_block").rowsBetween(*_EARLIER)
+    earlier_rows = Window.partitionBy(*block_key).orderBy(*order).rowsBetween(*_EARLIER)
 
     totals, carries, results = [], [], []
     for name, measure in measures.items():
@@ -74,6 +76,26 @@ def accumulate(
     return blocked.join(carried, block_key, "left").select(*rows.columns, *results)
 
 
+def accumulate_along(
+    rows: DataFrame, group: Sequence[str], counter: str, has_long_groups: bool, **measures: Running
+) -> DataFrame:
+    """``accumulate`` in the order of a counter that is unique within each group.
+
+    ``has_long_groups`` tells whether the counter ever ``reaches`` ``BLOCK_ROWS``. If not, every
+    group is one block, and there is nothing to carry.
+    """
+    if has_long_groups:
+        block = quotient(counter, BLOCK_ROWS)
+        return accumulate(checkpoint(rows), group, [counter], block, **measures)
+    earlier = Window.partitionBy(*group).orderBy(counter).rowsBetween(*_EARLIER)
+    return rows.withColumns(
+        {
+            name: measure.combine(F.lit(None), measure.aggregate(measure.value).over(earlier))
+            for name, measure in measures.items()
+        }
+    )
+
+
 def with_positions(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
@@ -101,7 +123,8 @@ def with_positions(
         )
     )
     position = (F.col("_serial") + F.col("_shift")).alias("position")
-    return lookup_small(ranged, blocks, block_key).select(*rows.columns, position, "group_rows")
+    placed = SmallTable(blocks).add_to(ranged, block_key)
+    return placed.select(*rows.columns, position, "group_rows")
 
 
 def replicate(rows: DataFrame, copies: str) -> DataFrame:

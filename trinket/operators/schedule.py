@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from trinket.functions.common import quotient, without_nan
 from trinket.models.optimizers import LEARNING_RATE, Plateau
 from trinket.operators.history import summarize_runs, tuning_accuracies
-from trinket.operators.joins import lookup_small
+from trinket.operators.joins import SmallTable
+from trinket.operators.ordering import reaches
 
 BLOCK_EPOCHS = 4096
 
@@ -66,11 +67,11 @@ def _blocked(log: DataFrame, block_epochs: int) -> DataFrame:
 
 def _with_start_states(blocks: DataFrame, log: DataFrame, block_epochs: int) -> DataFrame:
     """Add each block's ``start`` state; null for the only block of a run."""
-    beyond_first_block = log.where(F.abs("phase_epoch") >= block_epochs)
-    if beyond_first_block.isEmpty():
+    if not reaches(log, "phase_epoch", block_epochs):
         return blocks.withColumn("start", F.lit(None).cast(_STATE_DDL))
+    beyond_first_block = log.where(F.abs("phase_epoch") >= block_epochs)
     long_runs = beyond_first_block.select("run_id", F.lit(True).alias("_is_long")).distinct()
-    of_long_runs = lookup_small(log, long_runs, ["run_id"]).where("_is_long")
+    of_long_runs = SmallTable(long_runs).add_to(log, ["run_id"]).where("_is_long")
     return blocks.join(_block_states(of_long_runs, block_epochs), ["run_id", "block"], "left")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trinket.functions.common import ColumnOrName, column, draw, percent, quotient
-from trinket.operators.joins import lookup_small, shuffle_partitions
+from trinket.operators.joins import SmallTable, shuffle_partitions
 from trinket.operators.ordering import replicate
 from trinket.reporting import warn_about
 from trinket.sources.scratch import checkpoint
@@ -40,9 +40,9 @@ def split_stratified(
     drawn = rows.withColumn("_draw", draw(seed, *rows.columns))
     bucketed = drawn.withColumn("_bucket", F.shiftright("_draw", 64 - bucket_bits))
 
-    cuts = checkpoint(_cuts(_quotas(_classes(bucketed, by), by, train_ratio), by))
-    warn_about(cuts.where(F.col("_rows") == 1), by, "classes have one row and are in one split only")
-    placed = lookup_small(bucketed, cuts.drop("_rows"), [by])
+    cuts = SmallTable(_cuts(_quotas(_classes(bucketed, by), by, train_ratio), by))
+    warn_about(cuts.rows.where(F.col("_rows") == 1), by, "classes have a single row")
+    placed = cuts.add_to(bucketed, [by])
 
     is_cut = F.col("_bucket").eqNullSafe(F.col("_cut_bucket"))
     is_before_cut = F.col("_cut_bucket").isNull() | (F.col("_bucket") < F.col("_cut_bucket"))

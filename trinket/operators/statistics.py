@@ -10,6 +10,7 @@ from trinket.functions.paths import is_split_photo, piece
 from trinket.functions.text import has_value, null_if_missing
 from trinket.operators.ordering import top_per_group, with_positions
 from trinket.sources.scratch import checkpoint
+from trinket.sources.tables import few_rows
 from trinket.vocabulary import TRAIN, VAL
 
 # The keys of the statistics document: three counts, and three distributions with their columns.
@@ -34,7 +35,7 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     present = [name for name in columns if name in rows.columns]
     if not present:
-        return rows.sparkSession.createDataFrame([], "column_name string, item string, n bigint")
+        return few_rows(rows.sparkSession, [], "column_name string, item string, n bigint")
     texts = rows.select([null_if_missing(F.col(c).cast("string")).alias(c) for c in present])
     cells = texts.unpivot([], present, "column_name", "item").dropna()
     return cells.groupBy("column_name", "item").agg(F.count("*").alias("n"))

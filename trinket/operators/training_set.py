@@ -5,60 +5,42 @@ from pyspark.sql import functions as F
 
 from trinket.functions import paths
 from trinket.functions.common import quotient
-from trinket.models.backbones import Backbone
+from trinket.models.backbones import Backbone, whole_tensor
 from trinket.models.preprocessing import RESNET_INPUT, Preprocessing
-from trinket.operators.images import encode_photos, spread, with_tensors
-from trinket.operators.joins import lookup, shuffle_partitions
+from trinket.operators.images import encode_photos, spread
+from trinket.operators.joins import lookup
 from trinket.operators.labels import build_dictionary, encode_labels
 from trinket.operators.layout import resolve_photos
 from trinket.sources.scratch import checkpoint
-from trinket.vocabulary import BATCH_SIZE, TRAIN
+from trinket.sources.tables import few_rows
+from trinket.vocabulary import BATCH_SIZE
 
-
-def labelled_photos(split_rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Add each row's ``label_idx`` and the ``source_path`` and ``file_bytes`` of its photo, if any.
-
-    The rows come out evenly spread, ready for per-photo work.
-    """
-    labelled = encode_labels(split_rows, build_dictionary(split_rows))
-    resolved = resolve_photos(labelled, files).select(
-        *labelled.columns,
-        F.col("file_path").alias("source_path"),
-        # A row without a photo joins on the absent path, so that nulls don't crowd one task.
-        F.coalesce("file_path", paths.processed_path()).alias("file_path"),
-    )
-    contents = files.where(paths.is_split_photo()).select("file_path", "file_bytes")
-    tasks = shuffle_partitions(files)
-    return lookup(checkpoint(resolved), contents, ["file_path"], tasks=tasks).drop("file_path")
+# Up to this width a vector is smaller than a photo, and so the better one of the two to shuffle.
+MAX_SHUFFLED_WIDTH = 8192
 
 
 def training_tensors(
     split_rows: DataFrame, files: DataFrame, preprocessing: Preprocessing = RESNET_INPUT
 ) -> DataFrame:
-    """Every row with its ``label_idx`` and whole input ``tensor``, black where the photo fails."""
-    return with_tensors(labelled_photos(split_rows, files), preprocessing).drop("geometry")
+    """Every row with its ``label_idx`` and its whole 3 x 224 x 224 input ``tensor``."""
+    inputs = labelled_inputs(split_rows, files, whole_tensor(preprocessing))
+    return inputs.withColumnRenamed("features", "tensor")
+
+
+def labelled_inputs(split_rows: DataFrame, files: DataFrame, backbone: Backbone) -> DataFrame:
+    """``photo_inputs`` with each row's ``label_idx``; null for a type that no train row has."""
+    return photo_inputs(encode_labels(split_rows, build_dictionary(split_rows)), files, backbone)
 
 
-def training_features(split_rows: DataFrame, files: DataFrame, backbone: Backbone) -> DataFrame:
-    """Every row with the backbone's ``features`` of its photo, or of a black one if that fails.
+def photo_inputs(split_rows: DataFrame, files: DataFrame, backbone: Backbone) -> DataFrame:
+    """Add the ``source_path`` of each row's photo and the backbone's ``features`` of it.
 
-    Photos are encoded where they are stored, so that only the much smaller vectors are shuffled.
+    The train folder is searched first. If no file is found, or the first one is broken, a black
+    photo stands in and ``is_fallback`` is set.
     """
-    photos = spread(files.where(paths.is_split_photo()).select("file_path", "file_bytes"))
-    first_hit = F.max_by(F.struct("is_fallback", "features"), paths.piece(1) == TRAIN)
-    stored = (
-        encode_photos(photos, backbone)
-        .groupBy(paths.below_top_folder().alias("_wanted"))
-        .agg(first_hit.alias("_hit"))
-    )
-    no_photo = files.sparkSession.sql("SELECT CAST(NULL AS BINARY) AS file_bytes")
-    black = encode_photos(no_photo, backbone).select("features").scalar()
-    found = lookup(split_rows.withColumn("_wanted", paths.path_in_split()), stored, ["_wanted"])
-    return found.select(
-        *split_rows.columns,
-        F.coalesce("_hit.features", black).alias("features"),
-        F.coalesce("_hit.is_fallback", F.lit(True)).alias("is_fallback"),
-    )
+    strategy = _encode_then_join if backbone.width <= MAX_SHUFFLED_WIDTH else _join_then_encode
+    inputs = strategy(split_rows, files.where(paths.is_split_photo()), backbone)
+    return inputs.select(*split_rows.columns, "source_path", "is_fallback", "features")
 
 
 def describe_training_set(rows: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -69,3 +51,33 @@ def describe_training_set(rows: DataFrame, batch_size: int = BATCH_SIZE) -> Data
         F.count_if("is_fallback").alias("fallbacks"),
         F.count_distinct("label_idx").alias("classes"),
     )
+
+
+def _encode_then_join(rows: DataFrame, photos: DataFrame, backbone: Backbone) -> DataFrame:
+    encoded = encode_photos(spread(photos.select("file_path", "file_bytes")), backbone)
+    hit = F.struct("file_path", "is_fallback", "features")
+    first_hits = encoded.groupBy(paths.below_top_folder().alias("_wanted")).agg(
+        F.max_by(hit, paths.is_searched_first()).alias("_hit")
+    )
+    no_photo = few_rows(rows.sparkSession, [(None,)], "file_bytes binary")
+    black = encode_photos(no_photo, backbone).select("features").scalar()
+    found = lookup(rows.withColumn("_wanted", paths.path_in_split()), first_hits, ["_wanted"])
+    return found.withColumns(
+        {
+            "source_path": F.col("_hit.file_path"),
+            "is_fallback": F.coalesce("_hit.is_fallback", F.lit(True)),
+            "features": F.coalesce("_hit.features", black),
+        }
+    )
+
+
+def _join_then_encode(rows: DataFrame, photos: DataFrame, backbone: Backbone) -> DataFrame:
+    resolved = resolve_photos(rows, photos).select(
+        *rows.columns,
+        F.col("file_path").alias("source_path"),
+        # A row without a photo joins on the absent path, so that nulls don't crowd one task.
+        F.coalesce("file_path", paths.processed_path()).alias("file_path"),
+    )
+    contents = photos.select("file_path", "file_bytes")
+    found = lookup(checkpoint(resolved), contents, ["file_path"], spread_by="row_no")
+    return encode_photos(found, backbone)

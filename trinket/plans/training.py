@@ -17,7 +17,7 @@ from trinket.models.optimizers import LEARNING_RATE, Adam, Plateau
 from trinket.operators import fitting
 from trinket.operators.examples import ShardedExamples, shard_count, training_classes
 from trinket.operators.features import attach_vectors
-from trinket.operators.training_set import training_features
+from trinket.operators.training_set import photo_inputs
 from trinket.reporting import log
 from trinket.sources.checkpoints import Checkpoint, CheckpointFolder, EpochResult, TrainingState
 from trinket.sources.history_json import LIST_OF_METRIC
@@ -66,7 +66,7 @@ class TrainingData:
         cls, split_rows: DataFrame, files: DataFrame, backbone: Backbone
     ) -> TrainingData:
         """Run the backbone over the processed photos, once for all epochs."""
-        examples = materialize(training_features(split_rows, files, backbone), "examples")
+        examples = materialize(photo_inputs(split_rows, files, backbone), "examples")
         return cls(examples.select(split_rows.columns), examples, backbone.name, backbone.width)
 
     def shard(self, classes: Sequence[str] | None = None) -> ShardedExamples:

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trinket.functions.paths import is_photo
+from trinket.functions.vectors import elements
+from trinket.models.backbones import tensor_summary
 from trinket.models.preprocessing import RESNET_INPUT, VIT_INPUT, Preprocessing
 from trinket.operators.images import CHANNEL_MEANS, describe_photos, spread, summarize_tensors
-from trinket.operators.training_set import describe_training_set, labelled_photos
+from trinket.operators.training_set import describe_training_set, labelled_inputs
 from trinket.reporting import log
 from trinket.sources.scratch import checkpoint
 from trinket.sources.tables import read_table, read_tables
@@ -30,9 +32,11 @@ def image_preprocess_vit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's label, photo and tensor means; ``training_tensors`` gives the whole tensors."""
-    photos = labelled_photos(*read_tables(spark, data_dir, "split_rows", "processed_files"))
-    columns = ("row_no", "split_name", "label_idx", "source_path", "is_fallback", *CHANNEL_MEANS)
-    rows = checkpoint(summarize_tensors(photos, RESNET_INPUT).select(*columns))
+    tables = read_tables(spark, data_dir, "split_rows", "processed_files")
+    inputs = labelled_inputs(*tables, tensor_summary(RESNET_INPUT))
+    means = elements(F.col("features").cast("array<double>"), CHANNEL_MEANS)
+    about = ("row_no", "split_name", "label_idx", "source_path", "is_fallback")
+    rows = checkpoint(inputs.select(*about, *means))
     for split in describe_training_set(rows).take(len(SPLITS)):
         log.info("%s: %d rows in %d batches, %d fallbacks, %d classes", *split)
     return rows

@@ -11,13 +11,13 @@ from trinket.plans.training import TrainingData, TrainingSettings, fit, refit, t
 from trinket.sources.checkpoints import EPOCH_RESULT_SCHEMA, best_checkpoint
 from trinket.sources.location import Location
 from trinket.sources.scratch import scratch_folder
-from trinket.sources.tables import read_table, read_tables
+from trinket.sources.tables import few_rows, read_table, read_tables
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the stored ResNet vectors for 20 epochs; one row per epoch."""
     history = train(_stored_vectors(spark, data_dir, "resnet"), scratch_folder(spark, "model"))
-    return spark.createDataFrame(history, EPOCH_RESULT_SCHEMA)
+    return few_rows(spark, history, EPOCH_RESULT_SCHEMA)
 
 
 def train_from_photos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def train_from_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, files = read_tables(spark, data_dir, "split_rows", "processed_files")
     rows = rows.select("row_no", "split_name", "product_id", "article_type")
     history = train(TrainingData.from_photos(rows, files, GRID), scratch_folder(spark, "model"))
-    return spark.createDataFrame(history, EPOCH_RESULT_SCHEMA)
+    return few_rows(spark, history, EPOCH_RESULT_SCHEMA)
 
 
 def raw_files_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +54,8 @@ def refit_output_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adapt the best ViT checkpoint's output layer to the current split; one row per epoch."""
     start = best_checkpoint(read_table(spark, data_dir, "checkpoints"), "vit")
     scores = refit(start, _stored_vectors(spark, data_dir, "vit"), scratch_folder(spark, "model"))
-    return spark.createDataFrame(
-        [(epoch, fitted.loss, val.loss, val.accuracy) for epoch, (fitted, val) in enumerate(scores)],
-        "epoch int, train_loss double, val_loss double, val_acc double",
-    )
+    epochs = [(n, fitted.loss, val.loss, val.accuracy) for n, (fitted, val) in enumerate(scores)]
+    return few_rows(spark, epochs, "epoch int, train_loss double, val_loss double, val_acc double")
 
 
 def _stored_vectors(spark: SparkSession, data_dir: str, backbone: str) -> TrainingData:

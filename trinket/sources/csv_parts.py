@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trinket.functions.csv_text import INSIDE_QUOTES, PLAIN_TEXT, first_record
-from trinket.operators.joins import lookup_small, shuffle_partitions
+from trinket.operators.joins import SmallTable, shuffle_partitions
 from trinket.sources.folders import open_file_system
 from trinket.sources.location import Location
 from trinket.sources.scratch import checkpoint
@@ -46,7 +46,7 @@ def read_csv_parts(listing: DataFrame, root: Location, piece_bytes: int = PIECE_
         .groupBy("file_path")
         .agg(F.max(first_record("csv_text")).alias("header_text"))
     )
-    parts = lookup_small(parts, headers, ["file_path"])
+    parts = SmallTable(headers).add_to(parts, ["file_path"])
     return parts.unionByName(_read(small, root), allowMissingColumns=True)
 
 

@@ -13,7 +13,7 @@ from trinket.sources.csv_parts import read_csv_parts
 from trinket.sources.folders import list_folder, with_contents
 from trinket.sources.location import Location
 from trinket.sources.statistics_json import read_statistics, write_statistics
-from trinket.sources.tables import FILE_SCHEMA, SCHEMAS, read_rows, read_table, write_rows
+from trinket.sources.tables import FILE_SCHEMA, SCHEMAS, few_rows, read_rows, read_table, write_rows
 from trinket.sources.versions import VersionedFolder
 
 LAYOUT_FOLDERS = ("split_name", "category_dir")
@@ -94,4 +94,4 @@ def _has_table(folder: Location, name: str) -> bool:
 def _table_or_empty(folder: Location, name: str) -> DataFrame:
     if _has_table(folder, name):
         return read_table(folder.spark, folder.path, name)
-    return folder.spark.createDataFrame([], SCHEMAS[name])
+    return few_rows(folder.spark, [], SCHEMAS[name])

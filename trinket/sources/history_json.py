@@ -31,7 +31,10 @@ def parse_histories(files: DataFrame) -> DataFrame:
     types. Spark's parser ignores whatever follows a document, so the text is parsed as the first
     item of a list whose second item must turn out to be an end mark.
     """
-    text = F.regexp_replace("json_text", _FALSE_NUMBERS, "word")
+    text = F.col("json_text")
+    # Few documents have these letters, and looking for them is much cheaper than the pattern.
+    is_suspect = text.contains("N") | text.contains("I")
+    text = F.when(is_suspect, F.regexp_replace(text, _FALSE_NUMBERS, "word")).otherwise(text)
     wrapped = F.concat(F.lit('{"items": ['), text, F.lit(', {"_end": true}]}'))
     parsed = F.from_json(
         wrapped,

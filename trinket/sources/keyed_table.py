@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from trinket.operators.joins import lookup
 from trinket.sources.location import Location
+from trinket.sources.tables import few_rows
 from trinket.sources.versions import VersionedFolder
 
 MAX_LAYERS = 8
@@ -36,7 +37,7 @@ class KeyedTable:
     def read(self, empty_schema: str | None = None) -> DataFrame:
         """The current rows. With ``empty_schema``, a table never written to reads as empty."""
         if empty_schema and not self.exists():
-            return self._folder.root.spark.createDataFrame([], empty_schema)
+            return few_rows(self._folder.root.spark, [], empty_schema)
         return self._flatten(*self._layers()).where(~F.col(_DELETED)).drop(_DELETED)
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:

@@ -4,7 +4,9 @@ import json
 import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trinket.sources.location import Location
@@ -71,6 +73,13 @@ def stream_table(
     return reader.parquet(pattern)
 
 
+def few_rows(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
+    """A handful of rows as a frame. Handed over through Arrow, they need no Python tasks to read."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def write_rows(rows: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> None:
     """Write a new table with its schema, so that it reads back alike even when it is empty."""
     rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
