@@ -21,11 +21,12 @@ TYPES = LISTED[:6] + ["Shirts", "watches", " Ring\t", "Cap\N{NO-BREAK SPACE}", "
 # The last two swap places if texts are ordered by UTF-16 unit rather than by code point.
 TYPES += ["a=b%20c*", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "\N{HANDBAG}"]
 IDS = [str(number) for number in range(1, 31)]
-IDS += ["7.0", "007", " 8", "+9.00 ", "SKU-7", "old/5", "9223372036854775807", "9223372036854775808"]
+IDS += ["7.0", "007", " 8", "+9.00 ", "SKU-7", "old/5", str(2**63 - 1), str(2**63)]
 COLOURS = [f"Shade {number}" for number in range(13)] + ["NA", "", " NA", None]
 SEASONS = ["Fall", "fall", "Summer", "null", None]
 YEARS = ["2020", "2020.0", " 2021 ", "2020.5", "2147483648", "-1", "1e3", "2020\n", "2020.", None]
-NAMES = ['say "hi"', "a,b", "two\nlines", "two\r\nlines", "cr\r", " outer ", "back\\", '\\"', "#", None]
+NAMES = ['say "hi"', "a,b", "two\nlines", "two\r\nlines", "cr\r", " outer ", "back\\", '\\"']
+NAMES += ["#", None]
 
 EXPORTS = [
     "",
@@ -35,7 +36,8 @@ EXPORTS = [
     "id,articleType,baseColour,season,name\n1,Watches,Black,Fall,a\n3,Ring,Red,Summer,c,EXTRA\n"
     '9,Ring,Red,Summer,c,\n4,Cap\n6,"A/B",null,,f\n8,Ring,"x ""q"" y",Fall,"multi\nline"\n',
     f'{BOM}\r\n"id",usage,"articleType",Season\r\n2,Casual,Cap,x\r\n\r\n"NA",b,Cap\r\n5,c,""\r\n',
-    'articleType,id,name\nRing,11,5" band\nRing,12,"ends\\"\nRing,13,"a"b"c\nRing,14,a\rb\n \n""\n,',
+    'articleType,id,name\nRing,11,5" band\nRing,12,"ends\\"\nRing,13,"a"b"c\n'
+    'Ring,14,a\rb\n \n""\n,',
     "id,gender\n1,Men\n2\n",
     "ID,articleType\n1,Ring\n",
     "id,articleType,year,material\n+7,Ring,.5,1e3\n 8 ,Ring,7.,9223372036854775808\n9,Ring,NA,-0\n",

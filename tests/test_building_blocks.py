@@ -53,7 +53,8 @@ def test_a_small_table_is_broadcast_only_within_its_limit(spark, capsys, max_byt
 
 
 def test_accumulate_equals_one_window_per_group(grouped):
-    earlier = Window.partitionBy("group").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
+    in_group = Window.partitionBy("group").orderBy("order")
+    earlier = in_group.rowsBetween(Window.unboundedPreceding, -1)
     actual = ordering.accumulate(
         grouped,
         ["group"],

@@ -5,6 +5,7 @@ import hashlib
 import json
 import random
 from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -67,7 +68,7 @@ def test_verify_raw_dataset(spark, data_dir):
         ({"images/1.jpg": b"", "images/._1.jpg": b"x", "images/a/b": b""}, (0, 0, 3, 2, 1, False)),
     ],
 )
-def test_an_absent_catalogue_or_photo_folder_is_a_wrong_structure(spark, tmp_path, contents, expected):
+def test_absent_exports_or_photos_are_a_wrong_structure(spark, tmp_path, contents, expected):
     raw = RawDataset.open(loose_folder(spark, tmp_path / "raw", contents))
     assert tuple(preprocess.inspect_delivery(raw).first()) == expected
 
@@ -83,8 +84,8 @@ def test_preprocess_dataset(spark, data_dir):
 
 
 def test_organize_images(spark, data_dir):
-    accessories, files = plain.listed(data_dir, plain.table(data_dir, "styles")), raw_files(data_dir)
-    rows = dicts(datasets.organize_images(spark, data_dir))
+    accessories = plain.listed(data_dir, plain.table(data_dir, "styles"))
+    rows, files = dicts(datasets.organize_images(spark, data_dir)), raw_files(data_dir)
     names = ("product_id", "article_type")
     assert_same_rows(plain.pick(rows, *names), plain.pick(accessories, *names))
     train = Counter(row["article_type"] for row in rows if row["split_name"] == "train")
@@ -103,7 +104,7 @@ def test_the_written_data_set_is_whole_and_survives_stops_and_reruns(
 ):
     def content():
         dataset = ProcessedDataset.open(output)
-        return [dicts(part) for part in (dataset.metadata(), dataset.images(), dataset.statistics())]
+        return [dicts(dataset.metadata()), dicts(dataset.images()), dicts(dataset.statistics())]
 
     def stop(*_):
         raise KeyboardInterrupt
@@ -161,7 +162,7 @@ def test_loose_files_in_and_out(spark, tmp_path, output):
     assert preprocess.preprocess_folder(raw, output, ["Belt/Strap"]) == (5, 5, 5, 5, 4, 1)
 
     folder = Path(export_files(ProcessedDataset.open(output), output / "plain").path)
-    photos = {f"images/{file.name}": file.read_bytes() for file in folder.glob("*/Belt_Strap/*.jpg")}
+    photos = {f"images/{f.name}": f.read_bytes() for f in folder.glob("*/Belt_Strap/*.jpg")}
     assert photos == {path: content for path, content in contents.items() if path != "styles.csv"}
     (val_file,) = folder.glob("metadata/split_name=val/*.csv")
     (row,) = csv.DictReader(val_file.read_text().splitlines())
@@ -169,7 +170,7 @@ def test_loose_files_in_and_out(spark, tmp_path, output):
 
 
 def test_files_are_never_written_outside_their_folder(spark, output):
-    files = spark.createDataFrame([("train/../../x.jpg", b"")], "file_path string, file_bytes binary")
+    files = spark.createDataFrame([("train/../../x.jpg", b"")], ["file_path", "file_bytes"])
     with pytest.raises(Exception, match="outside the output folder"):
         write_files(files, output)
 
@@ -190,7 +191,7 @@ def test_metadata_returns_from_csv_unchanged(spark, output):
     dice, alphabet = random.Random(0), ' ,"\\\n\r\t\0#\'aé\N{HANDBAG}\N{ZERO WIDTH NO-BREAK SPACE}'
     texts = ["".join(dice.choices(alphabet, k=dice.randrange(7))) for _ in range(4000)]
     texts += ["007", "7.0", "NA", None, "x" * 2_000_000, "y"]
-    rows = [(a, n, dice.choice(["train", "val"]), b) for n, (a, b) in enumerate(zip(texts, texts[1:]))]
+    rows = [(a, n, dice.choice(["train", "val"]), b) for n, (a, b) in enumerate(pairwise(texts))]
     frame = spark.createDataFrame(rows, "first string, row_no long, split_name string, last string")
     publish_split_csv(frame.limit(3), output)
     publish_split_csv(frame, output)

@@ -80,7 +80,8 @@ def test_catalog_upsert(spark, data_dir):
     winners = {record["product_id"]: record for record in good}
     expected = [{**row, "outcome": "kept"} for row in stored if row["product_id"] not in winners]
     for product_id, record in winners.items():
-        expected.append({**record, "outcome": "replaced" if product_id in stored_ids else "inserted"})
+        outcome = "replaced" if product_id in stored_ids else "inserted"
+        expected.append({**record, "outcome": outcome})
     actual = exports.catalog_upsert(spark, data_dir)
     assert_same_rows(actual, plain.pick(expected, *columns, "outcome"))
 

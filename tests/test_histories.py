@@ -32,7 +32,8 @@ def test_history_merge(spark, data_dir):
     logged = plain.group_by(plain.table(data_dir, "epoch_log"), "run_id")
     expected = []
     for file in plain.table(data_dir, "history_files"):
-        if all(row["logged_at"] <= file["modified_at"] for row in logged.get((file["run_id"],), [])):
+        rivals = logged.get((file["run_id"],), [])
+        if all(row["logged_at"] <= file["modified_at"] for row in rivals):
             curve = plain.curve(file["json_text"])
             expected += [(file["run_id"], row[0], "archive", *row[1:5]) for row in curve]
     archived = {row[0] for row in expected}
@@ -62,7 +63,7 @@ def test_the_rate_is_cut_at_the_third_bad_epoch_and_not_without_end():
 
 
 @pytest.mark.parametrize("block_epochs", [1, 4])
-def test_the_schedule_is_the_same_however_runs_are_cut(spark, odd_dir, like_a_cluster, block_epochs):
+def test_the_schedule_is_the_same_for_any_block_size(spark, odd_dir, like_a_cluster, block_epochs):
     log = read_table(spark, odd_dir, "epoch_log")
     for operator, statement in (
         (replay_schedule, history.LR_PLATEAU_SQL),

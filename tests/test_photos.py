@@ -12,7 +12,8 @@ from tests.support.compare import assert_same_rows
 from tests.support.odd_tables import photo_pixels
 from tests.support.tiny_network import channel_means_model
 from trinket.functions.decode import decode_photo
-from trinket.models.backbones import GRID, Backbone, onnx_backbone
+from trinket.models.backbones import FINE_GRID, GRID, Backbone, onnx_backbone
+from trinket.models.heads import GridNetwork
 from trinket.models.preprocessing import RESNET_INPUT, VIT_INPUT
 from trinket.operators.images import encode_photos, with_tensors
 from trinket.operators.training_set import photo_inputs, training_tensors
@@ -103,7 +104,8 @@ def test_image_decode(spark, odd_dir):
     for path, content in contents_of(odd_dir, "image_files").items():
         if path.endswith(".jpg") and content in PIXELS:
             height, width, _ = PIXELS[content].shape
-            means, centre = PIXELS[content].mean(axis=(0, 1)), PIXELS[content][height // 2, width // 2]
+            means = PIXELS[content].mean(axis=(0, 1))
+            centre = PIXELS[content][height // 2, width // 2]
             expected.append((path, True, width, height, *means.tolist(), centre.tolist()))
         elif path.endswith(".jpg"):
             expected.append((path, False, *[None] * 6))
@@ -121,7 +123,11 @@ def test_the_sample_photos_are_readable_just_when_they_end_properly(spark, sampl
 
 @pytest.mark.parametrize(
     ("size", "expected"),
-    [((18, 24), (256, 341, 16, 58)), ((259, 256), (259, 256, 18, 16)), ((1, 1), (256, 256, 16, 16))],
+    [
+        ((18, 24), (256, 341, 16, 58)),
+        ((259, 256), (259, 256, 18, 16)),
+        ((1, 1), (256, 256, 16, 16)),
+    ],
 )
 def test_crop_edges_take_halves_to_even(size, expected):
     assert RESNET_INPUT.geometry(*size) == expected
@@ -132,7 +138,8 @@ def test_crop_edges_take_halves_to_even(size, expected):
     [(photos.image_preprocess_resnet, RESNET_INPUT), (photos.image_preprocess_vit, VIT_INPUT)],
 )
 def test_tensors_and_their_summaries(spark, odd_dir, query, preprocessing):
-    for row, content in zip(with_tensors(files_of(spark, *PIXELS), preprocessing).collect(), PIXELS):
+    delivered = with_tensors(files_of(spark, *PIXELS), preprocessing).collect()
+    for row, content in zip(delivered, PIXELS, strict=True):
         whole = tensor_of(content, preprocessing).ravel()
         np.testing.assert_allclose(row.tensor, whole, atol=TOLERANCE)
 
@@ -153,7 +160,8 @@ def test_extract_features_and_photo_forward(spark, odd_dir):
             vector = pictures.grid_vector(tensor_of(content))
             expected.append((match[1], content not in PIXELS, vector, head.logits(vector).tolist()))
     assert_same_rows(predictions.photo_forward(spark, odd_dir), expected, TOLERANCE)
-    assert_same_rows(features.extract_features(spark, odd_dir), [e[:3] for e in expected], TOLERANCE)
+    without_logits = [row[:3] for row in expected]
+    assert_same_rows(features.extract_features(spark, odd_dir), without_logits, TOLERANCE)
 
 
 def test_equal_bytes_give_equal_features(spark):
@@ -161,6 +169,14 @@ def test_equal_bytes_give_equal_features(spark):
     assert [row.features for row in rows] == [row.features for row in reversed(rows)]
 
 
+def test_the_trainable_grid_backbone_starts_as_the_grid_backbone(spark):
+    network = GridNetwork.untrained(FINE_GRID.width, ["only"], seed=0)
+    cells = [row.features for row in encode_photos(files_of(spark, *PIXELS), FINE_GRID).collect()]
+    expected = [pictures.grid_vector(tensor_of(content)) for content in PIXELS]
+    actual = cells @ network.weights["backbone_weight"].T
+    np.testing.assert_allclose(actual, expected, atol=TOLERANCE)
+
+
 def test_an_onnx_network_can_be_the_backbone(spark, tmp_path):
     pytest.importorskip("onnxruntime")
     (tmp_path / "means.onnx").write_bytes(channel_means_model())
@@ -198,7 +214,8 @@ def test_training_features_and_tensors_come_from_the_first_hit(spark, odd_dir):
     for row in encoded:
         content = stored.get(first_hit(row, stored))
         assert row.is_fallback == (content not in PIXELS)
-        assert row.features == pytest.approx(pictures.grid_vector(tensor_of(content)), abs=TOLERANCE)
+        vector = pictures.grid_vector(tensor_of(content))
+        assert row.features == pytest.approx(vector, abs=TOLERANCE)
     delivered = training_tensors(rows.where("row_no < 0"), files).collect()
     assert len(delivered) == 7
     for row in delivered:

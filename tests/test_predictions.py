@@ -119,7 +119,8 @@ def test_accuracy_by_attribute(spark, data_dir):
     ]
     expected = []
     for key, rows in plain.group_by(cells, "column", "item").items():
-        fallbacks, right, confidence = zip(*plain.pick(rows, "is_fallback", "is_correct", "confidence"))
+        outcomes = plain.pick(rows, "is_fallback", "is_correct", "confidence")
+        fallbacks, right, confidence = zip(*outcomes)
         expected.append((*key, len(rows), sum(fallbacks), 100 * fmean(right), fmean(confidence)))
     assert_same_rows(predictions.accuracy_by_attribute(spark, data_dir), expected)
 

@@ -30,7 +30,8 @@ def test_stratified_split_keeps_every_row_and_meets_every_quota(spark, data_dir)
     accessories = plain.listed(data_dir, plain.table(data_dir, "styles"))
     quotas = plain.quotas([row["article_type"] for row in accessories])
     rows = dicts(splits.stratified_split(spark, data_dir))
-    expected = [(*row, quotas[row[1]]) for row in plain.pick(accessories, "product_id", "article_type")]
+    products = plain.pick(accessories, "product_id", "article_type")
+    expected = [(product, kind, quotas[kind]) for product, kind in products]
     assert_same_rows(plain.pick(rows, "product_id", "article_type", "train_quota"), expected)
     assert train_counts(rows) == Counter(quotas)
 

@@ -27,12 +27,20 @@ def test_a_folder_removes_only_the_versions_that_it_wrote_itself(output):
     publish_note(folder, "first")
     publish_note(folder, "second")
     assert (folder.current() / "note").read_bytes() == b"second"
-    assert output.names() == ["unrelated", "v000000001", "v000000003"]
+    assert [name[:10] for name in output.names()] == ["unrelated", "v000000001", "v000000003"]
+
+
+def test_a_superseded_version_stays_readable_during_the_grace_period(output):
+    folder = VersionedFolder(output, grace_seconds=600)
+    publish_note(folder, "first")
+    being_read = folder.current()
+    publish_note(folder, "second")
+    assert (being_read / "note").read_bytes() == b"first"
 
 
 def test_an_unfinished_version_is_never_read(output):
     folder = VersionedFolder(output)
-    (output / "v000000001" / "note").write_bytes(b"left by a killed job")
+    (output / "v000000001-0123abcd" / "note").write_bytes(b"left by a killed job")
     with pytest.raises(FileNotFoundError):
         folder.current()
     publish_note(folder, "whole")
@@ -52,6 +60,7 @@ def test_a_file_is_never_overwritten(output):
 @pytest.mark.parametrize("base_keys", [5, 20_000])
 def test_upserts_and_deletes_behave_like_a_dictionary(spark, output, monkeypatch, base_keys):
     monkeypatch.setattr(keyed_table, "MAX_LAYERS", 3)
+    monkeypatch.setattr(keyed_table, "READER_GRACE_SECONDS", 0)
     dice, table = random.Random(0), KeyedTable(output, ["key"], repeated_keys=True)
     table.upsert(spark.range(base_keys).selectExpr("id AS key", "-id AS value"))
     expected = {key: [-key] for key in range(base_keys)}
@@ -63,7 +72,7 @@ def test_upserts_and_deletes_behave_like_a_dictionary(spark, output, monkeypatch
         expected |= {deleted: [], **{key: [step, step] for key in changed}}
         assert_same_rows(table.read(), [(k, v) for k, values in expected.items() for v in values])
     assert len(output.names()) <= 3
-    assert ("v000000001" in output.names()) == (base_keys > 5)
+    assert output.names()[0].startswith("v000000001") == (base_keys > 5)
 
 
 def test_a_failed_upsert_leaves_the_table_whole(spark, output):

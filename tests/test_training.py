@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.support import plain
 from tests.support.compare import assert_same_rows, dicts
-from trinket.models.heads import NormHead, TwoLayerHead, tally
+from trinket.models.backbones import FINE_GRID
+from trinket.models.heads import GridNetwork, NormHead, TwoLayerHead, tally
 from trinket.models.optimizers import Plateau
 from trinket.operators import examples, fitting, scoring
 from trinket.operators.evaluation import validation_rows
@@ -37,13 +38,13 @@ def accuracy(rows) -> float:
     return 100 * fmean(row["predicted"] == row["article_type"] for row in rows)
 
 
-@pytest.mark.parametrize("kind", [TwoLayerHead, NormHead])
+@pytest.mark.parametrize("kind", [TwoLayerHead, NormHead, GridNetwork])
 @pytest.mark.parametrize("dropout", [False, True])
 def test_gradients_match_finite_differences(kind, dropout):
     random = np.random.default_rng(0)
-    head = kind.untrained(6, "abc", seed=0)
+    head = kind.untrained(48, "abc", seed=0)
     weights = head.flatten() + random.normal(0, 0.1, head.flatten().size)
-    inputs, labels = random.normal(size=(9, 6)), random.integers(0, 3, 9)
+    inputs, labels = random.normal(size=(9, 48)), random.integers(0, 3, 9)
 
     def evaluate(vector):
         masks = np.random.default_rng(1) if dropout else None
@@ -80,7 +81,7 @@ def test_refit_output_layer_equals_full_batch_adam_on_one_machine(spark, data_di
     assert_same_rows(training.refit_output_layer(spark, data_dir), expected)
 
 
-def test_refitting_saves_a_checkpoint_with_only_the_output_layer_changed(spark, odd_dir, data, output):
+def test_a_refitted_checkpoint_differs_only_in_its_output_layer(spark, odd_dir, data, output):
     start = best_checkpoint(read_table(spark, odd_dir, "checkpoints"), "resnet")
     refit(start, data, output, epochs=1)
     saved = best_checkpoint(CheckpointFolder(output).table("refitted_model"), "resnet")
@@ -99,7 +100,12 @@ def test_many_shards_are_added_up_as_a_tree(data, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("query", "least_accuracy"), [(training.train_classifier, 55), (training.train_from_photos, 45)]
+    ("query", "least_accuracy"),
+    [
+        (training.train_classifier, 55),
+        (training.train_from_photos, 45),
+        (training.finetune_grid_backbone, 50),
+    ],
 )
 def test_two_phase_training_learns_and_follows_its_rules(spark, sample_dir, query, least_accuracy):
     train_rows, val_rows = (plain.examples(sample_dir, "resnet", name) for name in ("train", "val"))
@@ -111,7 +117,8 @@ def test_two_phase_training_learns_and_follows_its_rules(spark, sample_dir, quer
     ]
     schedule, best = Plateau(), 0
     for row in epochs:
-        assert (row.learning_rate, row.is_best) == (schedule.rate, row.phase == 2 and row.val_acc > best)
+        assert row.learning_rate == schedule.rate
+        assert row.is_best == (row.phase == 2 and row.val_acc > best)
         if row.phase == 2:
             schedule, best = schedule.after(row.val_acc), max(best, row.val_acc)
     assert epochs[-1].train_loss < epochs[0].train_loss
@@ -132,6 +139,16 @@ def test_checkpoints_reproduce_their_accuracy_and_the_history_is_written(data, o
     assert len(json.loads(text)) == 5
 
 
+def test_the_backbone_is_frozen_during_the_warmup_and_learns_after_it(spark, odd_dir, output):
+    tables = read_tables(spark, odd_dir, "split_rows", "processed_files")
+    photos = TrainingData.from_photos(*tables, FINE_GRID)
+    start = GridNetwork.untrained(FINE_GRID.width, ["any"], seed=0).weights["backbone_weight"]
+    for epochs, is_unchanged in ((1, True), (2, False)):
+        train(photos, output, TrainingSettings(GridNetwork, epochs, warmup_epochs=1))
+        saved = CheckpointFolder(output).load("final_model").head
+        assert np.array_equal(saved.weights["backbone_weight"], start) == is_unchanged
+
+
 def test_a_stopped_run_resumes_on_another_cluster_and_ends_the_same(
     data, output, monkeypatch, request
 ):
@@ -193,7 +210,8 @@ def test_fitted_heads_predict_held_out_rows(spark, sample_dir, query, backbone,
 
 
 def test_raw_files_to_model(spark, sample_dir):
-    rows, names = dicts(training.raw_files_to_model(spark, sample_dir)), ("product_id", "article_type")
+    rows = dicts(training.raw_files_to_model(spark, sample_dir))
+    names = ("product_id", "article_type")
     records = plain.listed(sample_dir, plain.records(sample_dir))
     assert_same_rows(plain.pick(rows, *names), plain.pick(records, *names))
     train_rows = Counter(row["article_type"] for row in rows if row["split_name"] == "train")

@@ -16,14 +16,17 @@ from trinket.functions.common import ColumnOrName, column
 from trinket.sources.scratch import scratch_folder
 
 _FUNCTION = "trinket_decode_photo"
+_REGISTERED = "trinket.decoder.registered"
 _CLASS = "trinket.DecodePhoto"
 _RESULT = "struct<width: int, height: int, rgb: binary>"
 
 
 def decode_photo(spark: SparkSession, file_bytes: ColumnOrName) -> Column:
     """A struct of ``width``, ``height`` and ``rgb`` bytes; null unless a complete JPEG or PNG."""
-    if not spark.catalog.functionExists(_FUNCTION):
+    # Asking the catalog instead would create a warehouse folder as a side effect.
+    if not spark.conf.get(_REGISTERED, None):
         _register(spark)
+        spark.conf.set(_REGISTERED, "true")
     return F.call_udf(_FUNCTION, column(file_bytes))
 
 

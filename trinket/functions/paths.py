@@ -1,4 +1,4 @@
-"""Where photos lie: ``images/<id>.jpg`` when raw, ``<split>/<category>/<id>.jpg`` when processed."""
+"""Photo paths: ``images/<id>.jpg`` when raw, ``<split>/<category>/<id>.jpg`` when processed."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

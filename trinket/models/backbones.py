@@ -37,13 +37,16 @@ def _flatten(tensors: np.ndarray) -> np.ndarray:
 
 
 def _summarize(tensors: np.ndarray) -> np.ndarray:
-    means = tensors.mean(axis=2).mean(axis=2)
-    return np.hstack([means, _flatten(tensors[:, :, _PROBED, _PROBED])])
+    averaging = np.full(CROP, 1 / CROP, np.float32)
+    return np.hstack([tensors @ averaging @ averaging, _flatten(tensors[:, :, _PROBED, _PROBED])])
 
 
 # The means of 4 x 4 cells, by channel, cell row and cell column. It needs no weights.
 GRID = Backbone("grid", 48, lambda: _flatten, side=4)
 
+# The same with 8 x 8 cells: the input of ``GridNetwork``, which learns how to combine them.
+FINE_GRID = Backbone("fine_grid", 192, lambda: _flatten, side=8)
+
 
 def whole_tensor(preprocessing: Preprocessing) -> Backbone:
     """Delivers the 3 x 224 x 224 input itself, by channel, row and column."""
@@ -51,7 +54,7 @@ def whole_tensor(preprocessing: Preprocessing) -> Backbone:
 
 
 def tensor_summary(preprocessing: Preprocessing) -> Backbone:
-    """Builds the whole input and delivers its three channel means, then ``PROBES`` of its values."""
+    """Builds the whole input and delivers its three channel means, then ``PROBES`` values."""
     return Backbone("summary", 3 + PROBES, lambda: _summarize, preprocessing, batch_size=1)
 
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
 import numpy as np
 from numpy.random import Generator
 
+from trinket.models.backbones import GRID
+
 Weights = dict[str, np.ndarray]
 
 NORM_EPSILON = 1e-5
@@ -31,6 +34,8 @@ class Head(ABC):
     weights: Weights
 
     WEIGHT_NAMES: ClassVar[tuple[str, ...]]
+    # Weights that stand for part of the backbone, and so stay frozen during the warm-up.
+    BACKBONE_WEIGHTS: ClassVar[tuple[str, ...]] = ()
 
     @classmethod
     def untrained(cls, width: int, categories: Sequence[str], seed: int) -> Self:
@@ -65,6 +70,10 @@ class Head(ABC):
         """The weights, or arrays shaped like them, as one new vector."""
         return np.concatenate([(arrays or self.weights)[n].ravel() for n in self.WEIGHT_NAMES])
 
+    def flags(self, names: Collection[str]) -> np.ndarray:
+        """A flat vector that is true at the places of the named weights."""
+        return self.flatten({n: np.full(w.shape, n in names) for n, w in self.weights.items()})
+
     def viewing(self, vector: np.ndarray) -> Self:
         """This head with weights that are views of a flat vector and so follow its changes."""
         weights, start = {}, 0
@@ -107,16 +116,52 @@ class TwoLayerHead(Head):
 
     def gradients(self, inputs, labels, dropout=None):
         inputs = inputs * _dropout_mask(inputs, INPUT_DROPOUT, dropout)
-        hidden = self.embed(inputs)
-        gradients, upstream, logits = self._output_gradients(hidden, labels, dropout)
-        upstream *= hidden > 0
-        gradients.update(hidden_weight=upstream.T @ inputs, hidden_bias=upstream.sum(axis=0))
+        gradients, _, logits = self._hidden_gradients(inputs, labels, dropout)
         return gradients, logits
 
     @classmethod
     def _untrained_first_layer(cls, width, random):
         return _linear(width, cls.HIDDEN_UNITS, random)
 
+    def _hidden_gradients(
+        self, inputs: np.ndarray, labels: np.ndarray, dropout: Generator | None
+    ) -> tuple[Weights, np.ndarray, np.ndarray]:
+        """Both layers' gradients, the gradient at the hidden units' inputs, and the logits."""
+        hidden = TwoLayerHead.embed(self, inputs)
+        gradients, upstream, logits = self._output_gradients(hidden, labels, dropout)
+        upstream *= hidden > 0
+        gradients.update(hidden_weight=upstream.T @ inputs, hidden_bias=upstream.sum(axis=0))
+        return gradients, upstream, logits
+
+
+class GridNetwork(TwoLayerHead):
+    """A two-layer head together with a trainable form of the grid backbone.
+
+    It takes the cell means of a finer grid. Its backbone layer starts as the averaging that makes
+    the 4 x 4 grid of them, so it equals the grid backbone until fine-tuning moves it.
+    """
+
+    WEIGHT_NAMES = ("backbone_weight", *TwoLayerHead.WEIGHT_NAMES)
+    BACKBONE_WEIGHTS = ("backbone_weight",)
+
+    @classmethod
+    def untrained(cls, width, categories, seed):
+        merged = math.isqrt(width // GRID.width)
+        along_one_axis = np.kron(np.eye(GRID.side), np.full(merged, 1 / merged))
+        averaging = np.kron(np.eye(3), np.kron(along_one_axis, along_one_axis)).astype(np.float32)
+        head = TwoLayerHead.untrained(GRID.width, categories, seed)
+        return cls(head.categories, {"backbone_weight": averaging, **head.weights})
+
+    def embed(self, inputs):
+        return super().embed(inputs @ self.weights["backbone_weight"].T)
+
+    def gradients(self, inputs, labels, dropout=None):
+        features = inputs @ self.weights["backbone_weight"].T
+        kept = _dropout_mask(features, INPUT_DROPOUT, dropout)
+        gradients, upstream, logits = self._hidden_gradients(features * kept, labels, dropout)
+        gradients["backbone_weight"] = (upstream @ self.weights["hidden_weight"] * kept).T @ inputs
+        return gradients, logits
+
 
 class NormHead(Head):
     """Layer normalisation before the output layer; used on vision transformer features."""

@@ -41,7 +41,7 @@ class TensorMaker:
         )
 
     def write(self, pixels: np.ndarray, tensor: np.ndarray) -> tuple[int, int, int, int]:
-        """Fill a float32 tensor (3, side, side) from pixels (height, width, 3); give the geometry."""
+        """Fill a tensor (3, side, side) from pixels (height, width, 3); return the geometry."""
         height, width, _ = pixels.shape
         geometry = new_width, new_height, left, top = self._preprocessing.geometry(width, height)
         rows, row_weights = self._resampling(height, new_height, top)

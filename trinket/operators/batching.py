@@ -40,8 +40,8 @@ def shuffle_epochs(
     """A fresh permutation of all rows for each epoch: every ``row_no`` with its place and batch."""
     drawn = rows.select(F.explode(F.lit(list(range(1, epochs + 1)))).alias("epoch"), "row_no")
     drawn = drawn.withColumn("_draw", draw(seed, "epoch", "row_no"))
-    block = draw_block(drawn, "_draw")
-    placed = accumulate(drawn, ["epoch"], ["_draw", "row_no"], block, sample_no=sum_before(F.lit(1)))
+    block, rows_before = draw_block(drawn, "_draw"), sum_before(F.lit(1))
+    placed = accumulate(drawn, ["epoch"], ["_draw", "row_no"], block, sample_no=rows_before)
     batch_no = quotient("sample_no", batch_size).alias("batch_no")
     return placed.select("epoch", "row_no", "sample_no", batch_no)
 

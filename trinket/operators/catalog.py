@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trinket.functions.text import fold, has_value, null_if_missing, whole_number
+from trinket.operators.joins import flag_members
 from trinket.operators.split import train_size
 from trinket.sources.catalog_csv import is_clean, is_loaded
 from trinket.vocabulary import ACCESSORY_TYPES, TRAIN_RATIO
@@ -51,12 +52,9 @@ def flag_listed(rows: DataFrame, types: TypeList) -> DataFrame:
     A short list becomes a predicate that reaches the scan. A longer table is joined.
     """
     if isinstance(types, DataFrame):
-        listed = types.select("article_type")
-        first_rows = listed.take(MAX_INLINE_TYPES + 1)
+        first_rows = types.select("article_type").take(MAX_INLINE_TYPES + 1)
         if len(first_rows) > MAX_INLINE_TYPES:
-            flags = listed.distinct().withColumn("is_listed", F.lit(True))
-            joined = rows.join(flags, "article_type", "left").select(*rows.columns, "is_listed")
-            return joined.fillna({"is_listed": False})
+            return flag_members(rows, types, "article_type", "is_listed")
         types = [row.article_type for row in first_rows]
     article_type = F.col("article_type")
     return rows.withColumn("is_listed", article_type.isNotNull() & article_type.isin(list(types)))

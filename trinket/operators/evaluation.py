@@ -105,7 +105,10 @@ def compare_best_with_final(
     features: DataFrame,
     widths: Mapping[str, int] = FEATURE_WIDTHS,
 ) -> DataFrame:
-    """Per run, on how many rows its best and its final checkpoint are right, wrong or at odds."""
+    """Per run, on how many rows its best and its final checkpoint are right, wrong or at odds.
+
+    Every run must have both.
+    """
     passes = [_predict_with_pairs(*work) for work in _passes(checkpoints, rows, features, widths)]
     compared = _union(rows, passes, "article_type string, run_id long, best string, final string")
     best, final = (F.col(name) == F.col("article_type") for name in ("best", "final"))

@@ -23,6 +23,7 @@ MAX_SHARD_BYTES = 128 << 20
 
 # How many partial results are added up in one place.
 FAN_IN = 32
+_MAX_FETCHED_BYTES = 64 << 20
 
 _PACKED = "is_train binary, labels binary, inputs binary"
 _PARTIAL = "part bigint, values binary"
@@ -87,22 +88,22 @@ class ShardedExamples:
     def total(self, work: Callable[[Shard], np.ndarray]) -> np.ndarray:
         """Run ``work`` on every shard and add up the vectors that it returns.
 
-        The sum is taken as a tree in a fixed order, and no more than ``FAN_IN`` vectors ever meet
-        in one place.
+        ``work`` must give zeros for a shard without rows. The sum is taken on the executors, as a
+        tree in a fixed order, until what is left to fetch is small.
         """
         width = self.width
+        zeros = work(_unpack(0, [], width))
+        fetched_at_most = min(max(_MAX_FETCHED_BYTES // zeros.nbytes, 1), FAN_IN)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _partial(work(_unpack(batches, width)))
+            yield _partial(work(_unpack(TaskContext.get().partitionId(), batches, width)))
 
         partials, parts = self._packed.mapInArrow(run, _PARTIAL), self.shards
-        while parts > FAN_IN:
+        while parts > fetched_at_most:
             parts = math.ceil(parts / FAN_IN)
             grouped = partials.repartitionById(parts, quotient("part", FAN_IN).cast("int"))
             partials = grouped.sortWithinPartitions("part").mapInArrow(_add_group, _PARTIAL)
-        results = partials.toArrow()
-        # Spark skips empty shards, so without any example only an empty one shows the shape.
-        return _add(results.to_batches()) if len(results) else work(_unpack([], width))
+        return zeros + _add(partials.toArrow().to_batches())
 
 
 def _packer(classes: tuple[str, ...], width: int) -> Callable:
@@ -121,7 +122,7 @@ def _packer(classes: tuple[str, ...], width: int) -> Callable:
     return pack
 
 
-def _unpack(batches: Iterable[pa.RecordBatch], width: int) -> Shard:
+def _unpack(number: int, batches: Iterable[pa.RecordBatch], width: int) -> Shard:
     blocks = list(batches)
 
     def joined(name: str, dtype: type) -> np.ndarray:
@@ -131,7 +132,7 @@ def _unpack(batches: Iterable[pa.RecordBatch], width: int) -> Shard:
     is_train, labels = joined("is_train", np.bool_), joined("labels", np.int32)
     inputs = joined("inputs", np.float32).reshape(-1, width)
     train, val = (Labelled(inputs[rows], labels[rows]) for rows in (is_train, ~is_train))
-    return Shard(TaskContext.get().partitionId(), train, val)
+    return Shard(number, train, val)
 
 
 def _partial(values: np.ndarray) -> pa.RecordBatch:

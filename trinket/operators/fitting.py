@@ -45,6 +45,7 @@ class EpochPlan(NamedTuple):
     batch_size: int
     dropout: bool
     seed: int
+    is_backbone_frozen: bool
 
 
 def train_epoch(
@@ -86,11 +87,14 @@ def _train_shard(shard: Shard, head: Head, optimizer: Adam, plan: EpochPlan) ->
     head = head.viewing(weights)
     random = np.random.default_rng([plan.seed, plan.epoch, shard.number])
     order = random.permutation(len(shard.train.labels))
+    frozen = head.BACKBONE_WEIGHTS if plan.is_backbone_frozen else ()
     totals = np.zeros(_TALLY_SIZE)
     for first in range(0, len(order), plan.batch_size):
         batch = order[first : first + plan.batch_size]
         inputs, labels = shard.train.inputs[batch], shard.train.labels[batch]
         gradients, logits = head.gradients(inputs, labels, random if plan.dropout else None)
+        for name in frozen:
+            gradients[name].fill(0)
         optimizer.update(weights, head.flatten(gradients), plan.rate)
         totals += tally(logits, labels)
     state = np.concatenate([[optimizer.steps], weights, optimizer.mean, optimizer.square])

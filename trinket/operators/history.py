@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trinket.functions.common import is_finite, quotient, without_nan
 from trinket.functions.text import fixed_point
-from trinket.operators.joins import SmallTable
+from trinket.operators.joins import SmallTable, flag_members
 from trinket.operators.ordering import (
     BLOCK_ROWS,
     accumulate_along,
@@ -178,7 +178,7 @@ def merge_sources(parsed: DataFrame, log: DataFrame) -> DataFrame:
     last_logged = log.groupBy("run_id").agg(F.max("logged_at").alias("logged_at"))
     is_outdated = F.coalesce(F.col("modified_at") < F.col("logged_at"), F.lit(False))
     winners = checkpoint(archived.join(last_logged, "run_id", "left").where(~is_outdated))
-    live = number_epochs(log).join(winners.select("run_id"), "run_id", "left_anti")
+    live = number_epochs(flag_members(log, winners, "run_id", "_lost").where(~F.col("_lost")))
     archive_rows, log_rows = (
         rows.select("run_id", "epoch", F.lit(origin).alias("origin"), *METRICS)
         for origin, rows in (("archive", from_documents(winners)), ("log", live))
@@ -199,6 +199,6 @@ def _best_accuracy() -> Column:
 
 
 def _at_best_epoch(*columns: str) -> Column:
-    """The columns at the first tuning epoch with the highest accuracy; null unless that is above 0."""
+    """The columns at the first tuning epoch with the highest accuracy, if that is above 0."""
     merit = F.when(_tuning_accuracy() > 0, F.struct("val_acc", -F.col("phase_epoch")))
     return F.max_by(F.struct(*columns), merit)

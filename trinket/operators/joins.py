@@ -64,6 +64,12 @@ class SmallTable:
         return joined.select(_joined_columns(rows, self.rows, keys))
 
 
+def flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``: whether the row's key occurs in ``members``, usually a short list."""
+    keys = members.select(key, F.lit(True).alias(flag)).distinct()
+    return SmallTable(keys).add_to(rows, [key]).withColumn(flag, F.isnotnull(flag))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions a shuffle has in this session."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -74,6 +80,8 @@ def _joined_columns(rows: DataFrame, table: DataFrame, keys: list[str]) -> list[
 
 
 def _hot_key_hashes(rows: DataFrame, keys: list[str], hot_key_rows: int) -> list[int]:
+    if rows.isStreaming:
+        return []
     # Keys beyond the most frequent thousand hold under 0.1% of the rows each and join unsalted.
     counts = (
         rows.select(F.xxhash64(*keys).alias("key_hash"))

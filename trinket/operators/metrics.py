@@ -5,8 +5,10 @@ agree in pass and ``sample_no`` are repeats and count once. Logits are reduced t
 before any shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +68,9 @@ def score_outputs(log: DataFrame) -> DataFrame:
 
 def drop_repeats(log: DataFrame) -> DataFrame:
     """Keep one row of each image shown."""
+    if log.isStreaming:
+        # On a stream Spark shuffles every repeat to its key's task, so they are thinned out first.
+        log = log.mapInArrow(_distinct_in_each_batch, log.schema)
     return log.dropDuplicates(list(OUTPUT_KEY))
 
 
@@ -181,6 +186,13 @@ def hourly_metrics(log: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_in_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = pa.table(batch.select(OUTPUT_KEY)).append_column("place", [np.arange(len(batch))])
+        firsts = keys.group_by(OUTPUT_KEY, use_threads=False).aggregate([("place", "min")])
+        yield batch.take(firsts["place_min"].to_numpy())
+
+
 def _scorable(log: DataFrame) -> DataFrame:
     return drop_repeats(score_outputs(log.where(is_scorable())))
 

@@ -40,7 +40,7 @@ def max_before(value: ColumnOrName) -> Running:
 
 
 def reaches(rows: DataFrame, counter: str, limit: int) -> bool:
-    """Whether a counter gets as far from zero as the limit. Parquet mostly knows from its footers."""
+    """Whether a counter gets as far from zero as the limit. Parquet footers mostly tell."""
     return not rows.where(~F.col(counter).between(1 - limit, limit - 1)).isEmpty()
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trinket.functions.common import quotient, without_nan
 from trinket.models.optimizers import LEARNING_RATE, Plateau
 from trinket.operators.history import summarize_runs, tuning_accuracies
-from trinket.operators.joins import SmallTable
+from trinket.operators.joins import flag_members
 from trinket.operators.ordering import reaches
 
 BLOCK_EPOCHS = 4096
@@ -69,9 +69,8 @@ def _with_start_states(blocks: DataFrame, log: DataFrame, block_epochs: int) ->
     """Add each block's ``start`` state; null for the only block of a run."""
     if not reaches(log, "phase_epoch", block_epochs):
         return blocks.withColumn("start", F.lit(None).cast(_STATE_DDL))
-    beyond_first_block = log.where(F.abs("phase_epoch") >= block_epochs)
-    long_runs = beyond_first_block.select("run_id", F.lit(True).alias("_is_long")).distinct()
-    of_long_runs = SmallTable(long_runs).add_to(log, ["run_id"]).where("_is_long")
+    long_runs = log.where(~F.col("phase_epoch").between(1 - block_epochs, block_epochs - 1))
+    of_long_runs = flag_members(log, long_runs, "run_id", "_is_long").where("_is_long")
     return blocks.join(_block_states(of_long_runs, block_epochs), ["run_id", "block"], "left")
 
 

@@ -7,7 +7,6 @@ import json
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,7 +81,10 @@ class TrainingData:
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """``epochs`` counts both phases; the first ``warmup_epochs`` of them keep the rate fixed."""
+    """How to train. ``epochs`` counts both phases.
+
+    The first ``warmup_epochs`` keep the rate fixed and any trainable part of the backbone frozen.
+    """
 
     head: type[Head] = TwoLayerHead
     epochs: int = EPOCHS
@@ -93,7 +95,8 @@ class TrainingSettings:
     seed: int = SEED
 
     def plan(self, epoch: int, rate: float) -> fitting.EpochPlan:
-        return fitting.EpochPlan(epoch, rate, self.batch_size, self.dropout, self.seed)
+        is_warmup = epoch <= self.warmup_epochs
+        return fitting.EpochPlan(epoch, rate, self.batch_size, self.dropout, self.seed, is_warmup)
 
 
 def train(
@@ -158,9 +161,7 @@ def refit(
     """
     weights = start.head.in_double_precision().flatten()
     head = start.head.viewing(weights)
-    is_trained = head.flatten(
-        {name: np.full(w.shape, name.startswith("out_")) for name, w in head.weights.items()}
-    )
+    is_trained = head.flags(["out_weight", "out_bias"])
     optimizer, scores = Adam.at_rest(weights), []
     with data.shard(head.categories) as examples:
         for epoch in range(epochs + 1):

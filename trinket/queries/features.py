@@ -50,7 +50,7 @@ FROM judged GROUP BY ALL
 
 
 def feature_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a new feature store, recent extractions first so that it is useful early, and read it."""
+    """Backfill and read a feature store, recent extractions first so that it is useful early."""
     features = read_table(spark, data_dir, "image_features")
     second = F.unix_seconds("extracted_at")
     is_recent = second >= (features.agg(F.avg(second)).first()[0] or 0)

@@ -103,6 +103,23 @@ FROM split_rows LEFT JOIN dictionary USING (article_type)
 """
 
 
+def label_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each class index has in each split, with the name that it stands for."""
+    rows = _split_rows(spark, data_dir)
+    dictionary = labels.build_dictionary(rows)
+    sizes = labels.encode_labels(rows, dictionary).groupBy("label_idx").agg(*split.rows_per_split())
+    named = labels.decode_labels(sizes, dictionary, "label_idx", "category")
+    return named.select("label_idx", "category", "train_rows", "val_rows")
+
+
+LABEL_DECODE_SQL = f"""
+WITH {DICTIONARY}
+SELECT label_idx, d.article_type AS category, count(*) FILTER (split_name = 'train') AS train_rows,
+    count(*) FILTER (split_name = 'val') AS val_rows
+FROM split_rows LEFT JOIN dictionary d USING (article_type) GROUP BY ALL
+"""
+
+
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Types that only one split has, or whose index would differ with a dictionary per split."""
     return labels.compare_dictionaries(_split_rows(spark, data_dir))

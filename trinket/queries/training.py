@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trinket.models.backbones import GRID
-from trinket.models.heads import NormHead
+from trinket.models.backbones import FINE_GRID, GRID, Backbone
+from trinket.models.heads import GridNetwork, NormHead
 from trinket.operators.evaluation import validation_rows
 from trinket.operators.scoring import predict
 from trinket.plans.project import run_project
@@ -22,9 +22,14 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_from_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the processed photos themselves, through the grid backbone; one row per epoch."""
-    rows, files = read_tables(spark, data_dir, "split_rows", "processed_files")
-    rows = rows.select("row_no", "split_name", "product_id", "article_type")
-    history = train(TrainingData.from_photos(rows, files, GRID), scratch_folder(spark, "model"))
+    history = train(_processed_photos(spark, data_dir, GRID), scratch_folder(spark, "model"))
+    return few_rows(spark, history, EPOCH_RESULT_SCHEMA)
+
+
+def finetune_grid_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the processed photos with the grid backbone frozen for 5 epochs and free for 15."""
+    data = _processed_photos(spark, data_dir, FINE_GRID)
+    history = train(data, scratch_folder(spark, "model"), TrainingSettings(GridNetwork))
     return few_rows(spark, history, EPOCH_RESULT_SCHEMA)
 
 
@@ -63,6 +68,12 @@ def _stored_vectors(spark: SparkSession, data_dir: str, backbone: str) -> Traini
     return TrainingData.from_vectors(rows, features, backbone)
 
 
+def _processed_photos(spark: SparkSession, data_dir: str, backbone: Backbone) -> TrainingData:
+    rows, files = read_tables(spark, data_dir, "split_rows", "processed_files")
+    rows = rows.select("row_no", "split_name", "product_id", "article_type")
+    return TrainingData.from_photos(rows, files, backbone)
+
+
 def _fit_and_predict(data: TrainingData, settings: TrainingSettings) -> DataFrame:
     model = fit(data, scratch_folder(data.examples.sparkSession, "model"), settings)
     predictions = predict(validation_rows(data.examples), model.head)

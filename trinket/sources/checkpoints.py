@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trinket.functions.vectors import to_vectors
-from trinket.models.heads import Head, NormHead, TwoLayerHead
+from trinket.models.heads import GridNetwork, Head, NormHead, TwoLayerHead
 from trinket.models.optimizers import Adam, Plateau
 from trinket.sources.location import Location
 from trinket.sources.tables import SCHEMAS
@@ -22,7 +22,8 @@ from trinket.sources.versions import VersionedFolder
 
 _FILE_NAME = "checkpoint.parquet"
 _SAVED_SCHEMA = f"""
-    {SCHEMAS["checkpoints"]}, adam_mean array<float>, adam_square array<float>, progress string"""
+    {SCHEMAS["checkpoints"]}, backbone_weight array<array<float>>,
+    adam_mean array<float>, adam_square array<float>, progress string"""
 
 
 class EpochResult(NamedTuple):
@@ -117,7 +118,8 @@ class CheckpointFolder:
 
 
 def _from_row(row: dict) -> Checkpoint:
-    kind = NormHead if row["hidden_weight"] is None else TwoLayerHead
+    kinds = (GridNetwork, TwoLayerHead, NormHead)
+    kind = next(k for k in kinds if all(row.get(name) is not None for name in k.WEIGHT_NAMES))
     weights = {name: np.array(row[name], np.float32) for name in kind.WEIGHT_NAMES}
     return Checkpoint(
         head=kind(tuple(row["categories"]), weights),

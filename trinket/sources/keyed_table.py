@@ -14,6 +14,8 @@ from trinket.sources.tables import few_rows
 from trinket.sources.versions import VersionedFolder
 
 MAX_LAYERS = 8
+READER_GRACE_SECONDS = 1800
+
 _MANIFEST = "table.json"
 _DELETED = "_deleted"
 
@@ -27,7 +29,7 @@ class KeyedTable:
     """
 
     def __init__(self, root: Location, keys: Sequence[str], repeated_keys: bool = False):
-        self._folder = VersionedFolder(root)
+        self._folder = VersionedFolder(root, READER_GRACE_SECONDS)
         self._keys = list(keys)
         self._repeated_keys = repeated_keys
 

@@ -74,7 +74,7 @@ def stream_table(
 
 
 def few_rows(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
-    """A handful of rows as a frame. Handed over through Arrow, they need no Python tasks to read."""
+    """A handful of rows as a frame. Handed over through Arrow, they need no Python tasks."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -1,13 +1,16 @@
 """Replacing a job's output without ever showing a half-written one."""
 
+import math
 import re
+import time
+import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from trinket.sources.location import Location
 
 PUBLISHED_MARKER = "_PUBLISHED"
-_VERSION_NAME = re.compile(r"v[0-9]{9}")
+_VERSION_NAME = re.compile(r"v([0-9]{9})-[0-9a-f]{8}")
 
 
 class VersionedFolder:
@@ -15,12 +18,14 @@ class VersionedFolder:
 
     Each run writes a new subfolder and marks it when all of it is there, so a run that stops
     leaves the earlier content whole and a rerun never mixes with it. There is one writer at a
-    time. An instance tidies up only the versions that it wrote itself.
+    time. An instance removes only versions that it wrote itself, once they have been superseded
+    for ``grace_seconds``, which gives readers time to finish.
     """
 
-    def __init__(self, root: Location):
+    def __init__(self, root: Location, grace_seconds: float = 0):
         self.root = root
-        self._written: set[str] = set()
+        self._grace_seconds = grace_seconds
+        self._own_expiries: dict[str, float] = {}
 
     def find_current(self) -> Location | None:
         """The newest published version, if there is one."""
@@ -41,22 +46,26 @@ class VersionedFolder:
         ``builds_on`` names the earlier versions that the new one still needs.
         """
         names = self._version_names()
-        number = int(names[-1][1:]) + 1 if names else 1
-        version = self.root / f"v{number:09d}"
-        self._written.add(version.name)
+        number = int(_VERSION_NAME.match(names[-1])[1]) + 1 if names else 1
+        version = self.root / f"v{number:09d}-{uuid.uuid4().hex[:8]}"
+        self._own_expiries[version.name] = math.inf
         try:
             yield version
         except Exception:
-            self._discard({version.name})
+            self._remove_own(version.name)
             raise
         (version / PUBLISHED_MARKER).write_bytes(b"")
-        self._discard(self._written - {version.name, *builds_on})
+
+        now = time.monotonic()
+        for name in self._own_expiries.keys() - {version.name, *builds_on}:
+            self._own_expiries[name] = min(self._own_expiries[name], now + self._grace_seconds)
+            if self._own_expiries[name] <= now:
+                self._remove_own(name)
 
     def _version_names(self) -> list[str]:
         return [name for name in self.root.names() if _VERSION_NAME.fullmatch(name)]
 
-    def _discard(self, names: set[str]) -> None:
-        for name in names & self._written:
-            version = self.root / name
-            version.file_system.delete(version.hadoop_path, True)
-        self._written -= names
+    def _remove_own(self, name: str) -> None:
+        del self._own_expiries[name]
+        version = self.root / name
+        version.file_system.delete(version.hadoop_path, True)

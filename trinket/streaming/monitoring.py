@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trinket.operators.features import sound_vectors
 from trinket.operators.history import EPOCH_KEY, latest_attempts
+from trinket.operators.joins import flag_members
 from trinket.operators.metrics import hourly_metrics
 from trinket.operators.schedule import run_status
 from trinket.operators.scoring import predict
@@ -43,8 +44,7 @@ class LivePredictions:
 class HourlyMetrics:
     """Keeps loss and accuracy per run, split and hour up to date from arriving model outputs.
 
-    A repeat may come at any time, so the state holds the key of every row seen. Use the RocksDB
-    state store, as ``build_session`` does, to keep that off the heap.
+    A repeat may come at any time, so the state holds the key of every row seen.
     """
 
     _SCHEMA = """
@@ -87,5 +87,5 @@ class TrainingMonitor:
     def _update(self, arrivals: DataFrame, _: int) -> None:
         # Both steps can be repeated, so a stop between them does no harm.
         self._epochs.upsert_newer(latest_attempts(arrivals), "logged_at")
-        runs = arrivals.select("run_id").distinct()
-        self._status.upsert(run_status(self._epochs.read().join(runs, "run_id", "left_semi")))
+        epochs = flag_members(self._epochs.read(), arrivals, "run_id", "_is_touched")
+        self._status.upsert(run_status(epochs.where("_is_touched")))

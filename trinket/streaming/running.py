@@ -10,11 +10,29 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from trinket.sources.keyed_table import KeyedTable
 from trinket.sources.location import Location
 
+# Without a watermark state only grows, so it is kept on disk unless the session says otherwise.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def start(writer: DataStreamWriter, output: Location, every: str | None) -> StreamingQuery:
     """Start a job that looks for arrivals ``every`` so often, or else ends once it is caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start(checkpointLocation=(output / "progress").path)
+    settings = output.spark.conf
+    unset = [name for name in _STATE_DEFAULTS if settings.get(name, None) is None]
+    for name in unset:
+        settings.set(name, _STATE_DEFAULTS[name])
+    try:
+        # A stream takes its own copy of the settings as it starts.
+        return writer.trigger(**trigger).start(checkpointLocation=(output / "progress").path)
+    finally:
+        for name in unset:
+            settings.unset(name)
 
 
 def upserting(aggregates: DataFrame, table: KeyedTable) -> DataStreamWriter:
