@@ -3,6 +3,7 @@
 import inspect
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.support.compare import assert_same_rows, run_sql
 from trinket.queries import all_queries
@@ -17,5 +18,5 @@ STATED_QUERIES = [
 @pytest.mark.parametrize(("query", "statement"), STATED_QUERIES)
 def test_query_agrees_with_its_sql(spark, query, statement, data_dir):
     actual, expected = query(spark, data_dir), run_sql(statement, data_dir)
-    assert actual.columns == expected.column_names
+    assert actual.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_same_rows(actual, expected.to_pylist())

@@ -11,9 +11,10 @@ from tests.support.compare import assert_same_rows, run_sql
 from trinket.models.optimizers import Plateau
 from trinket.operators.history import to_documents
 from trinket.operators.schedule import replay_schedule, run_status
+from trinket.plans.stores import HistoryStore
 from trinket.queries import history, metrics, streams
 from trinket.sources.history_json import METRICS, read_histories, write_histories
-from trinket.sources.tables import read_table
+from trinket.sources.tables import read_table, read_tables
 from trinket.sources.versions import VersionedFolder
 
 
@@ -43,6 +44,15 @@ def test_history_merge(spark, data_dir):
     assert_same_rows(history.history_merge(spark, data_dir), expected, tolerance=0)
 
 
+def test_merging_again_replaces_the_given_runs_as_a_whole_and_no_others(spark, odd_dir, output):
+    files, log = read_tables(spark, odd_dir, "history_files", "epoch_log")
+    store = HistoryStore(output)
+    store.merge(files, log)
+    expected = store.read().where("run_id <> 100 OR epoch = 1").collect()
+    store.merge(files.limit(0), log.where("run_id = 100 AND phase_epoch = 0"))
+    assert_same_rows(store.read(), expected)
+
+
 def test_documents_lose_nothing_replace_earlier_ones_and_load_in_python(spark, odd_dir, output):
     documents = to_documents(read_table(spark, odd_dir, "epoch_log"))
     write_histories(documents.withColumn("run_id", documents.run_id + 1000), output)

@@ -104,11 +104,14 @@ def test_shuffles_are_unrelated_and_repeatable(spark, configure):
 
 
 def test_number_rows_tells_equal_rows_apart_in_any_row_order(spark):
-    catalog = catalog_of(spark, A=40).union(catalog_of(spark, A=10))
-    numbered = dicts(batching.number_rows(catalog))
-    assert sorted(row["row_no"] for row in numbered) == list(range(50))
-    assert_same_rows(plain.pick(numbered, *catalog.columns), catalog)
-    assert_same_rows(batching.number_rows(catalog.repartition(3)), numbered)
+    train = catalog_of(spark, A=40).union(catalog_of(spark, A=10)).selectExpr("*", "'train'")
+    val = catalog_of(spark, A=5).selectExpr("*", "'val'")
+    rows = train.union(val).toDF("product_id", "article_type", "split_name")
+    numbered = dicts(batching.number_rows(rows))
+    expected = [("train", 2 * n) for n in range(50)] + [("val", 2 * n + 1) for n in range(5)]
+    assert sorted(plain.pick(numbered, "split_name", "row_no")) == expected
+    assert_same_rows(plain.pick(numbered, *rows.columns), rows)
+    assert_same_rows(batching.number_rows(rows.repartition(3)), numbered)
 
 
 def test_sample_per_category(spark, data_dir):

@@ -13,7 +13,7 @@ from trinket.operators.ordering import (
     sum_before,
     with_positions,
 )
-from trinket.vocabulary import BATCH_SIZE, EPOCHS, SEED
+from trinket.vocabulary import BATCH_SIZE, EPOCHS, SEED, VAL
 
 
 def assign_batches(
@@ -46,14 +46,18 @@ def shuffle_epochs(
     return placed.select("epoch", "row_no", "sample_no", batch_no)
 
 
-def number_rows(rows: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add a unique ``row_no`` in a shuffled order that depends only on the rows and the seed."""
-    distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
-    drawn = distinct.withColumn("_draw", draw(seed, *rows.columns))
-    block = draw_block(drawn, "_draw")
-    placed = accumulate(drawn, [], ["_draw", *rows.columns], block, _before=sum_before("_copies"))
-    row_no = (F.col("_before") + F.col("copy_no")).alias("row_no")
-    return replicate(placed, "_copies").select(row_no, *rows.columns)
+def number_rows(split_rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """Add a unique ``row_no`` in a shuffled order that depends only on the rows and the seed.
+
+    Train rows get the even numbers and validation rows the odd, so neither shifts the other.
+    """
+    columns = split_rows.columns
+    distinct = split_rows.groupBy(columns).agg(F.count("*").alias("_copies"))
+    drawn = distinct.withColumn("_draw", draw(seed, *columns))
+    block, rows_before = draw_block(drawn, "_draw"), sum_before("_copies")
+    placed = accumulate(drawn, ["split_name"], ["_draw", *columns], block, _before=rows_before)
+    row_no = 2 * (F.col("_before") + F.col("copy_no")) + (F.col("split_name") == VAL).cast("int")
+    return replicate(placed, "_copies").select(row_no.alias("row_no"), *columns)
 
 
 def pick_per_group(rows: DataFrame, group: str, key: str, seed: int = SEED) -> DataFrame:

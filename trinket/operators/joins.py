@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trinket.sources.scratch import checkpoint
@@ -50,10 +50,16 @@ class SmallTable:
     """A table that is usually small, such as one with a row per class, computed and measured."""
 
     def __init__(self, table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES):
-        measured = Observation()
+        self.rows = checkpoint(table)
         row_bytes = F.octet_length(F.to_json(F.struct(*table.columns))) + _ROW_OVERHEAD_BYTES
-        self.rows = checkpoint(table.observe(measured, F.sum(row_bytes).alias("bytes")))
-        self._fits = (measured.get["bytes"] or 0) <= max_bytes
+        self._fits = (self.rows.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
+
+    def as_build_side(self) -> DataFrame:
+        """The rows, hinted so that the other side of a join is never sorted, nor moved if they fit.
+
+        For joins without hot keys to rows that are heavy, such as photos.
+        """
+        return F.broadcast(self.rows) if self._fits else self.rows.hint("shuffle_hash")
 
     def add_to(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Like ``lookup``, but without any shuffle of ``rows`` if this table is indeed small."""

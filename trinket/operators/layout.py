@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trinket.functions import paths
 from trinket.functions.common import sum_if
 from trinket.functions.text import has_value
-from trinket.operators.joins import lookup
+from trinket.operators.joins import SmallTable, lookup
 from trinket.vocabulary import TRAIN, VAL
 
 
@@ -81,7 +81,7 @@ def destinations(split_rows: DataFrame) -> DataFrame:
 
 def place_photos(wanted: DataFrame, files: DataFrame) -> DataFrame:
     """The file table that results from copying raw ``files`` to the ``wanted`` destinations."""
-    copies = _sources(files).join(wanted, "source_path")
+    copies = _sources(files).join(SmallTable(wanted).as_build_side(), "source_path")
     return copies.select(
         "file_path", "modified_at", "size_bytes", "file_bytes", "split_name", "category_dir"
     )

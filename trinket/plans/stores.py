@@ -1,4 +1,4 @@
-"""Stores of photos and of feature vectors, kept up to date by writing only what changed."""
+"""Stores of photos, feature vectors and histories, kept up to date by writing only what changed."""
 
 from collections.abc import Mapping
 from datetime import UTC, datetime
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from trinket.models.backbones import Backbone
 from trinket.operators import layout
 from trinket.operators.features import current_vectors, raw_photo_features
+from trinket.operators.history import merge_sources
+from trinket.sources.history_json import parse_histories
 from trinket.sources.keyed_table import KeyedTable
 from trinket.sources.location import Location
 from trinket.sources.scratch import materialize
@@ -60,6 +62,20 @@ class FeatureStore:
         return self._table.read(empty_schema=SCHEMAS["image_features"])
 
 
+class HistoryStore:
+    """One row per run and epoch, gathered from archived documents and the live epoch log."""
+
+    def __init__(self, folder: Location):
+        self._table = KeyedTable(folder, ["run_id"], repeated_keys=True)
+
+    def merge(self, history_files: DataFrame, epoch_log: DataFrame) -> None:
+        """Replace each run that these sources know as a whole; other runs stay."""
+        self._table.upsert(merge_sources(parse_histories(history_files), epoch_log))
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+
 def publish_features(raw_files: DataFrame, backbone: Backbone, output: Location) -> None:
     """Run a backbone over every raw photo and publish a feature table that a store can merge."""
     stamp = {"backbone": F.lit(backbone.name), "extracted_at": F.lit(datetime.now(UTC))}

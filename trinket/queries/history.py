@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from trinket.operators import history
 from trinket.operators.schedule import replay_schedule
+from trinket.plans.stores import HistoryStore
 from trinket.queries.sql_parts import EPOCHS, RUNS, SCHEDULE
 from trinket.reporting import warn_about
 from trinket.sources.history_json import parse_histories, read_histories, write_histories
 from trinket.sources.scratch import checkpoint, scratch_folder
-from trinket.sources.tables import publish_table, read_published, read_table
+from trinket.sources.tables import read_table
 
 
 def epoch_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,21 +146,17 @@ FROM epochs JOIN runs USING (run_id) GROUP BY run_id, best_val_acc
 
 def training_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived history documents as one row per epoch; unusable files are reported."""
-    parsed = checkpoint(_archive(spark, data_dir))
+    parsed = checkpoint(parse_histories(read_table(spark, data_dir, "history_files")))
     warn_about(parsed.where(F.isnull("history")), "run_id", "runs have an unusable history file")
     return history.from_documents(parsed)
 
 
 def history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One written history table from the archive and the live log, the newer attempt winning."""
-    output = scratch_folder(spark, "history")
-    publish_table(history.merge_sources(_archive(spark, data_dir), _log(spark, data_dir)), output)
-    return read_published(output)
+    store = HistoryStore(scratch_folder(spark, "history"))
+    store.merge(read_table(spark, data_dir, "history_files"), _log(spark, data_dir))
+    return store.read()
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "epoch_log")
-
-
-def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_histories(read_table(spark, data_dir, "history_files"))

@@ -51,7 +51,8 @@ def csv_chunks(files: DataFrame, chunk_records: int = CHUNK_RECORDS) -> DataFram
         ),
     )
     chunked = with_header.select("file_path", "modified_at", "header", F.inline(chunks))
-    return chunked.repartition("file_path", "first_record_no")
+    # Parts have a bounded size, whereas one whole file can hold most of the records.
+    return chunked if _are_parts(files) else chunked.repartition("file_path", "first_record_no")
 
 
 def catalog_records(chunks: DataFrame) -> DataFrame:
@@ -135,10 +136,14 @@ def column_types(chunks: DataFrame) -> DataFrame:
     )
 
 
+def _are_parts(files: DataFrame) -> bool:
+    return "records_before" in files.columns
+
+
 def _as_parts(files: DataFrame) -> DataFrame:
     """A whole file is its own only part."""
     whole = {"records_before": F.lit(0).cast("bigint"), "header_text": F.lit(None).cast("string")}
-    return files if "records_before" in files.columns else files.withColumns(whole)
+    return files if _are_parts(files) else files.withColumns(whole)
 
 
 def _rows(chunks: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ class VersionedFolder:
         self._own_expiries[version.name] = math.inf
         try:
             yield version
-        except Exception:
+        except BaseException:
             self._remove_own(version.name)
             raise
         (version / PUBLISHED_MARKER).write_bytes(b"")

@@ -12,7 +12,6 @@ from trinket.operators.catalog import TypeList, keep_types
 from trinket.sources.catalog_csv import EXPORT_COLUMNS, catalog_records, csv_chunks, is_clean
 from trinket.sources.datasets import LAYOUT_FOLDERS, LAYOUT_SCHEMA
 from trinket.sources.location import Location
-from trinket.sources.scratch import materialize
 from trinket.streaming.running import start
 from trinket.vocabulary import ACCESSORY_TYPES
 
@@ -63,8 +62,7 @@ class PhotoLayout:
     def __init__(self, output: Location, split_rows: DataFrame):
         self._output = output
         self._table = output / "images"
-        # Worked out once here, or every batch would aggregate the split again.
-        self._wanted = materialize(layout.destinations(split_rows), "destinations")
+        self._wanted = layout.destinations(split_rows)
 
     def start(self, image_files: DataFrame, every: str | None = None) -> StreamingQuery:
         placed = layout.place_photos(self._wanted, image_files)
