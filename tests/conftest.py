@@ -5,7 +5,7 @@ import pytest
 
 from tests.support import odd_tables
 from trinket.session import build_session
-from trinket.sources.location import Location
+from trinket.storage.location import Location
 
 
 @pytest.fixture(scope="session")

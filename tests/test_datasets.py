@@ -22,11 +22,11 @@ from trinket.sources.catalog_csv import EXPORT_COLUMNS, catalog_records, csv_chu
 from trinket.sources.csv_parts import read_csv_parts
 from trinket.sources.datasets import ProcessedDataset, RawDataset
 from trinket.sources.folders import list_folder, with_contents, write_files
-from trinket.sources.location import Location
 from trinket.sources.split_csv import publish_split_csv, read_split_csv
 from trinket.sources.statistics_json import write_statistics
 from trinket.sources.tables import read_tables
-from trinket.sources.versions import VersionedFolder
+from trinket.storage.location import Location
+from trinket.storage.versions import VersionedFolder
 
 
 def raw_files(data_dir) -> dict[str, dict]:

@@ -15,7 +15,7 @@ from trinket.plans.stores import HistoryStore
 from trinket.queries import history, metrics, streams
 from trinket.sources.history_json import METRICS, read_histories, write_histories
 from trinket.sources.tables import read_table, read_tables
-from trinket.sources.versions import VersionedFolder
+from trinket.storage.versions import VersionedFolder
 
 
 def test_training_curves(spark, data_dir):

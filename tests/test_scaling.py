@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
 from trinket.functions.text import fixed_point
-from trinket.operators import ordering
-from trinket.operators.joins import SmallTable, lookup
+from trinket.scaling import ordering
+from trinket.scaling.joins import SmallTable, lookup
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -40,7 +40,8 @@ def test_lookup_spreads_a_hot_key_and_changes_no_row(spark, skewed):
     assert salted.count() == usual.count()
     assert salted.exceptAll(usual.select(salted.columns)).isEmpty()
     assert largest_task_share(salted) < 0.3 < 0.5 < largest_task_share(usual)
-    assert largest_task_share(lookup(skewed.coalesce(1), table, ["key"], spread_by="id")) < 0.3
+    for rows in (skewed.coalesce(1), skewed.select("key")):
+        assert largest_task_share(lookup(rows, table, ["key"])) < 0.3
 
 
 @pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(1000, True), (100, False)])

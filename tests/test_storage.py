@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows
 from trinket.plans.stores import FeatureStore
 from trinket.queries.features import feature_store_upsert
-from trinket.sources import keyed_table, scratch
+from trinket.sources import keyed_table
 from trinket.sources.keyed_table import KeyedTable
 from trinket.sources.tables import read_table
-from trinket.sources.versions import VersionedFolder
+from trinket.storage import scratch
+from trinket.storage.versions import VersionedFolder
 
 
 def publish_note(folder: VersionedFolder, text: str) -> None:

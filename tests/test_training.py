@@ -20,7 +20,7 @@ from trinket.plans.training import TrainingData, TrainingSettings, fit, load_bes
 from trinket.queries import training
 from trinket.sources.checkpoints import CheckpointFolder, best_checkpoint
 from trinket.sources.tables import read_table, read_tables
-from trinket.sources.versions import VersionedFolder
+from trinket.storage.versions import VersionedFolder
 
 SHORT = TrainingSettings(epochs=5, warmup_epochs=2)
 

@@ -24,8 +24,8 @@ from trinket.queries import all_queries
 from trinket.reporting import log
 from trinket.session import build_session
 from trinket.sources.datasets import ProcessedDataset, RawDataset
-from trinket.sources.location import Location
 from trinket.sources.tables import publish_table
+from trinket.storage.location import Location
 from trinket.vocabulary import ACCESSORY_TYPES, EPOCHS, SEED, TRAIN_RATIO, WARMUP_EPOCHS
 
 # Vector width, input and head of the two pretrained networks: ResNet-152 and ViT-Base.

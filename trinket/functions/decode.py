@@ -13,7 +13,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from trinket.functions.common import ColumnOrName, column
-from trinket.sources.scratch import scratch_folder
+from trinket.storage.scratch import scratch_folder
 
 _FUNCTION = "trinket_decode_photo"
 _REGISTERED = "trinket.decoder.registered"

@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trinket.functions.common import draw, quotient
-from trinket.operators.ordering import (
-    accumulate,
-    draw_block,
-    replicate,
-    sum_before,
-    with_positions,
-)
+from trinket.scaling.ordering import accumulate, draw_block, replicate, sum_before, with_positions
 from trinket.vocabulary import BATCH_SIZE, EPOCHS, SEED, VAL
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trinket.functions.text import fold, has_value, null_if_missing, whole_number
-from trinket.operators.joins import flag_members
 from trinket.operators.split import train_size
+from trinket.scaling.joins import flag_members
 from trinket.sources.catalog_csv import is_clean, is_loaded
 from trinket.vocabulary import ACCESSORY_TYPES, TRAIN_RATIO
 
@@ -17,12 +17,6 @@ type TypeList = Sequence[str] | DataFrame
 MAX_INLINE_TYPES = 1000
 
 
-def clean_missing(rows: DataFrame) -> DataFrame:
-    """Turn the missing markers of every text column into nulls."""
-    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-    return rows.withColumns({name: null_if_missing(f"`{name}`") for name in texts})
-
-
 def clean_catalog(styles: DataFrame) -> DataFrame:
     """Drop the rows without an id or a type, and turn the other missing markers into nulls."""
     required = ("product_id", "article_type")

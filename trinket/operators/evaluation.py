@@ -16,8 +16,8 @@ from trinket.operators.batching import assign_batches, pick_across_groups
 from trinket.operators.features import attach_vectors
 from trinket.operators.images import encode_photos, spread
 from trinket.sources.checkpoints import Checkpoint, each_checkpoint
-from trinket.sources.scratch import checkpoint
 from trinket.sources.tables import few_rows
+from trinket.storage.scratch import checkpoint
 from trinket.vocabulary import BATCH_SIZE, BEST_MODEL, FEATURE_WIDTHS, FINAL_MODEL, SEED, VAL
 
 # Runs whose heads score the rows together in one pass. This bounds what a task holds, however

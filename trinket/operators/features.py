@@ -9,7 +9,7 @@ from trinket.functions import paths
 from trinket.functions.vectors import all_finite, is_sound, zeros
 from trinket.models.backbones import Backbone
 from trinket.operators.images import encode_photos, spread
-from trinket.operators.joins import lookup
+from trinket.scaling.joins import lookup
 from trinket.vocabulary import FEATURE_WIDTHS
 
 

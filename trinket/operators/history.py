@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from trinket.functions.common import is_finite, quotient, without_nan
 from trinket.functions.text import fixed_point
-from trinket.operators.joins import SmallTable, flag_members
-from trinket.operators.ordering import (
+from trinket.scaling.joins import SmallTable, flag_members
+from trinket.scaling.ordering import (
     BLOCK_ROWS,
     accumulate_along,
     max_before,
@@ -18,7 +18,7 @@ from trinket.operators.ordering import (
     with_positions,
 )
 from trinket.sources.history_json import LIST_OF_METRIC, METRICS, history_length
-from trinket.sources.scratch import checkpoint
+from trinket.storage.scratch import checkpoint
 from trinket.vocabulary import TUNING_PHASE, WARMUP_PHASE
 
 EPOCH_KEY = ("run_id", "phase", "phase_epoch")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trinket.functions.common import sum_if
-from trinket.operators.joins import SmallTable
-from trinket.operators.ordering import with_positions
 from trinket.operators.split import rows_per_split
+from trinket.scaling.joins import SmallTable
+from trinket.scaling.ordering import with_positions
 from trinket.vocabulary import TRAIN, VAL
 
 

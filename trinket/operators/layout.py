@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trinket.functions import paths
 from trinket.functions.common import sum_if
 from trinket.functions.text import has_value
-from trinket.operators.joins import SmallTable, lookup
+from trinket.scaling.joins import SmallTable, lookup
 from trinket.vocabulary import TRAIN, VAL
 
 

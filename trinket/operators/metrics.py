@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from trinket.functions.common import percent, quotient
 from trinket.functions.vectors import all_finite
-from trinket.operators.joins import SmallTable
-from trinket.operators.ordering import (
+from trinket.scaling.joins import SmallTable
+from trinket.scaling.ordering import (
     BLOCK_ROWS,
     accumulate_along,
     reaches,

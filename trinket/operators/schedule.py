@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from trinket.functions.common import quotient, without_nan
 from trinket.models.optimizers import LEARNING_RATE, Plateau
 from trinket.operators.history import summarize_runs, tuning_accuracies
-from trinket.operators.joins import flag_members
-from trinket.operators.ordering import reaches
+from trinket.scaling.joins import flag_members
+from trinket.scaling.ordering import reaches
 
 BLOCK_EPOCHS = 4096
 

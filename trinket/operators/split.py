@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trinket.functions.common import ColumnOrName, column, draw, percent, quotient
-from trinket.operators.joins import SmallTable, shuffle_partitions
-from trinket.operators.ordering import replicate
 from trinket.reporting import warn_about
-from trinket.sources.scratch import checkpoint
+from trinket.scaling.joins import SmallTable, shuffle_partitions
+from trinket.scaling.ordering import replicate
+from trinket.storage.scratch import checkpoint
 from trinket.vocabulary import SEED, TRAIN, TRAIN_RATIO, VAL
 
 _MAX_BUCKET_BITS = 16

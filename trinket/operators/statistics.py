@@ -8,19 +8,12 @@ from pyspark.sql import functions as F
 from trinket.functions.common import percent
 from trinket.functions.paths import is_split_photo, piece
 from trinket.functions.text import has_value, null_if_missing
-from trinket.operators.ordering import top_per_group, with_positions
-from trinket.sources.scratch import checkpoint
+from trinket.scaling.ordering import top_per_group, with_positions
+from trinket.sources.statistics_json import DISTRIBUTIONS, IMAGE_COUNTS, IMAGES_SECTION
 from trinket.sources.tables import few_rows
+from trinket.storage.scratch import checkpoint
 from trinket.vocabulary import TRAIN, VAL
 
-# The keys of the statistics document: three counts, and three distributions with their columns.
-IMAGES_SECTION = "images"
-IMAGE_COUNTS = ("total_images", "train_images", "val_images")
-DISTRIBUTIONS = {
-    "categories": "article_type",
-    "color_distribution": "base_colour",
-    "season_distribution": "season",
-}
 TOP_COLOURS = 10
 SUMMARY_CATEGORIES = 5
 

@@ -8,11 +8,11 @@ from trinket.functions.common import quotient
 from trinket.models.backbones import Backbone, whole_tensor
 from trinket.models.preprocessing import RESNET_INPUT, Preprocessing
 from trinket.operators.images import encode_photos, spread
-from trinket.operators.joins import lookup
 from trinket.operators.labels import build_dictionary, encode_labels
 from trinket.operators.layout import resolve_photos
-from trinket.sources.scratch import checkpoint
+from trinket.scaling.joins import lookup
 from trinket.sources.tables import few_rows
+from trinket.storage.scratch import checkpoint
 from trinket.vocabulary import BATCH_SIZE
 
 # Up to this width a vector is smaller than a photo, and so the better one of the two to shuffle.
@@ -79,5 +79,5 @@ def _join_then_encode(rows: DataFrame, photos: DataFrame, backbone: Backbone) ->
         F.coalesce("file_path", paths.processed_path()).alias("file_path"),
     )
     contents = photos.select("file_path", "file_bytes")
-    found = lookup(checkpoint(resolved), contents, ["file_path"], spread_by="row_no")
+    found = lookup(checkpoint(resolved), contents, ["file_path"], use_all_tasks=True)
     return encode_photos(found, backbone)

@@ -9,8 +9,8 @@ from trinket.operators.catalog import clean_catalog
 from trinket.reporting import log
 from trinket.sources.catalog_csv import EXPORT_COLUMNS, catalog_records, is_clean, is_loaded
 from trinket.sources.keyed_table import KeyedTable
-from trinket.sources.location import Location
 from trinket.sources.tables import publish_table
+from trinket.storage.location import Location
 
 # Where a delivered record came from, in the order that decides which of two is newer.
 _ORIGIN = ("modified_at", "file_path", "record_no")

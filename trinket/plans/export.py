@@ -6,10 +6,10 @@ from trinket.reporting import log
 from trinket.sources.catalog_csv import COLUMN_OF_HEADER
 from trinket.sources.datasets import ProcessedDataset
 from trinket.sources.folders import write_files
-from trinket.sources.location import Location
 from trinket.sources.split_csv import write_split_csv
 from trinket.sources.statistics_json import write_statistics
-from trinket.sources.versions import VersionedFolder
+from trinket.storage.location import Location
+from trinket.storage.versions import VersionedFolder
 
 
 def export_files(dataset: ProcessedDataset, output: Location) -> Location:

@@ -9,16 +9,16 @@ from trinket.functions import paths
 from trinket.functions.common import sum_if
 from trinket.operators import layout
 from trinket.operators.catalog import TypeList, keep_types
-from trinket.operators.joins import lookup
 from trinket.operators.split import split_stratified
 from trinket.operators.statistics import describe_dataset
 from trinket.plans.catalog import clean_records
 from trinket.reporting import log
+from trinket.scaling.joins import lookup
 from trinket.sources.catalog_csv import EXPORT_COLUMNS, has_required_headers
 from trinket.sources.datasets import ProcessedDataset, RawDataset
-from trinket.sources.location import Location
-from trinket.sources.scratch import materialize
-from trinket.sources.versions import VersionedFolder
+from trinket.storage.location import Location
+from trinket.storage.scratch import materialize
+from trinket.storage.versions import VersionedFolder
 from trinket.vocabulary import ACCESSORY_TYPES, SEED, SPLITS, TRAIN, TRAIN_RATIO, VAL
 
 

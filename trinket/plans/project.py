@@ -9,8 +9,8 @@ from trinket.operators.scoring import predict
 from trinket.plans.preprocess import inspect_delivery, preprocess
 from trinket.plans.training import TrainingData, TrainingSettings, load_best, train
 from trinket.sources.datasets import ProcessedDataset, RawDataset
-from trinket.sources.location import Location
-from trinket.sources.scratch import checkpoint
+from trinket.storage.location import Location
+from trinket.storage.scratch import checkpoint
 from trinket.vocabulary import ACCESSORY_TYPES
 
 

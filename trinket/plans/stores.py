@@ -12,9 +12,9 @@ from trinket.operators.features import current_vectors, raw_photo_features
 from trinket.operators.history import merge_sources
 from trinket.sources.history_json import parse_histories
 from trinket.sources.keyed_table import KeyedTable
-from trinket.sources.location import Location
-from trinket.sources.scratch import materialize
 from trinket.sources.tables import FILE_SCHEMA, SCHEMAS, publish_table
+from trinket.storage.location import Location
+from trinket.storage.scratch import materialize
 from trinket.vocabulary import FEATURE_WIDTHS
 
 _FILE_COLUMNS = ("file_path", "modified_at", "size_bytes", "file_bytes")

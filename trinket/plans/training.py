@@ -20,9 +20,9 @@ from trinket.operators.training_set import photo_inputs
 from trinket.reporting import log
 from trinket.sources.checkpoints import Checkpoint, CheckpointFolder, EpochResult, TrainingState
 from trinket.sources.history_json import LIST_OF_METRIC
-from trinket.sources.location import Location
-from trinket.sources.scratch import materialize
-from trinket.sources.versions import VersionedFolder
+from trinket.storage.location import Location
+from trinket.storage.scratch import materialize
+from trinket.storage.versions import VersionedFolder
 from trinket.vocabulary import (
     BATCH_SIZE,
     BEST_MODEL,

@@ -7,10 +7,10 @@ from trinket.plans import preprocess
 from trinket.queries.catalog import filter_accessories
 from trinket.queries.sql_parts import MARKERS
 from trinket.sources.datasets import ProcessedDataset, RawDataset
-from trinket.sources.location import Location
-from trinket.sources.scratch import scratch_folder
 from trinket.sources.statistics_json import read_statistics, write_statistics
 from trinket.sources.tables import read_table, read_tables
+from trinket.storage.location import Location
+from trinket.storage.scratch import scratch_folder
 
 
 def verify_raw_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

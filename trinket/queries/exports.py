@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from trinket.operators.catalog import stage_counts
 from trinket.plans.catalog import CatalogStore, load_exports, quarantine_rejects
 from trinket.sources.catalog_csv import catalog_records, column_types, csv_chunks
-from trinket.sources.scratch import scratch_folder
 from trinket.sources.tables import read_published, read_table
+from trinket.storage.scratch import scratch_folder
 
 
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

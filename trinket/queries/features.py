@@ -7,8 +7,8 @@ from trinket.models.backbones import GRID
 from trinket.operators.features import attach_vectors, check_shapes
 from trinket.plans.stores import FeatureStore, publish_features
 from trinket.queries.sql_parts import CURRENT_VECTORS, JUDGED_VECTORS
-from trinket.sources.scratch import scratch_folder
 from trinket.sources.tables import read_published, read_table, read_tables
+from trinket.storage.scratch import scratch_folder
 from trinket.vocabulary import FEATURE_WIDTHS
 
 

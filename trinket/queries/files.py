@@ -7,8 +7,8 @@ from trinket.operators.batching import pick_per_group
 from trinket.plans.stores import PhotoStore
 from trinket.queries.catalog import filter_accessories
 from trinket.queries.sql_parts import ACCESSORIES, CATALOG, MARKERS, WANTED_FILES
-from trinket.sources.scratch import scratch_folder
 from trinket.sources.tables import read_table, read_tables
+from trinket.storage.scratch import scratch_folder
 from trinket.vocabulary import VAL
 
 

@@ -9,8 +9,8 @@ from trinket.plans.stores import HistoryStore
 from trinket.queries.sql_parts import EPOCHS, RUNS, SCHEDULE
 from trinket.reporting import warn_about
 from trinket.sources.history_json import parse_histories, read_histories, write_histories
-from trinket.sources.scratch import checkpoint, scratch_folder
 from trinket.sources.tables import read_table
+from trinket.storage.scratch import checkpoint, scratch_folder
 
 
 def epoch_sequence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from trinket.models.preprocessing import RESNET_INPUT, VIT_INPUT, Preprocessing
 from trinket.operators.images import CHANNEL_MEANS, describe_photos, spread, summarize_tensors
 from trinket.operators.training_set import describe_training_set, labelled_inputs
 from trinket.reporting import log
-from trinket.sources.scratch import checkpoint
 from trinket.sources.tables import read_table, read_tables
+from trinket.storage.scratch import checkpoint
 from trinket.vocabulary import SPLITS
 
 

@@ -7,9 +7,9 @@ from trinket.operators import batching, labels, split
 from trinket.queries.catalog import filter_accessories
 from trinket.queries.sql_parts import ACCESSORIES, DICTIONARY, cleaned
 from trinket.reporting import log
-from trinket.sources.scratch import scratch_folder
 from trinket.sources.split_csv import publish_split_csv, read_split_csv
 from trinket.sources.tables import read_table
+from trinket.storage.scratch import scratch_folder
 from trinket.vocabulary import TRAIN
 
 

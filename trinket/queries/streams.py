@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trinket.queries.sql_parts import EPOCHS, OUTPUTS, RUNS, SCHEDULE, WANTED_FILES
 from trinket.sources.checkpoints import best_checkpoint
-from trinket.sources.scratch import scratch_folder
 from trinket.sources.tables import read_table, stream_table
+from trinket.storage.scratch import scratch_folder
 from trinket.streaming.ingest import CatalogIngest, PhotoLayout
 from trinket.streaming.monitoring import HourlyMetrics, LivePredictions, TrainingMonitor
 

@@ -9,9 +9,9 @@ from trinket.operators.scoring import predict
 from trinket.plans.project import run_project
 from trinket.plans.training import TrainingData, TrainingSettings, fit, refit, train
 from trinket.sources.checkpoints import EPOCH_RESULT_SCHEMA, best_checkpoint
-from trinket.sources.location import Location
-from trinket.sources.scratch import scratch_folder
 from trinket.sources.tables import few_rows, read_table, read_tables
+from trinket.storage.location import Location
+from trinket.storage.scratch import scratch_folder
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trinket.sources.scratch import checkpoint
+from trinket.storage.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 32
@@ -17,31 +17,25 @@ _MAX_SALTS = 1024
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    spread_by: str | None = None,
-    hot_key_rows: int = HOT_KEY_ROWS,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], use_all_tasks: bool = False
 ) -> DataFrame:
     """Add the columns of ``table``, which has at most one row per key, to all ``rows``.
 
     Adaptive execution cannot split a skewed join whose other side comes straight from an
-    aggregation, so hot keys are salted here: their rows stay as spread as they arrive, and their
-    one table row is repeated for each salt. A sample decides which keys are hot; it shapes the
-    plan and never the result. It costs a pass over the keys, so ``rows`` should be cheap to scan.
+    aggregation, so hot keys are salted here, and their one table row is repeated for each salt.
+    A sample decides which keys are hot; it shapes the plan and never the result. It costs a pass
+    over the keys, so ``rows`` should be cheap to scan.
 
-    If costly work on each row follows, name a column that tells rows apart as ``spread_by``. The
-    result is then spread evenly over all shuffle partitions, however few bytes it has.
+    Spark sizes the join's tasks by their bytes. Say ``use_all_tasks`` if costly work follows.
     """
     keys = list(keys)
     columns, tasks = _joined_columns(rows, table, keys), shuffle_partitions(rows)
-    if hot_hashes := _hot_key_hashes(rows, keys, hot_key_rows):
+    if hot_hashes := _hot_key_hashes(rows, keys):
         salts = F.when(F.xxhash64(*keys).isin(hot_hashes), min(16 * tasks, _MAX_SALTS)).otherwise(1)
-        source = F.hash(spread_by) if spread_by else F.spark_partition_id()
-        rows = rows.withColumn("_salt", F.pmod(source, salts))
+        rows = rows.withColumn("_salt", F.pmod(_scatter(rows), salts))
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         keys.append("_salt")
-    if spread_by:
+    if use_all_tasks:
         rows = rows.repartition(tasks, *keys)
     return rows.join(table, keys, "left").select(columns)
 
@@ -85,7 +79,17 @@ def _joined_columns(rows: DataFrame, table: DataFrame, keys: list[str]) -> list[
     return rows.columns + [name for name in table.columns if name not in keys]
 
 
-def _hot_key_hashes(rows: DataFrame, keys: list[str], hot_key_rows: int) -> list[int]:
+def _scatter(rows: DataFrame) -> Column:
+    """A number that varies within a key and that a retried task computes alike.
+
+    Integer columns, such as row numbers, tell most rows apart cheaply. Rows that they don't stay
+    as spread as they arrive.
+    """
+    integers = [name for name, data_type in rows.dtypes if data_type in ("int", "bigint")]
+    return F.hash(F.spark_partition_id(), *integers)
+
+
+def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
     if rows.isStreaming:
         return []
     # Keys beyond the most frequent thousand hold under 0.1% of the rows each and join unsalted.
@@ -95,5 +99,5 @@ def _hot_key_hashes(rows: DataFrame, keys: list[str], hot_key_rows: int) -> list
         .groupBy("key_hash")
         .count()
     )
-    hot = counts.where(F.col("count") >= hot_key_rows * _SAMPLE_FRACTION)
+    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_FRACTION)
     return [row.key_hash for row in hot.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)]

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trinket.functions.common import ColumnOrName, column, quotient
-from trinket.operators.joins import SmallTable, shuffle_partitions
-from trinket.sources.scratch import checkpoint
+from trinket.scaling.joins import SmallTable, shuffle_partitions
+from trinket.storage.scratch import checkpoint
 
 BLOCK_ROWS = 16_384
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from trinket.functions.vectors import to_vectors
 from trinket.models.heads import GridNetwork, Head, NormHead, TwoLayerHead
 from trinket.models.optimizers import Adam, Plateau
-from trinket.sources.location import Location
 from trinket.sources.tables import SCHEMAS
-from trinket.sources.versions import VersionedFolder
+from trinket.storage.location import Location
+from trinket.storage.versions import VersionedFolder
 
 _FILE_NAME = "checkpoint.parquet"
 _SAVED_SCHEMA = f"""

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trinket.functions.csv_text import INSIDE_QUOTES, PLAIN_TEXT, first_record
-from trinket.operators.joins import SmallTable, shuffle_partitions
+from trinket.scaling.joins import SmallTable, shuffle_partitions
 from trinket.sources.folders import open_file_system
-from trinket.sources.location import Location
-from trinket.sources.scratch import checkpoint
+from trinket.storage.location import Location
+from trinket.storage.scratch import checkpoint
 
 PIECE_BYTES = 16 << 20
 

@@ -11,10 +11,10 @@ from trinket.functions.paths import RAW_FOLDER
 from trinket.sources.catalog_csv import csv_chunks, csv_headers
 from trinket.sources.csv_parts import read_csv_parts
 from trinket.sources.folders import list_folder, with_contents
-from trinket.sources.location import Location
 from trinket.sources.statistics_json import read_statistics, write_statistics
 from trinket.sources.tables import FILE_SCHEMA, SCHEMAS, few_rows, read_rows, read_table, write_rows
-from trinket.sources.versions import VersionedFolder
+from trinket.storage.location import Location
+from trinket.storage.versions import VersionedFolder
 
 LAYOUT_FOLDERS = ("split_name", "category_dir")
 LAYOUT_SCHEMA = f"{FILE_SCHEMA}, split_name string, category_dir string"

@@ -15,9 +15,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trinket.operators.joins import shuffle_partitions
-from trinket.sources.location import Location
-from trinket.sources.scratch import checkpoint
+from trinket.scaling.joins import shuffle_partitions
+from trinket.storage.location import Location
+from trinket.storage.scratch import checkpoint
 
 _ENTRY_DDL = "file_path string, modified_at timestamp, size_bytes bigint, is_folder boolean"
 _ENTRY = pa.schema(

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trinket.functions.common import evaluate_once
-from trinket.sources.location import Location
-from trinket.sources.versions import VersionedFolder
+from trinket.storage.location import Location
+from trinket.storage.versions import VersionedFolder
 
 # Each epoch metric and the key of its list in a document.
 LIST_OF_METRIC = {

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trinket.operators.joins import lookup
-from trinket.sources.location import Location
+from trinket.scaling.joins import lookup
 from trinket.sources.tables import few_rows
-from trinket.sources.versions import VersionedFolder
+from trinket.storage.location import Location
+from trinket.storage.versions import VersionedFolder
 
 MAX_LAYERS = 8
 READER_GRACE_SECONDS = 1800

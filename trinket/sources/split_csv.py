@@ -1,12 +1,11 @@
 """Split metadata as CSV, for trainers that do not read Parquet."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trinket.operators.catalog import clean_missing
-from trinket.sources.location import Location
-from trinket.sources.versions import VersionedFolder
+from trinket.functions.text import null_if_missing
+from trinket.storage.location import Location
+from trinket.storage.versions import VersionedFolder
 
 # Standard CSV that loses nothing: quotes are doubled, every other character is plain text,
 # and a fixed line end keeps the reader from rewriting line breaks inside values.
@@ -39,4 +38,5 @@ def read_split_csv(output: Location, schema: StructType) -> DataFrame:
     """Read both splits back with the schema they were written with; missing markers become null."""
     folder = VersionedFolder(output).current() / "metadata"
     rows = output.spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(folder.path)
-    return clean_missing(rows.select([F.col(f"`{name}`") for name in schema.names]))
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    return rows.withColumns({name: null_if_missing(name) for name in texts}).select(schema.names)

@@ -3,8 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trinket.operators.statistics import DISTRIBUTIONS, IMAGE_COUNTS, IMAGES_SECTION
-from trinket.sources.location import Location
+from trinket.storage.location import Location
+
+# The keys of the statistics document: three counts, and three distributions with their columns.
+IMAGES_SECTION = "images"
+IMAGE_COUNTS = ("total_images", "train_images", "val_images")
+DISTRIBUTIONS = {
+    "categories": "article_type",
+    "color_distribution": "base_colour",
+    "season_distribution": "season",
+}
 
 _SCHEMA = ", ".join(
     [f"{name} bigint" for name in IMAGE_COUNTS]

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trinket.sources.location import Location
-from trinket.sources.versions import VersionedFolder
+from trinket.storage.location import Location
+from trinket.storage.versions import VersionedFolder
 
 _SCHEMA_FILE = "_schema.json"
 

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trinket.sources.location import Location
+from trinket.storage.location import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

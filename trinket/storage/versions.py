@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
-from trinket.sources.location import Location
+from trinket.storage.location import Location
 
 PUBLISHED_MARKER = "_PUBLISHED"
 _VERSION_NAME = re.compile(r"v([0-9]{9})-[0-9a-f]{8}")

@@ -11,7 +11,7 @@ from trinket.operators import layout
 from trinket.operators.catalog import TypeList, keep_types
 from trinket.sources.catalog_csv import EXPORT_COLUMNS, catalog_records, csv_chunks, is_clean
 from trinket.sources.datasets import LAYOUT_FOLDERS, LAYOUT_SCHEMA
-from trinket.sources.location import Location
+from trinket.storage.location import Location
 from trinket.streaming.running import start
 from trinket.vocabulary import ACCESSORY_TYPES
 

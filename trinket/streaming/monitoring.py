@@ -6,13 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trinket.operators.features import sound_vectors
 from trinket.operators.history import EPOCH_KEY, latest_attempts
-from trinket.operators.joins import flag_members
 from trinket.operators.metrics import hourly_metrics
 from trinket.operators.schedule import run_status
 from trinket.operators.scoring import predict
+from trinket.scaling.joins import flag_members
 from trinket.sources.checkpoints import Checkpoint
 from trinket.sources.keyed_table import KeyedTable
-from trinket.sources.location import Location
+from trinket.storage.location import Location
 from trinket.streaming.running import start, upserting
 
 

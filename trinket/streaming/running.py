@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trinket.sources.keyed_table import KeyedTable
-from trinket.sources.location import Location
+from trinket.storage.location import Location
 
 # Without a watermark state only grows, so it is kept on disk unless the session says otherwise.
 _STATE_DEFAULTS = {
