@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import odd_tables
+from trinket.scaling import joins
 from trinket.session import build_session
 from trinket.storage.location import Location
 
@@ -43,9 +44,9 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.fixture(params=["sample", "odd", "empty"])
 def data_dir(request):
-    """Each of the three data folders in turn; the odd one is run with the plans of a cluster."""
+    """Each of the three data folders in turn; the odd one takes the paths meant for large data."""
     if request.param == "odd":
-        request.getfixturevalue("like_a_cluster")
+        request.getfixturevalue("beyond_the_limits")
     return request.getfixturevalue(f"{request.param}_dir")
 
 
@@ -81,3 +82,11 @@ def like_a_cluster(configure):
             "spark.sql.execution.arrow.maxRecordsPerBatch": "13",
         }
     )
+
+
+@pytest.fixture
+def beyond_the_limits(like_a_cluster, monkeypatch):
+    """Also treat every table as too large to broadcast, and every key of three rows as hot."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)

@@ -26,7 +26,7 @@ def test_training_curves(spark, data_dir):
 
 def test_unusable_history_files_are_reported(spark, odd_dir, caplog):
     history.training_curves(spark, odd_dir)
-    assert "27 runs have an unusable history file, such as [7, 8, 9," in caplog.text
+    assert "unusable history file: 27, such as [7, 8, 9," in caplog.text
 
 
 def test_history_merge(spark, data_dir):

@@ -193,7 +193,7 @@ def test_a_backbone_of_the_wrong_width_is_refused(spark):
         encode_photos(files_of(spark, b""), too_narrow).collect()
 
 
-def test_load_training_set(spark, odd_dir, like_a_cluster):
+def test_load_training_set(spark, odd_dir, beyond_the_limits):
     rows, stored = plain.table(odd_dir, "split_rows"), contents_of(odd_dir, "processed_files")
     classes = sorted({row["article_type"] for row in rows if row["split_name"] == "train"})
     expected = []

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
 from trinket.functions.text import fixed_point
-from trinket.scaling import ordering
+from trinket.scaling import joins, ordering
 from trinket.scaling.joins import SmallTable, lookup
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -35,18 +35,19 @@ def grouped(spark):
 
 def test_lookup_spreads_a_hot_key_and_changes_no_row(spark, skewed):
     table = spark.range(4000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
-    salted, usual = lookup(skewed, table, ["key"]), skewed.join(table, "key", "left")
-    assert salted.columns == ["id", "key", "value"]
-    assert salted.count() == usual.count()
-    assert salted.exceptAll(usual.select(salted.columns)).isEmpty()
-    assert largest_task_share(salted) < 0.3 < 0.5 < largest_task_share(usual)
-    for rows in (skewed.coalesce(1), skewed.select("key")):
+    found, usual = lookup(skewed, table, ["key"]), skewed.join(table, "key", "left")
+    assert found.columns == ["id", "key", "value"]
+    assert found.count() == usual.count()
+    assert found.exceptAll(usual.select(found.columns)).isEmpty()
+    assert largest_task_share(found) < 0.3 < 0.5 < largest_task_share(usual)
+    for rows in (skewed.coalesce(1), skewed.select("key"), skewed.select("key").coalesce(1)):
         assert largest_task_share(lookup(rows, table, ["key"])) < 0.3
 
 
-@pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(1000, True), (100, False)])
-def test_a_small_table_is_broadcast_only_within_its_limit(spark, capsys, max_bytes, is_broadcast):
-    table = SmallTable(spark.range(10).withColumn("double", F.col("id") * 2), max_bytes)
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(1000, True), (100, False)])
+def test_a_table_is_broadcast_only_if_it_is_small(spark, capsys, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    table = SmallTable(spark.range(10).withColumn("double", F.col("id") * 2))
     joined = table.add_to(spark.range(5, 15), ["id"])
     joined.explain()
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast

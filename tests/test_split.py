@@ -137,11 +137,11 @@ def test_a_small_group_is_drawn_as_often_as_a_large_one(spark):
     assert 6 <= sum(row.is_rare for row in draws) <= 18
 
 
-def test_decoding_a_label_gives_the_type_back(spark, odd_dir):
+def test_a_label_decodes_to_its_type_and_unseen_types_are_reported(spark, odd_dir, caplog):
     rows = read_table(spark, odd_dir, "split_rows")
     dictionary = labels.build_dictionary(rows)
-    encoded = labels.encode_labels(rows, dictionary)
+    encoded = labels.label_split(rows)
     decoded = labels.decode_labels(encoded, dictionary, "label_idx", "name").collect()
     differing = {(row.article_type, row.name) for row in decoded if row.name != row.article_type}
     assert differing == {("Only in val", None)}
-    assert labels.count_unseen_rows(rows) == 1
+    assert "training never sees: 1" in caplog.text

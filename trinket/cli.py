@@ -65,8 +65,9 @@ def train_model(options: Options, processed: Location, model: Location) -> None:
 
 def predict(options: Options, model: Location, photos: Location, output: Location) -> None:
     """Classify every photo below a folder with a trained model's best checkpoint."""
+    best = load_best(model)
     files = RawDataset.open(photos).files.where(is_photo()).select("file_path", "file_bytes")
-    publish_table(predict_photos(files, _backbone(model.spark, options), load_best(model)), output)
+    publish_table(predict_photos(files, _backbone(model.spark, options), best), output)
 
 
 def run(options: Options, raw: Location, processed: Location, model: Location) -> None:
@@ -129,7 +130,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     spark = build_session(options.master, memory=options.memory)
     folders = (Location(spark, getattr(options, name)) for name in options.folders)
-    return options.job(options, *folders) or 0
+    try:
+        return options.job(options, *folders) or 0
+    except (FileNotFoundError, ValueError) as problem:
+        log.error("%s", problem)
+        return 1
 
 
 def _backbone(spark: SparkSession, options: Options) -> Backbone:

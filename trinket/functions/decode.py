@@ -8,6 +8,7 @@ use with Janino, the compiler that ships with Spark, so there is no build step.
 import io
 import zipfile
 from importlib import resources
+from weakref import WeakSet
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +17,17 @@ from trinket.functions.common import ColumnOrName, column
 from trinket.storage.scratch import scratch_folder
 
 _FUNCTION = "trinket_decode_photo"
-_REGISTERED = "trinket.decoder.registered"
 _CLASS = "trinket.DecodePhoto"
 _RESULT = "struct<width: int, height: int, rgb: binary>"
 
+_prepared_sessions: WeakSet[SparkSession] = WeakSet()
+
 
 def decode_photo(spark: SparkSession, file_bytes: ColumnOrName) -> Column:
     """A struct of ``width``, ``height`` and ``rgb`` bytes; null unless a complete JPEG or PNG."""
-    # Asking the catalog instead would create a warehouse folder as a side effect.
-    if not spark.conf.get(_REGISTERED, None):
+    if spark not in _prepared_sessions:
         _register(spark)
-        spark.conf.set(_REGISTERED, "true")
+        _prepared_sessions.add(spark)
     return F.call_udf(_FUNCTION, column(file_bytes))
 
 

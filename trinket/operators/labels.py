@@ -5,19 +5,26 @@ from pyspark.sql import functions as F
 
 from trinket.functions.common import sum_if
 from trinket.operators.split import rows_per_split
+from trinket.reporting import log
 from trinket.scaling.joins import SmallTable
 from trinket.scaling.ordering import with_positions
+from trinket.storage.scratch import checkpoint
 from trinket.vocabulary import TRAIN, VAL
 
 
 def build_dictionary(split_rows: DataFrame) -> DataFrame:
     """``article_type``, ``label_idx`` and ``num_classes`` for the types of the train rows."""
-    types = split_rows.where(F.col("split_name") == TRAIN).select("article_type").distinct()
-    return with_positions(types, [], ["article_type"]).select(
-        "article_type",
-        F.col("position").cast("int").alias("label_idx"),
-        F.col("group_rows").cast("int").alias("num_classes"),
-    )
+    train_rows = split_rows.where(F.col("split_name") == TRAIN)
+    return _number_types(train_rows.select("article_type").distinct())
+
+
+def label_split(split_rows: DataFrame) -> DataFrame:
+    """Give both splits their ``label_idx`` from the train types, and report rows without one."""
+    counts = checkpoint(split_rows.groupBy("article_type").agg(*rows_per_split()))
+    is_trained = F.col("train_rows") > 0
+    if unseen := counts.agg(sum_if(~is_trained, "val_rows")).first()[0]:
+        log.warning("Validation rows of a type that training never sees: %d", unseen)
+    return encode_labels(split_rows, _number_types(counts.where(is_trained)))
 
 
 def encode_labels(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -32,12 +39,6 @@ def decode_labels(rows: DataFrame, dictionary: DataFrame, index: str, name: str)
     return SmallTable(names).add_to(rows, [index])
 
 
-def count_unseen_rows(split_rows: DataFrame) -> int:
-    """How many validation rows have a type that no train row has."""
-    counts = split_rows.groupBy("article_type").agg(*rows_per_split())
-    return counts.where(F.col("train_rows") == 0).agg(F.sum("val_rows")).first()[0] or 0
-
-
 def compare_dictionaries(split_rows: DataFrame) -> DataFrame:
     """Show what would go wrong if each split numbered its own types."""
     counts = split_rows.groupBy("split_name", "article_type").agg(F.count("*").alias("n"))
@@ -56,3 +57,11 @@ def compare_dictionaries(split_rows: DataFrame) -> DataFrame:
         .otherwise("same")
     )
     return types.withColumn("finding", finding)
+
+
+def _number_types(types: DataFrame) -> DataFrame:
+    return with_positions(types, [], ["article_type"]).select(
+        "article_type",
+        F.col("position").cast("int").alias("label_idx"),
+        F.col("group_rows").cast("int").alias("num_classes"),
+    )

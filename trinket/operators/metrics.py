@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trinket.functions.common import percent, quotient
+from trinket.functions.common import evaluate_once, percent, quotient
 from trinket.functions.vectors import all_finite
 from trinket.scaling.joins import SmallTable
 from trinket.scaling.ordering import (
@@ -142,7 +142,8 @@ def confusions(log: DataFrame) -> DataFrame:
 
 def worst_mistakes(log: DataFrame, limit: int = WORST_MISTAKES) -> DataFrame:
     """Each pass's wrong predictions with the widest ``margin``, numbered in ``error_rank``."""
-    mistakes = drop_repeats(score_outputs(log).where(~F.col("is_correct")))
+    judged = score_outputs(log).withColumn("_is_wrong", evaluate_once(~F.col("is_correct")))
+    mistakes = drop_repeats(judged.where("_is_wrong").drop("_is_wrong"))
     return top_per_group(mistakes, PASS, [F.desc("margin"), "sample_no"], limit, "error_rank")
 
 

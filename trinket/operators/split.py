@@ -41,7 +41,7 @@ def split_stratified(
     bucketed = drawn.withColumn("_bucket", F.shiftright("_draw", 64 - bucket_bits))
 
     cuts = SmallTable(_cuts(_quotas(_classes(bucketed, by), by, train_ratio), by))
-    warn_about(cuts.rows.where(F.col("_rows") == 1), by, "classes have a single row")
+    warn_about(cuts.rows.where(F.col("_rows") == 1), by, "Classes with a single row")
     placed = cuts.add_to(bucketed, [by])
 
     is_cut = F.col("_bucket").eqNullSafe(F.col("_cut_bucket"))

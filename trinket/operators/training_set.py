@@ -8,7 +8,7 @@ from trinket.functions.common import quotient
 from trinket.models.backbones import Backbone, whole_tensor
 from trinket.models.preprocessing import RESNET_INPUT, Preprocessing
 from trinket.operators.images import encode_photos, spread
-from trinket.operators.labels import build_dictionary, encode_labels
+from trinket.operators.labels import label_split
 from trinket.operators.layout import resolve_photos
 from trinket.scaling.joins import lookup
 from trinket.sources.tables import few_rows
@@ -29,7 +29,7 @@ def training_tensors(
 
 def labelled_inputs(split_rows: DataFrame, files: DataFrame, backbone: Backbone) -> DataFrame:
     """``photo_inputs`` with each row's ``label_idx``; null for a type that no train row has."""
-    return photo_inputs(encode_labels(split_rows, build_dictionary(split_rows)), files, backbone)
+    return photo_inputs(label_split(split_rows), files, backbone)
 
 
 def photo_inputs(split_rows: DataFrame, files: DataFrame, backbone: Backbone) -> DataFrame:

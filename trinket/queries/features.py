@@ -52,8 +52,8 @@ FROM judged GROUP BY ALL
 def feature_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill and read a feature store, recent extractions first so that it is useful early."""
     features = read_table(spark, data_dir, "image_features")
-    second = F.unix_seconds("extracted_at")
-    is_recent = second >= (features.agg(F.avg(second)).first()[0] or 0)
+    middle = features.agg(F.avg(F.unix_seconds("extracted_at"))).first()[0] or 0
+    is_recent = F.col("extracted_at") >= F.timestamp_seconds(F.lit(middle))
     store = FeatureStore(scratch_folder(spark, "features"))
     store.merge(features.where(is_recent))
     store.merge(features.where(~is_recent))

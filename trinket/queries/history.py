@@ -147,7 +147,7 @@ FROM epochs JOIN runs USING (run_id) GROUP BY run_id, best_val_acc
 def training_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived history documents as one row per epoch; unusable files are reported."""
     parsed = checkpoint(parse_histories(read_table(spark, data_dir, "history_files")))
-    warn_about(parsed.where(F.isnull("history")), "run_id", "runs have an unusable history file")
+    warn_about(parsed.where(F.isnull("history")), "run_id", "Runs with an unusable history file")
     return history.from_documents(parsed)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from trinket.operators import batching, labels, split
 from trinket.queries.catalog import filter_accessories
 from trinket.queries.sql_parts import ACCESSORIES, DICTIONARY, cleaned
-from trinket.reporting import log
 from trinket.sources.split_csv import publish_split_csv, read_split_csv
 from trinket.sources.tables import read_table
 from trinket.storage.scratch import scratch_folder
@@ -91,9 +90,7 @@ LABEL_DICTIONARY_SQL = f"WITH {DICTIONARY} SELECT * FROM dictionary"
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of both splits with its class index from the train dictionary."""
     rows = _split_rows(spark, data_dir).select("row_no", "split_name", "product_id", "article_type")
-    if unseen := labels.count_unseen_rows(rows):
-        log.warning("%d validation rows have a type that training never sees", unseen)
-    return labels.encode_labels(rows, labels.build_dictionary(rows))
+    return labels.label_split(rows)
 
 
 LABEL_ENCODE_SQL = f"""

@@ -15,4 +15,4 @@ def warn_about(findings: DataFrame, name_column: str, what: str) -> None:
     examples = [row[0] for row in names.orderBy(name_column).take(_EXAMPLES_SHOWN)]
     if examples:
         count = len(examples) if len(examples) < _EXAMPLES_SHOWN else names.count()
-        log.warning("%d %s, such as %s", count, what, examples)
+        log.warning("%s: %d, such as %s", what, count, examples)

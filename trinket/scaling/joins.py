@@ -1,6 +1,8 @@
 """Left joins to a table with one row per key that hold up when one key has most of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +13,9 @@ MAX_BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 32
 
 HOT_KEY_ROWS = 20_000
-_SAMPLE_FRACTION = 0.001
-_MAX_SALTED_KEYS = 1000
-_MAX_SALTS = 1024
+SAMPLE_FRACTION = 0.001
+# Any key beyond these holds under 0.1% of the rows and is joined in the usual way.
+MAX_HOT_KEYS = 1000
 
 
 def lookup(
@@ -22,46 +24,39 @@ def lookup(
     """Add the columns of ``table``, which has at most one row per key, to all ``rows``.
 
     Adaptive execution cannot split a skewed join whose other side comes straight from an
-    aggregation, so hot keys are salted here, and their one table row is repeated for each salt.
-    A sample decides which keys are hot; it shapes the plan and never the result. It costs a pass
-    over the keys, so ``rows`` should be cheap to scan.
+    aggregation. So the rows of hot keys are set apart here and dealt out evenly, and their few
+    table rows are brought to them. A sample decides which keys are hot; it shapes the plan and
+    never the result. It costs a pass over the keys, so ``rows`` should be cheap to scan.
 
-    Spark sizes the join's tasks by their bytes. Say ``use_all_tasks`` if costly work follows.
+    Spark sizes tasks by their bytes. Say ``use_all_tasks`` if costly work on each row follows.
     """
-    keys = list(keys)
-    columns, tasks = _joined_columns(rows, table, keys), shuffle_partitions(rows)
-    if hot_hashes := _hot_key_hashes(rows, keys):
-        salts = F.when(F.xxhash64(*keys).isin(hot_hashes), min(16 * tasks, _MAX_SALTS)).otherwise(1)
-        rows = rows.withColumn("_salt", F.pmod(_scatter(rows), salts))
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        keys.append("_salt")
-    if use_all_tasks:
-        rows = rows.repartition(tasks, *keys)
-    return rows.join(table, keys, "left").select(columns)
+    keys, tasks = list(keys), shuffle_partitions(rows)
+    is_hot = _hot_key_test(rows, keys)
+    usual = rows if is_hot is None else rows.where(~is_hot)
+    joined = _left_join(usual.repartition(tasks, *keys) if use_all_tasks else usual, table, keys)
+    if is_hot is None:
+        return joined
+    hot = rows.where(is_hot).repartition(tasks)
+    return joined.union(_left_join(hot, SmallTable(table.where(is_hot)).as_build_side(), keys))
 
 
 class SmallTable:
     """A table that is usually small, such as one with a row per class, computed and measured."""
 
-    def __init__(self, table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES):
+    def __init__(self, table: DataFrame):
         self.rows = checkpoint(table)
         row_bytes = F.octet_length(F.to_json(F.struct(*table.columns))) + _ROW_OVERHEAD_BYTES
-        self._fits = (self.rows.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
+        self._fits = (self.rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
     def as_build_side(self) -> DataFrame:
-        """The rows, hinted so that the other side of a join is never sorted, nor moved if they fit.
-
-        For joins without hot keys to rows that are heavy, such as photos.
-        """
+        """The rows hinted for a hash join: its other side is not sorted, nor moved if they fit."""
         return F.broadcast(self.rows) if self._fits else self.rows.hint("shuffle_hash")
 
     def add_to(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Like ``lookup``, but without any shuffle of ``rows`` if this table is indeed small."""
-        keys = list(keys)
-        if not self._fits:
-            return lookup(rows, self.rows, keys)
-        joined = rows.join(F.broadcast(self.rows), keys, "left")
-        return joined.select(_joined_columns(rows, self.rows, keys))
+        if self._fits:
+            return _left_join(rows, self.as_build_side(), list(keys))
+        return lookup(rows, self.rows, keys)
 
 
 def flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
@@ -75,29 +70,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _joined_columns(rows: DataFrame, table: DataFrame, keys: list[str]) -> list[str]:
-    return rows.columns + [name for name in table.columns if name not in keys]
-
-
-def _scatter(rows: DataFrame) -> Column:
-    """A number that varies within a key and that a retried task computes alike.
-
-    Integer columns, such as row numbers, tell most rows apart cheaply. Rows that they don't stay
-    as spread as they arrive.
-    """
-    integers = [name for name, data_type in rows.dtypes if data_type in ("int", "bigint")]
-    return F.hash(F.spark_partition_id(), *integers)
+def _left_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    added = [name for name in table.columns if name not in keys]
+    return rows.join(table, keys, "left").select(*rows.columns, *added)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
+def _hot_key_test(rows: DataFrame, keys: list[str]) -> Column | None:
+    """A condition, never null, that covers the hot keys; None if there are none."""
     if rows.isStreaming:
-        return []
-    # Keys beyond the most frequent thousand hold under 0.1% of the rows each and join unsalted.
-    counts = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(_SAMPLE_FRACTION, seed=0)
-        .groupBy("key_hash")
-        .count()
-    )
-    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_FRACTION)
-    return [row.key_hash for row in hot.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)]
+        return None
+    counts = rows.select(keys).sample(SAMPLE_FRACTION, seed=0).groupBy(keys).count()
+    frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
+    hot = frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    values = {key: [row[key] for row in hot if row[key] is not None] for key in keys}
+    tests = [F.isnull(key) | F.col(key).isin(values[key]) for key in keys]
+    return reduce(and_, tests) if hot else None

@@ -136,7 +136,7 @@ def replicate(rows: DataFrame, copies: str) -> DataFrame:
     block_starts = F.sequence(F.lit(0).cast("bigint"), last_copy, F.lit(BLOCK_ROWS).cast("bigint"))
     blocks = rows.withColumn("_start", F.explode(block_starts))
     copy_numbers = F.sequence("_start", F.least(F.col("_start") + (BLOCK_ROWS - 1), last_copy))
-    spread_out = blocks.repartition(shuffle_partitions(rows), *blocks.columns)
+    spread_out = blocks.repartition(shuffle_partitions(rows))
     return spread_out.select(*rows.columns, F.explode(copy_numbers).alias("copy_no"))
 
 

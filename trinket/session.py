@@ -14,6 +14,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(
@@ -28,4 +29,10 @@ def build_session(
         builder = builder.master(master)
     if memory:
         builder = builder.config("spark.driver.memory", memory)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+
+    # Spark's default of 200 shuffle partitions is mostly overhead on one machine.
+    context = spark.sparkContext
+    if context.master.startswith("local") and not spark.conf.get(_PARTITIONS, None):
+        spark.conf.set(_PARTITIONS, context.defaultParallelism)
+    return spark

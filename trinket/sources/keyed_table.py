@@ -4,7 +4,7 @@ import json
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,10 +53,13 @@ class KeyedTable:
         if len(below) >= MAX_LAYERS:
             self._compact()
 
-    def upsert_newer(self, rows: DataFrame, version: str) -> None:
-        """Upsert those ``rows``, one per key, whose ``version`` column is above the stored one."""
+    def upsert_newer(self, rows: DataFrame, version: str, within: Column | str = "true") -> None:
+        """Upsert those ``rows``, one per key, whose ``version`` column is above the stored one.
+
+        ``within`` is a condition on the keys that all ``rows`` meet; it spares reading the rest.
+        """
         if self.exists():
-            stored = self.read().select(*self._keys, F.col(version).alias("_stored"))
+            stored = self.read().where(within).select(*self._keys, F.col(version).alias("_stored"))
             is_newer = F.col("_stored").isNull() | (F.col(version) > F.col("_stored"))
             rows = rows.join(stored, self._keys, "left").where(is_newer).select(rows.columns)
         self.upsert(rows)
@@ -97,7 +100,8 @@ class KeyedTable:
         layers, schema = self._layers()
         base, *changes = ((self._folder.root / name).size() for name in layers)
         if sum(changes) < base:
-            self._write_layer(self._flatten(layers[1:], schema).hint("rebalance"), layers[:1])
+            merged, below = self._flatten(layers[1:], schema), layers[:1]
         else:
-            live = self._flatten(layers, schema).where(~F.col(_DELETED))
-            self._write_layer(live.hint("rebalance"), [])
+            merged, below = self._flatten(layers, schema).where(~F.col(_DELETED)), []
+        # In key order, a read of a range of keys can skip most files.
+        self._write_layer(merged.orderBy(self._keys), below)

@@ -85,7 +85,8 @@ class TrainingMonitor:
         return self._status.read(self._SCHEMA)
 
     def _update(self, arrivals: DataFrame, _: int) -> None:
-        # Both steps can be repeated, so a stop between them does no harm.
-        self._epochs.upsert_newer(latest_attempts(arrivals), "logged_at")
-        epochs = flag_members(self._epochs.read(), arrivals, "run_id", "_is_touched")
-        self._status.upsert(run_status(epochs.where("_is_touched")))
+        in_range = F.col("run_id").between(*arrivals.agg(F.min("run_id"), F.max("run_id")).first())
+        # Both upserts can be repeated, so a stop between them does no harm.
+        self._epochs.upsert_newer(latest_attempts(arrivals), "logged_at", within=in_range)
+        epochs = flag_members(self._epochs.read().where(in_range), arrivals, "run_id", "_touched")
+        self._status.upsert(run_status(epochs.where("_touched")))
