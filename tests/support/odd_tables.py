@@ -131,6 +131,8 @@ _LONE_ROWS = [("40", "N/A"), ("41", None), ("42", "Stole"), ("43", "Ring"), ("44
 _LONE_SPLIT_ROWS = [
     ("val", "50", "Only in val"),
     ("train", "51", "Only in train"),
+    ("train", "9", "Very long " * 40),
+    ("train", "9", "With\0NUL"),
     ("train", "43", "Ring"),
     ("val", "44", "Ring"),
     ("val", "44", "Ring"),

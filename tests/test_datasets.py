@@ -144,6 +144,12 @@ def test_absent_columns_give_empty_distributions(spark, odd_dir, output):
     assert profile(rows, ["material"]).isEmpty()
 
 
+def test_distributions_can_cover_both_splits(spark, odd_dir):
+    rows, files = read_tables(spark, odd_dir, "split_rows", "processed_files")
+    statistics = describe_dataset(rows, files, scope=["train", "val"]).collect()
+    assert sum(row.n for row in statistics if row.section == "categories") == rows.count()
+
+
 def test_approx_catalog_distincts(spark, data_dir):
     styles = plain.table(data_dir, "styles")
     rows = catalog.approx_catalog_distincts(spark, data_dir).collect()

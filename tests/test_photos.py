@@ -217,7 +217,7 @@ def test_training_features_and_tensors_come_from_the_first_hit(spark, odd_dir):
         vector = pictures.grid_vector(tensor_of(content))
         assert row.features == pytest.approx(vector, abs=TOLERANCE)
     delivered = training_tensors(rows.where("row_no < 0"), files).collect()
-    assert len(delivered) == 7
+    assert len(delivered) == 9
     for row in delivered:
         whole = tensor_of(stored.get(first_hit(row, stored))).ravel()
         np.testing.assert_allclose(row.tensor, whole, atol=TOLERANCE)

@@ -93,12 +93,20 @@ def test_many_shards_are_added_up_as_a_tree(data, monkeypatch):
     monkeypatch.setattr(examples, "FAN_IN", 3)
     head = TwoLayerHead.untrained(data.width, ["Ring", "Cap"], seed=0)
     results = []
-    for shards in (1, 20):
-        with examples.ShardedExamples(data.examples, head.categories, data.width, shards) as dealt:
-            results.append(np.hstack(fitting.full_gradient(dealt, head)))
+    for shards in ((1, 1), (20, 11)):
+        with examples.ShardedExamples(data.examples, head.categories, data.width, *shards) as dealt:
+            totals = (*fitting.full_gradient(dealt, head), fitting.validate(dealt, head))
+            results.append(np.hstack(totals))
     np.testing.assert_allclose(*results, atol=1e-12)
 
 
+def test_lost_shards_are_rebuilt_exactly(spark, data):
+    with data.shard() as dealt:
+        before = fitting.checksum(dealt)
+        spark.catalog.clearCache()
+        assert fitting.checksum(dealt) == before
+
+
 @pytest.mark.parametrize(
     ("query", "least_accuracy"),
     [

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from trinket.functions.common import percent
 from trinket.functions.paths import is_photo
-from trinket.models.backbones import GRID, Backbone, onnx_backbone
-from trinket.models.heads import NormHead, TwoLayerHead
+from trinket.models.backbones import FINE_GRID, GRID, Backbone, onnx_backbone
+from trinket.models.heads import GridNetwork, NormHead, TwoLayerHead
 from trinket.models.preprocessing import RESNET_INPUT, VIT_INPUT
 from trinket.operators.evaluation import predict_photos
 from trinket.operators.statistics import summarize_dataset
@@ -94,7 +94,9 @@ def build_parser() -> argparse.ArgumentParser:
     seed.add_argument("--seed", type=int, default=SEED)
     types.add_argument("--types", nargs="+", default=ACCESSORY_TYPES, help="article types to keep")
     split.add_argument("--train-ratio", type=float, default=TRAIN_RATIO)
-    backbone.add_argument("--onnx", help="file of a pretrained network; default: the grid backbone")
+    kinds = backbone.add_mutually_exclusive_group()
+    kinds.add_argument("--finetune", action="store_true", help="use the trainable grid backbone")
+    kinds.add_argument("--onnx", help="file of a pretrained network; default: the grid backbone")
     backbone.add_argument("--network", choices=NETWORKS, default="resnet", help="its kind")
     backbone.add_argument("--width", type=int, help="its vector width, if not the usual one")
     training.add_argument("--epochs", type=int, default=EPOCHS, help="epochs of both phases")
@@ -139,12 +141,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _backbone(spark: SparkSession, options: Options) -> Backbone:
     if not options.onnx:
-        return GRID
+        return FINE_GRID if options.finetune else GRID
     width, preprocessing, _ = NETWORKS[options.network]
     width = options.width or width
     return onnx_backbone(spark, options.onnx, options.network, width, preprocessing)
 
 
 def _settings(options: Options) -> TrainingSettings:
-    *_, head = NETWORKS[options.network]
+    head = GridNetwork if options.finetune else NETWORKS[options.network][-1]
     return TrainingSettings(head, options.epochs, options.warmup_epochs, seed=options.seed)

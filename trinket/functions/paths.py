@@ -9,12 +9,22 @@ from trinket.vocabulary import TRAIN, VAL
 RAW_FOLDER = "images"
 PHOTO_ENDING = ".jpg"
 
+# File systems allow 255 bytes, and escaping can treble a name.
+_MAX_FOLDER_NAME_BYTES = 80
+
 
 def category_dir(article_type: ColumnOrName = "article_type") -> Column:
     """The folder name of an article type, which must not contain a slash."""
     return F.replace(article_type, F.lit("/"), F.lit("_"))
 
 
+def storable_name(name: ColumnOrName) -> Column:
+    """The name as that of a table's partition folder, or its digest if no folder can bear it."""
+    name = column(name)
+    fits = (F.octet_length(name) <= _MAX_FOLDER_NAME_BYTES) & ~name.contains("\0")
+    return F.when(fits, name).otherwise(F.sha2(name, 256))
+
+
 def raw_path(product_id: ColumnOrName = "product_id") -> Column:
     """The path of a product's photo in the raw folder."""
     return F.concat(F.lit(f"{RAW_FOLDER}/"), product_id, F.lit(PHOTO_ENDING))

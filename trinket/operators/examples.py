@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trinket.functions.common import draw, quotient
 from trinket.functions.vectors import to_matrix
-from trinket.vocabulary import TRAIN
+from trinket.vocabulary import TRAIN, VAL
 
 # The output layer has a row per class, so beyond this a head no longer fits in a task.
 MAX_CLASSES = 20_000
@@ -25,19 +25,17 @@ MAX_SHARD_BYTES = 128 << 20
 FAN_IN = 32
 _MAX_FETCHED_BYTES = 64 << 20
 
-_PACKED = "is_train binary, labels binary, inputs binary"
+_PACKED = "shard bigint, inputs binary, labels binary"
 _PARTIAL = "part bigint, values binary"
 
 
-class Labelled(NamedTuple):
-    inputs: np.ndarray
-    labels: np.ndarray
-
-
 class Shard(NamedTuple):
+    """Some rows of one split: a matrix of their vectors, and their class indexes."""
+
     number: int
-    train: Labelled
-    val: Labelled
+    is_train: bool
+    inputs: np.ndarray
+    labels: np.ndarray
 
 
 def training_classes(split_rows: DataFrame) -> list[str]:
@@ -61,19 +59,33 @@ class ShardedExamples:
     """Examples packed as matrices, one shard per partition. Use it as a context manager.
 
     ``examples`` has a unique ``row_no``, ``split_name``, ``article_type`` and sound ``features``;
-    rows of types outside ``classes`` are left out. A row's shard and its place in it follow from
-    ``row_no`` alone. So results are the same on any cluster, and Spark rebuilds a shard that was
-    lost with its executor exactly as it was.
+    rows of types outside ``classes`` are left out. Each split has its own shards, and a row's shard
+    and its place in it follow from ``row_no`` alone. So results are the same on any cluster, and
+    Spark rebuilds a shard that was lost with its executor exactly as it was.
     """
 
-    def __init__(self, examples: DataFrame, classes: Sequence[str], width: int, shards: int):
+    def __init__(
+        self,
+        examples: DataFrame,
+        classes: Sequence[str],
+        width: int,
+        train_shards: int,
+        val_shards: int,
+    ):
         self.classes = tuple(classes)
         self.width = width
-        self.shards = shards
-        is_train = (F.col("split_name") == TRAIN).alias("is_train")
+        self._numbers = {
+            TRAIN: range(train_shards),
+            VAL: range(train_shards, train_shards + val_shards),
+            None: range(train_shards + val_shards),
+        }
+        drawn = draw(0, "row_no")
+        number = F.when(F.col("split_name") == TRAIN, F.pmod(drawn, train_shards)).otherwise(
+            train_shards + F.pmod(drawn, val_shards)
+        )
         self._packed = (
-            examples.select("row_no", is_train, "article_type", "features")
-            .repartitionById(shards, F.pmod(draw(0, "row_no"), F.lit(shards)).cast("int"))
+            examples.select("row_no", "split_name", "article_type", "features")
+            .repartitionById(train_shards + val_shards, number.cast("int"))
             .sortWithinPartitions("row_no")
             .mapInArrow(_packer(self.classes, width), _PACKED)
         )
@@ -85,20 +97,23 @@ class ShardedExamples:
     def __exit__(self, *exception) -> None:
         self._packed.unpersist()
 
-    def total(self, work: Callable[[Shard], np.ndarray]) -> np.ndarray:
-        """Run ``work`` on every shard and add up the vectors that it returns.
+    def total(self, work: Callable[[Shard], np.ndarray], split: str | None = None) -> np.ndarray:
+        """Run ``work`` on every shard of a split, or of both, and add up the vectors it returns.
 
         ``work`` must give zeros for a shard without rows. The sum is taken on the executors, as a
         tree in a fixed order, until what is left to fetch is small.
         """
-        width = self.width
-        zeros = work(_unpack(0, [], width))
+        width, numbers, train_numbers = self.width, self._numbers[split], self._numbers[TRAIN]
+        zeros = work(Shard(0, True, *_unpack([], width)))
         fetched_at_most = min(max(_MAX_FETCHED_BYTES // zeros.nbytes, 1), FAN_IN)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _partial(work(_unpack(TaskContext.get().partitionId(), batches, width)))
+            number = TaskContext.get().partitionId()
+            shard = Shard(number, number in train_numbers, *_unpack(batches, width))
+            yield _partial(number - numbers.start, work(shard))
 
-        partials, parts = self._packed.mapInArrow(run, _PARTIAL), self.shards
+        blocks = self._packed.where(F.col("shard").between(numbers[0], numbers[-1]))
+        partials, parts = blocks.mapInArrow(run, _PARTIAL), len(numbers)
         while parts > fetched_at_most:
             parts = math.ceil(parts / FAN_IN)
             grouped = partials.repartitionById(parts, quotient("part", FAN_IN).cast("int"))
@@ -111,33 +126,28 @@ def _packer(classes: tuple[str, ...], width: int) -> Callable:
         names = pa.array(classes, pa.string())
         for batch in batches:
             labels = pc.index_in(batch["article_type"], names)
-            known = batch.filter(labels.is_valid())
             block = {
-                "is_train": known["is_train"].to_numpy(zero_copy_only=False).tobytes(),
+                "shard": TaskContext.get().partitionId(),
+                "inputs": to_matrix(batch["features"].filter(labels.is_valid()), width).tobytes(),
                 "labels": labels.drop_null().to_numpy().tobytes(),
-                "inputs": to_matrix(known["features"], width).tobytes(),
             }
             yield pa.RecordBatch.from_pylist([block])
 
     return pack
 
 
-def _unpack(number: int, batches: Iterable[pa.RecordBatch], width: int) -> Shard:
+def _unpack(batches: Iterable[pa.RecordBatch], width: int) -> tuple[np.ndarray, np.ndarray]:
     blocks = list(batches)
 
     def joined(name: str, dtype: type) -> np.ndarray:
         cells = (cell.as_buffer() for batch in blocks for cell in batch[name])
         return np.frombuffer(b"".join(cells), dtype)
 
-    is_train, labels = joined("is_train", np.bool_), joined("labels", np.int32)
-    inputs = joined("inputs", np.float32).reshape(-1, width)
-    train, val = (Labelled(inputs[rows], labels[rows]) for rows in (is_train, ~is_train))
-    return Shard(number, train, val)
+    return joined("inputs", np.float32).reshape(-1, width), joined("labels", np.int32)
 
 
-def _partial(values: np.ndarray) -> pa.RecordBatch:
-    row = {"part": TaskContext.get().partitionId(), "values": values.astype(np.float64).tobytes()}
-    return pa.RecordBatch.from_pylist([row])
+def _partial(part: int, values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"part": [part], "values": [values.astype(np.float64).tobytes()]})
 
 
 def _add(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
@@ -145,4 +155,4 @@ def _add(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
 
 
 def _add_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield _partial(_add(batches))
+    yield _partial(TaskContext.get().partitionId(), _add(batches))

@@ -15,7 +15,8 @@ import numpy as np
 
 from trinket.models.heads import Head, tally
 from trinket.models.optimizers import Adam
-from trinket.operators.examples import Labelled, Shard, ShardedExamples
+from trinket.operators.examples import Shard, ShardedExamples
+from trinket.vocabulary import TRAIN, VAL
 
 _SCORED_AT_ONCE = 1024
 _TALLY_SIZE = 3
@@ -52,7 +53,7 @@ def train_epoch(
     examples: ShardedExamples, head: Head, optimizer: Adam, plan: EpochPlan
 ) -> tuple[Head, Adam, Score]:
     """Fit every train row once. The score is that of the rows as they came up."""
-    totals = examples.total(lambda shard: _train_shard(shard, head, optimizer, plan))
+    totals = examples.total(lambda shard: _train_shard(shard, head, optimizer, plan), TRAIN)
     score = Score.of(totals[:_TALLY_SIZE])
     if not score.rows:
         return head, optimizer, score
@@ -63,7 +64,7 @@ def train_epoch(
 
 def validate(examples: ShardedExamples, head: Head) -> Score:
     """Score the validation rows, in double precision and without dropout."""
-    return Score.of(examples.total(lambda shard: _tally(head, shard.val)))
+    return Score.of(examples.total(lambda shard: _tally(shard, head), VAL))
 
 
 def full_gradient(examples: ShardedExamples, head: Head) -> tuple[np.ndarray, Score, Score]:
@@ -77,7 +78,7 @@ def checksum(examples: ShardedExamples) -> list[int]:
     """A few numbers that change when any input or label does."""
 
     def shard_checksum(shard: Shard) -> np.ndarray:
-        return np.array([zlib.crc32(part.tobytes()) for part in (*shard.train, *shard.val)])
+        return np.array([zlib.crc32(part.tobytes()) for part in (shard.inputs, shard.labels)])
 
     return [int(value) for value in examples.total(shard_checksum)]
 
@@ -86,12 +87,12 @@ def _train_shard(shard: Shard, head: Head, optimizer: Adam, plan: EpochPlan) ->
     weights, optimizer = head.flatten(), optimizer.copy()
     head = head.viewing(weights)
     random = np.random.default_rng([plan.seed, plan.epoch, shard.number])
-    order = random.permutation(len(shard.train.labels))
+    order = random.permutation(len(shard.labels))
     frozen = head.BACKBONE_WEIGHTS if plan.is_backbone_frozen else ()
     totals = np.zeros(_TALLY_SIZE)
     for first in range(0, len(order), plan.batch_size):
         batch = order[first : first + plan.batch_size]
-        inputs, labels = shard.train.inputs[batch], shard.train.labels[batch]
+        inputs, labels = shard.inputs[batch], shard.labels[batch]
         gradients, logits = head.gradients(inputs, labels, random if plan.dropout else None)
         for name in frozen:
             gradients[name].fill(0)
@@ -104,20 +105,22 @@ def _train_shard(shard: Shard, head: Head, optimizer: Adam, plan: EpochPlan) ->
 def _shard_gradient(shard: Shard, head: Head) -> np.ndarray:
     head = head.in_double_precision()
     totals, gradient = np.zeros(_TALLY_SIZE), np.zeros_like(head.flatten())
-    for inputs, labels in _pieces(shard.train):
+    if not shard.is_train:
+        return np.concatenate([totals, _tally(shard, head), gradient])
+    for inputs, labels in _pieces(shard):
         gradients, logits = head.gradients(inputs, labels)
         gradient += len(labels) * head.flatten(gradients)
         totals += tally(logits, labels)
-    return np.concatenate([totals, _tally(head, shard.val), gradient])
+    return np.concatenate([totals, np.zeros(_TALLY_SIZE), gradient])
 
 
-def _tally(head: Head, rows: Labelled) -> np.ndarray:
+def _tally(shard: Shard, head: Head) -> np.ndarray:
     head = head.in_double_precision()
-    tallies = (tally(head.logits(inputs), labels) for inputs, labels in _pieces(rows))
+    tallies = (tally(head.logits(inputs), labels) for inputs, labels in _pieces(shard))
     return sum(tallies, np.zeros(_TALLY_SIZE))
 
 
-def _pieces(rows: Labelled) -> Iterator[Labelled]:
-    for first in range(0, len(rows.labels), _SCORED_AT_ONCE):
+def _pieces(shard: Shard) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for first in range(0, len(shard.labels), _SCORED_AT_ONCE):
         piece = slice(first, first + _SCORED_AT_ONCE)
-        yield Labelled(rows.inputs[piece].astype(np.float64), rows.labels[piece])
+        yield shard.inputs[piece].astype(np.float64), shard.labels[piece]

@@ -82,9 +82,8 @@ def destinations(split_rows: DataFrame) -> DataFrame:
 def place_photos(wanted: DataFrame, files: DataFrame) -> DataFrame:
     """The file table that results from copying raw ``files`` to the ``wanted`` destinations."""
     copies = _sources(files).join(SmallTable(wanted).as_build_side(), "source_path")
-    return copies.select(
-        "file_path", "modified_at", "size_bytes", "file_bytes", "split_name", "category_dir"
-    )
+    folders = ("split_name", paths.storable_name("category_dir").alias("category_dir"))
+    return copies.select("file_path", "modified_at", "size_bytes", "file_bytes", *folders)
 
 
 def count_copies(split_rows: DataFrame, files: DataFrame) -> DataFrame:

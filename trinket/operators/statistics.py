@@ -85,11 +85,13 @@ def top_colours(catalog: DataFrame, limit: int = TOP_COLOURS) -> DataFrame:
     return top_per_group(counts, ["article_type"], order, limit, "colour_rank")
 
 
-def describe_dataset(split_rows: DataFrame, files: DataFrame) -> DataFrame:
+def describe_dataset(
+    split_rows: DataFrame, files: DataFrame, scope: Sequence[str] = (TRAIN,)
+) -> DataFrame:
     """The statistics of a processed data set, as rows of ``section``, ``item`` and ``n``.
 
-    Images are counted as stored files of both splits. The distributions describe what the model
-    learns from: the train rows, with or without an image.
+    Images are counted as stored files of both splits. The distributions count the rows of the
+    splits in ``scope``, with or without an image; by default those that the model learns from.
     """
     photos = files.where(is_split_photo()).select(piece(1).alias("split_name"))
     image_counts = photos.agg(
@@ -102,9 +104,9 @@ def describe_dataset(split_rows: DataFrame, files: DataFrame) -> DataFrame:
     section_of_column = F.map_from_arrays(
         F.lit(list(DISTRIBUTIONS.values())), F.lit(list(DISTRIBUTIONS))
     )
-    train_rows = split_rows.where(F.col("split_name") == TRAIN)
+    in_scope = split_rows.where(F.col("split_name").isin(*scope))
     section = section_of_column[F.col("column_name")].alias("section")
-    counts = value_counts(train_rows, list(DISTRIBUTIONS.values()))
+    counts = value_counts(in_scope, list(DISTRIBUTIONS.values()))
     counts = checkpoint(counts.select(section, "item", "n"))
     is_colour = F.col("section") == "color_distribution"
     colours = counts.where(is_colour).orderBy(F.desc("n"), "item").limit(TOP_COLOURS)

@@ -16,6 +16,7 @@ from trinket.models.optimizers import LEARNING_RATE, Adam, Plateau
 from trinket.operators import fitting
 from trinket.operators.examples import ShardedExamples, shard_count, training_classes
 from trinket.operators.features import attach_vectors
+from trinket.operators.split import rows_per_split
 from trinket.operators.training_set import photo_inputs
 from trinket.reporting import log
 from trinket.sources.checkpoints import Checkpoint, CheckpointFolder, EpochResult, TrainingState
@@ -73,10 +74,9 @@ class TrainingData:
         classes = classes or training_classes(self.split_rows)
         if not classes:
             raise ValueError("there are no train rows to learn from")
-        # Validation rows must not influence the model, not even through the number of shards.
-        train_rows = self.split_rows.where(F.col("split_name") == TRAIN).count()
-        shards = shard_count(train_rows, self.width)
-        return ShardedExamples(self.examples, classes, self.width, shards)
+        sizes = self.split_rows.agg(*rows_per_split()).first()
+        shards = (shard_count(rows, self.width) for rows in sizes)
+        return ShardedExamples(self.examples, classes, self.width, *shards)
 
 
 @dataclass(frozen=True)
@@ -124,8 +124,9 @@ def load_best(output: Location) -> Checkpoint:
     """The best checkpoint of a finished run, or its final one if no epoch qualified as best."""
     folder = CheckpointFolder(output)
     final = folder.load(FINAL_MODEL)
-    has_best = final.state and any(result.is_best for result in final.state.history)
-    return folder.load(BEST_MODEL) if has_best else final
+    best = folder.load(BEST_MODEL) if final.state and folder.has(BEST_MODEL) else None
+    # A best checkpoint can also be left from an earlier run, or belong to an unfinished later one.
+    return best if best and best.state.fingerprint == final.state.fingerprint else final
 
 
 def fit(
