@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plain
+from tests.support import odd_tables, plain
 from tests.support.compare import assert_same_rows, dicts
+from tests.support.learnable_tables import learnable_rows
 from trinket.models.backbones import FINE_GRID
 from trinket.models.heads import GridNetwork, NormHead, TwoLayerHead, tally
 from trinket.models.optimizers import Plateau
@@ -34,6 +35,11 @@ def data(spark, odd_dir, monkeypatch):
     )
 
 
+@pytest.fixture(scope="module")
+def learnable_dir(spark, tmp_path_factory):
+    return odd_tables.write(tmp_path_factory.mktemp("learnable"), learnable_rows())
+
+
 def accuracy(rows) -> float:
     return 100 * fmean(row["predicted"] == row["article_type"] for row in rows)
 
@@ -226,3 +232,24 @@ def test_raw_files_to_model(spark, sample_dir):
     assert train_rows == Counter(plain.quotas([record["article_type"] for record in records]))
     assert accuracy(row for row in rows if row["split_name"] == "val") >= 45
     assert all(100 / len(train_rows) <= row["confidence"] <= 100 for row in rows)
+
+
+@pytest.mark.parametrize(
+    "query", [training.fit_head, training.fit_norm_head, training.raw_files_to_model]
+)
+def test_every_held_out_row_with_a_telling_input_is_predicted_right(spark, learnable_dir, query):
+    rows = [r for r in dicts(query(spark, learnable_dir)) if r.get("split_name", "val") == "val"]
+    telling = [row for row in rows if not row["is_fallback"]]
+    assert len(telling) > 25
+    assert accuracy(telling) == 100
+
+
+@pytest.mark.parametrize(
+    "query",
+    [training.train_classifier, training.train_from_photos, training.finetune_grid_backbone],
+)
+def test_odd_rows_do_not_keep_a_run_from_learning(spark, learnable_dir, query):
+    last = query(spark, learnable_dir).orderBy(F.desc("epoch")).first()
+    # Of the 33 validation rows of known types, at most four lack a usable input.
+    assert (last.train_rows, last.val_rows) == (131, 33)
+    assert last.val_acc >= 100 * 29 / 33

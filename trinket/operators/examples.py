@@ -109,8 +109,10 @@ class ShardedExamples:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             number = TaskContext.get().partitionId()
+            # Even an empty input is read to its end, or Spark would not reuse the Python worker.
             shard = Shard(number, number in train_numbers, *_unpack(batches, width))
-            yield _partial(number - numbers.start, work(shard))
+            if number in numbers:
+                yield _partial(number - numbers.start, work(shard))
 
         blocks = self._packed.where(F.col("shard").between(numbers[0], numbers[-1]))
         partials, parts = blocks.mapInArrow(run, _PARTIAL), len(numbers)
