@@ -54,17 +54,15 @@ def rotate_perspectives(
         F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         _defuse(text_of(text)).alias("message"),
     )
-    # Conversations that share a hash only share the way in which they are gathered.
-    rows = turns.select(
-        F.struct(F.col(conversation).alias("id")).alias("dialogue"),
-        F.xxhash64(conversation).alias("hash"),
-        turn.alias("turn"),
-    )
-    long = SmallTable(rows.groupBy("hash").count().where(F.col("count") > chat_format.max_turns))
+    # As JSON, an id of any type is a key that is never null.
+    key = F.to_json(F.struct(conversation)).alias("dialogue")
+    rows = turns.select(F.col(conversation).alias("id"), key, turn.alias("turn"))
+    sizes = rows.groupBy("dialogue").count()
+    long = SmallTable(sizes.where(F.col("count") > chat_format.max_turns))
     if long.rows.isEmpty():
         views = _whole_dialogues(rows)
     else:
-        rows = long.add_to(rows, ["hash"])
+        rows = long.add_to(rows, ["dialogue"])
         views = _whole_dialogues(rows.where(F.isnull("count"))).unionByName(
             _dialogues_in_parts(rows.where(F.isnotnull("count")), chat_format.max_turns)
         )
@@ -74,7 +72,7 @@ def rotate_perspectives(
         views.where(~F.col("perspective").isin(*chat_format.narrators))
         .withColumn("example", evaluate_once(example))
         .select(
-            F.col("dialogue.id").alias(conversation),
+            F.col("id").alias(conversation),
             "perspective",
             "part",
             F.size("turns").alias("n_turns"),
@@ -84,16 +82,16 @@ def rotate_perspectives(
 
 
 def _whole_dialogues(rows: DataFrame) -> DataFrame:
-    dialogues = rows.groupBy("dialogue").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    dialogues = rows.groupBy("id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     perspective = F.explode(F.array_distinct("turns.speaker")).alias("perspective")
     return dialogues.select("*", F.lit(0).cast("bigint").alias("part"), perspective)
 
 
 def _dialogues_in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
     """Number the turns across tasks, and bring the speakers to each block of parts."""
-    numbered = with_positions(rows.select("dialogue", "turn"), ["dialogue"], ["turn"])
+    numbered = with_positions(rows.drop("count"), ["dialogue"], ["turn"])
     parts = (
-        numbered.groupBy("dialogue", quotient("position", max_turns).alias("part"))
+        numbered.groupBy("id", "dialogue", quotient("position", max_turns).alias("part"))
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
         .withColumn("block", quotient("part", PARTS_PER_BLOCK))
     )
@@ -103,7 +101,7 @@ def _dialogues_in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
         .distinct()
         .withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
     )
-    return parts.join(speakers, ["dialogue", "block"]).drop("block", "group_rows")
+    return parts.join(speakers, ["dialogue", "block"]).drop("dialogue", "block", "group_rows")
 
 
 def _defuse(text: Column) -> Column:
