@@ -15,7 +15,7 @@ from trinket.functions.decode import decode_photo
 from trinket.models.backbones import FINE_GRID, GRID, Backbone, onnx_backbone
 from trinket.models.heads import GridNetwork
 from trinket.models.preprocessing import RESNET_INPUT, VIT_INPUT
-from trinket.operators.images import encode_photos, with_tensors
+from trinket.operators.images import describe_photos, encode_photos, with_tensors
 from trinket.operators.training_set import photo_inputs, training_tensors
 from trinket.queries import features, photos, predictions
 from trinket.sources.tables import read_tables
@@ -245,3 +245,27 @@ def test_predict_from_images(spark, odd_dir):
 )
 def test_no_photos_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize("progressive", [False, True])
+def test_a_jpeg_that_lacks_part_of_its_picture_is_unreadable_despite_an_end_mark(spark, progressive):
+    jpeg = pictures.jpeg(spark, pictures.png(pictures.noise(64, 64)), progressive)
+    # The damage is made up for the test.
+    damaged, whole = decode(spark, jpeg[: len(jpeg) // 4] + b"\xff\xd9", jpeg)
+    assert damaged is None and whole.shape == (64, 64, 3)
+
+
+def test_a_picture_of_any_size_is_readable_unless_its_header_only_claims_that_size(spark):
+    def quarters(side):
+        return np.uint8([[10, 60], [120, 250]]).repeat(side // 2, 0).repeat(side // 2, 1)[..., None]
+
+    giant = pictures.png(quarters(13_500), pictures.GREY)
+    # The false header is made up for the test.
+    pretender = giant[:33] + pictures.png(quarters(2), pictures.GREY)[33:]
+    files = files_of(spark, giant, pretender)
+    assert [row[1:] for row in describe_photos(files).collect()] == [
+        (True, 13_500, 13_500, 110, 110, 110, [250] * 3),
+        (False, *[None] * 6),
+    ]
+    expected = pictures.grid_vector(pictures.tensor(quarters(1024).repeat(3, 2), RESNET_INPUT))
+    np.testing.assert_allclose(encode_photos(files, GRID).first().features, expected, atol=TOLERANCE)

@@ -18,13 +18,18 @@ from trinket.storage.scratch import scratch_folder
 
 _FUNCTION = "trinket_decode_photo"
 _CLASS = "trinket.DecodePhoto"
-_RESULT = "struct<width: int, height: int, rgb: binary>"
+_RESULT = "width int, height int, means array<double>, centre_rgb array<int>, box int, rgb binary"
 
 _prepared_sessions: WeakSet[SparkSession] = WeakSet()
 
 
 def decode_photo(spark: SparkSession, file_bytes: ColumnOrName) -> Column:
-    """A struct of ``width``, ``height`` and ``rgb`` bytes; null unless a complete JPEG or PNG."""
+    """A photo of any size as a struct; null unless the bytes are a complete JPEG or PNG.
+
+    ``width``, ``height``, the channel ``means`` and ``centre_rgb`` are exact. ``rgb`` holds the
+    8-bit pixels row by row, each the mean of a square of side ``box``. That side is 1 up to 67
+    million pixels; beyond them it grows so that the bytes stay within 200 MB.
+    """
     if spark not in _prepared_sessions:
         _register(spark)
         _prepared_sessions.add(spark)

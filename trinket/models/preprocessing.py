@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from typing import NamedTuple
 
 import numpy as np
 
@@ -10,6 +11,15 @@ CROP = 224
 _SIZES_REMEMBERED = 32
 
 
+class Photo(NamedTuple):
+    """A photo's size, and its ``pixels`` (rows, columns, 3) as means of squares of side ``box``."""
+
+    width: int
+    height: int
+    box: int
+    pixels: np.ndarray
+
+
 @dataclass(frozen=True)
 class Preprocessing:
     """Resize the shorter side, crop the centre, scale to 0..1 and standardise each channel."""
@@ -40,12 +50,12 @@ class TensorMaker:
             for values in (preprocessing.mean, preprocessing.deviation)
         )
 
-    def write(self, pixels: np.ndarray, tensor: np.ndarray) -> tuple[int, int, int, int]:
-        """Fill a tensor (3, side, side) from pixels (height, width, 3); return the geometry."""
-        height, width, _ = pixels.shape
+    def write(self, photo: Photo, tensor: np.ndarray) -> tuple[int, int, int, int]:
+        """Fill a tensor (3, side, side) from a photo, and return the geometry."""
+        width, height, box, pixels = photo
         geometry = new_width, new_height, left, top = self._preprocessing.geometry(width, height)
-        rows, row_weights = self._resampling(height, new_height, top)
-        columns, column_weights = self._resampling(width, new_width, left)
+        rows, row_weights = self._resampling(height, new_height, top, box)
+        columns, column_weights = self._resampling(width, new_width, left, box)
         channels = pixels[rows, columns].transpose(2, 0, 1).astype(np.float32, order="C")
         # The weights add up to one, so standardising may come between the two products.
         standardised = (channels @ column_weights.T - self._mean) / self._deviation
@@ -53,16 +63,18 @@ class TensorMaker:
         return geometry
 
 
-def _resampling(size: int, resized: int, start: int, side: int) -> tuple[slice, np.ndarray]:
+def _resampling(
+    size: int, resized: int, start: int, box: int, side: int
+) -> tuple[slice, np.ndarray]:
     """The source pixels behind the crop along one axis, and their bilinear weights.
 
     Each target pixel is a tent-weighted mean about its centre. When shrinking, the tent widens
     with the scale, which is what prevents aliasing.
     """
-    scale = size / resized
+    scale, stored = size / box / resized, -(-size // box)
     reach = max(scale, 1.0)
     centres = (np.arange(start, start + CROP) + 0.5) * scale - 0.5
-    first, stop = max(int(centres[0] - reach), 0), min(int(centres[-1] + reach) + 1, size)
+    first, stop = max(int(centres[0] - reach), 0), min(int(centres[-1] + reach) + 1, stored)
     offsets = (centres - first).astype(np.float32)[:, None]
     weights = np.maximum(reach - np.abs(np.arange(stop - first, dtype=np.float32) - offsets), 0)
     weights /= weights.sum(axis=1, keepdims=True)

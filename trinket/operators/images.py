@@ -5,7 +5,7 @@ Python worker only where the caller asks for it; backbones reduce it on the spot
 """
 
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, compress
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from trinket.functions.common import evaluate_once
 from trinket.functions.decode import decode_photo
 from trinket.functions.vectors import elements, to_struct, to_vectors
 from trinket.models.backbones import PROBES, Backbone, Network, tensor_summary, whole_tensor
-from trinket.models.preprocessing import Preprocessing, TensorMaker
+from trinket.models.preprocessing import Photo, Preprocessing, TensorMaker
 
 CHANNEL_MEANS = ("mean_r", "mean_g", "mean_b")
 GEOMETRY = ("resized_width", "resized_height", "crop_left", "crop_top")
@@ -35,22 +35,8 @@ def spread(files: DataFrame) -> DataFrame:
 
 def describe_photos(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` by whether the photo is readable, its size and its colours."""
-
-    @F.arrow_udf("width int, height int, means array<double>, centre_rgb array<int>")
-    def describe(photos: pa.Array) -> pa.Array:
-        means, centres = [], []
-        for pixels in _each_photo(photos):
-            means.append(None if pixels is None else _channel_means(pixels))
-            centres.append(None if pixels is None else _centre(pixels))
-        widths, heights, _ = photos.flatten()
-        return to_struct(
-            width=widths,
-            height=heights,
-            means=pa.array(means, pa.list_(pa.float64())),
-            centre_rgb=pa.array(centres, pa.list_(pa.int32())),
-        )
-
-    described = files.withColumn("_photo", describe(decode_photo(files.sparkSession, "file_bytes")))
+    photo = evaluate_once(decode_photo(files.sparkSession, "file_bytes"))
+    described = files.withColumn("_photo", photo)
     return described.select(
         *files.drop("file_bytes").columns,
         F.isnotnull("_photo.width").alias("is_readable"),
@@ -61,10 +47,11 @@ def describe_photos(files: DataFrame) -> DataFrame:
     )
 
 
-def encode_photos(files: DataFrame, backbone: Backbone) -> DataFrame:
+def encode_photos(files: DataFrame, backbone: Backbone, fallback: bool = True) -> DataFrame:
     """Replace ``file_bytes`` by the backbone's ``features`` and the ``geometry`` of the crop.
 
-    Where the bytes are null or no complete photo, a black one stands in and ``is_fallback`` is set.
+    Where the bytes are null or no complete photo, ``is_fallback`` is set and a black one stands in.
+    Without ``fallback`` the backbone is not run there, and the results are null.
     """
 
     @F.arrow_udf("is_fallback boolean, geometry array<int>, features array<float>")
@@ -73,7 +60,7 @@ def encode_photos(files: DataFrame, backbone: Backbone) -> DataFrame:
         step = max(_RESULT_BATCH_VALUES // backbone.width, backbone.batch_size)
         for photos in batches:
             for start in range(0, len(photos), step):
-                yield _encode(photos.slice(start, step), backbone, network)
+                yield _encode(photos.slice(start, step), backbone, network, fallback)
 
     encoded = evaluate_once(encode(decode_photo(files.sparkSession, "file_bytes")))
     kept = files.drop("file_bytes").columns
@@ -96,39 +83,36 @@ def summarize_tensors(files: DataFrame, preprocessing: Preprocessing) -> DataFra
     )
 
 
-def _encode(photos: pa.StructArray, backbone: Backbone, network: Network) -> pa.StructArray:
+def _encode(
+    photos: pa.StructArray, backbone: Backbone, network: Network, fallback: bool
+) -> pa.StructArray:
+    is_encoded = photos.is_valid().to_numpy(zero_copy_only=False) | fallback
     maker = TensorMaker(backbone.preprocessing, backbone.side)
-    black = np.zeros((2, 2, 3), np.uint8)
     tensors = np.empty((backbone.batch_size, 3, backbone.side, backbone.side), np.float32)
-    geometry, vectors = [], []
-    for batch in batched(_each_photo(photos), backbone.batch_size):
-        for pixels, tensor in zip(batch, tensors):
-            geometry.append(maker.write(black if pixels is None else pixels, tensor))
+    geometry, vectors = [], [np.empty((0, backbone.width), np.float32)]
+    for batch in batched(compress(_each_photo(photos), is_encoded), backbone.batch_size):
+        geometry += map(maker.write, batch, tensors)
         vectors.append(np.array(network(tensors[: len(batch)]), np.float32))
         if vectors[-1].shape != (len(batch), backbone.width):
             raise ValueError(
                 f"backbone {backbone.name!r} should give {len(batch)} vectors of width "
                 f"{backbone.width}, but gave the shape {vectors[-1].shape}"
             )
+    places = pa.array(np.cumsum(is_encoded) - 1, mask=~is_encoded)
     return to_struct(
         is_fallback=photos.is_null(),
-        geometry=to_vectors(np.array(geometry, np.int32)),
-        features=to_vectors(np.concatenate(vectors)),
+        geometry=to_vectors(np.array(geometry, np.int32)).take(places),
+        features=to_vectors(np.concatenate(vectors)).take(places),
     )
 
 
-def _each_photo(photos: pa.StructArray) -> Iterator[np.ndarray | None]:
-    widths, heights, contents = photos.flatten()
-    for width, height, rgb in zip(widths.to_pylist(), heights.to_pylist(), contents):
+def _each_photo(photos: pa.StructArray) -> Iterator[Photo]:
+    """Decoded photos, with a black one in place of each null."""
+    widths, heights, *_, boxes, contents = photos.flatten()
+    sizes = zip(widths.to_pylist(), heights.to_pylist(), boxes.to_pylist())
+    for (width, height, box), rgb in zip(sizes, contents):
         if width is None:
-            yield None
+            yield Photo(2, 2, 1, np.zeros((2, 2, 3), np.uint8))
         else:
-            yield np.frombuffer(rgb.as_buffer(), np.uint8).reshape(height, width, 3)
-
-
-def _channel_means(pixels: np.ndarray) -> list[float]:
-    return (pixels.sum(axis=0, dtype=np.int64).sum(axis=0) / (pixels.size // 3)).tolist()
-
-
-def _centre(pixels: np.ndarray) -> list[int]:
-    return pixels[pixels.shape[0] // 2, pixels.shape[1] // 2].tolist()
+            pixels = np.frombuffer(rgb.as_buffer(), np.uint8).reshape(-1, -(-width // box), 3)
+            yield Photo(width, height, box, pixels)
