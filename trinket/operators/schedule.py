@@ -1,51 +1,64 @@
 """Replaying the learning-rate schedule of many runs from their validation accuracies.
 
 The schedule is a state machine over a run's epochs, which no window function expresses. Runs are
-cut into blocks of epochs that are replayed in parallel. A block needs the state at its start, and
-for the few runs with several blocks that comes from a quick pass over a digest of each block.
+cut into blocks of epochs, and each block is folded in the JVM. A block needs the state at its start;
+only for the rare runs with several blocks, a Python pass over a digest of each block provides that.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trinket.functions.common import quotient, without_nan
-from trinket.models.optimizers import LEARNING_RATE, Plateau
+from trinket.functions.common import evaluate_once, quotient, without_nan
+from trinket.models.optimizers import (
+    CUT_FACTOR,
+    LEARNING_RATE,
+    MIN_CUT,
+    MIN_GAIN,
+    PATIENCE,
+    Plateau,
+)
 from trinket.operators.history import summarize_runs, tuning_accuracies
 from trinket.scaling.joins import flag_members
 from trinket.scaling.ordering import reaches
 
-BLOCK_EPOCHS = 4096
+BLOCK_EPOCHS = 2048
 
 _STATE = pa.struct({"rate": pa.float64(), "best": pa.float64(), "bad_epochs": pa.int32()})
 _STATE_DDL = "struct<rate: double, best: double, bad_epochs: int>"
-_STEP = pa.struct({"lr_used": pa.float64(), "lr_next": pa.float64(), "bad_epochs": pa.int32()})
-_STEP_DDL = "struct<lr_used: double, lr_next: double, bad_epochs: int>"
 
 
 def replay_schedule(log: DataFrame, block_epochs: int = BLOCK_EPOCHS) -> DataFrame:
     """Per tuning epoch: the rate it used, and the rate and count of bad epochs after it."""
-    blocks = (
-        _blocked(log, block_epochs)
-        .groupBy("run_id", "block")
-        .agg(F.sort_array(F.collect_list(F.struct("phase_epoch", "val_acc"))).alias("epochs"))
+
+    def extend(states: Column, accuracy: Column) -> Column:
+        return F.concat(states, F.array(_after(F.element_at(states, -1), accuracy)))
+
+    states = F.aggregate("epochs.val_acc", F.array("start"), extend)
+    steps = F.transform(
+        "epochs",
+        lambda epoch, at: F.struct(
+            epoch["phase_epoch"].alias("phase_epoch"),
+            F.col("states")[at]["rate"].alias("lr_used"),
+            F.col("states")[at + 1]["rate"].alias("lr_next"),
+            F.col("states")[at + 1]["bad_epochs"].alias("bad_epochs"),
+        ),
     )
-    steps = F.arrow_udf(_replay_blocks, f"array<{_STEP_DDL}>")("start", "epochs.val_acc")
-    paired = F.arrays_zip(F.col("epochs.phase_epoch").alias("phase_epoch"), steps.alias("step"))
     return (
-        _with_start_states(blocks, log, block_epochs)
-        .select("run_id", F.inline(paired))
-        .select("run_id", "phase_epoch", "step.*")
+        _blocks(log, block_epochs)
+        .withColumn("states", evaluate_once(states))
+        .select("run_id", F.inline(steps))
         .withColumn("was_cut", F.col("lr_next") != F.col("lr_used"))
     )
 
 
 def run_status(log: DataFrame, block_epochs: int = BLOCK_EPOCHS) -> DataFrame:
     """Per run: how far it is, its best accuracy, and the rate that its next epoch will use."""
-    states = _block_states(log, block_epochs)
-    rates = states.groupBy("run_id").agg(F.max_by("finish.rate", "block").alias("lr_next"))
+    finish = F.aggregate("epochs.val_acc", F.col("start"), _after)
+    blocks = _blocks(log, block_epochs).withColumn("rate", finish["rate"])
+    rates = blocks.groupBy("run_id").agg(F.max_by("rate", "block").alias("lr_next"))
     return (
         summarize_runs(log)
         .join(rates, "run_id", "left")
@@ -65,17 +78,36 @@ def _blocked(log: DataFrame, block_epochs: int) -> DataFrame:
     return tuning_accuracies(log).withColumn("block", quotient("phase_epoch", block_epochs))
 
 
-def _with_start_states(blocks: DataFrame, log: DataFrame, block_epochs: int) -> DataFrame:
-    """Add each block's ``start`` state; null for the only block of a run."""
+def _blocks(log: DataFrame, block_epochs: int) -> DataFrame:
+    """Each block's ``epochs`` in order, and the state at its ``start``."""
+    epochs = F.sort_array(F.collect_list(F.struct("phase_epoch", "val_acc"))).alias("epochs")
+    blocks = _blocked(log, block_epochs).groupBy("run_id", "block").agg(epochs)
+    initial = _state(*map(F.lit, Plateau()))
     if not reaches(log, "phase_epoch", block_epochs):
-        return blocks.withColumn("start", F.lit(None).cast(_STATE_DDL))
+        return blocks.withColumn("start", initial)
     long_runs = log.where(~F.col("phase_epoch").between(1 - block_epochs, block_epochs - 1))
     of_long_runs = flag_members(log, long_runs, "run_id", "_is_long").where("_is_long")
-    return blocks.join(_block_states(of_long_runs, block_epochs), ["run_id", "block"], "left")
+    started = blocks.join(_block_states(of_long_runs, block_epochs), ["run_id", "block"], "left")
+    return started.withColumn("start", F.coalesce("start", initial))
+
+
+def _state(rate: Column, best: Column, bad_epochs: Column) -> Column:
+    return F.struct(rate, best, bad_epochs).cast(_STATE_DDL)
+
+
+def _after(state: Column, accuracy: Column) -> Column:
+    """``Plateau.after`` as an expression."""
+    rate, best, bad_epochs = (state[name] for name in Plateau._fields)
+    lowered = F.when(rate - rate * CUT_FACTOR > MIN_CUT, rate * CUT_FACTOR).otherwise(rate)
+    return (
+        F.when(without_nan(accuracy) > best * MIN_GAIN, _state(rate, accuracy, F.lit(0)))
+        .when(bad_epochs < PATIENCE, _state(rate, best, bad_epochs + 1))
+        .otherwise(_state(lowered, best, F.lit(0)))
+    )
 
 
 def _block_states(log: DataFrame, block_epochs: int) -> DataFrame:
-    """The schedule's state at the ``start`` and the ``finish`` of every block.
+    """The schedule's state at the ``start`` of every block.
 
     An epoch that does not top an earlier, non-negative accuracy of its block stalls whatever came
     before the block. So the digest of a block is its length and its few other epochs.
@@ -96,14 +128,14 @@ def _block_states(log: DataFrame, block_epochs: int) -> DataFrame:
         .select("run_id", "block", "length", "contenders.number", "contenders.val_acc")
     )
     in_order = digests.repartition("run_id").sortWithinPartitions("run_id", "block")
-    schema = f"run_id bigint, block bigint, start {_STATE_DDL}, finish {_STATE_DDL}"
+    schema = f"run_id bigint, block bigint, start {_STATE_DDL}"
     return in_order.mapInArrow(_chain_blocks, schema)
 
 
 def _chain_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current_run, state = None, Plateau()
     for batch in batches:
-        starts, finishes = [], []
+        starts = []
         digests = batch.select(["run_id", "length", "number", "val_acc"]).to_pydict().values()
         for run_id, length, numbers, accuracies in zip(*digests):
             if run_id != current_run:
@@ -113,17 +145,4 @@ def _chain_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for number, accuracy in zip(numbers, accuracies):
                 state, done = state.after_stalling(number - done - 1).after(accuracy), number
             state = state.after_stalling(length - done)
-            finishes.append(state)
-        states = {"start": pa.array(starts, _STATE), "finish": pa.array(finishes, _STATE)}
-        yield pa.record_batch({"run_id": batch["run_id"], "block": batch["block"], **states})
-
-
-def _replay_blocks(starts: pa.Array, accuracies: pa.Array) -> pa.Array:
-    blocks = []
-    for start, block in zip(starts.to_pylist(), accuracies.to_numpy(zero_copy_only=False)):
-        state, steps = Plateau(**(start or {})), []
-        for accuracy in block.tolist():
-            used, state = state.rate, state.after(accuracy)
-            steps.append((used, state.rate, state.bad_epochs))
-        blocks.append(steps)
-    return pa.array(blocks, pa.list_(_STEP))
+        yield batch.select(["run_id", "block"]).append_column("start", pa.array(starts, _STATE))

@@ -1,6 +1,9 @@
 """Live tables of predictions, training metrics and run status."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +16,7 @@ from trinket.scaling.joins import flag_members
 from trinket.sources.checkpoints import Checkpoint
 from trinket.sources.keyed_table import KeyedTable
 from trinket.storage.location import Location
+from trinket.storage.scratch import checkpoint
 from trinket.streaming.running import start, upserting
 
 
@@ -85,8 +89,21 @@ class TrainingMonitor:
         return self._status.read(self._SCHEMA)
 
     def _update(self, arrivals: DataFrame, _: int) -> None:
-        in_range = F.col("run_id").between(*arrivals.agg(F.min("run_id"), F.max("run_id")).first())
+        latest = checkpoint(latest_attempts(arrivals))
+        nearby = _near_runs(latest)
         # Both upserts can be repeated, so a stop between them does no harm.
-        self._epochs.upsert_newer(latest_attempts(arrivals), "logged_at", within=in_range)
-        epochs = flag_members(self._epochs.read().where(in_range), arrivals, "run_id", "_touched")
+        self._epochs.upsert_newer(latest, "logged_at", within=nearby)
+        epochs = flag_members(self._epochs.read().where(nearby), latest, "run_id", "_touched")
         self._status.upsert(run_status(epochs.where("_touched")))
+
+
+def _near_runs(rows: DataFrame) -> Column:
+    """A few tight ranges of ``run_id`` around the rows' runs, by which Parquet skips the rest.
+
+    Runs are grouped by the order of magnitude of their distance from the newest, so that a late row
+    of an old run adds a range of its own instead of all the runs in between.
+    """
+    newest = rows.agg(F.max("run_id").cast("double")).scalar()
+    aged = rows.withColumn("age", F.floor(F.log2(newest - F.col("run_id") + 1)))
+    ranges = aged.groupBy("age").agg(F.min("run_id"), F.max("run_id")).collect()
+    return reduce(or_, (F.col("run_id").between(*ends) for _, *ends in ranges), F.lit(False))
