@@ -15,16 +15,16 @@ from tests.support.compare import assert_same_rows, dicts
 from tests.support.odd_tables import EXPORTS, LISTED, random_csv
 from trinket.operators.statistics import describe_dataset, profile
 from trinket.plans import preprocess
-from trinket.plans.export import export_files
+from trinket.plans.export import export_files, export_raw_folder
 from trinket.plans.stores import PhotoStore
 from trinket.queries import catalog, datasets
 from trinket.sources.catalog_csv import EXPORT_COLUMNS, catalog_records, csv_chunks, csv_headers
 from trinket.sources.csv_parts import read_csv_parts
-from trinket.sources.datasets import ProcessedDataset, RawDataset
+from trinket.sources.datasets import PlainDataset, ProcessedDataset, RawDataset
 from trinket.sources.folders import list_folder, with_contents, write_files
 from trinket.sources.split_csv import publish_split_csv, read_split_csv
 from trinket.sources.statistics_json import write_statistics
-from trinket.sources.tables import read_tables
+from trinket.sources.tables import FILE_SCHEMA, few_rows, read_tables
 from trinket.storage.location import Location
 from trinket.storage.versions import VersionedFolder
 
@@ -41,7 +41,7 @@ def loose_folder(spark, folder: Path, contents: dict[str, bytes]) -> Location:
 
 
 def document_in(folder: Location) -> dict:
-    (file,) = Path(folder.path).glob("*.json")
+    (file,) = Path(folder.path).glob("part-*")
     return json.loads(file.read_text())
 
 
@@ -170,9 +170,47 @@ def test_loose_files_in_and_out(spark, tmp_path, output):
     folder = Path(export_files(ProcessedDataset.open(output), output / "plain").path)
     photos = {f"images/{f.name}": f.read_bytes() for f in folder.glob("*/Belt_Strap/*.jpg")}
     assert photos == {path: content for path, content in contents.items() if path != "styles.csv"}
-    (val_file,) = folder.glob("metadata/split_name=val/*.csv")
-    (row,) = csv.DictReader(val_file.read_text().splitlines())
-    assert (row["articleType"], row["other_columns"]) == ("Belt/Strap", '{"usage":"Casual"}')
+    val_files = folder.glob("val_metadata.csv/*.csv")
+    (row,) = (row for file in val_files for row in csv.DictReader(file.read_text().splitlines()))
+    assert row == {"id": row["id"], "articleType": "Belt/Strap", "usage": "Casual"}
+
+
+def test_export_processed_folder(spark, data_dir):
+    exports = [plain.parse_csv(file["csv_text"]) for file in plain.table(data_dir, "style_files")]
+    usable = [lines for lines in exports if lines and {"id", "articleType"} <= set(lines[0])]
+    names, files = sorted({name for lines in usable for name in lines[0]}), raw_files(data_dir)
+    types = {row["article_type"] for row in plain.table(data_dir, "accessory_types")}
+    expected = []
+    for header, *lines in usable:
+        for values in (dict(zip(header, map(plain.value, v))) for v in lines if len(v) <= len(header)):
+            if values.get("id") and values.get("articleType") in types:
+                photo = files.get(f"images/{values['id']}.jpg")
+                digest = photo and hashlib.sha256(photo["file_bytes"]).hexdigest()
+                fields = [values.get(name) for name in names]
+                expected.append((values["id"], values["articleType"], names, fields, digest))
+
+    rows = dicts(datasets.export_processed_folder(spark, data_dir))
+    train = Counter(row["article_type"] for row in rows if row.pop("split_name") == "train")
+    assert Counter(repr(tuple(row.values())) for row in rows) == Counter(map(repr, expected))
+    assert train == Counter(plain.quotas([row[1] for row in expected]))
+
+
+def test_exported_columns_keep_their_exact_names(spark, tmp_path, output):
+    export = b'ID,split_name,,a.`b`,"x,""y""\n",articleType,id\n1,2,3, 4 ,"5\r\n6",Cap,7'
+    raw = loose_folder(spark, tmp_path / "raw", {"a.csv": export, "b.csv": b"id,unused\n1,2"})
+    (record,) = PlainDataset(export_raw_folder(raw, output)).records().collect()
+    names = ["ID", "split_name", "", "a.`b`", 'x,"y"\n', "articleType", "id"]
+    assert record["values"] == dict(zip(names, ["1", "2", "3", " 4 ", "5\r\n6", "Cap", "7"]))
+
+
+def test_a_category_keeps_its_name_however_long(spark, output):
+    kinds = ["x" * 81, "\N{HANDBAG}" * 62, "y" * 249, "#" * 82, "?" * 83, "nul\0"]
+    rows = [(str(number), kind) for number, kind in enumerate(kinds)]
+    files = [(f"images/{product}.jpg", None, 1, b"x") for product, _ in rows]
+    catalogue = few_rows(spark, rows, "product_id string, article_type string")
+    preprocess.organize(catalogue, few_rows(spark, files, FILE_SCHEMA), output)
+    stored = ProcessedDataset.open(output).images().selectExpr("category_dir", "folder = category_dir")
+    assert_same_rows(stored, zip(kinds, [True, True, False, True, False, False]))
 
 
 def test_files_are_never_written_outside_their_folder(spark, output):

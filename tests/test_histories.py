@@ -2,7 +2,6 @@
 
 import json
 import math
-from pathlib import Path
 
 import pytest
 
@@ -13,9 +12,8 @@ from trinket.operators.history import to_documents
 from trinket.operators.schedule import replay_schedule, run_status
 from trinket.plans.stores import HistoryStore
 from trinket.queries import history, metrics, streams
-from trinket.sources.history_json import METRICS, read_histories, write_histories
-from trinket.sources.tables import read_table, read_tables
-from trinket.storage.versions import VersionedFolder
+from trinket.sources.history_json import METRICS, parse_histories, read_histories, write_histories
+from trinket.sources.tables import few_rows, read_published, read_table, read_tables
 
 
 def test_training_curves(spark, data_dir):
@@ -26,7 +24,16 @@ def test_training_curves(spark, data_dir):
 
 def test_unusable_history_files_are_reported(spark, odd_dir, caplog):
     history.training_curves(spark, odd_dir)
-    assert "unusable history file: 27, such as [7, 8, 9," in caplog.text
+    path = caplog.messages[-1].partition("unusable history file: 27, all listed in ")[2]
+    listed = {row.run_id for row in spark.read.parquet(path).collect()}
+    assert len(listed) == 27 and {7, 8, 9} <= listed
+
+
+def test_a_text_cannot_pass_off_its_start_as_a_whole_document(spark):
+    # The trailing junk is made up for the test.
+    texts = [(f'{{"train_losses":[1]}}, {{"_end":{mark}}}]}} junk',) for mark in (1, "true", '""')]
+    parsed = parse_histories(few_rows(spark, texts, "json_text string"))
+    assert parsed.where("history is not null").isEmpty()
 
 
 def test_history_merge(spark, data_dir):
@@ -58,9 +65,9 @@ def test_documents_lose_nothing_replace_earlier_ones_and_load_in_python(spark, o
     write_histories(documents.withColumn("run_id", documents.run_id + 1000), output)
     write_histories(documents, output)
     assert_same_rows(read_histories(output), documents, tolerance=0)
-    files = Path(VersionedFolder(output).current().path).glob("histories/part-*")
-    loaded = [json.loads(line) for file in files for line in file.read_text().splitlines()]
-    assert_same_rows(loaded, documents, tolerance=0)
+    loaded = {run_id: json.loads(text) for run_id, text in read_published(output).collect()}
+    assert all(list(content) == documents.columns[1:] for content in loaded.values())
+    assert_same_rows([(run, *content.values()) for run, content in loaded.items()], documents, 0)
 
 
 def test_the_rate_is_cut_at_the_third_bad_epoch_and_not_without_end():

@@ -9,8 +9,9 @@ from trinket.vocabulary import TRAIN, VAL
 RAW_FOLDER = "images"
 PHOTO_ENDING = ".jpg"
 
-# File systems allow 255 bytes, and escaping can treble a name.
-_MAX_FOLDER_NAME_BYTES = 80
+_MAX_NAME_BYTES = 255
+# The characters that Spark writes as three in the name of a partition folder.
+_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 
 
 def category_dir(article_type: ColumnOrName = "article_type") -> Column:
@@ -18,11 +19,12 @@ def category_dir(article_type: ColumnOrName = "article_type") -> Column:
     return F.replace(article_type, F.lit("/"), F.lit("_"))
 
 
-def storable_name(name: ColumnOrName) -> Column:
-    """The name as that of a table's partition folder, or its digest if no folder can bear it."""
+def storable_name(name: ColumnOrName, partition_column: str) -> Column:
+    """The name as a value of a partition column, or its digest if no such folder can exist."""
     name = column(name)
-    fits = (F.octet_length(name) <= _MAX_FOLDER_NAME_BYTES) & ~name.contains("\0")
-    return F.when(fits, name).otherwise(F.sha2(name, 256))
+    escaped_bytes = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(_ESCAPED))
+    fits = escaped_bytes + len(f"{partition_column}=") <= _MAX_NAME_BYTES
+    return F.when(fits & ~name.contains("\0"), name).otherwise(F.sha2(name, 256))
 
 
 def raw_path(product_id: ColumnOrName = "product_id") -> Column:

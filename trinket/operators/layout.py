@@ -1,7 +1,7 @@
 """Matching catalogue rows with photo files, and laying photos out by split and category.
 
 Files are rows of a file table, so "does this file exist?" is a join rather than a call per row.
-Only ``place_photos`` and ``plan_sync`` read the files' bytes.
+Only ``place_photos``, ``are_true_copies`` and ``plan_sync`` read the files' bytes.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,6 +11,7 @@ from trinket.functions import paths
 from trinket.functions.common import sum_if
 from trinket.functions.text import has_value
 from trinket.scaling.joins import SmallTable, lookup
+from trinket.sources.datasets import LAYOUT_FOLDERS
 from trinket.vocabulary import TRAIN, VAL
 
 
@@ -79,11 +80,25 @@ def destinations(split_rows: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("n_rows"))
 
 
-def place_photos(wanted: DataFrame, files: DataFrame) -> DataFrame:
-    """The file table that results from copying raw ``files`` to the ``wanted`` destinations."""
-    copies = _sources(files).join(SmallTable(wanted).as_build_side(), "source_path")
-    folders = ("split_name", paths.storable_name("category_dir").alias("category_dir"))
-    return copies.select("file_path", "modified_at", "size_bytes", "file_bytes", *folders)
+def place_photos(wanted: DataFrame, files: DataFrame, gather: bool = False) -> DataFrame:
+    """The file table that results from copying raw ``files`` to the ``wanted`` destinations.
+
+    Photos are shuffled at most once. If the join needs no shuffle, ``gather`` spends it on bringing
+    each folder's photos together, which makes fewer and fuller files.
+    """
+    table = SmallTable(wanted)
+    folder = paths.storable_name("category_dir", "folder").alias("folder")
+    copies = table.match(_sources(files), "source_path").select(
+        "file_path", "modified_at", "size_bytes", "file_bytes", "category_dir", "split_name", folder
+    )
+    return copies.hint("rebalance", *LAYOUT_FOLDERS) if gather and table.fits else copies
+
+
+def are_true_copies(copies: DataFrame, files: DataFrame) -> bool:
+    """Whether every photo that ``place_photos`` made still has the bytes of its raw file."""
+    name = F.substr("file_path", F.length("split_name") + F.length("category_dir") + 2)
+    stored = copies.select(F.concat(F.lit(paths.RAW_FOLDER), name), F.xxhash64("file_bytes"))
+    return stored.subtract(files.select("file_path", F.xxhash64("file_bytes"))).isEmpty()
 
 
 def count_copies(split_rows: DataFrame, files: DataFrame) -> DataFrame:

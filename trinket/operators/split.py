@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trinket.functions.common import ColumnOrName, column, draw, percent, quotient
-from trinket.reporting import warn_about
+from trinket.reporting import report
 from trinket.scaling.joins import SmallTable, shuffle_partitions
 from trinket.scaling.ordering import replicate
+from trinket.storage.location import Location
 from trinket.storage.scratch import checkpoint
 from trinket.vocabulary import SEED, TRAIN, TRAIN_RATIO, VAL
 
@@ -28,6 +29,7 @@ def split_stratified(
     train_ratio: float = TRAIN_RATIO,
     seed: int = SEED,
     by: str = "article_type",
+    report_to: Location | None = None,
 ) -> DataFrame:
     """Add ``split_name``, and as ``train_quota`` the exact number of train rows of each class.
 
@@ -35,13 +37,17 @@ def split_stratified(
     first ``train_quota`` go to train. No class is sorted for that. Rows are counted by hash bucket,
     which shows the one bucket where a class's quota runs out; the rows of all other buckets are
     labelled where they lie, and only that thin slice is shuffled.
+
+    Classes with a single row are reported as a table, in ``report_to`` if that is given.
     """
     bucket_bits = min(shuffle_partitions(rows).bit_length() + 4, _MAX_BUCKET_BITS)
     drawn = rows.withColumn("_draw", draw(seed, *rows.columns))
     bucketed = drawn.withColumn("_bucket", F.shiftright("_draw", 64 - bucket_bits))
 
-    cuts = SmallTable(_cuts(_quotas(_classes(bucketed, by), by, train_ratio), by))
-    warn_about(cuts.rows.where(F.col("_rows") == 1), by, "Classes with a single row")
+    classes = checkpoint(_classes(bucketed, by))
+    quotas = _quotas(classes.drop("_buckets"), by, train_ratio).select(by, "train_quota")
+    cuts = SmallTable(_cuts(classes.join(quotas, by), by))
+    report(cuts.rows.where("_rows = 1").select(by), "Classes with a single row", report_to)
     placed = cuts.add_to(bucketed, [by])
 
     is_cut = F.col("_bucket").eqNullSafe(F.col("_cut_bucket"))
@@ -61,7 +67,7 @@ def _classes(bucketed: DataFrame, by: str) -> DataFrame:
 def _quotas(classes: DataFrame, by: str, train_ratio: float) -> DataFrame:
     """Share out the train places by largest remainder, serving classes of one row first.
 
-    The windows see one row per class.
+    The windows see only a name and a count per class.
     """
     all_classes = Window.partitionBy()
     sized = classes.withColumn("_total", F.sum("_rows").over(all_classes))

@@ -1,29 +1,67 @@
-"""Handing a processed data set to tools that read plain files."""
+"""Handing the accessory data set to tools that read plain files.
 
+The plain folder holds ``<split>/<category>/<id>.jpg``, ``<split>_metadata.csv`` and the statistics.
+The metadata has every column of the raw exports under its own name, and no others.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trinket.operators import layout
+from trinket.operators.catalog import TypeList
+from trinket.operators.images import spread
+from trinket.operators.statistics import describe_dataset
+from trinket.plans.preprocess import load_accessories, split_catalog
 from trinket.reporting import log
-from trinket.sources.catalog_csv import COLUMN_OF_HEADER
-from trinket.sources.datasets import ProcessedDataset
+from trinket.sources.catalog_csv import COLUMN_OF_HEADER, header_names
+from trinket.sources.datasets import ProcessedDataset, RawDataset
 from trinket.sources.folders import write_files
 from trinket.sources.split_csv import write_split_csv
 from trinket.sources.statistics_json import write_statistics
 from trinket.storage.location import Location
+from trinket.storage.reruns import fingerprint
+from trinket.storage.scratch import materialize
 from trinket.storage.versions import VersionedFolder
+from trinket.vocabulary import ACCESSORY_TYPES, SEED, TRAIN_RATIO
+
+
+def export_raw_folder(
+    raw_folder: Location,
+    output: Location,
+    types: TypeList = ACCESSORY_TYPES,
+    train_ratio: float = TRAIN_RATIO,
+    seed: int = SEED,
+) -> Location:
+    """Keep and split a delivery's records as ``preprocess`` does, and publish the plain folder."""
+    raw = RawDataset.open(raw_folder)
+    accessories, loaded = load_accessories(raw, types)
+    log.info("Of %d records, %d loaded and %d left after cleaning", *loaded)
+    metadata = materialize(split_catalog(accessories, train_ratio, seed), "metadata")
+    photos = layout.place_photos(layout.destinations(metadata), spread(raw.files))
+    return _publish(metadata, header_names(raw.headers), photos, output)
 
 
 def export_files(dataset: ProcessedDataset, output: Location) -> Location:
-    """Publish ``<split>/<category>/<id>.jpg`` files, CSV metadata and the statistics.
-
-    The metadata has the header names of the exports, with any further columns as one JSON field.
-    Returns the folder that holds it all.
-    """
-    metadata = dataset.metadata().withColumnsRenamed({c: h for h, c in COLUMN_OF_HEADER.items()})
-    if "other_columns" in metadata.columns:
-        metadata = metadata.withColumn("other_columns", F.to_json("other_columns"))
-    with VersionedFolder(output).publish() as version:
-        photos = write_files(dataset.images(), version)
-        write_split_csv(metadata, version / "metadata")
-        write_statistics(dataset.statistics(), version / "statistics")
-    log.info("Exported %d photos to %s", photos, version)
-    return version
+    """Publish a processed data set as a plain folder, and return that folder."""
+    return _publish(dataset.metadata(), dataset.header(), dataset.images(), output)
+
+
+def _publish(
+    metadata: DataFrame, header: Sequence[str], photos: DataFrame, output: Location
+) -> Location:
+    def value(name: str) -> Column:
+        if name not in COLUMN_OF_HEADER and "other_columns" in metadata.columns:
+            return F.col("other_columns")[name]
+        return F.col(COLUMN_OF_HEADER.get(name, name))
+
+    def write(version: Location) -> None:
+        log.info("Exported %d photos to %s", write_files(photos, version), version)
+        values = (value(name).alias(f"c{place}") for place, name in enumerate(header))
+        write_split_csv(metadata.select("split_name", *values), version, header)
+        write_statistics(describe_dataset(metadata, photos), version / "statistics")
+
+    contents = photos.select("file_path", F.xxhash64("file_bytes"))
+    inputs = fingerprint(metadata, contents, settings=header)
+    return VersionedFolder(output).publish_once(inputs, write)

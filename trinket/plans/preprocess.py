@@ -1,5 +1,6 @@
 """The main job: from a raw delivery to a split data set with metadata and statistics."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -11,12 +12,18 @@ from trinket.operators import layout
 from trinket.operators.catalog import TypeList, keep_types
 from trinket.operators.split import split_stratified
 from trinket.operators.statistics import describe_dataset
-from trinket.plans.catalog import clean_records
+from trinket.plans.catalog import LoadCounts, clean_records
 from trinket.reporting import log
 from trinket.scaling.joins import lookup
-from trinket.sources.catalog_csv import EXPORT_COLUMNS, has_required_headers
+from trinket.sources.catalog_csv import (
+    COLUMN_OF_HEADER,
+    EXPORT_COLUMNS,
+    has_required_headers,
+    header_names,
+)
 from trinket.sources.datasets import ProcessedDataset, RawDataset
 from trinket.storage.location import Location
+from trinket.storage.reruns import fingerprint
 from trinket.storage.scratch import materialize
 from trinket.storage.versions import VersionedFolder
 from trinket.vocabulary import ACCESSORY_TYPES, SEED, SPLITS, TRAIN, TRAIN_RATIO, VAL
@@ -78,39 +85,68 @@ def preprocess(
     seed: int = SEED,
 ) -> PreprocessCounts:
     """Load and clean the exports, keep the listed types, and ``organize`` them."""
-    observation = Observation()
-    kept = keep_types(clean_records(raw.chunks, observation), types)
-    # The split reads its input more than once, and the text should be parsed only once.
-    accessories = materialize(kept.select(*EXPORT_COLUMNS, "other_columns"), "accessories")
-    copies = organize(accessories, raw.files, output, train_ratio, seed)
+    accessories, loaded = load_accessories(raw, types)
+    copies = organize(accessories, raw.files, output, train_ratio, seed, header_names(raw.headers))
     train, val = sum(copies[TRAIN]), sum(copies[VAL])
-    counts = PreprocessCounts(**observation.get, accessories=train + val, train=train, val=val)
+    counts = PreprocessCounts(*loaded, accessories=train + val, train=train, val=val)
     log.info("%d records: %d loaded, %d cleaned, %d accessories, %d train, %d val", *counts)
     return counts
 
 
+def load_accessories(raw: RawDataset, types: TypeList) -> tuple[DataFrame, LoadCounts]:
+    """The clean records of the listed types, stored so that their text is parsed only once."""
+    observation = Observation()
+    kept = keep_types(clean_records(raw.chunks, observation), types)
+    accessories = materialize(kept.select(*EXPORT_COLUMNS, "other_columns"), "accessories")
+    return accessories, LoadCounts(**observation.get)
+
+
+def split_catalog(
+    catalog: DataFrame, train_ratio: float, seed: int, report_to: Location | None = None
+) -> DataFrame:
+    """The metadata of a data set: every row of the catalogue with its ``split_name``."""
+    rows = split_stratified(catalog, train_ratio, seed, report_to=report_to).drop("train_quota")
+    if "other_columns" in rows.columns:
+        return rows.withColumn("other_columns", F.map_from_entries("other_columns"))
+    return rows
+
+
 def organize(
     catalog: DataFrame,
     files: DataFrame,
     output: Location,
     train_ratio: float = TRAIN_RATIO,
     seed: int = SEED,
+    header: Sequence[str] | None = None,
 ) -> dict[str, CopyCounts]:
     """Split a clean catalogue and publish its metadata, photos and statistics as one data set.
 
-    Rows without a photo stay in the metadata.
+    Rows without a photo stay in the metadata. A second run on the same inputs writes nothing, and
+    one after a stop writes only what is missing. ``header`` names the columns for a later export.
     """
-    split_rows = split_stratified(catalog, train_ratio, seed).drop("train_quota")
-    if "other_columns" in split_rows.columns:
-        split_rows = split_rows.withColumn("other_columns", F.map_from_entries("other_columns"))
+    known = {column: name for name, column in COLUMN_OF_HEADER.items()}
+    header = header or [known.get(column, column) for column in catalog.columns]
 
-    with VersionedFolder(output).publish() as version:
+    def write(version: Location) -> None:
         dataset = ProcessedDataset(version)
-        dataset.write_metadata(split_rows)
+        split_rows = split_catalog(catalog, train_ratio, seed, dataset.reports / "single_row_types")
+        dataset.write_metadata(split_rows, header)
         metadata = dataset.metadata()
-        dataset.write_images(layout.place_photos(layout.destinations(metadata), files))
+        wanted = layout.destinations(metadata)
+        if dataset.has_images():
+            wanted = wanted.join(dataset.images(), "file_path", "left_anti")
+        dataset.add_images(layout.place_photos(wanted, files, gather=True))
         dataset.write_statistics(describe_dataset(metadata, dataset.images()))
 
+    # The fingerprint leaves out the photos' bytes, so that only a rerun pays for comparing them.
+    def is_sound(version: Location) -> bool:
+        dataset = ProcessedDataset(version)
+        return not dataset.has_images() or layout.are_true_copies(dataset.images(), files)
+
+    inputs = fingerprint(catalog, files.drop("file_bytes"), settings=(train_ratio, seed, header))
+    version = VersionedFolder(output).publish_once(inputs, write, is_sound)
+
+    metadata = ProcessedDataset(version).metadata()
     copies = dict.fromkeys(SPLITS, CopyCounts())
     for row in layout.count_copies(metadata, files).take(len(SPLITS)):
         copies[row.split_name] = CopyCounts(row.copied, row.missing)

@@ -8,15 +8,15 @@ from trinket.operators.catalog import TypeList
 from trinket.operators.scoring import predict
 from trinket.plans.preprocess import inspect_delivery, preprocess
 from trinket.plans.training import TrainingData, TrainingSettings, load_best, train
-from trinket.sources.datasets import ProcessedDataset, RawDataset
+from trinket.sources.datasets import RawDataset, open_split_dataset
 from trinket.storage.location import Location
 from trinket.storage.scratch import checkpoint
 from trinket.vocabulary import ACCESSORY_TYPES
 
 
 def processed_training_data(processed_folder: Location, backbone: Backbone = GRID) -> TrainingData:
-    """Examples from the metadata and photos that ``preprocess`` published."""
-    dataset = ProcessedDataset.open(processed_folder)
+    """Examples from the metadata and photos of a processed data set or of a plain folder."""
+    dataset = open_split_dataset(processed_folder)
     rows = number_rows(dataset.metadata().select("split_name", "product_id", "article_type"))
     return TrainingData.from_photos(checkpoint(rows), dataset.images(), backbone)
 

@@ -1,16 +1,21 @@
 """Queries that verify a raw delivery, build the processed data set and describe it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trinket.functions.paths import processed_path
+from trinket.operators.layout import with_digests
 from trinket.operators.statistics import describe_dataset, summarize_dataset
 from trinket.plans import preprocess
+from trinket.plans.export import export_raw_folder
 from trinket.queries.catalog import filter_accessories
 from trinket.queries.sql_parts import MARKERS
-from trinket.sources.datasets import ProcessedDataset, RawDataset
+from trinket.scaling.joins import lookup
+from trinket.sources.datasets import PlainDataset, ProcessedDataset, RawDataset
 from trinket.sources.statistics_json import read_statistics, write_statistics
 from trinket.sources.tables import read_table, read_tables
 from trinket.storage.location import Location
-from trinket.storage.scratch import scratch_folder
+from trinket.storage.scratch import checkpoint, scratch_folder
 
 
 def verify_raw_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +39,24 @@ def organize_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return preprocess.manifest(ProcessedDataset.open(output))
 
 
+def export_processed_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the accessories as plain CSV and photo files, and list each record as read back."""
+    types = read_table(spark, data_dir, "accessory_types")
+    output = scratch_folder(spark, "plain")
+    dataset = PlainDataset(export_raw_folder(Location(spark, data_dir), output, types))
+    records = checkpoint(dataset.metadata().withColumn("file_path", processed_path()))
+    photos = with_digests(dataset.images()).select("file_path", "image_sha256")
+    fields = F.sort_array(F.map_entries("values"))
+    return lookup(records, photos, ["file_path"]).select(
+        "product_id",
+        "article_type",
+        "split_name",
+        fields["key"].alias("column_names"),
+        fields["value"].alias("field_values"),
+        "image_sha256",
+    )
+
+
 def dataset_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the statistics document of the stored split, and return its content."""
     document = scratch_folder(spark, "statistics") / "statistics"

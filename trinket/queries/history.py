@@ -7,7 +7,7 @@ from trinket.operators import history
 from trinket.operators.schedule import replay_schedule
 from trinket.plans.stores import HistoryStore
 from trinket.queries.sql_parts import EPOCHS, RUNS, SCHEDULE
-from trinket.reporting import warn_about
+from trinket.reporting import report
 from trinket.sources.history_json import parse_histories, read_histories, write_histories
 from trinket.sources.tables import read_table
 from trinket.storage.scratch import checkpoint, scratch_folder
@@ -147,7 +147,7 @@ FROM epochs JOIN runs USING (run_id) GROUP BY run_id, best_val_acc
 def training_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived history documents as one row per epoch; unusable files are reported."""
     parsed = checkpoint(parse_histories(read_table(spark, data_dir, "history_files")))
-    warn_about(parsed.where(F.isnull("history")), "run_id", "Runs with an unusable history file")
+    report(parsed.where(F.isnull("history")).drop("history"), "Runs with an unusable history file")
     return history.from_documents(parsed)
 
 

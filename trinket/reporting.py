@@ -4,15 +4,20 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from trinket.sources.tables import read_rows, write_rows
+from trinket.storage.location import Location
+from trinket.storage.scratch import scratch_folder
+
 log = logging.getLogger("trinket")
 
-_EXAMPLES_SHOWN = 10
 
+def report(findings: DataFrame, what: str, folder: Location | None = None) -> None:
+    """Write all findings as a table, and log their number and its path. Stay silent without any.
 
-def warn_about(findings: DataFrame, name_column: str, what: str) -> None:
-    """Log how many findings there are, naming the first few. Stay silent if there are none."""
-    names = findings.select(name_column)
-    examples = [row[0] for row in names.orderBy(name_column).take(_EXAMPLES_SHOWN)]
-    if examples:
-        count = len(examples) if len(examples) < _EXAMPLES_SHOWN else names.count()
-        log.warning("%s: %d, such as %s", what, count, examples)
+    Without a ``folder``, the table goes to the shared scratch folder.
+    """
+    if findings.isEmpty():
+        return
+    folder = folder or scratch_folder(findings.sparkSession, "report") / "findings"
+    write_rows(findings, folder)
+    log.warning("%s: %d, all listed in %s", what, read_rows(folder).count(), folder)

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from trinket.storage.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 64 << 20
+HASHED_BYTES_PER_TASK = 32 << 20
 _ROW_OVERHEAD_BYTES = 32
+# A sieve has 64 bits to a row, so it never has more than two million rows of two numbers.
+SIEVE_BITS = 1 << 27
 
 HOT_KEY_ROWS = 20_000
 SAMPLE_FRACTION = 0.001
@@ -46,18 +49,44 @@ class SmallTable:
     def __init__(self, table: DataFrame):
         self.rows = checkpoint(table)
         row_bytes = F.octet_length(F.to_json(F.struct(*table.columns))) + _ROW_OVERHEAD_BYTES
-        self._fits = (self.rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+        self._bytes = self.rows.agg(F.sum(row_bytes)).first()[0] or 0
+        self.fits = self._bytes <= MAX_BROADCAST_BYTES
 
     def as_build_side(self) -> DataFrame:
         """The rows hinted for a hash join: its other side is not sorted, nor moved if they fit."""
-        return F.broadcast(self.rows) if self._fits else self.rows.hint("shuffle_hash")
+        return F.broadcast(self.rows) if self.fits else self.rows.hint("shuffle_hash")
 
     def add_to(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Like ``lookup``, but without any shuffle of ``rows`` if this table is indeed small."""
-        if self._fits:
+        if self.fits:
             return _left_join(rows, self.as_build_side(), list(keys))
         return lookup(rows, self.rows, keys)
 
+    def match(self, rows: DataFrame, key: str) -> DataFrame:
+        """An inner join for wide ``rows``, one per key: they are not sorted, nor moved if this fits.
+
+        Otherwise those that may match move once, to as many tasks as keep each hash table small.
+        """
+        if self.fits:
+            return rows.join(self.as_build_side(), key)
+        tasks = max(shuffle_partitions(rows), 1 + self._bytes // HASHED_BYTES_PER_TASK)
+        hashed = self.rows.repartition(tasks, key).hint("shuffle_hash")
+        return sift(rows, self.rows, key).repartition(tasks, key).join(hashed, key)
+
+
+def sift(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Without moving them, drop most rows whose key is not in ``members``, and none whose key is.
+
+    The members' keys set bits in a sieve of ``SIEVE_BITS``, which is broadcast. The more members
+    there are, the more other rows get through.
+    """
+    place = F.pmod(F.xxhash64(key), SIEVE_BITS)
+    word = F.shiftright(place, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
+    sieve = checkpoint(members.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(sieve), is_set, "left_semi")
+
 
 def flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``: whether the row's key occurs in ``members``, usually a short list."""

@@ -33,13 +33,31 @@ def csv_headers(files: DataFrame) -> DataFrame:
     return headers.select("file_path", split_fields("record").alias("header"))
 
 
+def header_names(headers: DataFrame) -> list[str]:
+    """The required names, then in code point order all others of the files that have those."""
+    names = headers.where(has_required_headers()).select(F.explode("header")).distinct()
+    return [*REQUIRED_HEADERS, *sorted({name for (name,) in names.collect()} - {*REQUIRED_HEADERS})]
+
+
 def csv_chunks(files: DataFrame, chunk_records: int = CHUNK_RECORDS) -> DataFrame:
-    """Cut each ``csv_text`` into chunks of whole records and spread them over the cluster.
+    """Cut each ``csv_text`` into chunks of whole records.
 
     ``files`` has a row per file, or per part of one as ``read_csv_parts`` gives them. A chunk has
     its file's ``file_path``, ``modified_at`` and ``header``, the ``texts`` of its records, and the
     number of the first as ``first_record_no``, the header being record 0.
+
+    A part, or a file of one chunk, stays in the task that reads it. The chunks of a longer file are
+    spread over the cluster, since one file can hold most of the records.
     """
+    if _are_parts(files):
+        return _chunks(files, chunk_records)
+    first_lines = F.substring_index("csv_text", "\n", chunk_records + 1)
+    is_long = F.octet_length(first_lines) < F.octet_length("csv_text")
+    short, long = (_chunks(files.where(side), chunk_records) for side in (~is_long, is_long))
+    return short.union(long.repartition("file_path", "first_record_no"))
+
+
+def _chunks(files: DataFrame, chunk_records: int) -> DataFrame:
     records = _as_parts(files).withColumn("records", evaluate_once(split_records("csv_text")))
     header = split_fields(F.coalesce("header_text", F.get("records", 0)))
     with_header = records.where(F.size("records") > 0).withColumn("header", header)
@@ -50,9 +68,14 @@ def csv_chunks(files: DataFrame, chunk_records: int = CHUNK_RECORDS) -> DataFram
             F.slice("records", start + 1, chunk_records).alias("texts"),
         ),
     )
-    chunked = with_header.select("file_path", "modified_at", "header", F.inline(chunks))
-    # Parts have a bounded size, whereas one whole file can hold most of the records.
-    return chunked if _are_parts(files) else chunked.repartition("file_path", "first_record_no")
+    return with_header.select("file_path", "modified_at", "header", F.inline(chunks))
+
+
+def named_values(chunks: DataFrame) -> DataFrame:
+    """Per record that fits its header, its ``file_path`` and a map of ``values`` by header name."""
+    values = F.transform("header", lambda _, place: null_if_missing(F.get("fields", place)))
+    records = _rows(chunks).where((F.col("record_no") > 0) & (F.size("fields") <= F.size("header")))
+    return records.select("file_path", F.map_from_arrays("header", values).alias("values"))
 
 
 def catalog_records(chunks: DataFrame) -> DataFrame:

@@ -1,23 +1,30 @@
-"""The two folders that the main job connects: a raw delivery and a processed data set."""
+"""The folders that the jobs connect: a raw delivery, a processed data set and its plain form."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trinket.functions.paths import RAW_FOLDER
-from trinket.sources.catalog_csv import csv_chunks, csv_headers
+from trinket.functions.paths import RAW_FOLDER, is_split_photo
+from trinket.sources.catalog_csv import csv_chunks, csv_headers, named_values
 from trinket.sources.csv_parts import read_csv_parts
 from trinket.sources.folders import list_folder, with_contents
+from trinket.sources.split_csv import metadata_path
 from trinket.sources.statistics_json import read_statistics, write_statistics
 from trinket.sources.tables import FILE_SCHEMA, SCHEMAS, few_rows, read_rows, read_table, write_rows
 from trinket.storage.location import Location
+from trinket.storage.reruns import appending
 from trinket.storage.versions import VersionedFolder
+from trinket.vocabulary import SPLITS, TRAIN
 
-LAYOUT_FOLDERS = ("split_name", "category_dir")
-LAYOUT_SCHEMA = f"{FILE_SCHEMA}, split_name string, category_dir string"
+# ``folder`` is the ``category_dir``, unless no file system could bear that name.
+LAYOUT_FOLDERS = ("split_name", "folder")
+LAYOUT_SCHEMA = f"{FILE_SCHEMA}, category_dir string, split_name string, folder string"
 
 _PACKED_TABLES = ("style_files", "image_files")
 
@@ -58,6 +65,8 @@ class ProcessedDataset:
     """
 
     def __init__(self, version: Location):
+        self.reports = version / "reports"
+        self._header = version / "header.json"
         self._metadata = version / "metadata"
         self._images = version / "images"
         self._statistics = version / "statistics"
@@ -70,23 +79,69 @@ class ProcessedDataset:
     def metadata(self) -> DataFrame:
         return read_rows(self._metadata)
 
+    def header(self) -> list[str]:
+        """The names that the catalogue's columns had in the exports."""
+        return json.loads(self._header.read_bytes())
+
+    def has_images(self) -> bool:
+        return self._images.exists()
+
     def images(self) -> DataFrame:
-        return read_rows(self._images)
+        return self._images.spark.read.schema(LAYOUT_SCHEMA).parquet(self._images.path)
 
     def statistics(self) -> DataFrame:
         return read_statistics(self._statistics)
 
-    def write_metadata(self, split_rows: DataFrame) -> None:
+    def write_metadata(self, split_rows: DataFrame, header: Sequence[str]) -> None:
         write_rows(split_rows, self._metadata, ["split_name"])
+        if not self._header.exists():
+            self._header.write_bytes(json.dumps(header).encode())
 
-    def write_images(self, files: DataFrame) -> None:
-        # Rebalancing gives each category few, full files, yet splits a large one over many tasks.
-        write_rows(files.hint("rebalance", *LAYOUT_FOLDERS), self._images, LAYOUT_FOLDERS)
+    def add_images(self, files: DataFrame) -> None:
+        appending(files).parquet(self._images.path, partitionBy=list(LAYOUT_FOLDERS))
 
     def write_statistics(self, statistics: DataFrame) -> None:
         write_statistics(statistics, self._statistics)
 
 
+class PlainDataset:
+    """A folder of ``<split>_metadata.csv`` and ``<split>/<category>/<id>.jpg``, whoever wrote it."""
+
+    def __init__(self, folder: Location):
+        self._folder = folder
+
+    def records(self) -> DataFrame:
+        """Each record's ``split_name`` and a map of its ``values`` by header name."""
+        files = (
+            self._folder.spark.read.text(metadata_path(self._folder, name).path, wholetext=True)
+            .select(F.lit(name), F.lit(None).cast("timestamp"), "value")
+            .toDF("file_path", "modified_at", "csv_text")
+            for name in SPLITS
+        )
+        return named_values(csv_chunks(reduce(DataFrame.union, files))).toDF("split_name", "values")
+
+    def metadata(self) -> DataFrame:
+        """``records`` with their ``product_id`` and ``article_type``, where they have both."""
+        required = {"product_id": F.col("values.id"), "article_type": F.col("values.articleType")}
+        return self.records().withColumns(required).dropna(subset=list(required))
+
+    def images(self) -> DataFrame:
+        return with_contents(self._listing.where(is_split_photo()), self._folder)
+
+    @cached_property
+    def _listing(self) -> DataFrame:
+        return list_folder(self._folder)
+
+
+def open_split_dataset(folder: Location) -> ProcessedDataset | PlainDataset:
+    """A data set with metadata and photos by split, in whichever form the folder holds it."""
+    if metadata_path(folder, TRAIN).exists():
+        return PlainDataset(folder)
+    version = VersionedFolder(folder).current()
+    is_plain = metadata_path(version, TRAIN).exists()
+    return PlainDataset(version) if is_plain else ProcessedDataset(version)
+
+
 def _has_table(folder: Location, name: str) -> bool:
     return (folder / f"{name}.parquet").exists()
 

@@ -4,7 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trinket.functions.common import evaluate_once
+from trinket.sources.tables import read_published, write_rows
 from trinket.storage.location import Location
+from trinket.storage.reruns import fingerprint
+from trinket.storage.scratch import checkpoint
 from trinket.storage.versions import VersionedFolder
 
 # Each epoch metric and the key of its list in a document.
@@ -29,13 +32,15 @@ def parse_histories(files: DataFrame) -> DataFrame:
 
     A usable one is a single complete JSON object whose five keys, where present, have the right
     types. Spark's parser ignores whatever follows a document, so the text is parsed as the first
-    item of a list whose second item must turn out to be an end mark.
+    item of a list whose second item must turn out to be an end mark. That mark is the text's own
+    digest, which the text cannot contain.
     """
     text = F.col("json_text")
+    end_mark = F.md5(text)
     # Few documents have these letters, and looking for them is much cheaper than the pattern.
     is_suspect = text.contains("N") | text.contains("I")
     text = F.when(is_suspect, F.regexp_replace(text, _FALSE_NUMBERS, "word")).otherwise(text)
-    wrapped = F.concat(F.lit('{"items": ['), text, F.lit(', {"_end": true}]}'))
+    wrapped = F.concat(F.lit('{"items": ['), text, F.lit(', {"_end": "'), end_mark, F.lit('"}]}'))
     parsed = F.from_json(
         wrapped,
         f"items array<struct<{_FIELDS}, _end string>>, _corrupt string",
@@ -45,7 +50,7 @@ def parse_histories(files: DataFrame) -> DataFrame:
     is_usable = (
         F.col("_parsed._corrupt").isNull()
         & (F.size(items) == 2)
-        & F.get(items, 1)["_end"].isNotNull()
+        & (F.get(items, 1)["_end"] == end_mark)
     )
     return (
         files.withColumn("_parsed", evaluate_once(parsed))
@@ -61,15 +66,21 @@ def history_length() -> Column:
 
 
 def write_histories(histories: DataFrame, output: Location) -> None:
-    """Publish one document per row as JSON Lines, so that many runs don't make many files."""
+    """Publish a table of ``run_id`` and ``json_text``, a document with exactly the five keys.
+
+    A row per document keeps many runs from making many files, and ``parse_histories`` reads it.
+    Nothing is written if these histories are the published ones already.
+    """
+    content = F.to_json(F.struct(*LIST_OF_METRIC.values(), "best_val_acc"))
     # Python's json module, which plots are usually fed from, expects these numbers unquoted.
-    document = F.regexp_replace(F.to_json(F.struct("*")), '"(NaN|-?Infinity)"', "$1")
-    with VersionedFolder(output).publish() as version:
-        histories.select(document).write.text((version / "histories").path)
+    document = F.regexp_replace(content, '"(NaN|-?Infinity)"', "$1")
+    files = checkpoint(histories.select("run_id", document.alias("json_text")))
+    VersionedFolder(output).publish_once(
+        fingerprint(files), lambda version: write_rows(files, version / "rows")
+    )
 
 
 def read_histories(output: Location) -> DataFrame:
     """Read what ``write_histories`` published: ``run_id`` and the five keys."""
-    folder = VersionedFolder(output).current() / "histories"
-    reader = output.spark.read.schema(f"run_id bigint, {_FIELDS}")
-    return reader.json(folder.path, mode="FAILFAST")
+    history = F.from_json("json_text", _FIELDS, {"mode": "FAILFAST"})
+    return read_published(output).select("run_id", F.inline(F.array(history)))

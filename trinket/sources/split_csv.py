@@ -1,11 +1,17 @@
 """Split metadata as CSV, for trainers that do not read Parquet."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trinket.functions.text import null_if_missing
 from trinket.storage.location import Location
+from trinket.storage.reruns import appending, fingerprint, finish_writing
 from trinket.storage.versions import VersionedFolder
+from trinket.vocabulary import SPLITS
 
 # Standard CSV that loses nothing: quotes are doubled, every other character is plain text,
 # and a fixed line end keeps the reader from rewriting line breaks inside values.
@@ -19,24 +25,63 @@ _DIALECT = {
 }
 
 # A file whose values may hold line breaks is read by a single task, so files are kept moderate.
-_RECORDS_PER_FILE = 1_000_000
+_RECORDS_PER_FILE = 250_000
+_CASE_SETTING = "spark.sql.caseSensitive"
+
+
+def metadata_path(folder: Location, split_name: str) -> Location:
+    """Where a split's metadata lies: one CSV file, or a folder of them that each have a header."""
+    return folder / f"{split_name}_metadata.csv"
 
 
-def write_split_csv(rows: DataFrame, folder: Location) -> None:
-    """Write the rows to a new folder as CSV files with headers, each ``split_name`` on its own."""
-    writer = rows.write.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=_RECORDS_PER_FILE)
-    writer.partitionBy("split_name").csv(folder.path)
+def write_split_csv(rows: DataFrame, folder: Location, header: Sequence[str] | None = None) -> None:
+    """Write the rows of each ``split_name`` without that column, or finish doing so after a stop.
+
+    ``header`` renames the other columns in their order, to any distinct texts.
+    """
+    for split_name in SPLITS:
+        records = rows.where(F.col("split_name") == split_name).drop("split_name")
+        _write_csv(_with_nulls(records), metadata_path(folder, split_name), header or records.columns)
 
 
 def publish_split_csv(rows: DataFrame, output: Location) -> None:
-    """Make the CSV files the content of an output folder, in place of any earlier ones."""
-    with VersionedFolder(output).publish() as version:
-        write_split_csv(rows, version / "metadata")
+    """Make the CSV files the content of an output folder, unless they are that already."""
+    VersionedFolder(output).publish_once(
+        fingerprint(rows), lambda version: write_split_csv(rows, version)
+    )
 
 
 def read_split_csv(output: Location, schema: StructType) -> DataFrame:
     """Read both splits back with the schema they were written with; missing markers become null."""
-    folder = VersionedFolder(output).current() / "metadata"
-    rows = output.spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(folder.path)
+    version = VersionedFolder(output).current()
+    stored = StructType([field for field in schema if field.name != "split_name"])
+    splits = (
+        _read_csv(metadata_path(version, name), stored).withColumn("split_name", F.lit(name))
+        for name in SPLITS
+    )
+    return reduce(DataFrame.union, splits).select(schema.names)
+
+
+def _write_csv(records: DataFrame, folder: Location, header: Sequence[str]) -> None:
+    def save(rest: DataFrame) -> None:
+        # Otherwise Spark refuses names that differ only in case.
+        settings = folder.spark.conf
+        earlier = settings.get(_CASE_SETTING)
+        settings.set(_CASE_SETTING, True)
+        try:
+            writer = appending(rest.toDF(*header)).options(**_DIALECT, quoteAll=True)
+            writer.option("maxRecordsPerFile", _RECORDS_PER_FILE).csv(folder.path)
+        finally:
+            settings.set(_CASE_SETTING, earlier)
+
+    finish_writing(records, folder, save, lambda: _read_csv(folder, records.schema))
+
+
+def _read_csv(folder: Location, schema: StructType) -> DataFrame:
+    reader = folder.spark.read.schema(schema).options(**_DIALECT, multiLine=True)
+    return _with_nulls(reader.csv(folder.path))
+
+
+def _with_nulls(rows: DataFrame) -> DataFrame:
     texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-    return rows.withColumns({name: null_if_missing(name) for name in texts}).select(schema.names)
+    return rows.withColumns({name: null_if_missing(name) for name in texts})

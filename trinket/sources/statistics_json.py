@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trinket.storage.location import Location
+from trinket.storage.reruns import appending, finish_writing
 
 # The keys of the statistics document: three counts, and three distributions with their columns.
 IMAGES_SECTION = "images"
@@ -24,7 +25,12 @@ def write_statistics(statistics: DataFrame, folder: Location) -> None:
     """Write rows of ``section``, ``item`` and ``n`` as one document, frequent items first."""
     counts = [_image_count(name).alias(name) for name in IMAGE_COUNTS]
     distributions = [_distribution(name).alias(name) for name in DISTRIBUTIONS]
-    statistics.agg(*counts, *distributions).write.json(folder.path)
+    finish_writing(
+        statistics.agg(F.to_json(F.struct(*counts, *distributions)).alias("value")),
+        folder,
+        lambda document: appending(document).text(folder.path),
+        lambda: folder.spark.read.text(folder.path),
+    )
 
 
 def read_statistics(folder: Location) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trinket.storage.location import Location
+from trinket.storage.reruns import appending, finish_writing
 from trinket.storage.versions import VersionedFolder
 
 _SCHEMA_FILE = "_schema.json"
@@ -73,17 +74,32 @@ def stream_table(
     return reader.parquet(pattern)
 
 
+def arrow_table(rows: Sequence[tuple], schema: str | StructType) -> pa.Table:
+    """A handful of rows as an Arrow table with the types of a Spark schema."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
 def few_rows(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
     """A handful of rows as a frame. Handed over through Arrow, they need no Python tasks."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
 def write_rows(rows: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> None:
-    """Write a new table with its schema, so that it reads back alike even when it is empty."""
-    rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
-    (folder / _SCHEMA_FILE).write_bytes(rows.schema.json().encode())
+    """Write a new table with its schema, so that it reads back alike even when it is empty.
+
+    Called again with the same rows after a stop, it adds only what is missing.
+    """
+    finish_writing(
+        rows,
+        folder,
+        lambda rest: appending(rest).parquet(folder.path, partitionBy=list(partition_by) or None),
+        lambda: folder.spark.read.schema(rows.schema).parquet(folder.path).select(rows.columns),
+    )
+    if not (folder / _SCHEMA_FILE).exists():
+        (folder / _SCHEMA_FILE).write_bytes(rows.schema.json().encode())
 
 
 def read_rows(folder: Location) -> DataFrame:

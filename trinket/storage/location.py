@@ -63,7 +63,8 @@ class Location:
         """Create this file. It appears whole or not at all, and never replaces another."""
         if self.exists():
             raise FileExistsError(self.path)
-        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.tmp")
+        # The leading underscore hides the draft from Spark's readers.
+        draft = Location(self.spark, f"{self.path.removesuffix(self.name)}_{uuid.uuid4().hex}.tmp")
         stream = self.file_system.create(draft.hadoop_path, False)
         try:
             stream.write(content)

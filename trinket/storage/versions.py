@@ -4,12 +4,13 @@ import math
 import re
 import time
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 
 from trinket.storage.location import Location
 
 PUBLISHED_MARKER = "_PUBLISHED"
+FINGERPRINT_FILE = "_FINGERPRINT"
 _VERSION_NAME = re.compile(r"v([0-9]{9})-[0-9a-f]{8}")
 
 
@@ -62,6 +63,36 @@ class VersionedFolder:
             if self._own_expiries[name] <= now:
                 self._remove_own(name)
 
+    def publish_once(
+        self,
+        fingerprint: str,
+        write: Callable[[Location], None],
+        is_sound: Callable[[Location], bool] = lambda version: True,
+    ) -> Location:
+        """Publish what ``write`` makes of the inputs and settings with this fingerprint.
+
+        If the newest version has the fingerprint and ``is_sound``, no other is made: a published
+        one is left as it is, and one that was stopped is given to ``write`` again to be finished.
+        """
+        if names := self._version_names():
+            version = self.root / names[-1]
+            mark = version / FINGERPRINT_FILE
+            if mark.exists() and mark.read_bytes() == fingerprint.encode() and is_sound(version):
+                if not (version / PUBLISHED_MARKER).exists():
+                    write(version)
+                    (version / PUBLISHED_MARKER).write_bytes(b"")
+                return version
+        with self.publish() as version:
+            (version / FINGERPRINT_FILE).write_bytes(fingerprint.encode())
+            write(version)
+        return version
+
+    def superseded(self) -> list[Location]:
+        """The versions from ``publish_once`` that precede the current one, which needs none."""
+        current = self.find_current()
+        older = (self.root / n for n in self._version_names() if current and n < current.name)
+        return [version for version in older if (version / FINGERPRINT_FILE).exists()]
+
     def _version_names(self) -> list[str]:
         return [name for name in self.root.names() if _VERSION_NAME.fullmatch(name)]
 

@@ -77,7 +77,7 @@ class PhotoLayout:
         stored = self.read().select("file_path", "size_bytes")
         return (
             self._wanted.join(stored, "file_path", "left")
-            .groupBy(*LAYOUT_FOLDERS)
+            .groupBy("split_name", "category_dir")
             .agg(
                 F.count("size_bytes").alias("stored_files"),
                 F.zeroifnull(F.sum("size_bytes")).alias("stored_bytes"),
