@@ -7,10 +7,10 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from tests.support import plain
+from tests.support import odd_tables, plain
 from tests.support.compare import assert_same_rows
 from trinket.models.heads import NormHead, TwoLayerHead
-from trinket.operators import evaluation, scoring
+from trinket.operators import scoring, validation
 from trinket.queries import predictions, streams
 from trinket.sources.checkpoints import best_checkpoint
 from trinket.sources.tables import read_table
@@ -73,7 +73,7 @@ def test_spot_check_prediction(spark, data_dir):
     assert_same_rows(drawn, [(*row, saved["checkpoint_id"], saved["val_acc"]) for row in same])
 
 
-def test_validate_checkpoints(spark, data_dir):
+def validation_passes(data_dir):
     expected = []
     for saved in stored_backbone_checkpoints(data_dir):
         head, rows = plain.SavedHead(saved), plain.predictions(data_dir, saved)
@@ -84,11 +84,33 @@ def test_validate_checkpoints(spark, data_dir):
         loss = fmean(map(fmean, batched(losses, 32))) if seen else None
         accuracy = percent(sum(row["is_correct"] for row in seen), len(seen))
         expected.append((saved["checkpoint_id"], *counts, loss, accuracy))
-    assert_same_rows(predictions.validate_checkpoints(spark, data_dir), expected)
+    return expected
+
+
+def test_validate_checkpoints(spark, data_dir):
+    assert_same_rows(predictions.validate_checkpoints(spark, data_dir), validation_passes(data_dir))
+
+
+def test_many_checkpoints_are_loaded_a_few_runs_at_a_time(spark, tmp_path, monkeypatch):
+    tables = dict(odd_tables.odd_rows())
+    tables["checkpoints"] = [
+        (key + 1000 * n, run + 1000 * n, *rest, [value + n * (at % 3) for at, value in enumerate(bias)])
+        for n in range(10)
+        for key, run, *rest, bias in tables["checkpoints"]
+    ]
+    data_dir, loaded, fetch = odd_tables.write(tmp_path, tables), [], validation.fetch_checkpoints
+
+    def counting_fetch(rows):
+        loaded.append(len(models := fetch(rows)))
+        return models
+
+    monkeypatch.setattr(validation, "fetch_checkpoints", counting_fetch)
+    assert_same_rows(predictions.validate_checkpoints(spark, data_dir), validation_passes(data_dir))
+    assert sum(loaded) >= 40 and max(loaded) <= 2 * validation.RUNS_PER_PASS
 
 
 def test_best_vs_final_with_a_pass_for_each_run(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(evaluation, "RUNS_PER_PASS", 1)
+    monkeypatch.setattr(validation, "RUNS_PER_PASS", 1)
     expected = []
     for (run_id,), pair in plain.group_by(stored_backbone_checkpoints(data_dir), "run_id").items():
         pair.sort(key=lambda saved: saved["checkpoint_name"])

@@ -1,8 +1,10 @@
 """Training heads: the arithmetic, the schedule, checkpoints, resuming and held-out accuracy."""
 
 import json
+import math
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 from statistics import fmean
 
 import numpy as np
@@ -13,23 +15,24 @@ from tests.support import odd_tables, plain
 from tests.support.compare import assert_same_rows, dicts
 from tests.support.learnable_tables import learnable_rows
 from trinket.models.backbones import FINE_GRID
-from trinket.models.heads import GridNetwork, NormHead, TwoLayerHead, tally
+from trinket.models.heads import GridNetwork, NormHead, TwoLayerHead
 from trinket.models.optimizers import Plateau
-from trinket.operators import examples, fitting, scoring
+from trinket.operators import examples, fitting, metrics, scoring
 from trinket.operators.evaluation import validation_rows
+from trinket.operators.schedule import run_status
 from trinket.plans.training import TrainingData, TrainingSettings, fit, load_best, refit, train
 from trinket.queries import training
 from trinket.sources.checkpoints import CheckpointFolder, best_checkpoint
+from trinket.sources.run_logs import RunLogs
 from trinket.sources.tables import read_table, read_tables
 from trinket.storage.versions import VersionedFolder
 
-SHORT = TrainingSettings(epochs=5, warmup_epochs=2)
+SHORT = TrainingSettings(epochs=5, warmup_epochs=2, rows_per_shard=64)
 
 
 @pytest.fixture
-def data(spark, odd_dir, monkeypatch):
-    """The odd examples, in three shards."""
-    monkeypatch.setattr(examples, "MAX_SHARD_BYTES", 30_000)
+def data(spark, odd_dir):
+    """The odd examples, which make three shards with the short settings."""
     return TrainingData.from_vectors(
         *read_tables(spark, odd_dir, "split_rows", "image_features"), "resnet"
     )
@@ -55,7 +58,7 @@ def test_gradients_match_finite_differences(kind, dropout):
     def evaluate(vector):
         masks = np.random.default_rng(1) if dropout else None
         gradients, logits = head.viewing(vector).gradients(inputs, labels, masks)
-        return head.flatten(gradients), tally(logits, labels)[1] / len(labels)
+        return head.flatten(gradients), fmean(map(plain.loss, logits, labels))
 
     for direction in random.normal(0, 1e-7, (5, weights.size)):
         rise = (evaluate(weights + direction)[1] - evaluate(weights - direction)[1]) / 2
@@ -96,13 +99,15 @@ def test_a_refitted_checkpoint_differs_only_in_its_output_layer(spark, odd_dir,
 
 
 def test_many_shards_are_added_up_as_a_tree(data, monkeypatch):
-    monkeypatch.setattr(examples, "FAN_IN", 3)
+    monkeypatch.setattr(examples, "FAN_IN", 2)
+    monkeypatch.setattr(examples, "MIN_TASKS", 7)
     head = TwoLayerHead.untrained(data.width, ["Ring", "Cap"], seed=0)
     results = []
-    for shards in ((1, 1), (20, 11)):
-        with examples.ShardedExamples(data.examples, head.categories, data.width, *shards) as dealt:
-            totals = (*fitting.full_gradient(dealt, head), fitting.validate(dealt, head))
-            results.append(np.hstack(totals))
+    for rows_per_shard in (1000, 2):
+        with data.shard(rows_per_shard, head.categories) as dealt:
+            gradient, *scores = *fitting.full_gradient(dealt, head), fitting.validate(dealt, head)
+            results.append(np.hstack([gradient, *(score[:3] for score in scores)]))
+    assert dealt.shards["train"] == math.ceil(scores[0].rows / 2) > examples.MIN_TASKS
     np.testing.assert_allclose(*results, atol=1e-12)
 
 
@@ -169,11 +174,11 @@ def test_a_stopped_run_resumes_on_another_cluster_and_ends_the_same(
     whole_run = train(data, output / "whole", SHORT)
     started, train_epoch = [], fitting.train_epoch
 
-    def stop_once_in_epoch_four(*arguments):
+    def stop_once_in_epoch_four(*arguments, **options):
         started.append(arguments[-1].epoch)
         if started == [1, 2, 3, 4]:
             raise KeyboardInterrupt
-        return train_epoch(*arguments)
+        return train_epoch(*arguments, **options)
 
     monkeypatch.setattr(fitting, "train_epoch", stop_once_in_epoch_four)
     with pytest.raises(KeyboardInterrupt):
@@ -253,3 +258,72 @@ def test_odd_rows_do_not_keep_a_run_from_learning(spark, learnable_dir, query):
     # Of the 33 validation rows of known types, at most four lack a usable input.
     assert (last.train_rows, last.val_rows) == (131, 33)
     assert last.val_acc >= 100 * 29 / 33
+
+
+@pytest.mark.parametrize(
+    "query", [training.train_classifier, training.fit_head, training.fit_norm_head]
+)
+def test_thousands_of_train_rows_in_several_shards_reach_seventy_percent(spark, sample_dir, query):
+    rows = dicts(query(spark, str(Path(sample_dir).with_name("sf0.1"))))
+    if query is training.train_classifier:
+        assert rows[0]["train_rows"] > 5 * TrainingSettings().rows_per_shard > 5000
+        assert max(row["val_acc"] for row in rows) >= 70
+    else:
+        assert accuracy(rows) >= 70
+
+
+def test_any_number_of_classes_is_accepted(spark):
+    rows = spark.range(25_000).selectExpr("'train' AS split_name", "string(id) AS article_type")
+    assert len(examples.training_classes(rows)) == 25_000
+
+
+def test_a_logged_run_can_be_analysed_like_any_other_even_after_a_stop(data, output, monkeypatch):
+    logs, save = RunLogs(output / "logs"), CheckpointFolder.save
+
+    def stop_in_epoch_two(folder, name, saved):
+        if saved.epoch == 2:
+            raise KeyboardInterrupt
+        save(folder, name, saved)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(CheckpointFolder, "save", stop_in_epoch_two)
+        train(data, output, SHORT, logs)
+    history, best = train(data, output, SHORT, logs), load_best(output)
+
+    expected = [
+        (best.run_id, result.epoch, name, rows, 0, logged[f"{name}_loss"], accuracy)
+        for result, logged in zip(history, dicts(logs.epochs().orderBy("phase", "phase_epoch")))
+        for name, rows, accuracy in (
+            ("train", result.train_rows, result.train_acc),
+            ("val", result.val_rows, result.val_acc),
+        )
+    ]
+    assert_same_rows(metrics.pass_metrics(logs.outputs()).drop("batches", "row_loss"), expected, 1e-5)
+    status = run_status(logs.epochs()).first()
+    assert status[:4] == (best.run_id, 5, 2, 2) and status.best_val_acc == best.val_acc
+
+    shown = dicts(logs.outputs().distinct().orderBy("sample_no"))
+    passes = plain.group_by(shown, "epoch", "split_name")
+    assert all([row["sample_no"] for row in p] == list(range(len(p))) for p in passes.values())
+    val_rows = validation_rows(data.split_rows).orderBy("row_no").collect()
+    in_order = [(row.product_id,) for row in val_rows if row.article_type in best.head.categories]
+    assert plain.pick(passes[3, "val"], "product_id") == in_order
+    first, second = (plain.pick(passes[epoch, "train"], "product_id") for epoch in (1, 2))
+    assert first != second and sorted(first) == sorted(second)
+
+
+def test_log_training_run(spark, learnable_dir):
+    rows = dicts(training.log_training_run(spark, learnable_dir).orderBy("batch_no"))
+    passes = plain.group_by(rows, "epoch", "split_name")
+    assert len(passes) == 40
+    for (_, split_name), (*_, last) in passes.items():
+        losses = [batch["batch_loss"] for batch in passes[last["epoch"], split_name]]
+        assert last["rows_so_far"] == {"train": 131, "val": 33}[split_name]
+        assert last["epoch_loss"] == pytest.approx(fmean(losses), abs=1e-5)
+        assert last["epoch_acc"] == pytest.approx(last["running_acc"])
+
+
+def test_training_from_an_exported_folder_learns(spark, learnable_dir):
+    last = training.train_from_exported_folder(spark, learnable_dir).orderBy(F.desc("epoch")).first()
+    assert (last.train_rows, last.val_rows) == (131, 33)
+    assert last.val_acc >= 80

@@ -14,18 +14,21 @@ from trinket.models.backbones import FINE_GRID, GRID, Backbone, onnx_backbone
 from trinket.models.heads import GridNetwork, NormHead, TwoLayerHead
 from trinket.models.preprocessing import RESNET_INPUT, VIT_INPUT
 from trinket.operators.evaluation import predict_photos
+from trinket.operators.features import raw_photos
 from trinket.operators.statistics import summarize_dataset
-from trinket.plans.export import export_files
+from trinket.plans.export import export_files, export_raw_folder
 from trinket.plans.preprocess import inspect_delivery, preprocess_folder
 from trinket.plans.project import processed_training_data, run_project
-from trinket.plans.stores import publish_features
-from trinket.plans.training import TrainingSettings, load_best, train
+from trinket.plans.stores import PhotoFeatureStore, publish_features
+from trinket.plans.training import ROWS_PER_SHARD, TrainingSettings, load_best, train
 from trinket.queries import all_queries
 from trinket.reporting import log
 from trinket.session import build_session
 from trinket.sources.datasets import ProcessedDataset, RawDataset
+from trinket.sources.run_logs import RunLogs
 from trinket.sources.tables import publish_table
 from trinket.storage.location import Location
+from trinket.storage.versions import VersionedFolder
 from trinket.vocabulary import ACCESSORY_TYPES, EPOCHS, SEED, TRAIN_RATIO, WARMUP_EPOCHS
 
 # Vector width, input and head of the two pretrained networks: ResNet-152 and ViT-Base.
@@ -52,15 +55,33 @@ def export(options: Options, processed: Location, output: Location) -> None:
     print(export_files(ProcessedDataset.open(processed), output))
 
 
+def deliver(options: Options, raw: Location, output: Location) -> None:
+    """Turn a raw folder straight into loose photos and CSV metadata by split."""
+    print(export_raw_folder(raw, output, options.types, options.train_ratio, options.seed))
+
+
+def refresh(options: Options, raw: Location, store: Location) -> None:
+    """Bring stored feature vectors up to date with the new and changed raw photos."""
+    vectors = PhotoFeatureStore(store, _backbone(raw.spark, options))
+    vectors.refresh(raw_photos(RawDataset.open(raw).files)).groupBy("outcome").count().show()
+
+
+def superseded(options: Options, output: Location) -> None:
+    """List the earlier versions in an output folder that its current one does not need."""
+    for version in VersionedFolder(output).superseded():
+        print(version)
+
+
 def extract(options: Options, raw: Location, output: Location) -> None:
     """Write a feature vector for every raw photo."""
     publish_features(RawDataset.open(raw).files, _backbone(raw.spark, options), output)
 
 
 def train_model(options: Options, processed: Location, model: Location) -> None:
-    """Train a classifier on a processed data set, or go on with an interrupted run."""
+    """Train a classifier on a processed or plain data set, or go on with an interrupted run."""
     data = processed_training_data(processed, _backbone(processed.spark, options))
-    train(data, model, _settings(options))
+    logs = options.logs and RunLogs(Location(model.spark, options.logs))
+    train(data, model, _settings(options), logs)
 
 
 def predict(options: Options, model: Location, photos: Location, output: Location) -> None:
@@ -88,8 +109,8 @@ def query(options: Options, data: Location) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    seed, types, split, backbone, training, named = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    seed, types, split, backbone, training, logged, named = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
     )
     seed.add_argument("--seed", type=int, default=SEED)
     types.add_argument("--types", nargs="+", default=ACCESSORY_TYPES, help="article types to keep")
@@ -101,6 +122,8 @@ def build_parser() -> argparse.ArgumentParser:
     backbone.add_argument("--width", type=int, help="its vector width, if not the usual one")
     training.add_argument("--epochs", type=int, default=EPOCHS, help="epochs of both phases")
     training.add_argument("--warmup-epochs", type=int, default=WARMUP_EPOCHS)
+    training.add_argument("--rows-per-shard", type=int, default=ROWS_PER_SHARD)
+    logged.add_argument("--logs", help="data folder to record every output and epoch in")
     named.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     named.add_argument("--output", help="folder to publish the result to; default: show it")
 
@@ -118,8 +141,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("verify", verify, ["raw"])
     add("preprocess", preprocess, ["raw", "processed"], types, split, seed)
     add("export", export, ["processed", "output"])
+    add("deliver", deliver, ["raw", "output"], types, split, seed)
+    add("superseded", superseded, ["output"])
+    add("refresh", refresh, ["raw", "store"], backbone)
     add("extract", extract, ["raw", "output"], backbone)
-    add("train", train_model, ["processed", "model"], backbone, training, seed)
+    add("train", train_model, ["processed", "model"], backbone, training, logged, seed)
     add("predict", predict, ["model", "photos", "output"], backbone)
     add("run", run, ["raw", "processed", "model"], types, backbone, training, seed)
     add("query", query, ["data"], named)
@@ -149,4 +175,5 @@ def _backbone(spark: SparkSession, options: Options) -> Backbone:
 
 def _settings(options: Options) -> TrainingSettings:
     head = GridNetwork if options.finetune else NETWORKS[options.network][-1]
-    return TrainingSettings(head, options.epochs, options.warmup_epochs, seed=options.seed)
+    epochs = (options.epochs, options.warmup_epochs)
+    return TrainingSettings(head, *epochs, seed=options.seed, rows_per_shard=options.rows_per_shard)

@@ -188,12 +188,6 @@ def log_softmax(logits: np.ndarray) -> np.ndarray:
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
 
 
-def tally(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Rows, summed cross-entropy and right predictions: three numbers that add up over batches."""
-    loss = -log_softmax(logits)[np.arange(len(labels)), labels].sum(dtype=np.float64)
-    return np.array([len(labels), loss, np.count_nonzero(logits.argmax(axis=1) == labels)])
-
-
 def _standardise(inputs: np.ndarray) -> np.ndarray:
     centred = inputs - inputs.mean(axis=1, keepdims=True)
     return centred / np.sqrt(np.square(centred).mean(axis=1, keepdims=True) + NORM_EPSILON)

@@ -1,28 +1,23 @@
-"""Judging saved checkpoints on the validation split."""
+"""Predicting with a saved checkpoint, and breaking its results down."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
-from itertools import batched, groupby
-from operator import attrgetter
+from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trinket.functions.common import percent, sum_if
 from trinket.functions.text import null_if_missing
+from trinket.functions.vectors import to_vectors
 from trinket.models.backbones import Backbone
 from trinket.operators import scoring
-from trinket.operators.batching import assign_batches, pick_across_groups
-from trinket.operators.features import attach_vectors
+from trinket.operators.batching import pick_across_groups
+from trinket.operators.features import sound_vectors
 from trinket.operators.images import encode_photos, spread
-from trinket.sources.checkpoints import Checkpoint, each_checkpoint
+from trinket.scaling.joins import lookup, sift
+from trinket.sources.checkpoints import Checkpoint
 from trinket.sources.tables import few_rows
-from trinket.storage.scratch import checkpoint
-from trinket.vocabulary import BATCH_SIZE, BEST_MODEL, FEATURE_WIDTHS, FINAL_MODEL, SEED, VAL
-
-# Runs whose heads score the rows together in one pass. This bounds what a task holds, however
-# many checkpoints there are; further runs go in further passes.
-RUNS_PER_PASS = 8
+from trinket.vocabulary import SEED, VAL
 
 
 def validation_rows(split_rows: DataFrame) -> DataFrame:
@@ -30,10 +25,21 @@ def validation_rows(split_rows: DataFrame) -> DataFrame:
 
 
 def predict_rows(rows: DataFrame, features: DataFrame, model: Checkpoint) -> DataFrame:
-    """Add ``is_fallback``, ``predicted``, ``confidence`` and ``is_correct`` to metadata rows."""
-    inputs = attach_vectors(rows, features, model.backbone, model.head.width).drop("reason")
-    predictions = scoring.predict(inputs, model.head)
-    return predictions.withColumn("is_correct", F.col("predicted") == F.col("article_type"))
+    """Add ``is_fallback``, ``predicted``, ``confidence`` and ``is_correct`` to metadata rows.
+
+    The rows' own vectors are scored where they are read, so only predictions are shuffled.
+    """
+    head = model.head
+    vectors = sift(sound_vectors(features, {model.backbone: head.width}), rows, "product_id")
+    latest = F.max(F.struct("extracted_at", "predicted", "confidence")).alias("_latest")
+    predictions = scoring.predict(vectors, head).groupBy("product_id").agg(latest)
+    (of_zeros,) = scoring.predict_batch(head, to_vectors(np.zeros((1, head.width)))).to_pylist()
+    found = lookup(rows, predictions, ["product_id"]).select(
+        *rows.columns,
+        F.isnull("_latest").alias("is_fallback"),
+        *(F.coalesce(f"_latest.{name}", F.lit(value)).alias(name) for name, value in of_zeros.items()),
+    )
+    return found.withColumn("is_correct", F.col("predicted") == F.col("article_type"))
 
 
 def predict_photos(files: DataFrame, backbone: Backbone, model: Checkpoint) -> DataFrame:
@@ -58,73 +64,6 @@ def spot_check(
     return predict_rows(few_rows(rows.sparkSession, picked, rows.schema), own_features, model)
 
 
-def validate_all(
-    checkpoints: DataFrame,
-    rows: DataFrame,
-    features: DataFrame,
-    widths: Mapping[str, int] = FEATURE_WIDTHS,
-    batch_size: int = BATCH_SIZE,
-) -> DataFrame:
-    """Loss and accuracy of every checkpoint of the given backbones, as a validation pass has them.
-
-    Rows of types that a checkpoint lacks are counted as unseen. The rest form batches in
-    ``row_no`` order, and the loss is the plain mean of the batches' mean losses.
-    """
-    passes = [_score_with_each(*work) for work in _passes(checkpoints, rows, features, widths)]
-    schema = "checkpoint_id long, row_no long, is_fallback boolean, loss double, is_correct boolean"
-    seen = F.col("is_seen")
-    scored = checkpoint(_union(rows, passes, schema)).withColumn("is_seen", F.isnotnull("loss"))
-
-    group = ["checkpoint_id", "is_seen"]
-    batches = (
-        assign_batches(scored, group, batch_size)
-        .groupBy(*group, "batch_no")
-        .agg(
-            F.count_if(~seen).alias("unseen_rows"),
-            F.count_if(seen).alias("scored_rows"),
-            F.count_if(seen & F.col("is_fallback")).alias("fallback_rows"),
-            F.count_if("is_correct").alias("correct_rows"),
-            F.avg("loss").alias("loss"),
-        )
-    )
-    counts = ("unseen_rows", "scored_rows", "fallback_rows")
-    return (
-        _with_every(batches, checkpoints, widths, "checkpoint_id")
-        .groupBy("checkpoint_id")
-        .agg(
-            *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
-            F.avg("loss").alias("val_loss"),
-            percent(F.sum("correct_rows"), F.sum("scored_rows")).alias("val_acc"),
-        )
-    )
-
-
-def compare_best_with_final(
-    checkpoints: DataFrame,
-    rows: DataFrame,
-    features: DataFrame,
-    widths: Mapping[str, int] = FEATURE_WIDTHS,
-) -> DataFrame:
-    """Per run, on how many rows its best and its final checkpoint are right, wrong or at odds.
-
-    Every run must have both.
-    """
-    passes = [_predict_with_pairs(*work) for work in _passes(checkpoints, rows, features, widths)]
-    compared = _union(rows, passes, "article_type string, run_id long, best string, final string")
-    best, final = (F.col(name) == F.col("article_type") for name in ("best", "final"))
-    return (
-        _with_every(compared, checkpoints, widths, "run_id")
-        .groupBy("run_id")
-        .agg(
-            F.count_if(best & final).alias("both_right"),
-            F.count_if(best & ~final).alias("only_best_right"),
-            F.count_if(~best & final).alias("only_final_right"),
-            F.count_if(~best & ~final).alias("both_wrong"),
-            F.count_if(F.col("best") != F.col("final")).alias("disagreements"),
-        )
-    )
-
-
 def precision_and_recall(predictions: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Per category of the model or of the rows: its counts, precision and recall."""
     names = ["article_type", "predicted"]
@@ -157,54 +96,3 @@ def accuracy_by(predictions: DataFrame, columns: Sequence[str]) -> DataFrame:
         percent(F.count_if("is_correct"), F.count("*")).alias("accuracy_pct"),
         F.avg("confidence").alias("mean_confidence"),
     )
-
-
-def _passes(
-    checkpoints: DataFrame, rows: DataFrame, features: DataFrame, widths: Mapping[str, int]
-) -> Iterator[tuple[DataFrame, list[Checkpoint]]]:
-    """The rows with one backbone's vectors, and the checkpoints of a few runs to score them."""
-    for backbone, width in widths.items():
-        inputs = attach_vectors(rows, features, backbone, width)
-        of_backbone = checkpoints.where(F.col("backbone") == backbone)
-        by_run = of_backbone.repartition("run_id").sortWithinPartitions("run_id")
-        runs = (list(run) for _, run in groupby(each_checkpoint(by_run), attrgetter("run_id")))
-        for some_runs in batched(runs, RUNS_PER_PASS):
-            yield inputs, [model for run in some_runs for model in run]
-
-
-def _score_with_each(inputs: DataFrame, models: list[Checkpoint]) -> DataFrame:
-    results = [
-        F.struct(
-            F.lit(model.checkpoint_id).cast("bigint").alias("checkpoint_id"),
-            scoring.prediction(model.head, "article_type").alias("result"),
-        )
-        for model in models
-    ]
-    scored = inputs.select("row_no", "article_type", "is_fallback", F.inline(F.array(*results)))
-    is_correct = (F.col("result.predicted") == F.col("article_type")).alias("is_correct")
-    return scored.select("checkpoint_id", "row_no", "is_fallback", "result.loss", is_correct)
-
-
-def _predict_with_pairs(inputs: DataFrame, models: list[Checkpoint]) -> DataFrame:
-    heads = {(model.run_id, model.checkpoint_name): model.head for model in models}
-    pairs = [
-        F.struct(
-            F.lit(run_id).cast("bigint").alias("run_id"),
-            scoring.prediction(heads[run_id, BEST_MODEL])["predicted"].alias("best"),
-            scoring.prediction(heads[run_id, FINAL_MODEL])["predicted"].alias("final"),
-        )
-        for run_id in sorted({model.run_id for model in models})
-    ]
-    return inputs.select("article_type", F.inline(F.array(*pairs)))
-
-
-def _with_every(
-    results: DataFrame, checkpoints: DataFrame, widths: Mapping[str, int], key: str
-) -> DataFrame:
-    """Add a blank row for each checkpoint's ``key``, so that it is reported even without rows."""
-    blanks = checkpoints.where(F.col("backbone").isin(list(widths))).select(key)
-    return results.unionByName(blanks, allowMissingColumns=True)
-
-
-def _union(rows: DataFrame, passes: list[DataFrame], schema: str) -> DataFrame:
-    return reduce(DataFrame.unionByName, passes or [few_rows(rows.sparkSession, [], schema)])

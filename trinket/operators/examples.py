@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -12,21 +13,28 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from trinket.functions.common import draw, quotient
-from trinket.functions.vectors import to_matrix
-from trinket.vocabulary import TRAIN, VAL
+from trinket.functions.vectors import to_matrix, to_vectors
+from trinket.operators.split import rows_per_split
+from trinket.scaling.ordering import with_positions
+from trinket.vocabulary import SPLITS, TRAIN, VAL
 
-# The output layer has a row per class, so beyond this a head no longer fits in a task.
-MAX_CLASSES = 20_000
-MAX_SHARD_BYTES = 128 << 20
+# Shards share a task, and add up their results in it, only once there are more than MIN_TASKS.
+MIN_TASKS = 256
+MAX_SHARDS_PER_TASK = 16
 
 # How many partial results are added up in one place.
 FAN_IN = 32
 _MAX_FETCHED_BYTES = 64 << 20
 
-_PACKED = "shard bigint, inputs binary, labels binary"
+_PACKED = "split_name string, shard bigint, inputs binary, labels binary, products array<string>"
 _PARTIAL = "part bigint, values binary"
+_RESULT = f"""
+    {_PARTIAL}, first_sample bigint,
+    product_id array<string>, label_idx array<int>, logits array<array<float>>"""
 
 
 class Shard(NamedTuple):
@@ -38,55 +46,57 @@ class Shard(NamedTuple):
     labels: np.ndarray
 
 
-def training_classes(split_rows: DataFrame) -> list[str]:
-    """The distinct types of the train rows, in code point order."""
-    types = split_rows.where(F.col("split_name") == TRAIN).select("article_type").distinct()
-    classes = [row.article_type for row in types.orderBy("article_type").take(MAX_CLASSES + 1)]
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"a head cannot tell more than {MAX_CLASSES} classes apart")
-    return classes
+class Outcome(NamedTuple):
+    """Numbers that add up over shards, and perhaps the rows' ``order`` and ``logits`` in it."""
 
+    values: np.ndarray
+    order: np.ndarray | None = None
+    logits: np.ndarray | None = None
 
-def shard_count(rows: int, width: int) -> int:
-    """Let both the number of shards and their size grow with the data, up to a bounded size.
 
-    More shards mean more parallel work; larger ones mean more updates between two averagings.
-    """
-    return max(math.isqrt(rows // 512), math.ceil(rows * width * 4 / MAX_SHARD_BYTES), 1)
+# Takes a pass's outputs: ``sample_no``, ``product_id``, ``label_idx`` and ``logits``.
+Recorder = Callable[[DataFrame], None]
+
+
+def training_classes(split_rows: DataFrame) -> list[str]:
+    """The distinct types of the train rows, in code point order. A head has a row for each."""
+    types = split_rows.where(F.col("split_name") == TRAIN).select("article_type").distinct()
+    return sorted(row.article_type for row in types.collect())
 
 
 class ShardedExamples:
-    """Examples packed as matrices, one shard per partition. Use it as a context manager.
+    """Examples packed as matrices of ``rows_per_shard`` rows. Use it as a context manager.
 
-    ``examples`` has a unique ``row_no``, ``split_name``, ``article_type`` and sound ``features``;
-    rows of types outside ``classes`` are left out. Each split has its own shards, and a row's shard
-    and its place in it follow from ``row_no`` alone. So results are the same on any cluster, and
-    Spark rebuilds a shard that was lost with its executor exactly as it was.
+    ``split_rows`` has a unique ``row_no``, ``split_name`` and ``article_type``; rows of types
+    outside ``classes`` are left out. ``examples`` adds ``product_id`` and sound ``features``. Train
+    rows are numbered in a shuffled order and validation rows by ``row_no``, and every so many form a
+    shard. So results are the same on any cluster, and a lost shard is rebuilt exactly as it was.
     """
 
     def __init__(
         self,
+        split_rows: DataFrame,
         examples: DataFrame,
         classes: Sequence[str],
         width: int,
-        train_shards: int,
-        val_shards: int,
+        rows_per_shard: int,
     ):
-        self.classes = tuple(classes)
-        self.width = width
-        self._numbers = {
-            TRAIN: range(train_shards),
-            VAL: range(train_shards, train_shards + val_shards),
-            None: range(train_shards + val_shards),
-        }
-        drawn = draw(0, "row_no")
-        number = F.when(F.col("split_name") == TRAIN, F.pmod(drawn, train_shards)).otherwise(
-            train_shards + F.pmod(drawn, val_shards)
-        )
+        self.classes, self.width, self._rows_per_shard = tuple(classes), width, rows_per_shard
+        is_train = F.col("split_name") == TRAIN
+        used = split_rows.where(F.col("article_type").isin(*classes)).select("row_no", "split_name")
+        order = [F.when(is_train, draw(0, "row_no")), "row_no"]
+        positions = with_positions(used, ["split_name"], order).select("row_no", "position")
+
+        sizes = used.agg(*rows_per_split()).first()
+        self.shards = {name: math.ceil(rows / rows_per_shard) for name, rows in zip(SPLITS, sizes)}
+        most = max(*self.shards.values(), 1)
+        self._tasks = min(most, max(MIN_TASKS, math.ceil(most / MAX_SHARDS_PER_TASK)))
         self._packed = (
-            examples.select("row_no", "split_name", "article_type", "features")
-            .repartitionById(train_shards + val_shards, number.cast("int"))
-            .sortWithinPartitions("row_no")
+            examples.select("row_no", "split_name", "product_id", "article_type", "features")
+            .join(positions, "row_no")
+            .withColumn("shard", quotient("position", rows_per_shard))
+            .repartitionById(self._tasks, (F.col("shard") % self._tasks).cast("int"))
+            .sortWithinPartitions("split_name", "position")
             .mapInArrow(_packer(self.classes, width), _PACKED)
         )
 
@@ -97,25 +107,37 @@ class ShardedExamples:
     def __exit__(self, *exception) -> None:
         self._packed.unpersist()
 
-    def total(self, work: Callable[[Shard], np.ndarray], split: str | None = None) -> np.ndarray:
-        """Run ``work`` on every shard of a split, or of both, and add up the vectors it returns.
-
-        ``work`` must give zeros for a shard without rows. The sum is taken on the executors, as a
-        tree in a fixed order, until what is left to fetch is small.
+    def total(
+        self,
+        work: Callable[[Shard], Outcome],
+        split: str | None = None,
+        record: Recorder | None = None,
+    ) -> np.ndarray:
+        """Run ``work`` on every shard of a split, or of both, and add up the values it returns.
+
+        ``work`` must give zeros for a shard without rows. The sum is taken on the executors: in
+        each task, then as a tree in a fixed order, until what is left to fetch is small.
         """
-        width, numbers, train_numbers = self.width, self._numbers[split], self._numbers[TRAIN]
-        zeros = work(Shard(0, True, *_unpack([], width)))
+        empty = Shard(0, True, np.zeros((0, self.width), np.float32), np.zeros(0, np.int32))
+        zeros = work(empty).values
+        blocks = self._packed.where(F.col("split_name") == split) if split else self._packed
+        runner = _runner(work, self.width, self._rows_per_shard, shows=record is not None)
+        results = blocks.mapInArrow(runner, _RESULT)
+        if record is None:
+            return self._add_up(results, zeros)
+
+        results.persist()
+        try:
+            shown = F.posexplode(F.arrays_zip("product_id", "label_idx", "logits"))
+            outputs = results.select("first_sample", shown)
+            record(outputs.select(F.expr("first_sample + pos AS sample_no"), "col.*"))
+            return self._add_up(results, zeros)
+        finally:
+            results.unpersist()
+
+    def _add_up(self, results: DataFrame, zeros: np.ndarray) -> np.ndarray:
         fetched_at_most = min(max(_MAX_FETCHED_BYTES // zeros.nbytes, 1), FAN_IN)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            number = TaskContext.get().partitionId()
-            # Even an empty input is read to its end, or Spark would not reuse the Python worker.
-            shard = Shard(number, number in train_numbers, *_unpack(batches, width))
-            if number in numbers:
-                yield _partial(number - numbers.start, work(shard))
-
-        blocks = self._packed.where(F.col("shard").between(numbers[0], numbers[-1]))
-        partials, parts = blocks.mapInArrow(run, _PARTIAL), len(numbers)
+        partials, parts = results.where("part is not null").select("part", "values"), self._tasks
         while parts > fetched_at_most:
             parts = math.ceil(parts / FAN_IN)
             grouped = partials.repartitionById(parts, quotient("part", FAN_IN).cast("int"))
@@ -124,37 +146,72 @@ class ShardedExamples:
 
 
 def _packer(classes: tuple[str, ...], width: int) -> Callable:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            is_val = pc.equal(batch["split_name"], VAL).to_numpy(zero_copy_only=False)
+            keys = 2 * batch["shard"].to_numpy() + is_val
+            bounds = [0, *np.flatnonzero(np.diff(keys)) + 1, len(keys)]
+            for start, stop in zip(bounds, bounds[1:]):
+                yield keys[start], batch[start:stop]
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array(classes, pa.string())
-        for batch in batches:
-            labels = pc.index_in(batch["article_type"], names)
+        for _, pieces in groupby(runs(batches), lambda run: run[0]):
+            rows = pa.concat_batches(piece for _, piece in pieces)
             block = {
-                "shard": TaskContext.get().partitionId(),
-                "inputs": to_matrix(batch["features"].filter(labels.is_valid()), width).tobytes(),
-                "labels": labels.drop_null().to_numpy().tobytes(),
+                "split_name": rows["split_name"][:1],
+                "shard": rows["shard"][:1],
+                "inputs": [to_matrix(rows["features"], width).tobytes()],
+                "labels": [pc.index_in(rows["article_type"], names).to_numpy().tobytes()],
+                "products": _one_list(rows["product_id"]),
             }
-            yield pa.RecordBatch.from_pylist([block])
+            yield pa.record_batch(block)
 
     return pack
 
 
-def _unpack(batches: Iterable[pa.RecordBatch], width: int) -> tuple[np.ndarray, np.ndarray]:
-    blocks = list(batches)
+def _runner(
+    work: Callable[[Shard], Outcome], width: int, rows_per_shard: int, shows: bool
+) -> Callable:
+    """A task's function. It gives a row of its sum, and if it ``shows`` one of each shard's rows."""
+    schema = to_arrow_schema(StructType.fromDDL(_RESULT))
+
+    def row(**cells) -> pa.RecordBatch:
+        return pa.record_batch([cells.get(name, [None]) for name in schema.names], schema=schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for split, number, inputs, labels, products in (r for b in batches for r in zip(*b.columns)):
+            inputs = np.frombuffer(inputs.as_py(), np.float32).reshape(-1, width)
+            labels = np.frombuffer(labels.as_py(), np.int32)
+            outcome = work(Shard(number.as_py(), split.as_py() == TRAIN, inputs, labels))
+            total = outcome.values if total is None else total + outcome.values
+            if shows:
+                yield row(
+                    first_sample=[number.as_py() * rows_per_shard],
+                    product_id=_one_list(products.values.take(outcome.order)),
+                    label_idx=[labels[outcome.order]],
+                    logits=_one_list(to_vectors(outcome.logits.astype(np.float32))),
+                )
+        if total is not None:
+            yield row(**_partial(total))
+
+    return run
 
-    def joined(name: str, dtype: type) -> np.ndarray:
-        cells = (cell.as_buffer() for batch in blocks for cell in batch[name])
-        return np.frombuffer(b"".join(cells), dtype)
 
-    return joined("inputs", np.float32).reshape(-1, width), joined("labels", np.int32)
+def _one_list(items: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(items)], items)
 
 
-def _partial(part: int, values: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"part": [part], "values": [values.astype(np.float64).tobytes()]})
+def _partial(values: np.ndarray) -> dict[str, list]:
+    part = TaskContext.get().partitionId()
+    return {"part": [part], "values": [values.astype(np.float64).tobytes()]}
 
 
-def _add(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+def _add(batches: Iterable[pa.RecordBatch]) -> np.ndarray | int:
     return sum(np.frombuffer(cell.as_buffer()) for batch in batches for cell in batch["values"])
 
 
 def _add_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield _partial(TaskContext.get().partitionId(), _add(batches))
+    if isinstance(total := _add(batches), np.ndarray):
+        yield pa.record_batch(_partial(total))

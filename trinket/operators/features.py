@@ -9,25 +9,53 @@ from trinket.functions import paths
 from trinket.functions.vectors import all_finite, is_sound, zeros
 from trinket.models.backbones import Backbone
 from trinket.operators.images import encode_photos, spread
-from trinket.scaling.joins import lookup
-from trinket.vocabulary import FEATURE_WIDTHS
+from trinket.scaling.joins import SmallTable, lookup
+from trinket.vocabulary import FEATURE_WIDTHS, TRAIN, VAL
+
+
+def raw_photos(files: DataFrame) -> DataFrame:
+    """``product_id``, ``file_path`` and ``file_bytes`` of every ``images/<id>.jpg``."""
+    photos = files.where(paths.is_raw_photo())
+    return photos.select(paths.photo_id().alias("product_id"), "file_path", "file_bytes")
+
+
+def processed_photos(files: DataFrame) -> DataFrame:
+    """The same for ``<split>/<category>/<id>.jpg``: of each product the first in path order."""
+    photos = files.where(paths.is_category_photo(TRAIN) | paths.is_category_photo(VAL))
+    photos = photos.select(paths.photo_id().alias("product_id"), "file_path", "file_bytes")
+    firsts = photos.groupBy("product_id").agg(F.min("file_path").alias("file_path"))
+    return SmallTable(firsts.select("file_path")).match(photos, "file_path")
 
 
 def raw_photo_features(files: DataFrame, backbone: Backbone) -> DataFrame:
     """``product_id``, ``is_fallback`` and ``features`` for every ``images/<id>.jpg``."""
-    photos = spread(files.where(paths.is_raw_photo()).select("file_path", "file_bytes"))
-    encoded = encode_photos(photos, backbone)
-    return encoded.select(paths.photo_id().alias("product_id"), "is_fallback", "features")
+    encoded = encode_photos(spread(raw_photos(files)), backbone)
+    return encoded.select("product_id", "is_fallback", "features")
 
 
-def check_shapes(features: DataFrame, widths: Mapping[str, int] = FEATURE_WIDTHS) -> DataFrame:
-    """Count each backbone's rows and products by what, if anything, is wrong with the vector."""
-    verdict = (
+def usual_width(features: DataFrame, backbone: str) -> int:
+    """The most common length of a backbone's vectors, the greater of equally common ones."""
+    widths = features.where((F.col("backbone") == backbone) & (F.size("features") > 0))
+    counts = widths.groupBy(F.size("features").alias("width")).count()
+    width = counts.agg(F.max_by("width", F.struct("count", "width"))).first()[0]
+    if width is None:
+        raise ValueError(f"there are no vectors of the backbone {backbone!r}")
+    return width
+
+
+def shape_verdict(width: Column) -> Column:
+    """What is wrong with a row's ``features``, or that they are ``sound``."""
+    return (
         F.when(F.col("features").isNull(), "no_vector")
-        .when(~F.size("features").eqNullSafe(_width_of_backbone(widths)), "wrong_width")
+        .when(~F.size("features").eqNullSafe(width), "wrong_width")
         .when(~all_finite("features"), "not_finite")
         .otherwise("sound")
     )
+
+
+def check_shapes(features: DataFrame, widths: Mapping[str, int] = FEATURE_WIDTHS) -> DataFrame:
+    """Count each backbone's rows and products by what, if anything, is wrong with the vector."""
+    verdict = shape_verdict(width_of_backbone(widths))
     return features.groupBy("backbone", verdict.alias("verdict")).agg(
         F.count("*").alias("n_rows"), F.count_distinct("product_id").alias("n_products")
     )
@@ -36,18 +64,19 @@ def check_shapes(features: DataFrame, widths: Mapping[str, int] = FEATURE_WIDTHS
 def sound_vectors(features: DataFrame, widths: Mapping[str, int] = FEATURE_WIDTHS) -> DataFrame:
     """The rows of the given backbones whose vector has the right width and is finite."""
     of_backbones = features.where(F.col("backbone").isin(list(widths)))
-    return of_backbones.where(is_sound("features", _width_of_backbone(widths)))
+    return of_backbones.where(is_sound("features", width_of_backbone(widths)))
 
 
 def current_vectors(features: DataFrame, widths: Mapping[str, int] = FEATURE_WIDTHS) -> DataFrame:
     """The latest sound vector per product and backbone; a failed extraction displaces nothing."""
-    return (
-        sound_vectors(features, widths)
-        .groupBy("product_id", "backbone")
-        .agg(
-            F.max("extracted_at").alias("extracted_at"),
-            F.max_by("features", "extracted_at").alias("features"),
-        )
+    return latest_vectors(sound_vectors(features, widths))
+
+
+def latest_vectors(features: DataFrame) -> DataFrame:
+    """The vector extracted last, per product and backbone."""
+    return features.groupBy("product_id", "backbone").agg(
+        F.max("extracted_at").alias("extracted_at"),
+        F.max_by("features", "extracted_at").alias("features"),
     )
 
 
@@ -70,5 +99,6 @@ def attach_vectors(rows: DataFrame, features: DataFrame, backbone: str, width: i
     )
 
 
-def _width_of_backbone(widths: Mapping[str, int]) -> Column:
+def width_of_backbone(widths: Mapping[str, int]) -> Column:
+    """The width given for a row's backbone; null for another backbone."""
     return F.map_from_arrays(F.lit(list(widths)), F.lit(list(widths.values())))[F.col("backbone")]

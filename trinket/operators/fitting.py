@@ -2,7 +2,8 @@
 
 An epoch follows the model averaging of McDonald, Hall and Mann (2010): every shard starts from the
 same weights and runs mini-batch updates over its own rows, and the results are averaged by row
-count. With one shard this is ordinary mini-batch training.
+count. Shards have a fixed size, so an epoch makes as many updates in a row on any amount of data,
+and more data makes their average more exact.
 """
 
 from __future__ import annotations
@@ -13,26 +14,32 @@ from typing import NamedTuple
 
 import numpy as np
 
-from trinket.models.heads import Head, tally
+from trinket.models.heads import Head, log_softmax
 from trinket.models.optimizers import Adam
-from trinket.operators.examples import Shard, ShardedExamples
-from trinket.vocabulary import TRAIN, VAL
+from trinket.operators.examples import Outcome, Recorder, Shard, ShardedExamples
+from trinket.vocabulary import BATCH_SIZE, TRAIN, VAL
 
 _SCORED_AT_ONCE = 1024
-_TALLY_SIZE = 3
+_TALLY_SIZE = 5
 
 
 class Score(NamedTuple):
-    """Mean cross-entropy and percentage right over some rows; None without rows."""
+    """Mean cross-entropy and percentage right over some rows; None without rows.
+
+    ``batch_loss`` is the plain mean of the batches' mean losses, as the epoch log has it.
+    """
 
     rows: int
-    loss: float | None
-    accuracy: float | None
+    loss: float | None = None
+    accuracy: float | None = None
+    batch_loss: float | None = None
 
     @classmethod
     def of(cls, totals: np.ndarray) -> Score:
-        rows, loss, right = totals.tolist()
-        return cls(int(rows), loss / rows, 100 * right / rows) if rows else cls(0, None, None)
+        rows, loss, right, batches, batch_loss = totals.tolist()
+        if not rows:
+            return cls(0)
+        return cls(int(rows), loss / rows, 100 * right / rows, batch_loss / batches)
 
     def __str__(self) -> str:
         return f"loss {self.loss:.4f}, {self.accuracy:.2f}% right" if self.rows else "no rows"
@@ -50,10 +57,14 @@ class EpochPlan(NamedTuple):
 
 
 def train_epoch(
-    examples: ShardedExamples, head: Head, optimizer: Adam, plan: EpochPlan
+    examples: ShardedExamples,
+    head: Head,
+    optimizer: Adam,
+    plan: EpochPlan,
+    record: Recorder | None = None,
 ) -> tuple[Head, Adam, Score]:
-    """Fit every train row once. The score is that of the rows as they came up."""
-    totals = examples.total(lambda shard: _train_shard(shard, head, optimizer, plan), TRAIN)
+    """Fit every train row once. The score and the recorded logits are those they came up with."""
+    totals = examples.total(lambda shard: _train_shard(shard, head, optimizer, plan), TRAIN, record)
     score = Score.of(totals[:_TALLY_SIZE])
     if not score.rows:
         return head, optimizer, score
@@ -62,14 +73,19 @@ def train_epoch(
     return head.viewing(weights), Adam(mean, square, round(averages[0])), score
 
 
-def validate(examples: ShardedExamples, head: Head) -> Score:
+def validate(
+    examples: ShardedExamples,
+    head: Head,
+    batch_size: int = BATCH_SIZE,
+    record: Recorder | None = None,
+) -> Score:
     """Score the validation rows, in double precision and without dropout."""
-    return Score.of(examples.total(lambda shard: _tally(shard, head), VAL))
+    return Score.of(examples.total(lambda shard: _score_shard(shard, head, batch_size), VAL, record))
 
 
 def full_gradient(examples: ShardedExamples, head: Head) -> tuple[np.ndarray, Score, Score]:
     """The flat gradient of the mean loss of all train rows, and the train and validation scores."""
-    totals = examples.total(lambda shard: _shard_gradient(shard, head))
+    totals = examples.total(lambda shard: Outcome(_shard_gradient(shard, head)))
     train, val, gradient = np.split(totals, [_TALLY_SIZE, 2 * _TALLY_SIZE])
     return gradient / max(train[0], 1), Score.of(train), Score.of(val)
 
@@ -77,50 +93,62 @@ def full_gradient(examples: ShardedExamples, head: Head) -> tuple[np.ndarray, Sc
 def checksum(examples: ShardedExamples) -> list[int]:
     """A few numbers that change when any input or label does."""
 
-    def shard_checksum(shard: Shard) -> np.ndarray:
-        return np.array([zlib.crc32(part.tobytes()) for part in (shard.inputs, shard.labels)])
+    def shard_checksum(shard: Shard) -> Outcome:
+        parts = (shard.inputs, shard.labels)
+        return Outcome(np.array([zlib.crc32(part.tobytes()) for part in parts]))
 
     return [int(value) for value in examples.total(shard_checksum)]
 
 
-def _train_shard(shard: Shard, head: Head, optimizer: Adam, plan: EpochPlan) -> np.ndarray:
+def _train_shard(shard: Shard, head: Head, optimizer: Adam, plan: EpochPlan) -> Outcome:
     weights, optimizer = head.flatten(), optimizer.copy()
     head = head.viewing(weights)
     random = np.random.default_rng([plan.seed, plan.epoch, shard.number])
     order = random.permutation(len(shard.labels))
     frozen = head.BACKBONE_WEIGHTS if plan.is_backbone_frozen else ()
-    totals = np.zeros(_TALLY_SIZE)
+    logits = np.empty((len(order), len(head.categories)))
     for first in range(0, len(order), plan.batch_size):
-        batch = order[first : first + plan.batch_size]
-        inputs, labels = shard.inputs[batch], shard.labels[batch]
-        gradients, logits = head.gradients(inputs, labels, random if plan.dropout else None)
+        batch = slice(first, first + plan.batch_size)
+        inputs, labels = shard.inputs[order[batch]], shard.labels[order[batch]]
+        gradients, logits[batch] = head.gradients(inputs, labels, random if plan.dropout else None)
         for name in frozen:
             gradients[name].fill(0)
         optimizer.update(weights, head.flatten(gradients), plan.rate)
-        totals += tally(logits, labels)
+    totals = _tally(logits, shard.labels[order], plan.batch_size)
     state = np.concatenate([[optimizer.steps], weights, optimizer.mean, optimizer.square])
-    return np.concatenate([totals, len(order) * state])
+    return Outcome(np.concatenate([totals, len(order) * state]), order, logits)
+
+
+def _score_shard(shard: Shard, head: Head, batch_size: int = BATCH_SIZE) -> Outcome:
+    head = head.in_double_precision()
+    logits = np.empty((len(shard.labels), len(head.categories)))
+    for piece, inputs in _pieces(shard):
+        logits[piece] = head.logits(inputs)
+    return Outcome(_tally(logits, shard.labels, batch_size), np.arange(len(logits)), logits)
 
 
 def _shard_gradient(shard: Shard, head: Head) -> np.ndarray:
     head = head.in_double_precision()
-    totals, gradient = np.zeros(_TALLY_SIZE), np.zeros_like(head.flatten())
+    nothing, gradient = np.zeros(_TALLY_SIZE), np.zeros_like(head.flatten())
     if not shard.is_train:
-        return np.concatenate([totals, _tally(shard, head), gradient])
-    for inputs, labels in _pieces(shard):
-        gradients, logits = head.gradients(inputs, labels)
-        gradient += len(labels) * head.flatten(gradients)
-        totals += tally(logits, labels)
-    return np.concatenate([totals, np.zeros(_TALLY_SIZE), gradient])
+        return np.concatenate([nothing, _score_shard(shard, head).values, gradient])
+    logits = np.empty((len(shard.labels), len(head.categories)))
+    for piece, inputs in _pieces(shard):
+        gradients, logits[piece] = head.gradients(inputs, shard.labels[piece])
+        gradient += len(inputs) * head.flatten(gradients)
+    return np.concatenate([_tally(logits, shard.labels, BATCH_SIZE), nothing, gradient])
 
 
-def _tally(shard: Shard, head: Head) -> np.ndarray:
-    head = head.in_double_precision()
-    tallies = (tally(head.logits(inputs), labels) for inputs, labels in _pieces(shard))
-    return sum(tallies, np.zeros(_TALLY_SIZE))
+def _tally(logits: np.ndarray, labels: np.ndarray, batch_size: int) -> np.ndarray:
+    """The sums behind a ``Score``, which add up over shards."""
+    rows = np.arange(len(labels))
+    losses = -log_softmax(logits)[rows, labels]
+    batch_losses = np.bincount(rows // batch_size, losses) / np.bincount(rows // batch_size)
+    right = np.count_nonzero(logits.argmax(axis=1) == labels)
+    return np.array([len(rows), losses.sum(), right, len(batch_losses), batch_losses.sum()])
 
 
-def _pieces(shard: Shard) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _pieces(shard: Shard) -> Iterator[tuple[slice, np.ndarray]]:
     for first in range(0, len(shard.labels), _SCORED_AT_ONCE):
         piece = slice(first, first + _SCORED_AT_ONCE)
-        yield shard.inputs[piece].astype(np.float64), shard.labels[piece]
+        yield piece, shard.inputs[piece].astype(np.float64)

@@ -9,7 +9,6 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ def logits(head: Head) -> Column:
 
     @F.arrow_udf("array<double>")
     def head_logits(features: pa.Array) -> pa.Array:
-        return to_vectors(_in_tiles(head.in_double_precision().logits, features, head.width))
+        return to_vectors(batch_logits(head, features))
 
     return head_logits("features")
 
@@ -40,27 +39,28 @@ def embedding(head: Head) -> Column:
     return head_embedding("features")
 
 
-def prediction(head: Head, true_name: str | None = None) -> Column:
-    """A struct of the ``predicted`` name, the first on ties, and its ``confidence`` in percent.
+def prediction(head: Head) -> Column:
+    """A struct of the ``predicted`` name, the first on ties, and its ``confidence`` in percent."""
+
+    @F.arrow_udf("predicted string, confidence double")
+    def head_prediction(features: pa.Array) -> pa.Array:
+        return predict_batch(head, features)
+
+    return head_prediction("features")
+
+
+def predict_batch(head: Head, features: pa.Array) -> pa.StructArray:
+    """What ``prediction`` gives for a batch of vectors."""
+    scores = batch_logits(head, features)
+    return to_struct(
+        predicted=pa.array(head.categories, pa.string()).take(scores.argmax(axis=1)),
+        confidence=pa.array(100 * np.exp(log_softmax(scores).max(axis=1))),
+    )
 
-    Its ``loss`` is the cross-entropy for the class named in the column ``true_name``; null if the
-    head has no such class.
-    """
 
-    @F.arrow_udf("predicted string, confidence double, loss double")
-    def head_prediction(features: pa.Array, true_names: pa.Array) -> pa.Array:
-        categories = pa.array(head.categories, pa.string())
-        scores = _in_tiles(head.in_double_precision().logits, features, head.width)
-        log_probabilities = log_softmax(scores)
-        labels = pc.index_in(true_names, categories)
-        losses = -log_probabilities[np.arange(len(labels)), labels.fill_null(0).to_numpy()]
-        return to_struct(
-            predicted=categories.take(scores.argmax(axis=1)),
-            confidence=pa.array(100 * np.exp(log_probabilities.max(axis=1))),
-            loss=pc.if_else(labels.is_valid(), losses, None),
-        )
-
-    return head_prediction("features", true_name or F.lit(None).cast("string"))
+def batch_logits(head: Head, features: pa.Array) -> np.ndarray:
+    """A row of logits for each vector of a batch."""
+    return _in_tiles(head.in_double_precision().logits, features, head.width)
 
 
 def predict(rows: DataFrame, head: Head) -> DataFrame:

@@ -8,13 +8,21 @@ from pyspark.sql import functions as F
 
 from trinket.models.backbones import Backbone
 from trinket.operators import layout
-from trinket.operators.features import current_vectors, raw_photo_features
+from trinket.operators.features import (
+    latest_vectors,
+    raw_photo_features,
+    shape_verdict,
+    width_of_backbone,
+)
 from trinket.operators.history import merge_sources
+from trinket.operators.images import encode_photos
+from trinket.reporting import log, report
+from trinket.scaling.joins import SmallTable
 from trinket.sources.history_json import parse_histories
 from trinket.sources.keyed_table import KeyedTable
 from trinket.sources.tables import FILE_SCHEMA, SCHEMAS, publish_table
 from trinket.storage.location import Location
-from trinket.storage.scratch import materialize
+from trinket.storage.scratch import checkpoint, materialize
 from trinket.vocabulary import FEATURE_WIDTHS
 
 _FILE_COLUMNS = ("file_path", "modified_at", "size_bytes", "file_bytes")
@@ -48,20 +56,70 @@ class PhotoStore:
 
 
 class FeatureStore:
-    """The latest sound vector of each product and backbone."""
+    """The latest sound vector of each product and backbone.
+
+    A vector must have the ``width`` that its row states, as those of ``publish_features`` do, or
+    else the one given here for its backbone.
+    """
 
     def __init__(self, folder: Location, widths: Mapping[str, int] = FEATURE_WIDTHS):
         self._table = KeyedTable(folder, ["product_id", "backbone"])
         self._widths = widths
 
     def merge(self, delivery: DataFrame) -> None:
-        """Take in a delivery of extractions. Failed, late and repeated ones change nothing."""
-        self._table.upsert_newer(current_vectors(delivery, self._widths), "extracted_at")
+        """Take in a delivery of extractions. Failed, late and repeated ones change nothing.
+
+        The vector of a stand-in photo counts as failed. Rejections are logged by their reason.
+        """
+        width = width_of_backbone(self._widths)
+        verdict = shape_verdict(F.coalesce("width", width) if "width" in delivery.columns else width)
+        if "is_fallback" in delivery.columns:
+            verdict = F.when(F.col("is_fallback"), "unreadable_photo").otherwise(verdict)
+        self._table.upsert_newer(latest_vectors(delivery.where(verdict == "sound")), "extracted_at")
+        rejected = delivery.where(verdict != "sound").groupBy("backbone", verdict).count()
+        for backbone, reason, rows in sorted(rejected.collect()):
+            log.warning("Rejected %d vectors of the backbone %r: %s", rows, backbone, reason)
 
     def read(self) -> DataFrame:
         return self._table.read(empty_schema=SCHEMAS["image_features"])
 
 
+class PhotoFeatureStore:
+    """Each product's vector from one backbone, with the digest of the photo that it came from."""
+
+    _SCHEMA = "product_id string, features array<float>, image_sha256 string"
+
+    def __init__(self, folder: Location, backbone: Backbone):
+        self._table = KeyedTable(folder / backbone.name, ["product_id"])
+        self._backbone = backbone
+
+    def refresh(self, photos: DataFrame) -> DataFrame:
+        """Take in one ``file_path`` and ``file_bytes`` per ``product_id``; return each ``outcome``.
+
+        That is failed, added, unchanged or replaced. Only digests are compared with the store, and
+        only readable photos with a new digest go through the backbone. Failed photos are reported,
+        and like absent ones they displace nothing.
+        """
+        stored = self.read().select("product_id", F.col("image_sha256").alias("stored_sha256"))
+        compared = checkpoint(layout.with_digests(photos).join(stored, "product_id", "left"))
+        is_unchanged = F.col("image_sha256").eqNullSafe(F.col("stored_sha256"))
+        changed = SmallTable(compared.where(~is_unchanged))
+        contents = changed.match(photos.select("file_path", "file_bytes"), "file_path")
+        encoded = materialize(encode_photos(contents, self._backbone, fallback=False), "vectors")
+
+        failed = F.col("is_fallback")
+        report(encoded.where(failed).select("product_id", "file_path"), "Unreadable photos")
+        if not encoded.where(~failed).isEmpty():
+            self._table.upsert(encoded.where(~failed).select("product_id", "features", "image_sha256"))
+        outcome = F.when(failed, "failed").when(F.isnull("stored_sha256"), "added")
+        return encoded.select("product_id", outcome.otherwise("replaced").alias("outcome")).union(
+            compared.where(is_unchanged).select("product_id", F.lit("unchanged"))
+        )
+
+    def read(self) -> DataFrame:
+        return self._table.read(empty_schema=self._SCHEMA)
+
+
 class HistoryStore:
     """One row per run and epoch, gathered from archived documents and the live epoch log."""
 
@@ -78,5 +136,9 @@ class HistoryStore:
 
 def publish_features(raw_files: DataFrame, backbone: Backbone, output: Location) -> None:
     """Run a backbone over every raw photo and publish a feature table that a store can merge."""
-    stamp = {"backbone": F.lit(backbone.name), "extracted_at": F.lit(datetime.now(UTC))}
+    stamp = {
+        "backbone": F.lit(backbone.name),
+        "width": F.lit(backbone.width),
+        "extracted_at": F.lit(datetime.now(UTC)),
+    }
     publish_table(raw_photo_features(raw_files, backbone).withColumns(stamp), output)

@@ -6,6 +6,7 @@ import hashlib
 import json
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +15,19 @@ from trinket.models.backbones import Backbone
 from trinket.models.heads import Head, TwoLayerHead
 from trinket.models.optimizers import LEARNING_RATE, Adam, Plateau
 from trinket.operators import fitting
-from trinket.operators.examples import ShardedExamples, shard_count, training_classes
-from trinket.operators.features import attach_vectors
-from trinket.operators.split import rows_per_split
+from trinket.operators.examples import ShardedExamples, training_classes
+from trinket.operators.features import attach_vectors, usual_width
 from trinket.operators.training_set import photo_inputs
 from trinket.reporting import log
-from trinket.sources.checkpoints import Checkpoint, CheckpointFolder, EpochResult, TrainingState
+from trinket.sources.checkpoints import (
+    Checkpoint,
+    CheckpointFolder,
+    EpochResult,
+    TrainingState,
+    derived_id,
+)
 from trinket.sources.history_json import LIST_OF_METRIC
+from trinket.sources.run_logs import RunLogs
 from trinket.storage.location import Location
 from trinket.storage.scratch import materialize
 from trinket.storage.versions import VersionedFolder
@@ -28,9 +35,9 @@ from trinket.vocabulary import (
     BATCH_SIZE,
     BEST_MODEL,
     EPOCHS,
-    FEATURE_WIDTHS,
     FINAL_MODEL,
     SEED,
+    SPLITS,
     TRAIN,
     TUNING_PHASE,
     WARMUP_EPOCHS,
@@ -41,6 +48,7 @@ LAST_MODEL = "last_model"
 REFITTED_MODEL = "refitted_model"
 HISTORY_FILE = "training_history.json"
 REFIT_EPOCHS = 15
+ROWS_PER_SHARD = 1280
 
 
 @dataclass(frozen=True)
@@ -56,8 +64,8 @@ class TrainingData:
     def from_vectors(
         cls, split_rows: DataFrame, features: DataFrame, backbone: str, width: int | None = None
     ) -> TrainingData:
-        """Use stored vectors; a product without a sound one gets zeros."""
-        width = width or FEATURE_WIDTHS[backbone]
+        """Use stored vectors, by default of their usual width. A product without one gets zeros."""
+        width = width or usual_width(features, backbone)
         examples = attach_vectors(split_rows, features, backbone, width)
         return cls(split_rows, examples, backbone, width)
 
@@ -69,14 +77,14 @@ class TrainingData:
         examples = materialize(photo_inputs(split_rows, files, backbone), "examples")
         return cls(examples.select(split_rows.columns), examples, backbone.name, backbone.width)
 
-    def shard(self, classes: Sequence[str] | None = None) -> ShardedExamples:
+    def shard(
+        self, rows_per_shard: int = ROWS_PER_SHARD, classes: Sequence[str] | None = None
+    ) -> ShardedExamples:
         """Deal the examples of the given classes, by default all train types, into shards."""
         classes = classes or training_classes(self.split_rows)
         if not classes:
             raise ValueError("there are no train rows to learn from")
-        sizes = self.split_rows.agg(*rows_per_split()).first()
-        shards = (shard_count(rows, self.width) for rows in sizes)
-        return ShardedExamples(self.examples, classes, self.width, *shards)
+        return ShardedExamples(self.split_rows, self.examples, classes, self.width, rows_per_shard)
 
 
 @dataclass(frozen=True)
@@ -84,6 +92,9 @@ class TrainingSettings:
     """How to train. ``epochs`` counts both phases.
 
     The first ``warmup_epochs`` keep the rate fixed and any trainable part of the backbone frozen.
+
+    Every ``rows_per_shard`` train rows are fitted apart for an epoch and then averaged, at any size
+    of the data. Larger shards make more updates in a row, and smaller ones use more cores.
     """
 
     head: type[Head] = TwoLayerHead
@@ -93,6 +104,11 @@ class TrainingSettings:
     learning_rate: float = LEARNING_RATE
     dropout: bool = True
     seed: int = SEED
+    rows_per_shard: int = ROWS_PER_SHARD
+
+    def __post_init__(self):
+        if self.rows_per_shard < 1 or self.rows_per_shard % self.batch_size:
+            raise ValueError("rows_per_shard must be a positive multiple of batch_size")
 
     def plan(self, epoch: int, rate: float) -> fitting.EpochPlan:
         is_warmup = epoch <= self.warmup_epochs
@@ -100,18 +116,22 @@ class TrainingSettings:
 
 
 def train(
-    data: TrainingData, output: Location, settings: TrainingSettings = TrainingSettings()
+    data: TrainingData,
+    output: Location,
+    settings: TrainingSettings = TrainingSettings(),
+    logs: RunLogs | None = None,
 ) -> tuple[EpochResult, ...]:
     """Train in two phases and leave the best and final checkpoints and the history in ``output``.
 
     Every epoch is validated and saved. Called again with the same examples and settings, training
-    goes on after the last saved epoch and ends exactly as if it had never stopped.
+    goes on after the last saved epoch and ends exactly as if it had never stopped. With ``logs``,
+    every output and every epoch is recorded there under the ``run_id`` of the checkpoints.
     """
     folder = CheckpointFolder(output)
-    with data.shard() as examples:
+    with data.shard(settings.rows_per_shard) as examples:
         current = _starting_point(folder, examples, data.backbone, settings)
         while current.epoch < settings.epochs:
-            current = _next_epoch(current, examples, settings)
+            current = _next_epoch(current, examples, settings, logs)
             if current.state.history[-1].is_best:
                 folder.save(BEST_MODEL, current)
             folder.save(LAST_MODEL, current)
@@ -136,8 +156,8 @@ def fit(
 
     With no accuracy to steer by, the learning rate falls evenly over the epochs.
     """
-    train_only = replace(data, examples=data.examples.where(F.col("split_name") == TRAIN))
-    with train_only.shard() as examples:
+    train_only = replace(data, split_rows=data.split_rows.where(F.col("split_name") == TRAIN))
+    with train_only.shard(settings.rows_per_shard) as examples:
         head = settings.head.untrained(data.width, examples.classes, settings.seed)
         optimizer = Adam.at_rest(head.flatten())
         for done in range(settings.epochs):
@@ -164,7 +184,7 @@ def refit(
     head = start.head.viewing(weights)
     is_trained = head.flags(["out_weight", "out_bias"])
     optimizer, scores = Adam.at_rest(weights), []
-    with data.shard(head.categories) as examples:
+    with data.shard(classes=head.categories) as examples:
         for epoch in range(epochs + 1):
             gradient, train_score, val_score = fitting.full_gradient(examples, head)
             scores.append((train_score, val_score))
@@ -192,16 +212,22 @@ def _starting_point(
         log.warning("%s holds a run with other examples or settings; starting anew", folder.root)
     head = settings.head.untrained(examples.width, examples.classes, settings.seed)
     optimizer, schedule = Adam.at_rest(head.flatten()), Plateau(settings.learning_rate)
-    return Checkpoint(head, backbone, state=TrainingState(fingerprint, optimizer, schedule))
+    state = TrainingState(fingerprint, optimizer, schedule)
+    return Checkpoint(head, backbone, run_id=derived_id(fingerprint.encode()), state=state)
 
 
 def _next_epoch(
-    current: Checkpoint, examples: ShardedExamples, settings: TrainingSettings
+    current: Checkpoint, examples: ShardedExamples, settings: TrainingSettings, logs: RunLogs | None
 ) -> Checkpoint:
     state = current.state
     plan = settings.plan(current.epoch + 1, state.schedule.rate)
-    head, optimizer, fitted = fitting.train_epoch(examples, current.head, state.optimizer, plan)
-    held_out = fitting.validate(examples, head)
+    record_train, record_val = (
+        logs and partial(logs.add_outputs, current.run_id, plan.epoch, name) for name in SPLITS
+    )
+    head, optimizer, fitted = fitting.train_epoch(
+        examples, current.head, state.optimizer, plan, record=record_train
+    )
+    held_out = fitting.validate(examples, head, settings.batch_size, record=record_val)
     log.info("Epoch %d of %d: train %s; val %s", plan.epoch, settings.epochs, fitted, held_out)
 
     is_tuning = plan.epoch > settings.warmup_epochs
@@ -217,6 +243,17 @@ def _next_epoch(
         learning_rate=plan.rate,
         is_best=is_tuning and (held_out.accuracy or 0) > _best_accuracy(state.history),
     )
+    if logs:
+        logs.add_epoch(
+            current.run_id,
+            plan.epoch,
+            result.phase,
+            phase_epoch=plan.epoch - 1 - (settings.warmup_epochs if is_tuning else 0),
+            train_loss=fitted.batch_loss,
+            val_loss=held_out.batch_loss,
+            train_acc=fitted.accuracy,
+            val_acc=held_out.accuracy,
+        )
     state = replace(
         state,
         optimizer=optimizer,

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trinket.models.backbones import GRID
-from trinket.operators.features import attach_vectors, check_shapes
-from trinket.plans.stores import FeatureStore, publish_features
+from trinket.operators.features import attach_vectors, check_shapes, processed_photos, raw_photos
+from trinket.operators.images import spread
+from trinket.plans.stores import FeatureStore, PhotoFeatureStore, publish_features
 from trinket.queries.sql_parts import CURRENT_VECTORS, JUDGED_VECTORS
 from trinket.sources.tables import read_published, read_table, read_tables
 from trinket.storage.scratch import scratch_folder
@@ -19,6 +20,15 @@ def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_published(output).select("product_id", "is_fallback", "features")
 
 
+def refresh_photo_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a store from the processed photos, refresh it from the raw ones, and tell what changed."""
+    processed, raw = read_tables(spark, data_dir, "processed_files", "image_files")
+    store = PhotoFeatureStore(scratch_folder(spark, "features"), GRID)
+    earlier = store.refresh(processed_photos(spread(processed))).select("product_id")
+    outcomes = earlier.join(store.refresh(raw_photos(spread(raw))), "product_id", "full")
+    return outcomes.fillna({"outcome": "absent"}).join(store.read(), "product_id", "left")
+
+
 def feature_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every split row with its ResNet vector, or with zeros and the reason for that."""
     rows, features = read_tables(spark, data_dir, "split_rows", "image_features")

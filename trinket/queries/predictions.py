@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trinket.models.backbones import GRID
-from trinket.operators import evaluation, scoring
+from trinket.operators import evaluation, scoring, validation
 from trinket.operators.features import current_vectors, raw_photo_features
 from trinket.operators.layout import category_photos
 from trinket.sources.checkpoints import Checkpoint, best_checkpoint
 from trinket.sources.tables import read_table
-from trinket.vocabulary import VAL
+from trinket.vocabulary import FEATURE_WIDTHS, VAL
 
 
 def head_forward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,14 +65,14 @@ def spot_check_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and accuracy of every ResNet and ViT checkpoint on the current validation split."""
-    checkpoints = read_table(spark, data_dir, "checkpoints")
-    return evaluation.validate_all(checkpoints, *_validation_inputs(spark, data_dir))
+    checkpoints = _with_stored_vectors(spark, data_dir)
+    return validation.validate_all(checkpoints, *_validation_inputs(spark, data_dir))
 
 
 def best_vs_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's best and final checkpoint compared row by row, to choose which to ship."""
-    checkpoints = read_table(spark, data_dir, "checkpoints")
-    return evaluation.compare_best_with_final(checkpoints, *_validation_inputs(spark, data_dir))
+    checkpoints = _with_stored_vectors(spark, data_dir)
+    return validation.compare_best_with_final(checkpoints, *_validation_inputs(spark, data_dir))
 
 
 def category_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +92,11 @@ def _best(spark: SparkSession, data_dir: str, backbone: str) -> Checkpoint:
     return best_checkpoint(read_table(spark, data_dir, "checkpoints"), backbone)
 
 
+def _with_stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoints = read_table(spark, data_dir, "checkpoints")
+    return checkpoints.where(F.col("backbone").isin(*FEATURE_WIDTHS))
+
+
 def _vectors(spark: SparkSession, data_dir: str, model: Checkpoint) -> DataFrame:
     features = read_table(spark, data_dir, "image_features")
     return current_vectors(features, {model.backbone: model.head.width})

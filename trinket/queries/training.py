@@ -1,17 +1,24 @@
 """Queries that train classifier heads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trinket.models.backbones import FINE_GRID, GRID, Backbone
 from trinket.models.heads import GridNetwork, NormHead
 from trinket.operators.evaluation import validation_rows
+from trinket.operators.history import number_epochs
+from trinket.operators.metrics import trace_passes
 from trinket.operators.scoring import predict
-from trinket.plans.project import run_project
+from trinket.plans.export import export_raw_folder
+from trinket.plans.project import processed_training_data, run_project
 from trinket.plans.training import TrainingData, TrainingSettings, fit, refit, train
+from trinket.scaling.joins import SmallTable
 from trinket.sources.checkpoints import EPOCH_RESULT_SCHEMA, best_checkpoint
+from trinket.sources.run_logs import RunLogs
 from trinket.sources.tables import few_rows, read_table, read_tables
 from trinket.storage.location import Location
 from trinket.storage.scratch import scratch_folder
+from trinket.vocabulary import FEATURE_WIDTHS, TRAIN
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +27,33 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return few_rows(spark, history, EPOCH_RESULT_SCHEMA)
 
 
+def log_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train like ``train_classifier`` with logs, and trace every batch of every pass from them."""
+    work = scratch_folder(spark, "model")
+    logs = RunLogs(work / "logs")
+    train(_stored_vectors(spark, data_dir, "resnet"), work, logs=logs)
+
+    def of_pass(metric: str) -> Column:
+        is_train = F.col("split_name") == TRAIN
+        return F.when(is_train, F.col(f"train_{metric}")).otherwise(F.col(f"val_{metric}"))
+
+    batches = trace_passes(logs.outputs())
+    found = SmallTable(number_epochs(logs.epochs())).add_to(batches, ["run_id", "epoch"])
+    return found.select(
+        *batches.drop("run_id").columns,
+        of_pass("loss").alias("epoch_loss"),
+        of_pass("acc").alias("epoch_acc"),
+    )
+
+
+def train_from_exported_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the raw delivery as plain files, and train on that folder; one row per epoch."""
+    work, types = scratch_folder(spark, "project"), read_table(spark, data_dir, "accessory_types")
+    plain_folder = export_raw_folder(Location(spark, data_dir), work / "plain", types)
+    history = train(processed_training_data(plain_folder), work / "model")
+    return few_rows(spark, history, EPOCH_RESULT_SCHEMA)
+
+
 def train_from_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the processed photos themselves, through the grid backbone; one row per epoch."""
     history = train(_processed_photos(spark, data_dir, GRID), scratch_folder(spark, "model"))
@@ -65,7 +99,7 @@ def refit_output_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_vectors(spark: SparkSession, data_dir: str, backbone: str) -> TrainingData:
     rows, features = read_tables(spark, data_dir, "split_rows", "image_features")
-    return TrainingData.from_vectors(rows, features, backbone)
+    return TrainingData.from_vectors(rows, features, backbone, FEATURE_WIDTHS[backbone])
 
 
 def _processed_photos(spark: SparkSession, data_dir: str, backbone: Backbone) -> TrainingData:

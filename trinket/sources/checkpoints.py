@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -76,15 +76,22 @@ class Checkpoint:
 def best_checkpoint(checkpoints: DataFrame, backbone: str) -> Checkpoint:
     """The backbone's checkpoint with the highest saved accuracy, ties going to the lowest id."""
     candidates = checkpoints.where(F.col("backbone") == backbone)
-    row = candidates.orderBy(F.desc("val_acc"), "checkpoint_id").first()
-    if row is None:
+    found = fetch_checkpoints(candidates.orderBy(F.desc("val_acc"), "checkpoint_id").limit(1))
+    if not found:
         raise LookupError(f"there is no checkpoint for the backbone {backbone!r}")
-    return _from_row(row.asDict())
+    return found[0]
 
 
-def each_checkpoint(checkpoints: DataFrame) -> Iterator[Checkpoint]:
-    """The checkpoints of a table, fetched one partition at a time."""
-    return (_from_row(row.asDict()) for row in checkpoints.toLocalIterator())
+def fetch_checkpoints(checkpoints: DataFrame) -> list[Checkpoint]:
+    """Load a few rows of a checkpoints table."""
+    table = checkpoints.toArrow()
+    rows = (dict(zip(table.column_names, map(_value, cells))) for cells in zip(*table.columns))
+    return [_from_row(row) for row in rows]
+
+
+def derived_id(content: bytes) -> int:
+    """A positive 64-bit id that follows from what it identifies, so that a rerun gets the same."""
+    return int.from_bytes(hashlib.sha256(content).digest()[:8]) >> 1
 
 
 class CheckpointFolder:
@@ -95,10 +102,15 @@ class CheckpointFolder:
         self._folders: dict[str, VersionedFolder] = {}
 
     def save(self, name: str, checkpoint: Checkpoint) -> None:
+        """Save under an id of its own. One without a run is given a run of its own too."""
+        run_id = checkpoint.run_id
+        if run_id is None:
+            run_id = derived_id(checkpoint.head.flatten().tobytes())
+        own_id = derived_id(f"{run_id} {name} {checkpoint.epoch}".encode())
+        named = replace(checkpoint, checkpoint_name=name, checkpoint_id=own_id, run_id=run_id)
         # A head is a few megabytes and already in memory, so writing it needs no Spark job.
         content = pa.BufferOutputStream()
-        table = _to_table(replace(checkpoint, checkpoint_name=name))
-        pq.write_table(table, content, use_dictionary=False)
+        pq.write_table(_to_table(named), content, use_dictionary=False)
         with self._folder(name).publish() as version:
             (version / _FILE_NAME).write_bytes(content.getvalue().to_pybytes())
 
@@ -111,12 +123,20 @@ class CheckpointFolder:
         return self.root.spark.read.schema(_SAVED_SCHEMA).parquet(path.path)
 
     def load(self, name: str) -> Checkpoint:
-        return _from_row(self.table(name).first().asDict())
+        return fetch_checkpoints(self.table(name))[0]
 
     def _folder(self, name: str) -> VersionedFolder:
         return self._folders.setdefault(name, VersionedFolder(self.root / name))
 
 
+def _value(cell: pa.Scalar):
+    """A cell as a Python value, but weights as arrays, without an object for each number."""
+    if not cell.is_valid or not pa.types.is_list(cell.type) or cell.values.type == pa.string():
+        return cell.as_py()
+    values = cell.values.to_numpy(zero_copy_only=False)
+    return np.stack(values) if values.dtype == object else values
+
+
 def _from_row(row: dict) -> Checkpoint:
     kinds = (GridNetwork, TwoLayerHead, NormHead)
     kind = next(k for k in kinds if all(row.get(name) is not None for name in k.WEIGHT_NAMES))
