@@ -1,14 +1,17 @@
 """Connected components of a graph that no single machine holds."""
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trinket.functions.common import draw
 from trinket.storage.scratch import checkpoint
 
+EDGES_PER_TASK = 250_000
+
 _EDGES = "node bigint, component bigint"
 
 
@@ -17,16 +20,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A node that is itself the smallest of its ``component`` has no row.
 
-    Edges point from a node to a smaller one. In each pass the edges of a node meet in one task,
-    which reduces all that it holds to stars, and then every edge skips over its target. Only
-    targets can be hot, and they are never grouped on without aggregating first. The passes end,
-    after a logarithmic number, when the whole graph consists of stars.
+    Edges point from a node to a smaller one. Each pass deals them into parts of bounded size, which
+    are reduced to stars, and then lets every edge skip over its target. The first pass deals them
+    at random and so thins out hot nodes; later ones keep the edges of a node together. The passes
+    end, after a logarithmic number, when the whole graph consists of stars.
     """
-    edges = links.mapInArrow(_reduce_to_stars, _EDGES)
+    edges, dealt_by = checkpoint(links.toDF("node", "component")), ["node", "component"]
+    parts = max(math.ceil(edges.count() / EDGES_PER_TASK), 1)
     while True:
-        edges = checkpoint(edges.repartition("node").mapInArrow(_reduce_to_stars, _EDGES))
-        unsettled = checkpoint(_unsettled_nodes(edges))
-        if unsettled.isEmpty():
+        dealt = edges.withColumn("part", F.pmod(draw(0, *dealt_by), parts)).groupBy("part")
+        edges, dealt_by = checkpoint(dealt.applyInArrow(_reduce_to_stars, _EDGES)), ["node"]
+        if parts == 1 or (unsettled := checkpoint(_unsettled_nodes(edges))).isEmpty():
             return edges
         skipping = edges.join(unsettled, "component", "left")
         edges = skipping.select("node", F.coalesce("further", "component").alias("component"))
@@ -41,11 +45,9 @@ def _unsettled_nodes(edges: DataFrame) -> DataFrame:
     return nodes.where(F.isnotnull("further") & (F.col("edges") > 1)).drop("edges")
 
 
-def _reduce_to_stars(edges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in edges]
-    if not ends:
-        return
-    nodes, (left, right) = np.unique(np.hstack(ends), return_inverse=True)
+def _reduce_to_stars(edges: pa.Table) -> pa.Table:
+    ends = np.stack([edges["node"].to_numpy(), edges["component"].to_numpy()])
+    nodes, (left, right) = np.unique(ends, return_inverse=True)
     own = np.arange(len(nodes))
     roots = own.copy()
     while (apart := roots[left] != roots[right]).any():
@@ -54,4 +56,4 @@ def _reduce_to_stars(edges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         while ((further := roots[roots]) != roots).any():
             roots = further
     leaves = roots != own
-    yield pa.record_batch({"node": nodes[leaves], "component": nodes[roots[leaves]]})
+    return pa.table({"node": nodes[leaves], "component": nodes[roots[leaves]]})

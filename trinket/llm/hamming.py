@@ -4,10 +4,11 @@ Signatures are cut into chunks. By the pigeonhole principle, two signatures with
 chunk with at most ``chunk_errors`` differences. Each signature is filed under every chunk with
 every choice of that many symbols blanked out, so two such signatures always share a bucket.
 
-Buckets are never expanded into their pairs. First each member is compared with its bucket's
-smallest id, which settles ordinary groups of copies in linear work. What remains are the members
-of a bucket that are not connected yet. They are compared in tiles of bounded size, and only pairs
-within the radius leave a task.
+Buckets are never expanded into their pairs. First each member is tested against its bucket's
+smallest id, which settles ordinary groups of copies in linear work. Members of a bucket that are
+still apart have their signatures compared in tiles of bounded size. A family of near misses has
+quadratically many pairs within the radius, so a tile only reports who must meet which party, a
+party being a bounded set of similar ids. Two parties meet in one task, which tests their pairs.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,6 +17,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,9 +31,13 @@ SYMBOL = np.uint16
 TILE_ROWS = 2048
 PARCEL_ROWS = 20_000
 PAIRS_AT_ONCE = 1 << 14
+PARTY_ROWS, PARTY_WEIGHT = 256, 1 << 20
 
 _PAIRS = "left bigint, right bigint"
 
+# Given some contents in a task, a test of whether those at two places are linked.
+Tester = Callable[[pa.Array], Callable[[int, int], bool]]
+
 
 @dataclass(frozen=True)
 class MultiIndex:
@@ -62,38 +68,41 @@ class MultiIndex:
         return batches.flat_bytes(signatures)[0].view(SYMBOL).reshape(-1, self.symbols)
 
     def keys(self, signatures: np.ndarray) -> np.ndarray:
-        """The bucket keys of each signature. Modulo the number of probes, a key is its probe."""
+        """The bucket keys of each signature, one for each probe."""
         probes = self.probes
-        hashes = batches.scramble(batches.fold([signatures[:, places] for places in probes.T]))
-        hashes = (hashes >> 2).astype(np.int64)
-        return hashes // len(probes) * len(probes) + np.arange(len(probes))
+        symbols = [signatures[:, places] for places in probes.T]
+        numbers = np.arange(len(probes), dtype=np.uint64)
+        return batches.scramble(batches.fold([*symbols, numbers])).view(np.int64) >> 1
 
 
 def linked_groups(
     signatures: DataFrame,
     index: MultiIndex,
-    confirmer: Callable[[DataFrame], Callable[[DataFrame], DataFrame]],
+    contents_of: Callable[[DataFrame], DataFrame],
+    tester: Tester,
 ) -> DataFrame:
-    """The ``connected_components`` of all pairs that are within the radius and confirmed.
+    """The ``connected_components`` of all pairs that are within the radius and pass a test.
 
-    ``signatures`` is a stored table of ``id`` and ``signature``. ``confirmer`` is given the ids
-    that can occur in pairs, and returns a filter for frames of ``left`` and ``right`` ids.
+    ``signatures`` is a stored table of ``id``, ``signature`` and ``weight``, the size of the
+    content that the test needs. ``contents_of`` gives ``id`` and ``content`` for a frame of ids.
     """
     members = materialize(_bucket_members(signatures, index), "buckets")
     with_hubs = members.where(F.col("id") != F.col("hub"))
-    spokes = checkpoint(with_hubs.select("hub", "id").toDF("left", "right").distinct())
-    ids = spokes.select("left").union(members.select("id")).toDF("id")
-    confirm = confirmer(ids)
-
-    groups = connected_components(confirm(_within_radius(spokes, signatures, index)))
-    remaining = _unconnected_pairs(members, groups, signatures, index)
-    if remaining is None:
+    spokes = with_hubs.select("hub", "id").toDF("left", "right").distinct()
+    near = checkpoint(_within_radius(spokes, signatures, index))
+    contents = materialize(contents_of(members.select("id").union(near.select("left"))), "contents")
+    groups = connected_components(_passing(near, contents, tester))
+
+    nodes = _with_parties(signatures, members, near, groups)
+    invitations = _invitations(members, nodes, index)
+    if invitations is None:
         return groups
-    links = checkpoint(confirm(remaining))
-    return groups if links.isEmpty() else connected_components(links.union(groups))
+    meetings = invitations.join(nodes, "id").join(contents, "id").groupBy("host", "guest")
+    links = meetings.applyInArrow(lambda rows: _meet(rows, index, tester), _PAIRS)
+    return connected_components(links.union(groups))
 
 
-def both_sides(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
+def _both_sides(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
     """Add ``left_<value>`` and ``right_<value>`` from a stored table of ``id`` and that column.
 
     Both sides of each join come straight from a shuffle, so Spark splits the rows of a hot id.
@@ -119,7 +128,7 @@ def _bucket_members(signatures: DataFrame, index: MultiIndex) -> DataFrame:
                 yield pa.record_batch({"key": keys.ravel(), "id": ids})
 
     def entries(rows: DataFrame) -> DataFrame:
-        return rows.mapInArrow(file_away, "key bigint, id bigint")
+        return rows.select("id", "signature").mapInArrow(file_away, "key bigint, id bigint")
 
     is_sampled = F.pmod(draw(0, "id"), round(1 / joins.SAMPLE_FRACTION)) == 0
     cells = F.ceil(F.count("*") / (joins.HOT_KEY_ROWS * joins.SAMPLE_FRACTION)).alias("cells")
@@ -143,18 +152,55 @@ def _within_radius(pairs: DataFrame, signatures: DataFrame, index: MultiIndex) -
             left, right = (index.unpack(batch[f"{side}_signature"]) for side in ("left", "right"))
             yield batch.select(["left", "right"]).filter((left != right).sum(1) <= index.radius)
 
-    return both_sides(pairs, signatures, "signature").mapInArrow(keep_near, _PAIRS)
+    return _both_sides(pairs, signatures, "signature").mapInArrow(keep_near, _PAIRS)
+
+
+def _passing(pairs: DataFrame, contents: DataFrame, tester: Tester) -> DataFrame:
+    def keep_passing(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            sides = batch["left_content"], batch["right_content"]
+            sizes = sum(pc.binary_length(side).to_numpy() for side in sides)
+            for start, stop in batches.slice_bounds(sizes, 8 * batches.SLICE_BYTES):
+                both = pa.concat_arrays([side[start:stop] for side in sides]).dictionary_encode()
+                places = both.indices.to_numpy().reshape(2, -1).tolist()
+                verdicts = list(map(tester(both.dictionary), *places))
+                yield batch[start:stop].select(["left", "right"]).filter(verdicts)
+
+    return _both_sides(pairs, contents, "content").mapInArrow(keep_passing, _PAIRS)
 
 
-def _unconnected_pairs(
-    members: DataFrame, groups: DataFrame, signatures: DataFrame, index: MultiIndex
-) -> DataFrame | None:
-    """The pairs within the radius that share a bucket but no group; None if no bucket is mixed.
+def _with_parties(
+    signatures: DataFrame, members: DataFrame, near: DataFrame, groups: DataFrame
+) -> DataFrame:
+    """The members' signatures with their ``component`` so far and their ``party``.
 
-    A large bucket is dealt into blocks, and a tile is a pair of blocks. The bucket's largest group
-    has closed blocks, which never meet one another, so its size enters the work only linearly.
+    Ids gather around the smallest one known to be near them, and a crowd is dealt into parties.
     """
-    labelled = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+    known = (
+        members.select("id", "id", "id")
+        .toDF("id", "anchor", "component")
+        .union(near.select("right", "left", "right"))
+        .union(groups.select("node", "component", "component"))
+        .groupBy("id")
+        .agg(F.min("anchor").alias("anchor"), F.min("component").alias("component"))
+    )
+    nodes = materialize(known.join(signatures, "id"), "nodes")
+    weight = F.sum(F.greatest("weight", F.lit(PARTY_WEIGHT // PARTY_ROWS)))
+    crowds = nodes.groupBy("anchor").agg(F.ceil(weight / PARTY_WEIGHT).alias("parties"))
+    placed = joins.SmallTable(crowds.where("parties > 1")).add_to(nodes, ["anchor"])
+    party = draw(0, "anchor", F.pmod(draw(0, "id"), F.col("parties"))).alias("party")
+    return placed.select("id", "signature", "component", party)
+
+
+def _invitations(members: DataFrame, nodes: DataFrame, index: MultiIndex) -> DataFrame | None:
+    """Each ``id`` with the meetings, of a ``host`` and a ``guest`` party, at which it is needed.
+
+    None if no bucket holds several groups. A large bucket is dealt into blocks, and a tile is a
+    pair of blocks. The bucket's largest group has closed blocks, which never meet one another, so
+    its size enters the work only linearly.
+    """
+    components = nodes.where("id != component").select("id", "component")
+    labelled = members.join(components, "id", "left").select(
         "key", "id", F.coalesce("component", "id").alias("component")
     )
     size, major_size = F.col("size"), F.col("major.count")
@@ -183,39 +229,73 @@ def _unconnected_pairs(
     side = F.when(F.col("block") == F.col("partner"), F.col("component")).otherwise(F.col("block"))
     tiles = (
         labelled.join(buckets, "key")
-        .select("key", "id", "component", block.alias("block"), last_partner.alias("last"))
-        .join(signatures, "id")
+        .select("key", "id", block.alias("block"), last_partner.alias("last"))
+        .join(nodes, "id")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), "last")))
-        .select("key", "id", "component", "signature", tile.alias("tile"), side.alias("side"))
+        .select(*nodes.columns, tile.alias("tile"), side.alias("side"))
         .withColumn("parcel", F.pmod("tile", F.lit(1 + tile_rows // PARCEL_ROWS)))
     )
-    return tiles.groupBy("parcel").applyInArrow(lambda rows: _compare_tiles(rows, index), _PAIRS)
+    lists = tiles.groupBy("parcel").applyInArrow(
+        lambda rows: _compare_tiles(rows, index), "host bigint, guest bigint, ids array<bigint>"
+    )
+    ids = F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids")
+    merged = lists.groupBy("host", "guest").agg(ids)
+    return merged.select("host", "guest", F.explode("ids").alias("id"))
 
 
 def _compare_tiles(rows: pa.Table, index: MultiIndex) -> pa.Table:
-    """Report each near pair of a parcel of tiles, but only from the first bucket that it shares."""
+    """Per two parties, those of their ids that have a near partner in the other in these tiles."""
     rows = rows.sort_by([("tile", "ascending"), ("side", "ascending")])
-    key, ids, component, tile, side = (
-        rows[name].to_numpy() for name in ("key", "id", "component", "tile", "side")
-    )
-    signatures, probes = index.unpack(rows["signature"].combine_chunks()), index.probes
+    parties, party = np.unique(rows["party"].to_numpy(), return_inverse=True)
+    tile, side = rows["tile"].to_numpy(), rows["side"].to_numpy()
+    wishes = [
+        np.unique(np.r_[left, right] * len(parties) + party[np.r_[right, left]])
+        for left, right in _near_pairs(rows, tile, side, index)
+    ]
+    row, other = np.divmod(np.unique(np.concatenate(wishes)), len(parties))
+    host, guest = parties[np.sort([party[row], other], axis=0)]
+    invited = pa.table({"host": host, "guest": guest, "id": rows["id"].take(row)})
+    lists = invited.group_by(["host", "guest"], use_threads=False).aggregate([("id", "distinct")])
+    return lists.rename_columns({"id_distinct": "ids"})
+
+
+def _meet(rows: pa.Table, index: MultiIndex, tester: Tester) -> pa.Table:
+    """Test the near pairs of two parties that are not connected yet; report just enough links."""
+    side = "component" if rows["host"][0] == rows["guest"][0] else "party"
+    rows = rows.sort_by(side)
+    is_linked = tester(rows["content"].combine_chunks())
+    group, links = rows["component"].to_numpy().copy(), []
+    for lefts, rights in _near_pairs(rows, np.zeros(len(rows)), rows[side].to_numpy(), index):
+        apart = group[lefts] != group[rights]
+        for left, right in zip(lefts[apart].tolist(), rights[apart].tolist()):
+            if group[left] != group[right] and is_linked(left, right):
+                links.append((group[left], group[right]))
+                group[group == group[right]] = group[left]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["left", "right"])
+
+
+def _near_pairs(
+    rows: pa.Table, tile: np.ndarray, side: np.ndarray, index: MultiIndex
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some at a time, the places of rows within the radius that differ in side and component.
+
+    Rows are sorted by tile and side, and only those of one tile are compared.
+    """
 
     def run_ends(*keys: np.ndarray) -> np.ndarray:
         bounds = np.r_[np.flatnonzero(batches.run_starts(*keys)), len(rows)]
         return bounds[1:][batches.owners(bounds)]
 
+    signatures = index.unpack(rows["signature"].combine_chunks())
+    component = rows["component"].to_numpy()
     first_partner = run_ends(tile, side)
     partners = run_ends(tile) - first_partner
-    found = []
     for start, stop in batches.slice_bounds(partners, PAIRS_AT_ONCE):
         offsets = batches.offsets_of(partners[start:stop])
         owner = batches.owners(offsets)
         left = start + owner
         right = first_partner[left] + np.arange(len(owner)) - offsets[owner]
-        differs = signatures[left] != signatures[right]
-        distance = np.bitwise_count(np.packbits(differs, axis=1)).sum(1)
-        near = np.flatnonzero((distance <= index.radius) & (component[left] != component[right]))
-        first_shared = differs[near][:, probes].any(2).argmin(1)
-        near = near[first_shared == key[left[near]] % len(probes)]
-        found.append(np.sort([ids[left[near]], ids[right[near]]], axis=0))
-    return pa.table(list(np.hstack(found)), ["left", "right"])
+        differs = np.packbits(signatures[left] != signatures[right], axis=1)
+        is_near = np.bitwise_count(differs).sum(1) <= index.radius
+        is_near &= component[left] != component[right]
+        yield left[is_near], right[is_near]

@@ -7,6 +7,7 @@ pair at exactly 0.75 lies beyond it about once in 50,000 times, one at 0.8 once
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -17,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trinket.llm import batches
-from trinket.llm.columns import text_of, unused_name
+from trinket.llm.columns import text_of
 from trinket.llm.components import connected_components
-from trinket.llm.hamming import SYMBOL, MultiIndex, both_sides, linked_groups
+from trinket.llm.hamming import SYMBOL, MultiIndex, linked_groups
 from trinket.scaling.joins import SmallTable, flag_members
 from trinket.storage.scratch import materialize
 
@@ -63,11 +64,15 @@ def near_duplicate_groups(
     )
     marked = SmallTable(repeated_sets).add_to(linkable, ["fingerprint"])
     copies = marked.where("id != first").select("id", "first")
-    firsts = marked.where("id = first").select("id", "signature").distinct()
-    singles = marked.where("first is null").select("id", "signature")
-    signatures = materialize(singles.union(firsts), "signatures")
+    firsts = marked.where("id = first").select("id", "signature", "n_shingles").distinct()
+    singles = marked.where("first is null").select(firsts.columns)
+    signatures = materialize(singles.union(firsts).toDF("id", "signature", "weight"), "signatures")
 
-    near = linked_groups(signatures, similarity.index, lambda ids: _checker(texts, ids, similarity))
+    def texts_of(ids: DataFrame) -> DataFrame:
+        needed = flag_members(texts, ids, "id", "is_needed").where("is_needed")
+        return needed.select("id", F.col("text").alias("content"))
+
+    near = linked_groups(signatures, similarity.index, texts_of, partial(_tester, similarity))
     groups = connected_components(near.union(copies)).withColumnRenamed("node", "id")
     component = F.coalesce("component", "id")
     return sketches.join(groups, "id", "left").select(
@@ -85,20 +90,19 @@ def drop_near_duplicates(
 
     Of several rows with that id, the one whose text comes first stays. Rows without an id all stay.
     """
-    name, fate = unused_name(docs, "_id"), unused_name(docs, "_is_kept")
     groups = near_duplicate_groups(docs.select(key, text).toDF("doc_id", "text"), similarity)
     exceptions = SmallTable(
         groups.dropna(subset="doc_id")
         .groupBy("doc_id", "kept")
         .count()
         .where("not kept or count > 1")
-        .select(F.col("doc_id").alias(name), F.col("kept").alias(fate))
+        .drop("count")
     )
-    marked = exceptions.add_to(docs.select(F.col(key).alias(name), F.struct("*").alias("row")), [name])
-    kept = marked.where(F.isnull(fate)).select("row")
-    if not exceptions.rows.where(F.col(fate)).isEmpty():
+    marked = exceptions.add_to(docs.select(key, F.struct("*")).toDF("doc_id", "row"), ["doc_id"])
+    kept = marked.where(F.isnull("kept")).select("row")
+    if not exceptions.rows.where("kept").isEmpty():
         first = F.min_by("row", text_of(F.col("row")[text])).alias("row")
-        kept = kept.union(marked.where(F.col(fate)).groupBy(name).agg(first).select("row"))
+        kept = kept.union(marked.where("kept").groupBy("doc_id").agg(first).select("row"))
     return kept.select("row.*")
 
 
@@ -155,28 +159,12 @@ def _sketcher(similarity: Similarity):
     return sketch
 
 
-def _checker(
-    texts: DataFrame, ids: DataFrame, similarity: Similarity
-) -> Callable[[DataFrame], DataFrame]:
-    """A filter for the pairs whose full sets are similar enough. It stores the texts it needs."""
-    needed = flag_members(texts, ids, "id", "is_needed").where("is_needed").drop("is_needed")
-    needed = materialize(needed, "texts")
+def _tester(similarity: Similarity, texts: pa.Array) -> Callable[[int, int], bool]:
+    sets = shingle_sets(texts, similarity.shingle_words)
 
-    def is_linked(left: np.ndarray, right: np.ndarray) -> bool:
-        shared = len(np.intersect1d(left, right, assume_unique=True))
-        union = len(left) + len(right) - shared
+    def is_linked(left: int, right: int) -> bool:
+        shared = len(np.intersect1d(sets[left], sets[right], assume_unique=True))
+        union = len(sets[left]) + len(sets[right]) - shared
         return shared > 0 and 100 * shared >= similarity.min_percent * union
 
-    def check(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            sizes = pc.add(*(pc.binary_length(batch[name]) for name in ("left_text", "right_text")))
-            for start, stop in batches.slice_bounds(sizes.to_numpy(), 8 * batches.SLICE_BYTES):
-                pairs = batch[start:stop]
-                both = pa.concat_arrays([pairs["left_text"], pairs["right_text"]])
-                both = both.dictionary_encode()
-                sets = shingle_sets(both.dictionary, similarity.shingle_words)
-                places = both.indices.to_numpy().reshape(2, -1).T.tolist()
-                verdicts = [is_linked(sets[left], sets[right]) for left, right in places]
-                yield pairs.select(["left", "right"]).filter(verdicts)
-
-    return lambda pairs: both_sides(pairs, needed, "text").mapInArrow(check, pairs.schema)
+    return is_linked
