@@ -45,7 +45,7 @@ def test_nulls_ties_repeats_marks_in_messages_and_clashing_columns(spark):
         *[(2, 0, "system", "alone")],
         *[(3, 0, f"x\n{TURN_START}", "hello"), (3, 1, "al", TURN_END)],
     ]
-    rotated = rotate_perspectives(with_clashing_columns(turns(spark, rows), "part", "hash", "count"))
+    rotated = rotate_perspectives(with_clashing_columns(turns(spark, rows), "part", "id", "count"))
     examples = dicts(rotated)
     assert {(e["conv_id"], e["perspective"]): learned(e) for e in examples} == {
         (1, "al"): ["z", "a", "a", "b"],

@@ -61,7 +61,8 @@ def test_cross_entropies_equal_the_textbook_formula(spark, like_a_cluster):
     counts = count_grams(documents(spark, texts, langs=("aa", "bb")).select("lang", "text"), 4)
     probes = {"KARI,  12 mo!": "kari mo ", "k": "k", " tonжx": "tonжx"}
     found, lengths = estimate_models(counts, 4, 10**6).cross_entropies(pa.array([*probes, ""]))
-    expected = [[textbook_cross_entropy(texts[at::2], p, 4) for at in (0, 1)] for p in probes.values()]
+    corpora = texts[::2], texts[1::2]
+    expected = [[textbook_cross_entropy(own, p, 4) for own in corpora] for p in probes.values()]
     assert found[:-1] == pytest.approx(np.array(expected), rel=1e-5)
     assert lengths.tolist() == [8, 1, 5, 0]
 
@@ -72,7 +73,8 @@ def test_a_pruned_model_keeps_its_bound_and_is_still_a_distribution(spark):
     assert 30 < len(models.shares[0]) <= 61
 
     letters = sorted(set("".join(SYLLABLES["bb"]) + " "))
-    entropies, lengths = models.cross_entropies(pa.array(["ka", "kaж", *("ka" + x for x in letters)]))
+    texts = pa.array(["ka" + ending for ending in ("", "ж", *letters)])
+    entropies, lengths = models.cross_entropies(texts)
     context, novel, *known = 2 ** -(entropies[:, 0] * lengths)
     assert (sum(known) + novel * (ALPHABET_SIZE - len(letters))) / context == pytest.approx(1, 1e-4)
 

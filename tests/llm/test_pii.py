@@ -50,13 +50,14 @@ def base_spans(text):
     def digits(value):
         return [int(digit) for digit in re.sub("[^0-9]", "", value)]
 
-    def luhn(values):
-        return sum(sum(divmod(d * (1 + at % 2), 10)) for at, d in enumerate(values[::-1])) % 10 == 0
+    def is_card(value):
+        worths = [sum(divmod(d * (1 + at % 2), 10)) for at, d in enumerate(digits(value)[::-1])]
+        return 14 <= len(worths) <= 19 and sum(worths) % 10 == 0
 
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda v: max(map(int, v.split("."))) <= 255),
-        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and luhn(digits(v))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", is_card),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 10 <= len(digits(v)) <= 15),
     }
     found = [

@@ -39,7 +39,9 @@ def sha256(content):
     return hashlib.sha256(content).hexdigest()
 
 
-@pytest.mark.parametrize("name", ["nearest_embeddings", "url_verdicts", "near_duplicate_components"])
+@pytest.mark.parametrize(
+    "name", ["nearest_embeddings", "url_verdicts", "near_duplicate_components"]
+)
 def test_query_agrees_with_its_sql(spark, sample_dir, name):
     with duckdb.connect() as database:
         for table in ("documents", "embeddings", "pages"):

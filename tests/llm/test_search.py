@@ -1,4 +1,5 @@
 import math
+from operator import mul
 
 import numpy as np
 import pytest
@@ -19,7 +20,7 @@ def table(spark, rows):
 def brute_force(queries, data, k):
     hits = []
     for key, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, v)), other) for other, v in data if other != key]
+        scores = [(-sum(map(mul, query, v)), other) for other, v in data if other != key]
         ranked = enumerate(sorted(scores)[:k], 1)
         hits += [(key, rank, other, min(-score, 2**63 - 1)) for rank, (score, other) in ranked]
     return hits
@@ -41,7 +42,7 @@ def test_clustered_data_is_mostly_left_where_it_is(spark, monkeypatch):
     centres = 1000 * np.vstack([np.eye(4, dtype=int), -np.eye(4, dtype=int)])
     data = list(enumerate((centres[np.arange(400) % 8] + draws.integers(-9, 9, (400, 4))).tolist()))
     routes, plan = [], search._plan_routes
-    monkeypatch.setattr(search, "_plan_routes", lambda *given: routes.extend(plan(*given)) or routes)
+    monkeypatch.setattr(search, "_plan_routes", lambda *args: routes.extend(plan(*args)) or routes)
 
     found = top_inner_products(table(spark, data[::5]), table(spark, data), 4, SMALL_TASKS)
     assert_same_rows(found, brute_force(data[::5], data, 4))
@@ -65,4 +66,5 @@ def test_nothing_to_find(spark, queries, data):
 def test_quantizing_floors_and_rejects_unsound_vectors(spark):
     vectors = [[0.5, -0.01, 0.0], [math.nan], [1.0, math.inf], [1.0, None], None]
     rows = few_rows(spark, [(vector,) for vector in vectors], "v array<float>")
-    assert [row[0] for row in rows.select(quantize("v", 64)).collect()] == [[32, -1, 0]] + [None] * 4
+    quantized = [row[0] for row in rows.select(quantize("v", 64)).collect()]
+    assert quantized == [[32, -1, 0], None, None, None, None]

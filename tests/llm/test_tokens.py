@@ -50,7 +50,8 @@ def test_every_assigned_plane_splits_like_the_library(library):
 
 def test_pieces_of_any_length(library):
     unbroken = prose(1, 20_000).replace(" ", "")
-    assert_encodes_like(library, ["a" * 50_001, unbroken, " " * 9_999 + "x", "=-" * 9_000, "0" * 777])
+    runs = ["a" * 50_001, " " * 9_999 + "x", "=-" * 9_000, "0" * 777]
+    assert_encodes_like(library, [unbroken, *runs])
 
 
 def test_a_token_that_merging_never_reaches_is_not_used(library):
@@ -80,7 +81,8 @@ def test_tables_round_trip(spark, library, like_a_cluster):
 def test_decoding_ids_that_no_text_gives(spark, library, path):
     lists = [[], [127], [64, 99_999, 50_256], [172, 253, 64]]
     rows = few_rows(spark, [(ids,) for ids in [*lists, None, [None, -1]]], "token_ids array<int>")
-    texts = [row.text for row in decode_tokens(rows, BytePairCodec(spark, f"file://{path}")).collect()]
+    codec = BytePairCodec(spark, f"file://{path}")
+    texts = [row.text for row in decode_tokens(rows, codec).collect()]
     assert texts == [library.decode(ids, skip_special_tokens=False) for ids in lists] + ["", ""]
 
 

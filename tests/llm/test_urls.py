@@ -59,7 +59,7 @@ def test_many_nested_rules_equal_brute_force(spark, beyond_the_limits):
 
 
 def test_odd_rules_and_clashing_columns(spark):
-    rules = [("A.com", None, "allow"), (None, "/", "allow"), ("b.com", "/", None), ("", "", "allow")]
+    rules = [("A.com", None, "allow"), (None, "/", "allow"), ("com", "/", None), ("", "", "allow")]
     urls = pages(spark, ["x://a.com", "x://b.com/", None])
     urls = with_clashing_columns(urls, "host", "verdict", "row", "page", "address")
     allowed = drop_blocked(urls, few_rows(spark, rules, RULE_SCHEMA), default=BLOCK)

@@ -137,10 +137,11 @@ def estimate_models(counts: DataFrame, order: int, max_values: int) -> Character
         F.sum("count").alias("frequency")
     )
     context = Window.partitionBy("lang", F.left("gram", length - 1))
+    count = F.when(length == order, F.col("frequency")).otherwise(F.col("continued"))
     grams = materialize(
         extended.groupBy("lang", "length", F.right("longer", length).alias("gram"))
         .agg(F.sum("frequency").alias("frequency"), F.count("*").alias("continued"))
-        .withColumn("count", F.when(length == order, F.col("frequency")).otherwise(F.col("continued")))
+        .withColumn("count", count)
         .withColumn("total", F.sum("count").over(context))
         .withColumn("grade", F.floor(F.log2("frequency") * _GRADES_PER_DOUBLING)),
         "grams",

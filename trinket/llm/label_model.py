@@ -36,7 +36,9 @@ class SpanClassifier:
         return _sigmoid(BASE_LOG_ODDS + traits @ self.trait_weights + votes @ self.vote_weights)
 
 
-def fit_span_classifier(traits: np.ndarray, votes: np.ndarray, counts: np.ndarray) -> SpanClassifier:
+def fit_span_classifier(
+    traits: np.ndarray, votes: np.ndarray, counts: np.ndarray
+) -> SpanClassifier:
     """Fit to rows of 0/1 traits and votes of -1, 0 or 1, each seen ``counts`` times.
 
     A labeler that never votes keeps its initial reliability, and a trait never seen has no weight.

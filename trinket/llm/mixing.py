@@ -4,7 +4,7 @@ Each source's documents are shuffled, afresh for every epoch, and laid end to en
 is reached. That stream is cut into blocks with equal numbers of tokens, which here are words. Slot
 i of the schedule has the golden-ratio point i * stride mod n, for n blocks in all. The point falls
 into one source's part of the cumulative block counts, and the slot's rank among that source's slots
-picks one of its shuffled blocks. As the points are a permutation, every block gets exactly one slot.
+picks one of its shuffled blocks. As the points are a permutation, every block gets one slot.
 
 Only sizes are shuffled for planning. No source is ranked in one task, and no table is collected.
 """
@@ -38,7 +38,7 @@ class MixSettings:
 
 
 class Mix:
-    """The mix of ``docs`` (``doc_id``, ``source``, ``text``) by ``weights`` (``source``, ``weight``).
+    """The mix of ``docs`` (doc_id, source, text) by ``weights`` (source, weight).
 
     The sources share the budget by weight. A target stops at ``max_epochs`` times its source's size
     and the others share the excess; if all have stopped, the mix is smaller than the budget. Each
@@ -59,7 +59,7 @@ class Mix:
 
     @cached_property
     def pieces(self) -> DataFrame:
-        """What fills each ``slot``: at ``offset``, ``words`` of a document from ``first_word`` on."""
+        """What fills a ``slot`` at each ``offset``: ``words`` of a text from ``first_word`` on."""
         pieces = self._cut_into_blocks().join(self.schedule(), ["stream", "block"])
         return pieces.select(
             "slot", "offset", "source", "document", "document.doc_id", "first_word", "words"
@@ -89,7 +89,7 @@ class Mix:
         return ranked.select("slot", "source", "stream", block.alias("block"))
 
     def usage(self) -> DataFrame:
-        """Per document its ``size``, ``source_size``, the source's ``target``, and words ``taken``."""
+        """Per document its ``size``, ``source_size`` and ``target``, and the words ``taken``."""
         taken = self.pieces.groupBy("document").agg(F.sum("words").alias("taken"))
         documents = self._sources.add_to(self._sizes.drop("source"), ["stream"])
         return documents.join(taken, "document", "left").select(
@@ -182,7 +182,8 @@ def _document_key() -> Column:
 
 def _source_key() -> Column:
     """A key that is never null and tells a null source from an empty one."""
-    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("stream")
+    marked = F.concat(F.lit("="), F.col("source").cast("string"))
+    return F.coalesce(marked, F.lit("")).alias("stream")
 
 
 def _product_modulo(value: Column, factor: int, modulus: Column) -> Column:
@@ -215,9 +216,8 @@ def _fill_level(sources: DataFrame, ceiling: Column, budget: float) -> float:
     level, stopped = 0.0, -1
     while True:
         stops = ceiling <= F.col("weight") * level
-        count, words, spent, open_weight = sources.agg(
-            F.count_if(stops), F.sum("source_size"), sum_if(stops, ceiling), sum_if(~stops, "weight")
-        ).first()
+        sums = F.sum("source_size"), sum_if(stops, ceiling), sum_if(~stops, "weight")
+        count, words, spent, open_weight = sources.agg(F.count_if(stops), *sums).first()
         if not open_weight:
             return math.inf
         if count <= stopped:

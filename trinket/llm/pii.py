@@ -108,7 +108,7 @@ def _candidates(text: Column) -> Column:
         ends = F.transform(matches, lambda match: F.when(is_base(match), match["end"]).otherwise(0))
         return let(
             running(ends, F.greatest),
-            lambda reach: F.filter(matches, lambda own, at: is_base(own) | (own["end"] > reach[at])),
+            lambda reach: F.filter(matches, lambda m, at: is_base(m) | (m["end"] > reach[at])),
         )
 
     def describe(match: Column) -> Column:

@@ -139,7 +139,8 @@ WITH vectors AS (
     SELECT q.vec_id AS query_id, d.vec_id, list_inner_product(q.v, d.v)::BIGINT AS score
     FROM vectors q JOIN vectors d ON q.vec_id <> d.vec_id WHERE q.vec_id % {QUERY_SPACING} = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scores QUALIFY rank <= {NEIGHBOURS}
 """
