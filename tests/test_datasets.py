@@ -182,8 +182,9 @@ def test_export_processed_folder(spark, data_dir):
     types = {row["article_type"] for row in plain.table(data_dir, "accessory_types")}
     expected = []
     for header, *lines in usable:
-        for values in (dict(zip(header, map(plain.value, v))) for v in lines if len(v) <= len(header)):
-            if values.get("id") and values.get("articleType") in types:
+        for line in lines:
+            values = dict(zip(header, map(plain.value, line)))
+            if len(line) <= len(header) and values.get("id") and values.get("articleType") in types:
                 photo = files.get(f"images/{values['id']}.jpg")
                 digest = photo and hashlib.sha256(photo["file_bytes"]).hexdigest()
                 fields = [values.get(name) for name in names]
@@ -209,7 +210,8 @@ def test_a_category_keeps_its_name_however_long(spark, output):
     files = [(f"images/{product}.jpg", None, 1, b"x") for product, _ in rows]
     catalogue = few_rows(spark, rows, "product_id string, article_type string")
     preprocess.organize(catalogue, few_rows(spark, files, FILE_SCHEMA), output)
-    stored = ProcessedDataset.open(output).images().selectExpr("category_dir", "folder = category_dir")
+    photos = ProcessedDataset.open(output).images()
+    stored = photos.selectExpr("category_dir", "folder = category_dir")
     assert_same_rows(stored, zip(kinds, [True, True, False, True, False, False]))
 
 

@@ -1,6 +1,7 @@
 """Extracting vectors, keeping them in stores, and training and validating on what is stored."""
 
 import hashlib
+import re
 
 import numpy as np
 import pytest
@@ -75,7 +76,7 @@ def test_the_backbone_runs_only_on_readable_photos_that_are_new_or_changed(spark
     assert set(refresh(**delivery).values()) == {"unchanged", "failed"}
     assert (output / "means").names() == versions and seen.value == 6
     sources = {"a": old, "b": new, "c": old, "d": new, "gone": old}
-    digests = [(product, hashlib.sha256(content).hexdigest()) for product, content in sources.items()]
+    digests = [(key, hashlib.sha256(content).hexdigest()) for key, content in sources.items()]
     assert_same_rows(store.read().drop("features"), digests)
 
 
@@ -83,15 +84,13 @@ def test_the_backbone_runs_only_on_readable_photos_that_are_new_or_changed(spark
 def test_refresh_photo_features(spark, request, beyond_the_limits, tables):
     data_dir, pixels = request.getfixturevalue(f"{tables}_dir"), odd_tables.photo_pixels()
 
-    def delivery(table, folders, depth):
-        found = {}
-        for path, content in sorted(plain.pick(plain.table(data_dir, table), "file_path", "file_bytes")):
-            pieces = path.removesuffix(".jpg").split("/")
-            if path.endswith(".jpg") and pieces[0] in folders and len(pieces) == depth and all(pieces):
-                found.setdefault(pieces[-1], content)
-        return found
+    def delivery(table, folder):
+        files = sorted(plain.pick(plain.table(data_dir, table), "file_path", "file_bytes"))
+        matches = [(re.fullmatch(rf"{folder}/([^/]+)\.jpg", path), data) for path, data in files]
+        return {match[1]: data for match, data in reversed(matches) if match}
 
-    first, second = delivery("processed_files", ("train", "val"), 3), delivery("image_files", ["images"], 2)
+    first = delivery("processed_files", "(?:train|val)/[^/]+")
+    second = delivery("image_files", "images")
     expected = []
     for product in first | second:
         kept, photo = first.get(product), second.get(product)

@@ -248,7 +248,7 @@ def test_no_photos_give_no_rows(spark, empty_dir, query):
 
 
 @pytest.mark.parametrize("progressive", [False, True])
-def test_a_jpeg_that_lacks_part_of_its_picture_is_unreadable_despite_an_end_mark(spark, progressive):
+def test_a_partial_jpeg_is_unreadable_despite_an_end_mark(spark, progressive):
     jpeg = pictures.jpeg(spark, pictures.png(pictures.noise(64, 64)), progressive)
     # The damage is made up for the test.
     damaged, whole = decode(spark, jpeg[: len(jpeg) // 4] + b"\xff\xd9", jpeg)
@@ -268,4 +268,5 @@ def test_a_picture_of_any_size_is_readable_unless_its_header_only_claims_that_si
         (False, *[None] * 6),
     ]
     expected = pictures.grid_vector(pictures.tensor(quarters(1024).repeat(3, 2), RESNET_INPUT))
-    np.testing.assert_allclose(encode_photos(files, GRID).first().features, expected, atol=TOLERANCE)
+    vector = encode_photos(files, GRID).first().features
+    np.testing.assert_allclose(vector, expected, atol=TOLERANCE)

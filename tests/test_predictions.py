@@ -94,7 +94,7 @@ def test_validate_checkpoints(spark, data_dir):
 def test_many_checkpoints_are_loaded_a_few_runs_at_a_time(spark, tmp_path, monkeypatch):
     tables = dict(odd_tables.odd_rows())
     tables["checkpoints"] = [
-        (key + 1000 * n, run + 1000 * n, *rest, [value + n * (at % 3) for at, value in enumerate(bias)])
+        (key + 1000 * n, run + 1000 * n, *rest, [b + n * (at % 3) for at, b in enumerate(bias)])
         for n in range(10)
         for key, run, *rest, bias in tables["checkpoints"]
     ]

@@ -81,7 +81,7 @@ def test_a_half_committed_table_gets_just_its_missing_rows(spark, output):
 
 
 def test_half_written_csv_metadata_gets_just_its_missing_rows(spark, output):
-    rows = spark.range(20).selectExpr("nullif(string(id % 4), '0') AS name", "'train' AS split_name")
+    rows = spark.range(20).selectExpr("nullif(string(id % 4), '0') AS n", "'train' AS split_name")
     with VersionedFolder(output).publish() as version:
         write_split_csv(rows.limit(7), version)
         Path(version.path, "train_metadata.csv", "_SUCCESS").unlink()

@@ -298,7 +298,8 @@ def test_a_logged_run_can_be_analysed_like_any_other_even_after_a_stop(data, out
             ("val", result.val_rows, result.val_acc),
         )
     ]
-    assert_same_rows(metrics.pass_metrics(logs.outputs()).drop("batches", "row_loss"), expected, 1e-5)
+    recomputed = metrics.pass_metrics(logs.outputs()).drop("batches", "row_loss")
+    assert_same_rows(recomputed, expected, tolerance=1e-5)
     status = run_status(logs.epochs()).first()
     assert status[:4] == (best.run_id, 5, 2, 2) and status.best_val_acc == best.val_acc
 
@@ -324,6 +325,6 @@ def test_log_training_run(spark, learnable_dir):
 
 
 def test_training_from_an_exported_folder_learns(spark, learnable_dir):
-    last = training.train_from_exported_folder(spark, learnable_dir).orderBy(F.desc("epoch")).first()
+    last = max(training.train_from_exported_folder(spark, learnable_dir).collect())
     assert (last.train_rows, last.val_rows) == (131, 33)
     assert last.val_acc >= 80

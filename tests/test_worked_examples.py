@@ -20,10 +20,11 @@ def check(spark, tmp_path_factory):
     outputs += [(2, [0.0, 0.0]), (0, [inf, 0.0])]
     logits = [(1, 2, "val", n, f"p{n}", *output, at(0)) for n, output in enumerate(outputs)]
     earlier_pass = (1, 1, "val", 0, "p0", 0, [0.0, 1000.0], at(0))
-    accuracies = [(1, 0, 95.0), (1, 2, 50.0), (2, 0, 70.0), (2, 1, 80.0), (2, 2, 80.0), (2, 3, 75.0)]
+    accuracies = [(1, 0, 95.0), (1, 2, 50.0)]
+    accuracies += [(2, n, value) for n, value in enumerate([70.0, 80.0, 80.0, 75.0])]
     epochs = [(1, phase, n, 1.0, n / 10, 0.0, value, at(5)) for phase, n, value in accuracies]
-    stalling = [(2, 2, n, 1.0, 1.0, 0.0, float(v), at(5)) for n, v in enumerate([10, 9, 9, 9, 9, 11])]
-    products = [("007", "2012"), ("7.0", "NA"), ("a", "soon"), ("a", None), ("b", None), ("NA", "1")]
+    stalling = [(2, 2, n, 1.0, 1.0, 0.0, v, at(5)) for n, v in enumerate([10, 9, 9, 9, 9, 11])]
+    products = zip(["007", "7.0", "a", "a", "b", "NA"], ["2012", "NA", "soon", None, None, "1"])
     assigned = [(1, "train", "007"), (2, "val", "007"), (3, "train", "a"), (4, "train", "b")]
     assigned += [(100 - 2 * n, "val", "gone") for n in range(33)]
     tables = {
@@ -86,7 +87,7 @@ def test_only_a_strictly_better_tuning_epoch_is_a_new_best(check):
 
 
 def test_best_epoch(check):
-    expected = [(1, 80.0, 1, 0.1, 6, 75.0), (2, 11.0, 5, 1.0, 6, 11.0), (3, 0.0, None, None, 1, 0.0)]
+    expected = [(1, 80, 1, 0.1, 6, 75), (2, 11, 5, 1.0, 6, 11), (3, 0, None, None, 1, 0)]
     columns = "run_id best_val_acc best_phase_epoch best_val_loss epochs_logged final_val_acc"
     check(history.best_epoch, columns, expected)
 
@@ -103,12 +104,14 @@ def test_the_rate_is_halved_at_the_third_epoch_without_gain(check):
 
 def test_batches_follow_the_row_numbers_across_their_gaps(check):
     expected = [(96, 0, 31, 32, 2), (98, 1, 0, 2, 2), (100, 1, 1, 2, 2)]
-    check(splits.batch_assign, "row_no batch_no slot batch_rows batch_count", expected, "row_no > 94")
+    columns = "row_no batch_no slot batch_rows batch_count"
+    check(splits.batch_assign, columns, expected, "row_no > 94")
 
 
 def test_typed_catalog_keeps_ids_as_text(check):
     years = [("007", 2012), ("7.0", None), ("a", None), ("a", None), ("b", None)]
-    check(catalog.typed_catalog, "product_id model_year base_colour", [(*row, None) for row in years])
+    expected = [(*row, None) for row in years]
+    check(catalog.typed_catalog, "product_id model_year base_colour", expected)
 
 
 def test_split_invariants(check):

@@ -37,7 +37,7 @@ def predict_rows(rows: DataFrame, features: DataFrame, model: Checkpoint) -> Dat
     found = lookup(rows, predictions, ["product_id"]).select(
         *rows.columns,
         F.isnull("_latest").alias("is_fallback"),
-        *(F.coalesce(f"_latest.{name}", F.lit(value)).alias(name) for name, value in of_zeros.items()),
+        *(F.coalesce(f"_latest.{name}", F.lit(of_zeros[name])).alias(name) for name in of_zeros),
     )
     return found.withColumn("is_correct", F.col("predicted") == F.col("article_type"))
 

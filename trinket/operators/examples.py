@@ -69,8 +69,8 @@ class ShardedExamples:
 
     ``split_rows`` has a unique ``row_no``, ``split_name`` and ``article_type``; rows of types
     outside ``classes`` are left out. ``examples`` adds ``product_id`` and sound ``features``. Train
-    rows are numbered in a shuffled order and validation rows by ``row_no``, and every so many form a
-    shard. So results are the same on any cluster, and a lost shard is rebuilt exactly as it was.
+    rows are numbered in a shuffled order and validation rows by ``row_no``, and every so many form
+    a shard. So results are the same on any cluster, and a lost shard is rebuilt exactly as it was.
     """
 
     def __init__(
@@ -173,15 +173,15 @@ def _packer(classes: tuple[str, ...], width: int) -> Callable:
 def _runner(
     work: Callable[[Shard], Outcome], width: int, rows_per_shard: int, shows: bool
 ) -> Callable:
-    """A task's function. It gives a row of its sum, and if it ``shows`` one of each shard's rows."""
+    """A task's function. It gives a row with its sum, and if it ``shows``, one per shard."""
     schema = to_arrow_schema(StructType.fromDDL(_RESULT))
 
     def row(**cells) -> pa.RecordBatch:
         return pa.record_batch([cells.get(name, [None]) for name in schema.names], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for split, number, inputs, labels, products in (r for b in batches for r in zip(*b.columns)):
+        total, blocks = None, (cells for batch in batches for cells in zip(*batch.columns))
+        for split, number, inputs, labels, products in blocks:
             inputs = np.frombuffer(inputs.as_py(), np.float32).reshape(-1, width)
             labels = np.frombuffer(labels.as_py(), np.int32)
             outcome = work(Shard(number.as_py(), split.as_py() == TRAIN, inputs, labels))

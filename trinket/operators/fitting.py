@@ -80,7 +80,8 @@ def validate(
     record: Recorder | None = None,
 ) -> Score:
     """Score the validation rows, in double precision and without dropout."""
-    return Score.of(examples.total(lambda shard: _score_shard(shard, head, batch_size), VAL, record))
+    totals = examples.total(lambda shard: _score_shard(shard, head, batch_size), VAL, record)
+    return Score.of(totals)
 
 
 def full_gradient(examples: ShardedExamples, head: Head) -> tuple[np.ndarray, Score, Score]:

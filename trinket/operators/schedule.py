@@ -1,8 +1,9 @@
 """Replaying the learning-rate schedule of many runs from their validation accuracies.
 
 The schedule is a state machine over a run's epochs, which no window function expresses. Runs are
-cut into blocks of epochs, and each block is folded in the JVM. A block needs the state at its start;
-only for the rare runs with several blocks, a Python pass over a digest of each block provides that.
+cut into blocks of epochs, and each block is folded in the JVM. A block needs the state at its
+start; only for the rare runs with several blocks, a Python pass over a digest of each block
+provides that.
 """
 
 from collections.abc import Iterator

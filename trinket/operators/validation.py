@@ -51,11 +51,9 @@ def validate_all(
     summarize = partial(_sum_losses, batch_size=batch_size)
     sums = _in_passes(checkpoints, rows, features, summarize, _LOSSES)
     candidates = sums.select("checkpoint_id", F.inline("last_rows"))
-    last_losses = (
-        top_per_group(candidates, ["checkpoint_id"], [F.desc("row_no")], batch_size, "from_end")
-        .groupBy("checkpoint_id")
-        .agg(F.sort_array(F.collect_list(F.struct("from_end", "loss")))["loss"].alias("last_losses"))
-    )
+    last = top_per_group(candidates, ["checkpoint_id"], [F.desc("row_no")], batch_size, "from_end")
+    backwards = F.sort_array(F.collect_list(F.struct("from_end", "loss")))
+    last_losses = last.groupBy("checkpoint_id").agg(backwards["loss"].alias("last_losses"))
     totals = _totals(sums, checkpoints, "checkpoint_id", [*_COUNTS, "correct_rows", "loss"])
 
     batches = F.ceil(F.col("scored_rows") / batch_size)
@@ -119,7 +117,9 @@ def _one_pass(
     return inputs.mapInArrow(run, schema)
 
 
-def _sum_losses(models: list[Checkpoint], batch: pa.RecordBatch, batch_size: int) -> Iterator[tuple]:
+def _sum_losses(
+    models: list[Checkpoint], batch: pa.RecordBatch, batch_size: int
+) -> Iterator[tuple]:
     batch = batch.sort_by("row_no")
     for model in models:
         labels = pc.index_in(batch["article_type"], pa.array(model.head.categories))

@@ -72,7 +72,9 @@ class FeatureStore:
         The vector of a stand-in photo counts as failed. Rejections are logged by their reason.
         """
         width = width_of_backbone(self._widths)
-        verdict = shape_verdict(F.coalesce("width", width) if "width" in delivery.columns else width)
+        if "width" in delivery.columns:
+            width = F.coalesce("width", width)
+        verdict = shape_verdict(width)
         if "is_fallback" in delivery.columns:
             verdict = F.when(F.col("is_fallback"), "unreadable_photo").otherwise(verdict)
         self._table.upsert_newer(latest_vectors(delivery.where(verdict == "sound")), "extracted_at")
@@ -109,8 +111,9 @@ class PhotoFeatureStore:
 
         failed = F.col("is_fallback")
         report(encoded.where(failed).select("product_id", "file_path"), "Unreadable photos")
-        if not encoded.where(~failed).isEmpty():
-            self._table.upsert(encoded.where(~failed).select("product_id", "features", "image_sha256"))
+        fresh = encoded.where(~failed).select("product_id", "features", "image_sha256")
+        if not fresh.isEmpty():
+            self._table.upsert(fresh)
         outcome = F.when(failed, "failed").when(F.isnull("stored_sha256"), "added")
         return encoded.select("product_id", outcome.otherwise("replaced").alias("outcome")).union(
             compared.where(is_unchanged).select("product_id", F.lit("unchanged"))

@@ -21,7 +21,7 @@ def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_photo_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a store from the processed photos, refresh it from the raw ones, and tell what changed."""
+    """Fill a store from the processed photos, refresh it from the raw ones, and list outcomes."""
     processed, raw = read_tables(spark, data_dir, "processed_files", "image_files")
     store = PhotoFeatureStore(scratch_folder(spark, "features"), GRID)
     earlier = store.refresh(processed_photos(spread(processed))).select("product_id")

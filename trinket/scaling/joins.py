@@ -63,7 +63,7 @@ class SmallTable:
         return lookup(rows, self.rows, keys)
 
     def match(self, rows: DataFrame, key: str) -> DataFrame:
-        """An inner join for wide ``rows``, one per key: they are not sorted, nor moved if this fits.
+        """An inner join for wide ``rows``, one per key: never sorted, nor moved if this fits.
 
         Otherwise those that may match move once, to as many tasks as keep each hash table small.
         """

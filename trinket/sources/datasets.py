@@ -105,7 +105,7 @@ class ProcessedDataset:
 
 
 class PlainDataset:
-    """A folder of ``<split>_metadata.csv`` and ``<split>/<category>/<id>.jpg``, whoever wrote it."""
+    """A folder of ``<split>_metadata.csv`` and ``<split>/<category>/<id>.jpg``, from any tool."""
 
     def __init__(self, folder: Location):
         self._folder = folder

@@ -22,7 +22,7 @@ class RunLogs:
         self._folder = folder
 
     def add_outputs(self, run_id: int, epoch: int, split_name: str, outputs: DataFrame) -> None:
-        """Log a pass, given each row's ``sample_no``, ``product_id``, ``label_idx`` and ``logits``."""
+        """Log a pass from its ``sample_no``, ``product_id``, ``label_idx`` and ``logits``."""
         rows = outputs.select(
             F.lit(run_id).cast("bigint").alias("run_id"),
             F.lit(epoch).alias("epoch"),

@@ -40,8 +40,8 @@ def write_split_csv(rows: DataFrame, folder: Location, header: Sequence[str] | N
     ``header`` renames the other columns in their order, to any distinct texts.
     """
     for split_name in SPLITS:
-        records = rows.where(F.col("split_name") == split_name).drop("split_name")
-        _write_csv(_with_nulls(records), metadata_path(folder, split_name), header or records.columns)
+        records = _with_nulls(rows.where(F.col("split_name") == split_name).drop("split_name"))
+        _write_csv(records, metadata_path(folder, split_name), header or records.columns)
 
 
 def publish_split_csv(rows: DataFrame, output: Location) -> None:

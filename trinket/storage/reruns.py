@@ -66,5 +66,6 @@ def _row_hash(rows: DataFrame) -> Column:
 def _without(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The difference of two bags of rows. Maps cannot be compared, but their entries can."""
     maps = [field.name for field in rows.schema if isinstance(field.dataType, MapType)]
-    rows, stored = (side.withColumns({m: F.map_entries(m) for m in maps}) for side in (rows, stored))
-    return rows.exceptAll(stored).withColumns({name: F.map_from_entries(name) for name in maps})
+    entries = {name: F.map_entries(name) for name in maps}
+    rest = rows.withColumns(entries).exceptAll(stored.withColumns(entries))
+    return rest.withColumns({name: F.map_from_entries(name) for name in maps})
