@@ -1,5 +1,6 @@
 """Operators that turn raw text into training data for language models.
 
 Unless an operator says otherwise, a null text counts as an empty one, other columns pass through,
-and a column that has the name of a result column is replaced by it.
+a column that has the name of a result column is replaced by it, and an empty table gives an empty
+result with the usual columns.
 """

@@ -47,7 +47,7 @@ def rotate_perspectives(
     Turns are in order of their number, null first, then of speaker and text; repeated rows are
     rendered again. A null speaker is ``unknown``, a null text is empty, and rows without an id form
     one conversation. No message can forge a mark, as its ``<|`` becomes ``< |``, and names are
-    quoted as in JSON. Other columns are ignored.
+    quoted as in JSON. Other columns are ignored, and an empty table gives no rows.
     """
     turn = F.struct(
         F.col(order).alias("number"),

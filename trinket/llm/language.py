@@ -80,7 +80,8 @@ def identify_language(
       the cross-entropy above the language's limit, as it is for a language never learned.
 
     A text that is null or has no letter is ``und`` in both, with score 0 and no cross-entropy. So
-    is every text if nothing was learned. Repeated rows stay and get equal results.
+    is every text if nothing was learned. Repeated rows stay and get equal results. Other columns
+    pass through unless a result has their name, and an empty table stays empty.
     """
     languages = F.lit(identifier.models.languages).cast("array<string>")
     limits = F.lit(identifier.limits).cast("array<double>")

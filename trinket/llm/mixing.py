@@ -47,7 +47,7 @@ class Mix:
     Null is a source like any other. A source without a positive weight gives nothing, and repeated
     weights add up. A null or blank text has size 0 and is never taken. Rows equal in all three
     columns are one document. Without rows or words the mix is empty. The result depends on the
-    rows and the seed alone.
+    rows and the seed alone. Other columns, whatever their names, only pass through ``documents``.
     """
 
     def __init__(self, docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()):

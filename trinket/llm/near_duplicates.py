@@ -49,7 +49,7 @@ def near_duplicate_groups(
 
     A null or blank text has an empty set and is linked with nothing. Nor is a row without an id,
     which is kept, with a null component. Rows that share an id are one document, with the links of
-    all its texts. Other columns are ignored.
+    all its texts. Other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col(key).cast("bigint").alias("id"), text_of(text).alias("text"))
     sketches = materialize(texts.mapInArrow(_sketcher(similarity), _SKETCHES), "sketches")

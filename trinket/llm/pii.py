@@ -49,7 +49,8 @@ def find_personal_data(
     labeler votes for it, and the classifier agrees. Without one given, it is learned from ``docs``.
 
     A null or empty text has no spans. Repeated rows stay, and each counts in learning. A text of n
-    characters with k candidates takes time in proportion to n + k log k.
+    characters with k candidates takes time in proportion to n + k log k. Other columns pass
+    through, except one named ``spans``, and an empty table stays empty.
     """
     spans = _spans(text_of(text), classifier or learn_classifier(docs, text))
     return with_fields(docs, F.struct(spans.alias("spans")))

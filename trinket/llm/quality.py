@@ -56,7 +56,8 @@ def judge_quality(
     - ``kept``: not that, and within the limits on the covered share and the longest repeat.
 
     A null or empty text measures zero throughout and fails for its length. Repeated rows get equal
-    results. Texts are measured whole, in memory proportional to n log n for n words.
+    results. Texts are measured whole, in memory proportional to n log n for n words. Other columns
+    pass through unless a result has their name, and an empty table stays empty.
     """
     return with_fields(docs, _judge(rules)(text_of(text)))
 

@@ -60,7 +60,8 @@ def top_inner_products(
     query never finds the row with its own id. Equal scores go to the smaller id, and with fewer
     than ``k`` candidates all are returned. Rows with a null id, vector or component take no part.
     Of rows that share an id, the greatest vector counts. A short vector is padded with zeros.
-    Scores are exact, and one beyond 64 bits is given as the nearest that fits.
+    Scores are exact, and one beyond 64 bits is given as the nearest that fits. An empty frame gives
+    no rows.
     """
     spark = data.sparkSession
     sides = _usable(queries, is_query=True).union(_usable(data, is_query=False))

@@ -62,8 +62,8 @@ def assign_shards(
     ``key`` consists of strings and integers; nulls come first. Each end of a shard is off its ideal
     place by at most ``tolerance`` of a shard's bytes, or by half the bytes of the key that lies
     there. Rows with equal keys share a shard and a task, so end the key with an id. A ``size`` that
-    is null or below 1 counts as 1. With too few rows, some shards are empty. ``rows`` are read
-    twice.
+    is null or below 1 counts as 1. With too few rows or none, shards stay empty. Other columns pass
+    through unless a result has their name. ``rows`` are read twice.
     """
     plan = plan_shards(rows, shards, key, size, tolerance, seed)
     own_key, own_range = unused_name(rows, "_key"), unused_name(rows, "_range")

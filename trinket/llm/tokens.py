@@ -75,7 +75,11 @@ class BytePairCodec:
 
 
 def encode_texts(docs: DataFrame, codec: BytePairCodec, text: str = "text") -> DataFrame:
-    """Add ``token_ids`` and their number, ``n_tokens``. Repeated rows stay and get equal ids."""
+    """Add the ``token_ids`` of each whole text, and their number, ``n_tokens``.
+
+    A null or empty text has none. Repeated rows stay and get equal ids. Other columns pass through
+    unless a result has their name, and an empty table stays empty.
+    """
     encoded = docs.withColumn("token_ids", codec.encode(text))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 

@@ -40,7 +40,8 @@ def judge_urls(
     verdict than allow or block, are ignored. Of those that fit the longest wins, then the one with
     the longer host, then block. ``rule`` is its host and path; without one it is null, and the
     verdict is ``default``. Every row of ``pages`` stays, repeated ones too. Equal addresses are
-    looked up once.
+    looked up once. Other columns pass through unless a result has their name, and either table may
+    be empty.
     """
     address = F.struct(
         _lower(F.regexp_extract(text_of(url), _ADDRESS, 1)).alias("host"),
