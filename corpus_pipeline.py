@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, mask, mix and encode.
 
 Every stage is a function ``(spark, docs, sf_dir) -> DataFrame`` that works on all that the stage
-before it kept. All but the last return the columns of ``documents``. The operators' docstrings say
-what becomes of nulls, repeated rows and the like; an empty table stays empty.
+before it kept. All but the last return the columns of ``documents``. In every stage texts are taken
+whole, further columns pass through whatever their names, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +18,40 @@ from trinket.storage.scratch import materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, too short or too repetitive."""
+    """Drop the documents that are null, too short or too repetitive. Only the text counts."""
     return drop_repetitive(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Repeated rows become one. Rows without an id or without words are nobody's copy, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and count the characters anew. Every row stays."""
+    """Replace personal data by tags, and count the characters anew.
+
+    Every row stays, repeated ones too. A null text stays null, and so does its ``n_chars``.
+    """
     return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents, so that each source comes to its target."""
+    """Leave out or repeat whole documents, so that each source comes to its target.
+
+    Null is a source of its own. Repeated input rows count once, and texts without words go.
+    """
     return Mix(docs, cyclic_weights(docs)).documents()
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``; ``round_trips`` tells that they decode to it."""
+    """Replace each text by its ``token_ids``; ``round_trips`` tells that they decode to it.
+
+    Every row stays, and a null or empty text has no ids. The results replace columns of their
+    names.
+    """
     name = unused_name(docs, "_trip")
     trip = F.col(name)
     results = {
