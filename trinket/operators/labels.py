@@ -24,19 +24,18 @@ def label_split(split_rows: DataFrame) -> DataFrame:
     is_trained = F.col("train_rows") > 0
     if unseen := counts.agg(sum_if(~is_trained, "val_rows")).first()[0]:
         log.warning("Validation rows of a type that training never sees: %d", unseen)
-    return encode_labels(split_rows, _number_types(counts.where(is_trained)))
+    return encode_labels(split_rows, SmallTable(_number_types(counts.where(is_trained))))
 
 
-def encode_labels(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+def encode_labels(rows: DataFrame, dictionary: SmallTable) -> DataFrame:
     """Add ``label_idx``; null for a type that the dictionary lacks."""
-    indexes = dictionary.select("article_type", "label_idx")
-    return SmallTable(indexes).add_to(rows, ["article_type"])
+    return dictionary.view("article_type", "label_idx").add_to(rows, ["article_type"])
 
 
-def decode_labels(rows: DataFrame, dictionary: DataFrame, index: str, name: str) -> DataFrame:
+def decode_labels(rows: DataFrame, dictionary: SmallTable, index: str, name: str) -> DataFrame:
     """Add the type that the column ``index`` stands for as ``name``; null for an unknown index."""
-    names = dictionary.select(F.col("label_idx").alias(index), F.col("article_type").alias(name))
-    return SmallTable(names).add_to(rows, [index])
+    names = dictionary.view(F.col("label_idx").alias(index), F.col("article_type").alias(name))
+    return names.add_to(rows, [index])
 
 
 def compare_dictionaries(split_rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trinket.operators import batching, labels, split
 from trinket.queries.catalog import filter_accessories
 from trinket.queries.sql_parts import ACCESSORIES, DICTIONARY, cleaned
+from trinket.scaling.joins import SmallTable
 from trinket.sources.split_csv import publish_split_csv, read_split_csv
 from trinket.sources.tables import read_table
 from trinket.storage.scratch import scratch_folder
@@ -103,7 +104,7 @@ FROM split_rows LEFT JOIN dictionary USING (article_type)
 def label_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each class index has in each split, with the name that it stands for."""
     rows = _split_rows(spark, data_dir)
-    dictionary = labels.build_dictionary(rows)
+    dictionary = SmallTable(labels.build_dictionary(rows))
     sizes = labels.encode_labels(rows, dictionary).groupBy("label_idx").agg(*split.rows_per_split())
     named = labels.decode_labels(sizes, dictionary, "label_idx", "category")
     return named.select("label_idx", "category", "train_rows", "val_rows")

@@ -1,6 +1,7 @@
 """Left joins to a table with one row per key that hold up when one key has most of the rows."""
 
 from collections.abc import Sequence
+from copy import copy
 from functools import reduce
 from operator import and_
 
@@ -52,6 +53,12 @@ class SmallTable:
         self._bytes = self.rows.agg(F.sum(row_bytes)).first()[0] or 0
         self.fits = self._bytes <= MAX_BROADCAST_BYTES
 
+    def view(self, *columns: Column | str) -> "SmallTable":
+        """Some of the columns, perhaps renamed, without computing or measuring anything again."""
+        narrowed = copy(self)
+        narrowed.rows = self.rows.select(*columns)
+        return narrowed
+
     def as_build_side(self) -> DataFrame:
         """The rows hinted for a hash join: its other side is not sorted, nor moved if they fit."""
         return F.broadcast(self.rows) if self.fits else self.rows.hint("shuffle_hash")
