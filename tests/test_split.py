@@ -12,6 +12,7 @@ from tests.support.compare import assert_same_rows, dicts
 from trinket.operators import batching, labels
 from trinket.operators.split import split_stratified
 from trinket.queries import files, splits
+from trinket.scaling.joins import SmallTable
 from trinket.sources.tables import read_table
 
 SCHEMA = "product_id string, article_type string"
@@ -54,7 +55,8 @@ def test_quotas(spark, sizes, ratio, expected):
 def test_classes_of_one_row_are_reported(spark, caplog):
     with caplog.at_level(logging.WARNING, "trinket"):
         split_stratified(catalog_of(spark, Ring=5, Stole=1))
-    assert "['Stole']" in caplog.text
+    path = caplog.messages[-1].partition("single row: 1, all listed in ")[2]
+    assert_same_rows(spark.read.parquet(path), [("Stole",)])
 
 
 def test_a_ratio_outside_zero_and_one_is_refused(spark):
@@ -139,7 +141,7 @@ def test_a_small_group_is_drawn_as_often_as_a_large_one(spark):
 
 def test_a_label_decodes_to_its_type_and_unseen_types_are_reported(spark, odd_dir, caplog):
     rows = read_table(spark, odd_dir, "split_rows")
-    dictionary = labels.build_dictionary(rows)
+    dictionary = SmallTable(labels.build_dictionary(rows))
     encoded = labels.label_split(rows)
     decoded = labels.decode_labels(encoded, dictionary, "label_idx", "name").collect()
     differing = {(row.article_type, row.name) for row in decoded if row.name != row.article_type}
