@@ -21,7 +21,7 @@ from trinket.llm import batches
 from trinket.llm.columns import text_of
 from trinket.llm.components import connected_components
 from trinket.llm.hamming import SYMBOL, MultiIndex, linked_groups
-from trinket.scaling.joins import SmallTable, flag_members
+from trinket.scaling.joins import SmallTable
 from trinket.storage.scratch import materialize
 
 _SKETCHES = "id bigint, n_shingles bigint, fingerprint binary, signature binary"
@@ -69,7 +69,7 @@ def near_duplicate_groups(
     signatures = materialize(singles.union(firsts).toDF("id", "signature", "weight"), "signatures")
 
     def texts_of(ids: DataFrame) -> DataFrame:
-        needed = flag_members(texts, ids, "id", "is_needed").where("is_needed")
+        needed = SmallTable(ids.distinct()).match(texts, "id")
         return needed.select("id", F.col("text").alias("content"))
 
     near = linked_groups(signatures, similarity.index, texts_of, partial(_tester, similarity))
