@@ -13,7 +13,7 @@ from trinket.llm.columns import text_of
 from trinket.storage.location import Location
 
 # Larger than usual, since a slice pays once for each of its distinct pieces.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 class BytePairCodec:
@@ -42,7 +42,7 @@ class BytePairCodec:
         def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = Encoder(Vocabulary(*vocabulary.value))
             for batch in texts:
-                yield pa.concat_arrays(map(encoder.encode, batches.slices(batch, SLICE_BYTES)))
+                yield from map(encoder.encode, batches.slices(batch, SLICE_BYTES))
 
         return encode(text_of(text))
 
@@ -56,8 +56,8 @@ class BytePairCodec:
 
         @F.arrow_udf("string")
         def decode(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in lists:
-                yield _decode(Vocabulary(*vocabulary.value), batch)
+            for _, texts in _with_texts(Vocabulary(*vocabulary.value), lists):
+                yield texts
 
         return decode(ids)
 
@@ -67,9 +67,8 @@ class BytePairCodec:
 
         @F.arrow_udf("ids array<int>, text string")
         def with_text(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in lists:
-                texts = _decode(Vocabulary(*vocabulary.value), batch)
-                yield pa.StructArray.from_arrays([batch, texts], ["ids", "text"])
+            for columns in _with_texts(Vocabulary(*vocabulary.value), lists):
+                yield pa.StructArray.from_arrays(columns, ["ids", "text"])
 
         return with_text(self.encode(text))
 
@@ -89,10 +88,11 @@ def decode_tokens(docs: DataFrame, codec: BytePairCodec, ids: str = "token_ids")
     return docs.withColumn("text", codec.decode(ids))
 
 
-def _decode(vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:
+def _with_texts(vocabulary: Vocabulary, lists: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
+    """Slice by slice, lists of ids and their texts, so that no whole batch of results is held."""
     tokens = pa.array(vocabulary.tokens, pa.large_binary())
-    sizes = lists.value_lengths().fill_null(0).to_numpy()
-    return pa.concat_arrays(
-        pa.array(decode_batch(tokens, lists[start:stop]), pa.string())
-        for start, stop in batches.slice_bounds(sizes, batches.SLICE_BYTES)
-    )
+    for batch in lists:
+        sizes = batch.value_lengths().fill_null(0).to_numpy()
+        for start, stop in batches.slice_bounds(sizes, batches.SLICE_BYTES):
+            ids = batch[start:stop]
+            yield [ids, pa.array(decode_batch(tokens, ids), pa.string())]
