@@ -44,9 +44,9 @@ def split_stratified(
     drawn = rows.withColumn("_draw", draw(seed, *rows.columns))
     bucketed = drawn.withColumn("_bucket", F.shiftright("_draw", 64 - bucket_bits))
 
-    classes = checkpoint(_classes(bucketed, by))
+    classes = _classes(bucketed, by)
     quotas = _quotas(classes.drop("_buckets"), by, train_ratio).select(by, "train_quota")
-    cuts = SmallTable(_cuts(classes.join(quotas, by), by))
+    cuts = SmallTable(_cuts(classes.join(quotas, by, "left"), by))
     report(cuts.rows.where("_rows = 1").select(by), "Classes with a single row", report_to)
     placed = cuts.add_to(bucketed, [by])
 

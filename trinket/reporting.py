@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from trinket.sources.tables import read_rows, write_rows
+from trinket.sources.tables import write_rows
 from trinket.storage.location import Location
 from trinket.storage.scratch import scratch_folder
 
@@ -16,8 +16,7 @@ def report(findings: DataFrame, what: str, folder: Location | None = None) -> No
 
     Without a ``folder``, the table goes to the shared scratch folder.
     """
-    if findings.isEmpty():
-        return
-    folder = folder or scratch_folder(findings.sparkSession, "report") / "findings"
-    write_rows(findings, folder)
-    log.warning("%s: %d, all listed in %s", what, read_rows(folder).count(), folder)
+    if count := findings.count():
+        folder = folder or scratch_folder(findings.sparkSession, "report") / "findings"
+        write_rows(findings, folder)
+        log.warning("%s: %d, all listed in %s", what, count, folder)
