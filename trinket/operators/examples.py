@@ -20,6 +20,7 @@ from trinket.functions.common import draw, quotient
 from trinket.functions.vectors import to_matrix, to_vectors
 from trinket.operators.split import rows_per_split
 from trinket.scaling.ordering import with_positions
+from trinket.storage.scratch import checkpoint
 from trinket.vocabulary import SPLITS, TRAIN, VAL
 
 # Shards share a task, and add up their results in it, only once there are more than MIN_TASKS.
@@ -101,7 +102,7 @@ class ShardedExamples:
         )
 
     def __enter__(self) -> ShardedExamples:
-        self._packed.persist()
+        self._packed = checkpoint(self._packed).persist()
         return self
 
     def __exit__(self, *exception) -> None:
