@@ -56,6 +56,20 @@ def identifier(spark):
     return learn_languages(documents(spark, [*texts, None, "", "123"], langs=labels))
 
 
+@pytest.mark.parametrize("limit", [0, 150, 10**6])
+def test_counts_are_whole_however_often_tasks_hand_them_over(spark, like_a_cluster, limit):
+    labels = ("aa", "bb", "cc")
+    texts = [speech(labels[at % 3], at, at % 5) for at in range(120)]
+    expected = Counter(
+        (labels[at % 3], f"^^{text}"[start : start + 3])
+        for at, text in enumerate(texts)
+        for start in range(len(text))
+    )
+    examples = documents(spark, texts, langs=labels).union(documents(spark, ["1"], langs=(None,)))
+    counts = count_grams(examples.select("lang", "text"), 3, limit).collect()
+    assert {(lang, gram): count for lang, gram, count in counts} == expected
+
+
 def test_cross_entropies_equal_the_textbook_formula(spark, like_a_cluster):
     texts = [speech(("aa", "bb")[at % 2], at, 3) for at in range(30)]
     counts = count_grams(documents(spark, texts, langs=("aa", "bb")).select("lang", "text"), 4)

@@ -7,7 +7,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 19
 
 
@@ -22,6 +25,16 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+def keep_small(spark: SparkSession) -> None:
+    """From now on, end the session's batches at ``BATCH_BYTES``, unless it sets its own limit.
+
+    A running task holds a batch several times over, outside the JVM's heap and in Python. With
+    whole documents, batches of Spark's default size take a large part of a small executor.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def slice_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut items into consecutive runs that exceed ``limit`` by less than their last item."""
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit)) + 1

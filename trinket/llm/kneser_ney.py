@@ -28,6 +28,8 @@ DEFAULT_DISCOUNT = 0.75
 # Characters that a language has never shown are taken to be equally likely among this many.
 ALPHABET_SIZE = 1 << 16
 SLICE_BYTES = 2 << 20
+# A task hands its counts over to Spark whenever it holds more n-grams than this.
+TALLIED_GRAMS = 1 << 20
 _GRADES_PER_DOUBLING = 8
 
 
@@ -79,6 +81,25 @@ class CharacterModels(NamedTuple):
         return totals.T / np.maximum(lengths, 1)[:, None], lengths
 
 
+class _Tally:
+    """The n-gram counts that a task has gathered for one label, which is a batch of one row."""
+
+    def __init__(self, label: pa.RecordBatch, order: int):
+        self.label = label
+        self.grams, self.counts = np.empty((0, order), np.uint32), np.empty(0, np.int64)
+
+    def add(self, found: Grams) -> None:
+        grams = np.concatenate([self.grams, found.distinct])
+        counts = np.concatenate([self.counts, np.bincount(found.occurrences)])
+        self.grams, rows = _distinct_rows(grams, np.arange(len(grams)))
+        self.counts = np.bincount(rows, counts).astype(np.int64)
+
+    def as_batch(self) -> pa.RecordBatch:
+        spelled = pa.array(self.grams.ravel().view(f"U{self.grams.shape[1]}"), pa.string())
+        labelled = self.label.take(np.zeros(len(spelled), np.int64))
+        return labelled.append_column("gram", spelled).append_column("count", pa.array(self.counts))
+
+
 def read_grams(texts: pa.Array, order: int) -> Grams:
     """Texts in lower case, with every run of other things than letters and marks as one space."""
     points, bounds = _code_points(pc.utf8_lower(texts))
@@ -96,30 +117,33 @@ def read_grams(texts: pa.Array, order: int) -> Grams:
     padded = np.insert(points, np.repeat(bounds, order), ord(START))
     windows = np.lib.stride_tricks.sliding_window_view(padded, order)
     places = np.flatnonzero(windows[:, -1] != ord(START))
-    encoded = pa.array(batches.fold(list(windows.T))[places]).dictionary_encode()
-    occurrences = encoded.indices.to_numpy().astype(np.int64)
-    example = np.empty(len(encoded.dictionary), np.int64)
-    example[occurrences] = places
-    return Grams(windows[example], occurrences, bounds)
+    return Grams(*_distinct_rows(windows, places), bounds)
 
 
-def count_grams(examples: DataFrame, order: int) -> DataFrame:
-    """The ``count`` of each top-order ``gram`` in all of ``text``, by the frame's other columns."""
+def count_grams(examples: DataFrame, order: int, limit: int = TALLIED_GRAMS) -> DataFrame:
+    """The ``count`` of each top-order ``gram`` in all of ``text``, by the frame's other columns.
+
+    ``limit`` bounds the n-grams that a task adds up by itself, and never changes the result.
+    """
     labels = [name for name in examples.columns if name != "text"]
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies: dict[tuple, _Tally] = {}
         for batch in rows:
             numbered = pa.table(batch.select(labels)).append_column("row", [np.arange(len(batch))])
             groups = numbered.group_by(labels, use_threads=False).aggregate([("row", "list")])
             for members in groups["row_list"]:
                 group = batch.take(members.values)
+                label = group.select(labels).take([0])
+                key = tuple(values[0].as_py() for values in label.columns)
                 for texts in batches.slices(group["text"], SLICE_BYTES):
-                    grams = read_grams(texts, order)
-                    spelled = pa.array(grams.distinct.ravel().view(f"U{order}"), pa.string())
-                    labelled = group.select(labels).take(np.zeros(len(spelled), np.int64))
-                    counted = labelled.append_column("gram", spelled)
-                    yield counted.append_column("count", pa.array(np.bincount(grams.occurrences)))
+                    tallies.setdefault(key, _Tally(label, order)).add(read_grams(texts, order))
+                    if sum(len(tally.counts) for tally in tallies.values()) > limit:
+                        yield from map(_Tally.as_batch, tallies.values())
+                        tallies.clear()
+        yield from map(_Tally.as_batch, tallies.values())
 
+    batches.keep_small(examples.sparkSession)
     schema = examples.select(*labels, F.col("text").alias("gram")).schema.add("count", "long")
     counts = examples.mapInArrow(count, schema).groupBy(*labels, "gram")
     return counts.agg(F.sum("count").alias("count"))
@@ -158,6 +182,15 @@ def estimate_models(counts: DataFrame, order: int, max_values: int) -> Character
     return _as_arrays(kept.select("gram", "column", share).toArrow(), order, languages)
 
 
+def _distinct_rows(grams: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams among those at these places, and for each place the row of its own."""
+    encoded = pa.array(batches.fold(list(grams.T))[places]).dictionary_encode()
+    rows = encoded.indices.to_numpy().astype(np.int64)
+    example = np.empty(len(encoded.dictionary), np.int64)
+    example[rows] = places
+    return grams[example], rows
+
+
 def _discounts_and_cutoffs(census: list, languages: list[str], max_values: int) -> Iterator[tuple]:
     rare, grades = defaultdict(Counter), defaultdict(Counter)
     for language, length, grade, count, grams in census:

@@ -104,6 +104,7 @@ def identify_language(
 
 def _fit(rows: DataFrame, models: CharacterModels, text: Column) -> Column:
     """A text's ``entropies`` under all the models, and its number of ``characters``."""
+    batches.keep_small(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(tuple(models))
 
     def measure(texts: pa.Array) -> pa.Array:
