@@ -8,9 +8,11 @@ before any shuffle.
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trinket.functions.common import evaluate_once, percent, quotient
 from trinket.functions.vectors import all_finite
@@ -30,6 +32,8 @@ OUTPUT_KEY = (*PASS, "sample_no")
 CONFIDENCE_BANDS = 10
 WORST_MISTAKES = 10
 LOSS_PERCENTILES = (50, 90, 99)
+# A stream remembers which images of a pass it has seen in bitmaps of up to this many bits.
+BITMAP_BITS = 1 << 14
 
 # Quantile estimates are off by at most one part in this many of the ranks.
 _QUANTILE_ACCURACY = 2000
@@ -67,11 +71,17 @@ def score_outputs(log: DataFrame) -> DataFrame:
 
 
 def drop_repeats(log: DataFrame) -> DataFrame:
-    """Keep one row of each image shown."""
-    if log.isStreaming:
-        # On a stream Spark shuffles every repeat to its key's task, so they are thinned out first.
-        log = log.mapInArrow(_distinct_in_each_batch, log.schema)
-    return log.dropDuplicates(list(OUTPUT_KEY))
+    """Keep one row of each image shown. The state of a stream is one bit for each."""
+    if not log.isStreaming:
+        return log.dropDuplicates(list(OUTPUT_KEY))
+    # On a stream Spark shuffles every repeat to its key's task, so they are thinned out first.
+    thinned = log.mapInArrow(_distinct_in_each_batch, log.schema)
+    bit = F.zeroifnull(F.pmod("sample_no", BITMAP_BITS))
+    placed = thinned.withColumns({"_bitmap": F.col("sample_no") - bit, "_bit": bit})
+    unseen = placed.groupBy(*PASS, "_bitmap").applyInPandasWithState(
+        _unseen_rows, placed.schema, "seen binary", "append", GroupStateTimeout.NoTimeout
+    )
+    return unseen.drop("_bitmap", "_bit")
 
 
 def is_scorable() -> Column:
@@ -173,11 +183,12 @@ def loss_quantiles(log: DataFrame, percentiles: Sequence[int] = LOSS_PERCENTILES
 
 def hourly_metrics(log: DataFrame) -> DataFrame:
     """Loss and accuracy per run, split and UTC hour. Works on a stream as on a table."""
-    scored = score_outputs(log).select(*OUTPUT_KEY, "logged_at", "loss", "is_correct")
-    hour_start = F.window("logged_at", "1 hour")["start"].alias("hour_start")
+    # Hours travel as numbers, since pandas would see local times, which can be ambiguous.
+    hour = F.unix_seconds(F.window("logged_at", "1 hour")["start"]).alias("hour")
+    scored = score_outputs(log).select(*OUTPUT_KEY, hour, "loss", "is_correct")
     return (
         drop_repeats(scored)
-        .groupBy("run_id", "split_name", hour_start)
+        .groupBy("run_id", "split_name", F.timestamp_seconds("hour").alias("hour_start"))
         .agg(
             F.count("loss").alias("scored_rows"),
             F.count_if(F.col("loss").isNull()).alias("skipped_rows"),
@@ -194,6 +205,20 @@ def _distinct_in_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield batch.take(firsts["place_min"].to_numpy())
 
 
+def _unseen_rows(
+    _: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    seen = np.zeros(BITMAP_BITS, bool)
+    if state.exists:
+        stored = np.unpackbits(np.frombuffer(state.get[0], np.uint8))
+        seen[: len(stored)] = stored
+    for frame in frames:
+        bits, firsts = np.unique(frame["_bit"].to_numpy(), return_index=True)
+        yield frame.take(firsts[~seen[bits]])
+        seen[bits] = True
+    state.update((np.packbits(seen).tobytes().rstrip(b"\0"),))
+
+
 def _scorable(log: DataFrame) -> DataFrame:
     return drop_repeats(score_outputs(log.where(is_scorable())))
 

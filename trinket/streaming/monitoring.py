@@ -48,7 +48,7 @@ class LivePredictions:
 class HourlyMetrics:
     """Keeps loss and accuracy per run, split and hour up to date from arriving model outputs.
 
-    A repeat may come at any time, so the state holds the key of every row seen.
+    A repeat may come at any time, so the state holds one bit for every row seen.
     """
 
     _SCHEMA = """
