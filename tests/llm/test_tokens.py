@@ -40,6 +40,19 @@ def test_random_mixtures_of_hard_cases(library, monkeypatch):
     assert_encodes_like(library, texts)
 
 
+def test_remembered_pieces_and_pairs_that_share_a_slot(library, monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_PAIRS", 3)
+    known, new = f"{prose(1, 500)}<|endoftext|>", prose(2, 500)
+    assert_encodes_like(library, [known, known, "", f"{new} {known}"])
+
+
+def test_batches_without_new_pieces(library):
+    encoder = bpe.Encoder(bpe.parse_vocabulary(library.to_str().encode()))
+    for text in ("", "the same again", "the same again", ""):
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(pa.array([text])).to_pylist() == [expected]
+
+
 def test_every_assigned_plane_splits_like_the_library(library):
     points = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200)]
     text = "".join(f"a{chr(point)}1" for point in points)

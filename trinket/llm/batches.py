@@ -35,6 +35,15 @@ def keep_small(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
+def releasing(inputs: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """A task's batches, after the last of which Arrow's free memory goes back to the system.
+
+    An executor keeps more Python workers than it has cores, and an idle one would hold on to it.
+    """
+    yield from inputs
+    pa.default_memory_pool().release_unused()
+
+
 def slice_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut items into consecutive runs that exceed ``limit`` by less than their last item."""
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit)) + 1

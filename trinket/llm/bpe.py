@@ -12,7 +12,6 @@ import math
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -24,25 +23,30 @@ from trinket.llm import batches
 # The endings that byte-level tokenizers split off after an apostrophe.
 CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 CACHED_PIECES = 400_000
-CACHED_PAIRS = 1 << 17
+# A prime, so that both tokens of a pair decide its slot.
+CACHED_PAIRS = 524_269
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 
 class Vocabulary(NamedTuple):
-    """The tokens of a tokenizer, their merges, and the automaton that finds them in a text."""
+    """The tokens of a tokenizer, their merges, and the automaton that finds them in a text.
+
+    Every Python worker holds a copy, so tables are flat arrays wherever their keys are dense.
+    """
 
     tokens: list[bytes]
     added: dict[bytes, int]
-    # A pair's place in the list of merges, and for a merged token that place and its two halves.
-    merge_ranks: dict[tuple[int, int], int]
-    origins: dict[int, tuple[int, int, int]]
+    # A pair's place in the list of merges, keyed by left << 32 | right.
+    merge_ranks: dict[int, int]
+    # By token, the place of the merge that makes it (-1 for a byte), its left half and its right.
+    origins: tuple[array, array, array]
     # Edges are keyed by 256 * state + byte. A state falls back to its longest proper suffix.
     edges: dict[int, int]
-    fallbacks: list[int]
+    fallbacks: array
     # The longest token that ends a state's bytes, and the next shorter one that ends a token.
-    longest: list[int]
-    shorter: list[int]
+    longest: array
+    shorter: array
 
 
 def parse_vocabulary(content: bytes) -> Vocabulary:
@@ -62,70 +66,90 @@ def parse_vocabulary(content: bytes) -> Vocabulary:
         tokens[token] = spelling
 
     # A merge counts only if BPE can arrive at it: no earlier one may reach across its halves.
-    merge_ranks: dict[tuple[int, int], int] = {}
-    origins = {token: (-1, token, token) for spelling, token in ids.items() if len(spelling) == 1}
-    if len({tokens[token] for token in origins}) < 256:
+    merge_ranks: dict[int, int] = {}
+    origins = ranks, lefts, rights = tuple(array("i", [-1]) * len(tokens) for _ in range(3))
+    usable = {token for spelling, token in ids.items() if len(spelling) == 1}
+    if len({tokens[token] for token in usable}) < 256:
         raise ValueError("the tokenizer lacks a token for some byte")
     for rank, merge in enumerate(description["model"]["merges"]):
         first, second = merge.split(" ") if isinstance(merge, str) else merge
         left, right = ids[first], ids[second]
-        if left in origins and right in origins and compatible(merge_ranks, origins, left, right):
-            merge_ranks[left, right] = rank
-            origins[ids[first + second]] = (rank, left, right)
-    return Vocabulary(tokens, added, merge_ranks, origins, *_automaton(tokens, origins))
+        if left in usable and right in usable and compatible(merge_ranks, origins, left, right):
+            usable.add(token := ids[first + second])
+            merge_ranks[left << 32 | right] = rank
+            ranks[token], lefts[token], rights[token] = rank, left, right
+    return Vocabulary(tokens, added, merge_ranks, origins, *_automaton(tokens, usable))
 
 
-def compatible(merge_ranks: dict, origins: dict, left: int, right: int) -> bool:
+def compatible(merge_ranks: dict, origins: tuple, left: int, right: int) -> bool:
     """Whether the bytes of two tokens encode as those two tokens.
 
     Their merges are undone, the latest first. At no time may the two parts that touch have had a
     merge that comes before the one just undone; of equal merges the leftmost comes first.
     """
+    ranks, lefts, rights = origins
     undone = math.inf
-    while merge_ranks.get((left, right), math.inf) >= undone:
-        (left_rank, _, left_end), (right_rank, right_start, _) = origins[left], origins[right]
+    while merge_ranks.get(left << 32 | right, undone) >= undone:
+        left_rank, right_rank = ranks[left], ranks[right]
         if left_rank > right_rank:
-            left, undone = left_end, left_rank
+            left, undone = rights[left], left_rank
         elif right_rank >= 0:
-            right, undone = right_start, right_rank + 1
+            right, undone = lefts[right], right_rank + 1
         else:
             return True
     return False
 
 
 class Encoder:
-    """Encodes batches of texts. It works out each distinct piece once and remembers recent ones."""
+    """Encodes batches of texts. It works out each distinct piece once and remembers recent ones.
+
+    What it remembers lies in flat arrays, a fraction of the size of as many Python objects.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._known: dict[bytes, bytes] = {}
-        self._compatible = lru_cache(CACHED_PAIRS)(
-            lambda left, right: compatible(vocabulary.merge_ranks, vocabulary.origins, left, right)
-        )
+        # A slot holds the pair tested last, shifted left by one, and in the lowest bit the outcome.
+        self._tested = array("q", [-1]) * CACHED_PAIRS
+        self._forget_pieces()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each of these non-null texts."""
         data, offsets = batches.flat_bytes(texts)
         bounds = piece_bounds(data, offsets, self._vocabulary.added)
         pieces = batches.cut_bytes(data, bounds).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-
-        known = self._known
-        if len(known) > CACHED_PIECES:
-            known.clear()
-        for piece, token in self._vocabulary.added.items():
-            known[piece] = array("i", [token]).tobytes()
-        known.update(self._encode_pieces(sorted(piece for piece in distinct if piece not in known)))
-
-        packed = pa.array([known[piece] for piece in distinct], pa.large_binary())
+        packed = self._packed_ids(pieces.dictionary)
         ids, id_bounds = batches.flat_bytes(packed.take(pieces.indices))
         text_bounds = id_bounds[np.searchsorted(bounds, offsets)] // 4
         return pa.ListArray.from_arrays(text_bounds, ids.view(np.int32))
 
-    def _encode_pieces(self, pieces: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        """Each piece with its packed ids. A piece reuses the prefixes it shares with the last."""
-        tokens, *_, edges, fallbacks, longest, shorter = self._vocabulary
-        is_compatible = self._compatible
+    def _forget_pieces(self) -> None:
+        """Remember only the added tokens, which no merges lead to."""
+        added = self._vocabulary.added
+        packed = [array("i", [token]).tobytes() for token in added.values()]
+        self._pieces = pa.array(list(added), pa.large_binary())
+        self._packed = pa.array(packed, pa.large_binary())
+
+    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each of these distinct pieces as bytes. Only the new ones are worked out."""
+        if len(self._pieces) > CACHED_PIECES:
+            self._forget_pieces()
+        found = pc.index_in(self._pieces, value_set=distinct)
+        places = np.full(len(distinct), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+
+        new = np.flatnonzero(places < 0)
+        new = new[pc.sort_indices(distinct.take(new)).to_numpy()]
+        places[new] = len(self._pieces) + np.arange(len(new))
+        pieces = distinct.take(new)
+        packed = self._encode_pieces(pieces.to_numpy(zero_copy_only=False))
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
+        self._packed = pa.concat_arrays([self._packed, pa.array(packed, pa.large_binary())])
+        return self._packed.take(places)
+
+    def _encode_pieces(self, pieces: Iterable[bytes]) -> Iterator[bytes]:
+        """The packed ids of each piece. A piece reuses the prefixes it shares with the last."""
+        tokens, _, merge_ranks, origins, edges, fallbacks, longest, shorter = self._vocabulary
+        tested, slots = self._tested, len(self._tested)
         previous, states, last_tokens = b"", [0], [-1]
         for piece in pieces:
             end = 0
@@ -142,7 +166,11 @@ class Encoder:
                     state = fallbacks[state]
                 state, token = following, longest[following]
                 while start := end - len(tokens[token]):
-                    if is_compatible(last_tokens[start], token):
+                    pair = (left := last_tokens[start]) << 32 | token
+                    if (outcome := tested[pair % slots]) >> 1 != pair:
+                        outcome = pair << 1 | compatible(merge_ranks, origins, left, token)
+                        tested[pair % slots] = outcome
+                    if outcome & 1:
                         break
                     token = shorter[token]
                 states.append(state)
@@ -154,7 +182,7 @@ class Encoder:
                 end -= len(tokens[token])
             ids.reverse()
             previous = piece
-            yield piece, ids.tobytes()
+            yield ids.tobytes()
 
 
 def decode_batch(tokens: pa.Array, ids: pa.ListArray) -> list[str]:
@@ -221,7 +249,7 @@ def _kinds(data: np.ndarray) -> np.ndarray:
     return kinds
 
 
-def _automaton(tokens: list[bytes], usable: Iterable[int]) -> tuple[dict, list, list, list]:
+def _automaton(tokens: list[bytes], usable: Iterable[int]) -> tuple[dict, array, array, array]:
     """Edges, fallbacks and suffix tokens, built from the shortest prefixes to the longest."""
     ids = {tokens[token]: token for token in usable}
     prefixes = {spelling[:end] for spelling in ids for end in range(1, len(spelling) + 1)}
@@ -235,7 +263,7 @@ def _automaton(tokens: list[bytes], usable: Iterable[int]) -> tuple[dict, list,
         longest.append(ids.get(prefix, longest[states[suffix]]))
         if prefix in ids:
             shorter[ids[prefix]] = longest[states[suffix]]
-    return edges, fallbacks, longest, shorter
+    return edges, array("i", fallbacks), array("i", longest), array("i", shorter)
 
 
 def _require_plain_byte_bpe(description: dict) -> None:

@@ -42,7 +42,7 @@ class BytePairCodec:
         @F.arrow_udf("array<int>")
         def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = Encoder(Vocabulary(*vocabulary.value))
-            for batch in texts:
+            for batch in batches.releasing(texts):
                 yield from map(encoder.encode, batches.slices(batch, SLICE_BYTES))
 
         return encode(text_of(text))
@@ -92,7 +92,7 @@ def decode_tokens(docs: DataFrame, codec: BytePairCodec, ids: str = "token_ids")
 def _with_texts(vocabulary: Vocabulary, lists: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
     """Slice by slice, lists of ids and their texts, so that no whole batch of results is held."""
     tokens = pa.array(vocabulary.tokens, pa.large_binary())
-    for batch in lists:
+    for batch in batches.releasing(lists):
         sizes = batch.value_lengths().fill_null(0).to_numpy()
         for start, stop in batches.slice_bounds(sizes, batches.SLICE_BYTES):
             ids = batch[start:stop]
