@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -83,6 +84,13 @@ def test_repeated_rows_clashing_columns_and_another_cluster(spark, usage, beyond
     assert_same_rows(mixed.select("doc_id", "text"), expected)
 
 
+def test_whole_rows_are_shuffled_once(spark, like_a_cluster, capsys):
+    docs = documents(spark, TEXTS, SOURCES)
+    Mix(docs, cyclic_weights(docs), SETTINGS).documents().explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("row#" in columns for columns in shuffled) == 1
+
+
 def test_sources_without_weight_and_a_budget_out_of_reach(spark):
     docs = documents(spark, ["a b c", "d e", "f"], ("x", "y", "z"), ids=[None, 1, 2])
     weights = few_rows(spark, [("x", 1.0), ("y", math.nan)], "source string, weight double")

@@ -124,7 +124,9 @@ class Mix:
         return joined.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
     def _distinct_rows(self) -> DataFrame:
-        rows = self._docs.select(_document_key(), F.struct("*").alias("row"))
+        # A stored key has nullable fields. A join that had to cast would shuffle the texts again.
+        key = _document_key().cast(self._sizes.schema["document"].dataType).alias("document")
+        rows = self._docs.select(key, F.struct("*").alias("row"))
         others = F.to_json(F.col("row").dropFields("text"))
         return top_per_group(rows, ["document"], [others], 1, "rank").drop("rank")
 
