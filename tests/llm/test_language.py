@@ -9,9 +9,9 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
-from tests.support.compare import dicts
+from tests.support.compare import assert_same_rows, dicts
 from trinket.llm.kneser_ney import ALPHABET_SIZE, count_grams, estimate_models
-from trinket.llm.language import identify_language, learn_languages
+from trinket.llm.language import LanguageSettings, identify_language, learn_languages
 
 SYLLABLES = {
     "aa": "ka ri mo ta ne shi".split(),
@@ -81,10 +81,38 @@ def test_cross_entropies_equal_the_textbook_formula(spark, like_a_cluster):
     assert lengths.tolist() == [8, 1, 5, 0]
 
 
-def test_a_pruned_model_keeps_its_bound_and_is_still_a_distribution(spark):
+def test_a_hundred_skewed_labels_keep_every_gram(spark):
+    draws = random.Random(0)
+    hot = "".join(draws.choices("abcdefghijklmnopqrstuvwxyz", k=3000))
+    texts = [hot, *(speech("aa", at, 2) for at in range(99))]
+    labels = tuple(f"l{at:02}" for at in range(100))
+    counts = count_grams(documents(spark, texts, langs=labels).select("lang", "text"), 5)
+    models = estimate_models(counts, 5, LanguageSettings().max_values)
+    found, _ = models.cross_entropies(pa.array([hot[:40]]))
+    expected = [textbook_cross_entropy([own], hot[:40], 5) for own in texts]
+    assert found[0] == pytest.approx(expected, rel=1e-5)
+
+
+def test_models_too_large_to_broadcast_give_the_same_results(spark, like_a_cluster):
+    labels = ("hot",) * 200 + tuple(f"l{at}" for at in range(99))
+    texts = [speech("bb" if label == "hot" else "aa", at, 12) for at, label in enumerate(labels)]
+    examples = documents(spark, texts, langs=labels)
+    broadcast = learn_languages(examples)
+    joined = learn_languages(examples, LanguageSettings(max_values=60))
+    assert (joined.sharpness, joined.limits) == (broadcast.sharpness, broadcast.limits)
+    assert joined.models.entries.count() == len(broadcast.models.values)
+
+    docs = documents(spark, [*texts, *ODD_TEXTS, speech("cc", 0, 5)])
+    docs = with_clashing_columns(docs.union(docs), "_digest", "_fit", "bundle")
+    actual, expected = (identify_language(docs, own) for own in (joined, broadcast))
+    assert actual.columns == expected.columns
+    assert Counter(map(repr, actual.collect())) == Counter(map(repr, expected.collect()))
+    assert_same_rows(identify_language(documents(spark, []), joined), [])
+
+
+def test_a_model_is_a_distribution(spark):
     examples = documents(spark, [speech("bb", 0, 500)]).select("lang", "text")
-    models = estimate_models(count_grams(examples, 3), 3, max_values=60)
-    assert 30 < len(models.shares[0]) <= 61
+    models = estimate_models(count_grams(examples, 3), 3, LanguageSettings().max_values)
 
     letters = sorted(set("".join(SYLLABLES["bb"]) + " "))
     texts = pa.array(["ka" + ending for ending in ("", "ж", *letters)])

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import sys
 import unicodedata
-from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +30,6 @@ ALPHABET_SIZE = 1 << 16
 SLICE_BYTES = 2 << 20
 # A task hands its counts over to Spark whenever it holds more n-grams than this.
 TALLIED_GRAMS = 1 << 20
-_GRADES_PER_DOUBLING = 8
 
 
 class Grams(NamedTuple):
@@ -41,46 +40,80 @@ class Grams(NamedTuple):
     occurrences: np.ndarray
     bounds: np.ndarray
 
+    def hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes that scoring looks up, and where each n-gram finds its own among them.
+
+        The places have two rows for each length: that of the n-gram's ending, and of its context.
+        """
+        columns = list(self.distinct.T)
+        hashes = np.array([_hashes(columns[start:]) for start in reversed(range(len(columns)))])
+        encoded = pa.array(hashes.ravel()).dictionary_encode()
+        wanted, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+        return wanted, ranks.astype(np.int32)[encoded.indices.to_numpy()].reshape(hashes.shape)
+
 
 class HashArray(NamedTuple):
-    """A value per language for each of the sorted hashes; the last row is for all other hashes."""
+    """A value for each of the sorted hashes."""
 
     hashes: np.ndarray
     values: np.ndarray
 
-    def get(self, wanted: np.ndarray) -> np.ndarray:
-        by_hash, rows = np.argsort(wanted), np.empty(len(wanted), np.int64)
-        rows[by_hash] = np.searchsorted(self.hashes[:-1], wanted[by_hash])
-        return self.values[np.where(self.hashes[rows] == wanted, rows, -1)]
+    def get(self, wanted: np.ndarray, defaults: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return defaults
+        rows = np.searchsorted(self.hashes[:-1], wanted)
+        return np.where(self.hashes[rows] == wanted, self.values[rows], defaults)
 
 
 class CharacterModels(NamedTuple):
-    """One model per language: the discounted shares of n-grams, and the leftovers of contexts."""
+    """One model per language: the discounted shares of n-grams, and the leftovers of contexts.
+
+    The models lie end to end between their ``bounds``. Each holds only what its language has shown.
+    """
 
     order: int
     languages: list[str]
-    shares: tuple[np.ndarray, np.ndarray]
-    leftovers: tuple[np.ndarray, np.ndarray]
+    hashes: np.ndarray
+    values: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, order: int, languages: list[str], entries: pa.Table) -> CharacterModels:
+        """From rows with a ``hash``, its ``value``, and the place of its ``language``."""
+        places, hashes = entries["language"].to_numpy(), entries["hash"].to_numpy().view(np.uint64)
+        rows = np.lexsort((hashes, places))
+        bounds = batches.offsets_of(np.bincount(places, minlength=len(languages)))
+        return cls(order, languages, hashes[rows], entries["value"].to_numpy()[rows], bounds)
 
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Bits per character for each text and language, and the characters of each text."""
         grams = read_grams(texts, self.order)
-        columns = list(grams.distinct.T)
-        probability = np.float32(1 / ALPHABET_SIZE)
-        for length in range(1, self.order + 1):
-            gram, context = _hashes(columns[-length:])
-            leftover = HashArray(*self.leftovers).get(context)
-            probability = HashArray(*self.shares).get(gram) + leftover * probability
+        wanted, places = grams.hashes()
+        # An unseen n-gram has no share, and an unseen context leaves everything over.
+        unseen = np.zeros(len(wanted), np.float32)
+        unseen[places[:, 1]] = 1
 
         lengths = np.diff(grams.bounds)
         filled = np.flatnonzero(lengths)
         totals = np.zeros((len(self.languages), len(texts)))
-        all_bits = -np.log2(np.maximum(probability, np.finfo(np.float32).tiny))
-        for total, bits in zip(totals, all_bits.T.astype(float, order="C")):
+        for total, (start, stop) in zip(totals, pairwise(self.bounds)):
+            found = HashArray(self.hashes[start:stop], self.values[start:stop]).get(wanted, unseen)
+            probability = np.float32(1 / ALPHABET_SIZE)
+            for gram, context in places:
+                probability = found.take(gram) + found.take(context) * probability
+            bits = -np.log2(np.maximum(probability, np.finfo(np.float32).tiny)).astype(float)
             total[filled] = np.add.reduceat(bits.take(grams.occurrences), grams.bounds[filled])
         return totals.T / np.maximum(lengths, 1)[:, None], lengths
 
 
+class StoredModels(NamedTuple):
+    """Models too large for one process, as a table of the rows for ``CharacterModels.of``."""
+
+    order: int
+    languages: list[str]
+    entries: DataFrame
+
+
 class _Tally:
     """The n-gram counts that a task has gathered for one label, which is a batch of one row."""
 
@@ -149,11 +182,12 @@ def count_grams(examples: DataFrame, order: int, limit: int = TALLIED_GRAMS) ->
     return counts.agg(F.sum("count").alias("count"))
 
 
-def estimate_models(counts: DataFrame, order: int, max_values: int) -> CharacterModels:
-    """Models from the ``count`` of each ``lang`` and top-order ``gram``.
+def estimate_models(
+    counts: DataFrame, order: int, max_values: int
+) -> CharacterModels | StoredModels:
+    """Models from the ``count`` of each ``lang`` and top-order ``gram``, with every n-gram.
 
-    Each array holds at most ``max_values`` numbers. If a language has more n-grams than fit its
-    part, its rarest are left out and their share goes to the shorter contexts.
+    They come as arrays if they hold at most ``max_values`` numbers in all, and as a table if not.
     """
     length = F.col("length")
     by_length = counts.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order))))
@@ -167,19 +201,30 @@ def estimate_models(counts: DataFrame, order: int, max_values: int) -> Character
         .agg(F.sum("frequency").alias("frequency"), F.count("*").alias("continued"))
         .withColumn("count", count)
         .withColumn("total", F.sum("count").over(context))
-        .withColumn("grade", F.floor(F.log2("frequency") * _GRADES_PER_DOUBLING)),
+        .withColumn("followers", F.count("*").over(context))
+        .withColumn("is_first", F.col("gram") == F.min("gram").over(context))
+        .drop("frequency", "continued"),
         "grams",
     )
-    census = grams.groupBy("lang", "length", "grade", F.least("count", F.lit(3))).count().collect()
+    rare = (F.count_if(F.col("count") == times) for times in (1, 2))
+    size = (F.count("*") + F.count_if("is_first")).alias("size")
+    census = grams.groupBy("lang", "length").agg(*rare, size).collect()
     languages = sorted({row.lang for row in census})
     settings = few_rows(
         counts.sparkSession,
-        list(_discounts_and_cutoffs(census, languages, max_values)),
-        "lang string, length int, column int, discount double, min_grade bigint",
+        list(_discounts(census, languages)),
+        "lang string, length int, language int, discount double",
+    )
+    share = (F.col("count") - F.col("discount")) / F.col("total")
+    leftover = F.when(F.col("is_first"), F.col("discount") * F.col("followers") / F.col("total"))
+    entries = (
+        grams.join(F.broadcast(settings), ["lang", "length"])
+        .select("gram", "language", share.alias("share"), leftover.alias("leftover"))
+        .mapInArrow(_as_entries, "hash bigint, language int, value float")
     )
-    share = ((F.col("count") - F.col("discount")) / F.col("total")).alias("share")
-    kept = grams.join(F.broadcast(settings), ["lang", "length"]).where("grade >= min_grade")
-    return _as_arrays(kept.select("gram", "column", share).toArrow(), order, languages)
+    if sum(row.size for row in census) > max_values:
+        return StoredModels(order, languages, materialize(entries, "models"))
+    return CharacterModels.of(order, languages, entries.toArrow())
 
 
 def _distinct_rows(grams: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -191,36 +236,23 @@ def _distinct_rows(grams: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, n
     return grams[example], rows
 
 
-def _discounts_and_cutoffs(census: list, languages: list[str], max_values: int) -> Iterator[tuple]:
-    rare, grades = defaultdict(Counter), defaultdict(Counter)
-    for language, length, grade, count, grams in census:
-        rare[language, length][count] += grams
-        grades[language][grade] += grams
-    for (language, length), seen in rare.items():
-        discount = seen[1] / (seen[1] + 2 * seen[2]) if seen[1] and seen[2] else DEFAULT_DISCOUNT
-        room, min_grade = max_values // len(languages) ** 2, max(grades[language]) + 1
-        while min_grade and (room := room - grades[language][min_grade - 1]) >= 0:
-            min_grade -= 1
-        yield language, length, languages.index(language), discount, min_grade
-
-
-def _as_arrays(kept: pa.Table, order: int, languages: list[str]) -> CharacterModels:
-    kept = kept.sort_by("gram")
-    points, bounds = _code_points(kept["gram"].combine_chunks())
-    grams, contexts = np.zeros((2, len(kept)), np.uint64)
-    for length in range(1, order + 1):
-        rows = np.flatnonzero(np.diff(bounds) == length)
-        grams[rows], contexts[rows] = _hashes([points[bounds[rows] + at] for at in range(length)])
-
-    def summed_shares(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        distinct, rows = np.unique(hashes, return_inverse=True)
-        sums = np.zeros((len(distinct) + 1, len(languages)))
-        np.add.at(sums, (rows, kept["column"].to_numpy()), kept["share"].to_numpy())
-        return np.append(distinct, np.uint64(0)), sums
-
-    (grams, shares), (contexts, spent) = summed_shares(grams), summed_shares(contexts)
-    shares, leftovers = shares.astype(np.float32), (1 - spent).astype(np.float32)
-    return CharacterModels(order, languages, (grams, shares), (contexts, leftovers))
+def _discounts(census: list, languages: list[str]) -> Iterator[tuple]:
+    for language, length, once, twice, _ in census:
+        discount = once / (once + 2 * twice) if once and twice else DEFAULT_DISCOUNT
+        yield language, length, languages.index(language), discount
+
+
+def _as_entries(estimates: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each ``share`` under the hash of its n-gram, and each ``leftover`` under the context's."""
+    for batch in estimates:
+        points, bounds = _code_points(batch["gram"])
+        lengths, hashes = np.diff(bounds), np.zeros((2, len(batch)), np.uint64)
+        for length in np.unique(lengths):
+            rows = np.flatnonzero(lengths == length)
+            hashes[:, rows] = _hashes([points[bounds[rows] + at] for at in range(length)])
+        for own, values in zip(hashes.view(np.int64), (batch["share"], batch["leftover"])):
+            columns = {"hash": own, "language": batch["language"], "value": values.cast("float32")}
+            yield pa.record_batch(columns).drop_null()
 
 
 def _hashes(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -17,11 +17,19 @@ from pyspark.sql import functions as F
 from trinket.functions.common import draw
 from trinket.llm import batches
 from trinket.llm.columns import let, text_of, unused_name, with_fields
-from trinket.llm.kneser_ney import SLICE_BYTES, CharacterModels, count_grams, estimate_models
+from trinket.llm.kneser_ney import (
+    SLICE_BYTES,
+    CharacterModels,
+    StoredModels,
+    count_grams,
+    estimate_models,
+    read_grams,
+)
 from trinket.storage.scratch import materialize
 
 UNDETERMINED = "und"
 
+_FIT = "entropies array<double>, characters bigint"
 _LETTER = r"\p{L}"
 _SHARPNESSES = [2 ** (step / 2) for step in range(-10, 7)]
 _STEPS_PER_BIT = 64
@@ -29,7 +37,10 @@ _STEPS_PER_BIT = 64
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """``max_values`` bounds the models, which are broadcast: at most 24 bytes for each."""
+    """Models of up to ``max_values`` numbers, at 12 bytes each, are broadcast.
+
+    Larger ones are joined to the texts, which takes longer and gives the same results.
+    """
 
     order: int = 5
     max_values: int = 4_000_000
@@ -43,7 +54,7 @@ class LanguageSettings:
 class LanguageIdentifier:
     """The models, the sharpness of their posterior, and a limit in bits for each language."""
 
-    models: CharacterModels
+    models: CharacterModels | StoredModels
     sharpness: float
     limits: list[float]
 
@@ -98,29 +109,69 @@ def identify_language(
         F.coalesce(score, F.lit(0.0)).alias("score"),
         F.when(is_accepted, F.get(languages, best)).otherwise(UNDETERMINED).alias("language"),
     )
-    fits = F.when(text_of(text).rlike(_LETTER), _fit(docs, identifier.models, text_of(text)))
-    return with_fields(with_fields(docs, F.struct(fits.alias(name))), verdict).drop(name)
+    return with_fields(_with_fit(docs, identifier.models, text_of(text), name), verdict).drop(name)
 
 
-def _fit(rows: DataFrame, models: CharacterModels, text: Column) -> Column:
-    """A text's ``entropies`` under all the models, and its number of ``characters``."""
+def _with_fit(
+    rows: DataFrame, models: CharacterModels | StoredModels, text: Column, name: str
+) -> DataFrame:
+    """Add a text's ``entropies`` under all the models and its ``characters``, given a letter."""
     batches.keep_small(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast(tuple(models))
+    if isinstance(models, CharacterModels):
+        fit = F.when(text.rlike(_LETTER), _broadcast_fit(rows, models, text))
+        return with_fields(rows, F.struct(fit.alias(name)))
+    key, digest = unused_name(rows, "_digest"), F.unhex(F.sha2(text, 256))
+    texts = rows.where(text.rlike(_LETTER)).select(digest.alias("digest"), text.alias("text"))
+    fits = _joined_fits(materialize(texts.distinct(), "texts"), models).toDF(key, name)
+    return rows.withColumn(key, digest).join(fits, key, "left").drop(key)
 
-    def measure(texts: pa.Array) -> pa.Array:
-        entropies, characters = CharacterModels(*shared.value).cross_entropies(texts)
-        bounds = np.arange(len(texts) + 1) * entropies.shape[1]
-        columns = [pa.ListArray.from_arrays(bounds, entropies.ravel()), characters]
-        return pa.StructArray.from_arrays(columns, ["entropies", "characters"])
 
-    @F.arrow_udf("entropies array<double>, characters bigint")
+def _broadcast_fit(rows: DataFrame, models: CharacterModels, text: Column) -> Column:
+    shared = rows.sparkSession.sparkContext.broadcast(tuple(models))
+
+    @F.arrow_udf(_FIT)
     def fit(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in texts:
-            yield pa.concat_arrays(map(measure, batches.slices(batch, SLICE_BYTES)))
+        for batch in batches.releasing(texts):
+            yield _measure(CharacterModels(*shared.value), batch)
 
     return fit(text)
 
 
+def _joined_fits(texts: DataFrame, models: StoredModels) -> DataFrame:
+    """The ``digest`` and ``fit`` of each text, without the whole models in any one process.
+
+    The texts are dealt into bundles, and a join by hash brings each bundle the entries that scoring
+    it looks up. Every language may have an entry for a hash, so more languages get smaller bundles.
+    """
+    order, languages, entries = models
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bundle = F.pmod(F.xxhash64("digest"), F.lit(1 + size * len(languages) // SLICE_BYTES))
+
+    def ask(own: pa.Table) -> pa.Table:
+        wanted, _ = read_grams(own["text"].combine_chunks(), order).hashes()
+        asker = pa.repeat(own["bundle"][0], len(wanted))
+        return pa.table({"asker": asker, "hash": wanted.view(np.int64)})
+
+    def score(own: pa.Table, found: pa.Table) -> pa.Table:
+        fits = _measure(CharacterModels.of(order, languages, found), own["text"].combine_chunks())
+        return pa.table({"digest": own["digest"], "fit": fits})
+
+    bundles = texts.withColumn("bundle", bundle).groupBy("bundle")
+    answers = bundles.applyInArrow(ask, "asker bigint, hash bigint").join(entries, "hash")
+    paired = bundles.cogroup(answers.groupBy("asker"))
+    return materialize(paired.applyInArrow(score, f"digest binary, fit struct<{_FIT}>"), "fits")
+
+
+def _measure(models: CharacterModels, texts: pa.Array) -> pa.Array:
+    fits = []
+    for some in batches.slices(texts, SLICE_BYTES):
+        entropies, characters = models.cross_entropies(some)
+        bounds = np.arange(len(some) + 1) * entropies.shape[1]
+        columns = [pa.ListArray.from_arrays(bounds, entropies.ravel()), characters]
+        fits.append(pa.StructArray.from_arrays(columns, ["entropies", "characters"]))
+    return pa.concat_arrays(fits)
+
+
 def _surprise(fit: Column, entropy: Column, sharpness: Column) -> Column:
     """Minus the log posterior of the language with this cross-entropy.
 
@@ -138,12 +189,12 @@ def _surprise(fit: Column, entropy: Column, sharpness: Column) -> Column:
 
 
 def _calibrate(
-    fold: DataFrame, models: CharacterModels, false_rejection: float
+    fold: DataFrame, models: CharacterModels | StoredModels, false_rejection: float
 ) -> tuple[float, dict[str, float]]:
     """The sharpness with the least log loss on the fold, and each language's limit."""
     place = F.array_position(F.lit(models.languages).cast("array<string>"), F.col("lang"))
     known = fold.withColumn("place", place.cast("int")).where("place > 0")
-    scored = with_fields(known, F.struct(_fit(fold, models, F.col("text")).alias("fit")))
+    scored = _with_fit(known, models, F.col("text"), "fit")
     own = F.get("fit.entropies", F.col("place") - 1)
     losses = F.transform(F.lit(_SHARPNESSES), lambda value: _surprise(F.col("fit"), own, value))
     histogram = (
