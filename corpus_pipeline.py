@@ -14,7 +14,7 @@ from trinket.llm.near_duplicates import drop_near_duplicates
 from trinket.llm.pii import mask_personal_data
 from trinket.llm.quality import drop_repetitive
 from trinket.llm.queries import cyclic_weights, default_codec, read_documents
-from trinket.storage.scratch import materialize
+from trinket.storage.scratch import checkpoint, materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,6 +41,7 @@ def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat whole documents, so that each source comes to its target.
 
+    The copies come in the order of the schedule, which keeps the weights over any stretch of it.
     Null is a source of its own. Repeated input rows count once, and texts without words go.
     """
     return Mix(docs, cyclic_weights(docs)).documents()
@@ -73,8 +74,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder."""
-    docs = read_documents(spark, sf_dir)
+    """Apply all stages to ``documents``. Each result is written to the shared folder.
+
+    From the mix on that is a checkpoint, since Parquet files are not read back in their order.
+    """
+    docs, is_ordered = read_documents(spark, sf_dir), False
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        is_ordered |= stage is mix_sources
+        docs = stage(spark, docs, sf_dir)
+        docs = checkpoint(docs) if is_ordered else materialize(docs, name)
     return docs

@@ -74,6 +74,22 @@ def test_blocks_are_full_hold_what_is_taken_and_keep_the_weights_throughout(mix,
         assert all(abs(so_far[s] - n * done / len(blocks)) < 4 for s, n in totals.items())
 
 
+def test_usage_names_the_slots_of_each_document(mix, usage):
+    pieces = mix.pieces.collect()
+    for row in usage:
+        assert row["slots"] == sorted({p.slot for p in pieces if p.doc_id == row["doc_id"]})
+
+
+@pytest.mark.parametrize("cluster", ["like_a_cluster", "beyond_the_limits"])
+def test_copies_come_in_the_order_of_the_schedule(spark, request, cluster):
+    request.getfixturevalue(cluster)
+    docs = documents(spark, [prose(seed, 32) for seed in range(120)], ("a", "b", "c"))
+    mix = Mix(docs, cyclic_weights(docs), SETTINGS)
+    pieces = mix.pieces.orderBy("slot", "offset").collect()
+    expected = [piece.doc_id for piece in pieces if piece.words >= 16]
+    assert [row.doc_id for row in mix.documents().collect()] == expected
+
+
 def test_repeated_rows_clashing_columns_and_another_cluster(spark, usage, beyond_the_limits):
     docs = documents(spark, TEXTS, SOURCES)
     docs = with_clashing_columns(docs.union(docs).repartition(5), "size", "row", "document", "rank")

@@ -7,7 +7,8 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support.compare import dicts
-from trinket.llm.queries import default_codec
+from trinket.llm.mixing import Mix
+from trinket.llm.queries import cyclic_weights, default_codec
 from trinket.llm.tokens import decode_tokens
 from trinket.storage.scratch import materialize
 
@@ -38,6 +39,14 @@ def test_every_stage_takes_effect(spark):
         assert row["text"] == expected[row["doc_id"]]
 
 
+def test_the_result_keeps_the_order_of_the_mix(spark, tmp_path, like_a_cluster):
+    docs = documents(spark, [prose(seed, 512) for seed in range(48)], ("a", "b", "c"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = Mix(docs, cyclic_weights(docs)).pieces.orderBy("slot", "offset").collect()
+    expected = [piece.doc_id for piece in pieces if piece.words >= 256]
+    assert [row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()] == expected
+
+
 @pytest.mark.parametrize(("texts", "rows"), [([], 0), ([None, prose(0, 150_000)], 2)])
 def test_running_on_an_empty_table_and_on_one_very_long_text(spark, tmp_path, texts, rows):
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))

@@ -59,11 +59,13 @@ class Mix:
 
     @cached_property
     def pieces(self) -> DataFrame:
-        """What fills a ``slot`` at each ``offset``: ``words`` of a text from ``first_word`` on."""
+        """What fills a ``slot`` at each ``offset``: ``words`` of a text from ``first_word`` on.
+
+        ``opens_copy`` marks the first piece of each visit that takes at least half of its text.
+        """
         pieces = self._cut_into_blocks().join(self.schedule(), ["stream", "block"])
-        return pieces.select(
-            "slot", "offset", "source", "document", "document.doc_id", "first_word", "words"
-        )
+        extent = ("first_word", "words", "opens_copy")
+        return pieces.select("slot", "offset", "source", "document", "document.doc_id", *extent)
 
     def schedule(self) -> DataFrame:
         """Every ``slot``, gapless from 0, with its ``source`` and that source's ``block``."""
@@ -89,8 +91,12 @@ class Mix:
         return ranked.select("slot", "source", "stream", block.alias("block"))
 
     def usage(self) -> DataFrame:
-        """Per document its ``size``, ``source_size`` and ``target``, and the words ``taken``."""
-        taken = self.pieces.groupBy("document").agg(F.sum("words").alias("taken"))
+        """Per document its ``size``, ``source_size`` and ``target``, and the words ``taken``.
+
+        ``slots`` lists, in ascending order, the slots that hold any of those words.
+        """
+        slots = F.sort_array(F.collect_set("slot")).alias("slots")
+        taken = self.pieces.groupBy("document").agg(F.sum("words").alias("taken"), slots)
         documents = self._sources.add_to(self._sizes.drop("source"), ["stream"])
         return documents.join(taken, "document", "left").select(
             "document",
@@ -100,13 +106,15 @@ class Mix:
             "source_size",
             "target",
             F.zeroifnull("taken").alias("taken"),
+            F.coalesce("slots", F.array()).alias("slots"),
         )
 
     def blocks(self) -> DataFrame:
         """Each ``slot`` with its ``source`` and ``words``, to be read in the order of the slots."""
         piece = F.struct("slot", "offset", "source", "first_word", "words")
         wanted = self.pieces.groupBy("document").agg(F.collect_list(piece).alias("pieces"))
-        texts = self._distinct_rows().select("document", words_of("row.text").alias("all"))
+        rows = _one_row_per(self._keyed_rows(), ["document"])
+        texts = rows.select("document", words_of("row.text").alias("all"))
         words = F.slice("all", (F.col("first_word") + 1).cast("int"), F.col("words").cast("int"))
         parts = F.sort_array(F.collect_list(F.struct("offset", words.alias("words"))))
         return (
@@ -117,18 +125,22 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The input rows, each as often as it is taken. One cut short counts if half of it is."""
-        copies = F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")
-        counts = self.usage().where("taken > 0").select("document", copies)
-        joined = self._distinct_rows().join(counts, "document")
-        return joined.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
-
-    def _distinct_rows(self) -> DataFrame:
+        """The input rows, each as often as it is taken, in the order of the schedule.
+
+        A copy stands where its first word does. One cut short counts if half of it is taken.
+        """
+        place = ["slot", "offset"]
+        openings = self.pieces.where("opens_copy").groupBy("document")
+        places = SmallTable(openings.agg(F.collect_list(F.struct(*place)).alias("places")))
+        joined = self._keyed_rows().join(places.as_build_side(), "document")
+        # One shuffle by ranges of places serves both to drop repeated rows and to order the copies.
+        copies = joined.select("row", F.inline("places")).repartitionByRange(*place)
+        return _one_row_per(copies, place).orderBy(place).select("row.*")
+
+    def _keyed_rows(self) -> DataFrame:
         # A stored key has nullable fields. A join that had to cast would shuffle the texts again.
         key = _document_key().cast(self._sizes.schema["document"].dataType).alias("document")
-        rows = self._docs.select(key, F.struct("*").alias("row"))
-        others = F.to_json(F.col("row").dropFields("text"))
-        return top_per_group(rows, ["document"], [others], 1, "rank").drop("rank")
+        return self._docs.select(key, F.struct("*").alias("row"))
 
     def _cut_into_blocks(self) -> DataFrame:
         seed, width = self._settings.seed, self._settings.block_tokens
@@ -158,6 +170,7 @@ class Mix:
                 (piece_start - block_start).alias("offset"),
                 (piece_start - start).alias("first_word"),
                 (F.least(end, block_start + width) - piece_start).alias("words"),
+                ((piece_start == start) & (2 * (end - start) >= F.col("size"))).alias("opens_copy"),
             )
         )
 
@@ -178,6 +191,11 @@ def golden_stride(slots: int) -> int:
     return min(range(max(ideal - 64, 1), ideal + 65), key=lambda s: (unevenness(s), abs(s - ideal)))
 
 
+def _one_row_per(rows: DataFrame, keys: list[str]) -> DataFrame:
+    others = F.to_json(F.col("row").dropFields("text"))
+    return top_per_group(rows, keys, [others], 1, "rank").drop("rank")
+
+
 def _document_key() -> Column:
     return F.struct("doc_id", F.xxhash64(_source_key(), "text").alias("content")).alias("document")
 

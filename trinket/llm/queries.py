@@ -89,11 +89,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken from each document in a mix of 150% of the corpus, in at most two epochs."""
+    """The words taken from each document in a mix of 150% of the corpus, in at most two epochs.
+
+    ``slots`` tells where in the schedule those words stand.
+    """
     mix = Mix(
         read_documents(spark, data_dir), cyclic_weights(read_table(spark, data_dir, "documents"))
     )
-    return mix.usage().select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mix.usage().select("doc_id", "size", "source_size", "target", "taken", "source", "slots")
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
