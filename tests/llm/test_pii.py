@@ -2,6 +2,7 @@
 
 import random
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.support.compare import dicts
+from trinket.llm import pii
 from trinket.llm.label_model import fit_span_classifier
 from trinket.llm.pii import find_personal_data, learn_classifier, mask_personal_data
 
@@ -95,6 +97,18 @@ def test_masks_personal_data_and_nothing_else(spark, classifier):
     assert [row["text"] for row in dicts(masked)] == [MASKED.get(text, text) for text in texts]
 
 
+def test_hints_never_change_the_spans(spark, classifier, monkeypatch):
+    ats, dots = (" at ", "[at]", " (at) "), (".", " dot ", "(dot)", " [dot] ")
+    mailboxes = [f"email jane.doe{at}gmail{dot}com" for at in ats for dot in dots]
+    docs = documents(spark, [*mailboxes, *MASKED, *HARMLESS, "look at example.org"])
+    hinted = dicts(find_personal_data(docs, classifier))
+    kinds = [[span["kind"] for span in row["spans"]] for row in hinted]
+    assert kinds[: len(mailboxes)] == [["mailbox"]] * len(mailboxes) and not kinds[-1]
+
+    monkeypatch.setattr(pii, "KINDS", tuple(replace(kind, hint="") for kind in pii.KINDS))
+    assert hinted == dicts(find_personal_data(docs, classifier))
+
+
 def test_very_long_texts_and_runs(spark, classifier):
     runs = ["1" * 200_000, "1 " * 100_000, "a" * 200_000 + "@", "+1" * 50_000, "1." * 50_000 + "é"]
     texts = ["é a@b.cd " * 20_000, "a@b" + ".c" * 50_000, *runs]

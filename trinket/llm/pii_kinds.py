@@ -122,7 +122,7 @@ KINDS = (
     Kind(
         "mailbox",
         rf"(?<!{_LOCAL}){_LOCAL}++{_AT}[A-Za-z0-9-]++(?:(?:{_DOT}|\.)[A-Za-z0-9-]++)++",
-        hint=r"[\[(](?:at|dot)[\])]| dot ",
+        hint=r"[\[(](?:at|dot)[\])]| dot | at [A-Za-z0-9-]++\.[A-Za-z0-9-]",
         usual_form=rf".*[\[(]at[\])].*|.*{_DOT}(?:com|de|edu|es|fr|net|org)",
         harmless_form=r"\S+ at \S+",
         listed=any_of(MAIL_PROVIDERS),
