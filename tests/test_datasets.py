@@ -19,7 +19,7 @@ from trinket.plans.export import export_files, export_raw_folder
 from trinket.plans.stores import PhotoStore
 from trinket.queries import catalog, datasets
 from trinket.sources.catalog_csv import EXPORT_COLUMNS, catalog_records, csv_chunks, csv_headers
-from trinket.sources.csv_parts import read_csv_parts
+from trinket.sources.csv_parts import PIECE_BYTES, read_csv_parts
 from trinket.sources.datasets import PlainDataset, ProcessedDataset, RawDataset
 from trinket.sources.folders import list_folder, with_contents, write_files
 from trinket.sources.split_csv import publish_split_csv, read_split_csv
@@ -204,6 +204,23 @@ def test_exported_columns_keep_their_exact_names(spark, tmp_path, output):
     assert record["values"] == dict(zip(names, ["1", "2", "3", " 4 ", "5\r\n6", "Cap", "7"]))
 
 
+def test_a_large_metadata_file_is_read_in_parts(spark, tmp_path, monkeypatch):
+    note = "x" * 10_000 + "\r\n,y"
+    large = "id,note\n" + "".join(f'{number},"{note}"\n' for number in range(2000))
+    contents = {"train_metadata.csv": large.encode(), "val_metadata.csv": b"note,id\nz,7\n"}
+    lengths = []
+
+    def measured_chunks(texts):
+        lengths.extend(length for (length,) in texts.selectExpr("length(csv_text)").collect())
+        return csv_chunks(texts)
+
+    monkeypatch.setattr("trinket.sources.datasets.csv_chunks", measured_chunks)
+    records = PlainDataset(loose_folder(spark, tmp_path, contents)).records()
+    assert max(lengths) < PIECE_BYTES + 2 * len(note) < len(large)
+    expected = [("val", "7", "z"), *(("train", str(number), note) for number in range(2000))]
+    assert_same_rows(records.select("split_name", "values.id", "values.note"), expected)
+
+
 def test_a_category_keeps_its_name_however_long(spark, output):
     kinds = ["x" * 81, "\N{HANDBAG}" * 62, "y" * 249, "#" * 82, "?" * 83, "nul\0"]
     rows = [(str(number), kind) for number, kind in enumerate(kinds)]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trinket.functions.paths import RAW_FOLDER, is_split_photo
 from trinket.sources.catalog_csv import csv_chunks, csv_headers, named_values
-from trinket.sources.csv_parts import read_csv_parts
+from trinket.sources.csv_parts import PIECE_BYTES, read_csv_parts
 from trinket.sources.folders import list_folder, with_contents
 from trinket.sources.split_csv import metadata_path
 from trinket.sources.statistics_json import read_statistics, write_statistics
@@ -112,13 +112,12 @@ class PlainDataset:
 
     def records(self) -> DataFrame:
         """Each record's ``split_name`` and a map of its ``values`` by header name."""
-        files = (
-            self._folder.spark.read.text(metadata_path(self._folder, name).path, wholetext=True)
-            .select(F.lit(name), F.lit(None).cast("timestamp"), "value")
-            .toDF("file_path", "modified_at", "csv_text")
+        splits = (
+            named_values(csv_chunks(texts)).select(F.lit(name).alias("split_name"), "values")
             for name in SPLITS
+            for texts in self._csv_texts(metadata_path(self._folder, name))
         )
-        return named_values(csv_chunks(reduce(DataFrame.union, files))).toDF("split_name", "values")
+        return reduce(DataFrame.union, splits)
 
     def metadata(self) -> DataFrame:
         """``records`` with their ``product_id`` and ``article_type``, where they have both."""
@@ -128,6 +127,20 @@ class PlainDataset:
     def images(self) -> DataFrame:
         return with_contents(self._listing.where(is_split_photo()), self._folder)
 
+    def _csv_texts(self, metadata: Location) -> Iterator[DataFrame]:
+        """A split's large ``*.csv`` files in parts of whole records, and its other files whole."""
+        files = self._folder.spark.read.text(metadata.path, wholetext=True).select(
+            F.col("_metadata.file_name").alias("file_path"),
+            F.col("_metadata.file_modification_time").alias("modified_at"),
+            F.col("_metadata.file_size").alias("size_bytes"),
+            F.col("value").alias("csv_text"),
+        )
+        is_large = F.col("file_path").endswith(".csv") & (F.col("size_bytes") > PIECE_BYTES)
+        yield files.where(~is_large)
+        if metadata.size() > PIECE_BYTES:
+            is_own = F.col("file_path").rlike(rf"\A\Q{metadata.name}\E(?:/[^/_.][^/]*)?\z")
+            yield read_csv_parts(self._listing.where(is_own & is_large), self._folder)
+
     @cached_property
     def _listing(self) -> DataFrame:
         return list_folder(self._folder)
