@@ -23,9 +23,10 @@ from trinket.scaling.ordering import with_positions
 from trinket.storage.scratch import checkpoint
 from trinket.vocabulary import SPLITS, TRAIN, VAL
 
-# Shards share a task, and add up their results in it, only once there are more than MIN_TASKS.
-MIN_TASKS = 256
-MAX_SHARDS_PER_TASK = 16
+# Starting a task costs about as much as fitting a shard, so shards share tasks and add up their
+# results there. Tasks come in waves of one per core, but at least MIN_TASKS, as cores may join.
+MIN_TASKS = 8
+MAX_SHARDS_PER_TASK = 32
 
 # How many partial results are added up in one place.
 FAN_IN = 32
@@ -91,7 +92,8 @@ class ShardedExamples:
         sizes = used.agg(*rows_per_split()).first()
         self.shards = {name: math.ceil(rows / rows_per_shard) for name, rows in zip(SPLITS, sizes)}
         most = max(*self.shards.values(), 1)
-        self._tasks = min(most, max(MIN_TASKS, math.ceil(most / MAX_SHARDS_PER_TASK)))
+        wave = max(examples.sparkSession.sparkContext.defaultParallelism, MIN_TASKS)
+        self._tasks = min(most, wave * math.ceil(most / (wave * MAX_SHARDS_PER_TASK)))
         self._packed = (
             examples.select("row_no", "split_name", "product_id", "article_type", "features")
             .join(positions, "row_no")
@@ -143,7 +145,33 @@ class ShardedExamples:
             parts = math.ceil(parts / FAN_IN)
             grouped = partials.repartitionById(parts, quotient("part", FAN_IN).cast("int"))
             partials = grouped.sortWithinPartitions("part").mapInArrow(_add_group, _PARTIAL)
-        return zeros + _add(partials.toArrow().to_batches())
+        return zeros + _add(partials.toArrow().to_batches()).rounded()
+
+
+class _Sum:
+    """A sum of vectors that carries its rounding error along (Knuth's two-sum).
+
+    With twice the digits of its result, that does not depend on which shards share a task.
+    """
+
+    def __init__(self):
+        self._total = self._error = np.float64(0)
+
+    def add(self, values: np.ndarray) -> None:
+        total = self._total + values
+        with np.errstate(invalid="ignore"):
+            added = total - self._total
+            self._error += (self._total - (total - added)) + (values - added)
+        self._total = total
+
+    def terms(self) -> list[np.ndarray]:
+        """Vectors that add up to this sum; none if nothing was added."""
+        if not self._total.ndim:
+            return []
+        return [self._total, np.where(np.isfinite(self._total), self._error, 0)]
+
+    def rounded(self) -> np.ndarray | int:
+        return sum(self.terms())
 
 
 def _packer(classes: tuple[str, ...], width: int) -> Callable:
@@ -174,19 +202,19 @@ def _packer(classes: tuple[str, ...], width: int) -> Callable:
 def _runner(
     work: Callable[[Shard], Outcome], width: int, rows_per_shard: int, shows: bool
 ) -> Callable:
-    """A task's function. It gives a row with its sum, and if it ``shows``, one per shard."""
+    """A task's function. It gives the rows of its sum, and if it ``shows``, one per shard."""
     schema = to_arrow_schema(StructType.fromDDL(_RESULT))
 
     def row(**cells) -> pa.RecordBatch:
         return pa.record_batch([cells.get(name, [None]) for name in schema.names], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, blocks = None, (cells for batch in batches for cells in zip(*batch.columns))
+        total, blocks = _Sum(), (cells for batch in batches for cells in zip(*batch.columns))
         for split, number, inputs, labels, products in blocks:
             inputs = np.frombuffer(inputs.as_py(), np.float32).reshape(-1, width)
             labels = np.frombuffer(labels.as_py(), np.int32)
             outcome = work(Shard(number.as_py(), split.as_py() == TRAIN, inputs, labels))
-            total = outcome.values if total is None else total + outcome.values
+            total.add(outcome.values)
             if shows:
                 yield row(
                     first_sample=[number.as_py() * rows_per_shard],
@@ -194,8 +222,8 @@ def _runner(
                     label_idx=[labels[outcome.order]],
                     logits=_one_list(to_vectors(outcome.logits.astype(np.float32))),
                 )
-        if total is not None:
-            yield row(**_partial(total))
+        for term in total.terms():
+            yield row(**_partial(term))
 
     return run
 
@@ -206,13 +234,16 @@ def _one_list(items: pa.Array) -> pa.Array:
 
 def _partial(values: np.ndarray) -> dict[str, list]:
     part = TaskContext.get().partitionId()
-    return {"part": [part], "values": [values.astype(np.float64).tobytes()]}
+    return {"part": [part], "values": [values.tobytes()]}
 
 
-def _add(batches: Iterable[pa.RecordBatch]) -> np.ndarray | int:
-    return sum(np.frombuffer(cell.as_buffer()) for batch in batches for cell in batch["values"])
+def _add(batches: Iterable[pa.RecordBatch]) -> _Sum:
+    total = _Sum()
+    for cell in (cell for batch in batches for cell in batch["values"]):
+        total.add(np.frombuffer(cell.as_buffer()))
+    return total
 
 
 def _add_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if isinstance(total := _add(batches), np.ndarray):
-        yield pa.record_batch(_partial(total))
+    for term in _add(batches).terms():
+        yield pa.record_batch(_partial(term))

@@ -11,6 +11,9 @@ from trinket.sources.tables import SCHEMAS, arrow_table, read_table, table_path
 from trinket.storage.location import Location
 from trinket.storage.reruns import appending
 
+# Logits hardly ever repeat, so Parquet would build a dictionary of them only to discard it.
+_PLAIN_LOGITS = {"parquet.enable.dictionary#logits.list.element": "false"}
+
 
 class RunLogs:
     """A data folder to whose ``logit_log`` and ``epoch_log`` runs append, one run at a time.
@@ -30,7 +33,7 @@ class RunLogs:
             "*",
             F.lit(self._time_of(run_id, epoch)).alias("logged_at"),
         )
-        appending(rows).parquet(table_path(self._folder.path, "logit_log"))
+        appending(rows).options(**_PLAIN_LOGITS).parquet(table_path(self._folder.path, "logit_log"))
 
     def add_epoch(self, run_id: int, epoch: int, phase: int, phase_epoch: int, **metrics) -> None:
         """Log a finished epoch's losses and accuracies. One row needs no Spark job."""
