@@ -3,9 +3,14 @@
 import numpy as np
 import pytest
 
+from trinket.models.backbones import GRID
 from trinket.operators import examples
+from trinket.operators.training_set import photo_inputs
 from trinket.plans.training import TrainingData, TrainingSettings, train
+from trinket.sources.folders import list_folder, with_contents
 from trinket.sources.run_logs import RunLogs
+from trinket.sources.tables import read_tables
+from trinket.storage.location import Location
 
 TINY_SHARDS = TrainingSettings(epochs=1, batch_size=2, rows_per_shard=2)
 
@@ -41,3 +46,35 @@ def test_sums_do_not_depend_on_which_shards_share_a_task(data, monkeypatch, task
     monkeypatch.setattr(examples, "FAN_IN", 4)
     with data.shard(2) as dealt:
         assert dealt.total(cancelling, "train").tolist() == [20, np.inf]
+
+
+def test_files_beyond_the_broadcast_threshold_are_not_broadcast(spark, tmp_path, configure, capsys):
+    for number in range(2000):
+        (tmp_path / f"{number}.jpg").touch()
+    configure({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    folder = Location(spark, tmp_path)
+    wanted = spark.range(3000).selectExpr("concat(id, '.jpg') AS file_path")
+    found = wanted.join(with_contents(list_folder(folder), folder), "file_path", "left")
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert found.where("file_bytes is not null").count() == 2000
+
+
+def test_the_vectors_of_photos_are_never_broadcast(spark, odd_dir, capsys):
+    photo_inputs(*read_tables(spark, odd_dir, "split_rows", "processed_files"), GRID).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_only_one_sum_of_the_size_of_a_model_is_fetched(data, monkeypatch):
+    fetched, frame, size = [], type(data.examples), 100_000
+    to_arrow = frame.toArrow
+
+    def fetch(rows):
+        fetched.append(to_arrow(rows))
+        return fetched[-1]
+
+    monkeypatch.setattr(frame, "toArrow", fetch)
+    with data.shard(8) as dealt:
+        total = dealt.total(lambda shard: examples.Outcome(np.full(size, 1.0 * len(shard.labels))))
+    assert (total == 150).all()
+    assert sum(table.nbytes for table in fetched) < 3 * total.nbytes

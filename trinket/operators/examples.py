@@ -30,7 +30,7 @@ MAX_SHARDS_PER_TASK = 32
 
 # How many partial results are added up in one place.
 FAN_IN = 32
-_MAX_FETCHED_BYTES = 64 << 20
+_MAX_FETCHED_BYTES = 1 << 20
 
 _PACKED = "split_name string, shard bigint, inputs binary, labels binary, products array<string>"
 _PARTIAL = "part bigint, values binary"
@@ -94,9 +94,10 @@ class ShardedExamples:
         most = max(*self.shards.values(), 1)
         wave = max(examples.sparkSession.sparkContext.defaultParallelism, MIN_TASKS)
         self._tasks = min(most, wave * math.ceil(most / (wave * MAX_SHARDS_PER_TASK)))
+        # Spark sizes a vector as if it held one number, and would broadcast all of them unhinted.
         self._packed = (
             examples.select("row_no", "split_name", "product_id", "article_type", "features")
-            .join(positions, "row_no")
+            .join(positions.hint("merge"), "row_no")
             .withColumn("shard", quotient("position", rows_per_shard))
             .repartitionById(self._tasks, (F.col("shard") % self._tasks).cast("int"))
             .sortWithinPartitions("split_name", "position")

@@ -61,7 +61,9 @@ def _encode_then_join(rows: DataFrame, photos: DataFrame, backbone: Backbone) ->
     )
     no_photo = few_rows(rows.sparkSession, [(None,)], "file_bytes binary")
     black = encode_photos(no_photo, backbone).select("features").scalar()
-    found = lookup(rows.withColumn("_wanted", paths.path_in_split()), first_hits, ["_wanted"])
+    # Spark sizes a vector as if it held one number, and would broadcast all of them unhinted.
+    wanted = rows.withColumn("_wanted", paths.path_in_split())
+    found = lookup(wanted, first_hits.hint("merge"), ["_wanted"])
     return found.withColumns(
         {
             "source_path": F.col("_hit.file_path"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trinket.scaling.joins import shuffle_partitions
 from trinket.storage.location import Location
-from trinket.storage.scratch import checkpoint
+from trinket.storage.scratch import materialize
 
 _ENTRY_DDL = "file_path string, modified_at timestamp, size_bytes bigint, is_folder boolean"
 _ENTRY = pa.schema(
@@ -35,7 +35,9 @@ _FILES_PER_BATCH = 16
 def list_folder(root: Location) -> DataFrame:
     """``file_path``, ``modified_at`` and ``size_bytes`` of all files below a folder, if it exists.
 
-    Each level of subfolders is listed in parallel.
+    Each level of subfolders is listed in parallel and stored as Parquet, whose size Spark knows. A
+    checkpoint would inherit the size of the one row that the listing starts from, so that joins
+    would broadcast the files, or whatever is made of them, however many there are.
     """
     address = root.uri
 
@@ -48,11 +50,12 @@ def list_folder(root: Location) -> DataFrame:
 
     levels = []
     folders = root.spark.sql("SELECT '' AS file_path")
+    tasks = shuffle_partitions(folders)
     while not folders.isEmpty():
-        listed = folders.mapInArrow(list_children, _ENTRY_DDL)
-        levels.append(checkpoint(listed.repartition(shuffle_partitions(listed), "file_path")))
-        folders = levels[-1].where("is_folder")
-    return reduce(DataFrame.unionByName, levels).where(~F.col("is_folder")).drop("is_folder")
+        levels.append(materialize(folders.mapInArrow(list_children, _ENTRY_DDL), "listing"))
+        folders = levels[-1].where("is_folder").repartition(tasks, "file_path")
+    files = reduce(DataFrame.unionByName, levels).where(~F.col("is_folder")).drop("is_folder")
+    return files.repartition(tasks, "file_path")
 
 
 def with_contents(listing: DataFrame, root: Location) -> DataFrame:
