@@ -3,13 +3,16 @@
 import numpy as np
 import pytest
 
+from tests.support import odd_tables
+from tests.support.learnable_tables import learnable_rows
 from trinket.models.backbones import GRID
-from trinket.operators import examples
+from trinket.operators import examples, fitting
 from trinket.operators.training_set import photo_inputs
+from trinket.plans.project import run_project
 from trinket.plans.training import TrainingData, TrainingSettings, train
 from trinket.sources.folders import list_folder, with_contents
 from trinket.sources.run_logs import RunLogs
-from trinket.sources.tables import read_tables
+from trinket.sources.tables import read_table, read_tables
 from trinket.storage.location import Location
 
 TINY_SHARDS = TrainingSettings(epochs=1, batch_size=2, rows_per_shard=2)
@@ -78,3 +81,20 @@ def test_only_one_sum_of_the_size_of_a_model_is_fetched(data, monkeypatch):
         total = dealt.total(lambda shard: examples.Outcome(np.full(size, 1.0 * len(shard.labels))))
     assert (total == 150).all()
     assert sum(table.nbytes for table in fetched) < 3 * total.nbytes
+
+
+def test_the_whole_project_does_not_start_a_task_for_every_shard(
+    spark, tmp_path_factory, output, monkeypatch
+):
+    raw = odd_tables.write(tmp_path_factory.mktemp("raw"), learnable_rows())
+    rows_by_task, train_epoch = [], fitting.train_epoch
+
+    def count_rows(outputs):
+        tasks = outputs.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        rows_by_task.extend(row["count"] for row in tasks.collect())
+
+    monkeypatch.setattr(fitting, "train_epoch", lambda *args, **_: train_epoch(*args, count_rows))
+    types = read_table(spark, raw, "accessory_types")
+    run_project(Location(spark, raw), output / "data", output / "model", types, GRID, TINY_SHARDS)
+    assert sum(rows_by_task) == 131
+    assert 4 <= len(rows_by_task) <= 8
