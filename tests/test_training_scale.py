@@ -3,16 +3,21 @@
 import numpy as np
 import pytest
 
-from tests.support import odd_tables
+from tests.support import odd_tables, pictures
 from tests.support.learnable_tables import learnable_rows
+from trinket.functions.decode import decode_photo
 from trinket.models.backbones import GRID
-from trinket.operators import examples, fitting
+from trinket.models.preprocessing import Preprocessing
+from trinket.operators import examples, fitting, images
 from trinket.operators.training_set import photo_inputs
+from trinket.plans.preprocess import organize
 from trinket.plans.project import run_project
 from trinket.plans.training import TrainingData, TrainingSettings, train
+from trinket.scaling import joins
+from trinket.sources.datasets import ProcessedDataset
 from trinket.sources.folders import list_folder, with_contents
 from trinket.sources.run_logs import RunLogs
-from trinket.sources.tables import read_table, read_tables
+from trinket.sources.tables import few_rows, read_table, read_tables
 from trinket.storage.location import Location
 
 TINY_SHARDS = TrainingSettings(epochs=1, batch_size=2, rows_per_shard=2)
@@ -98,3 +103,83 @@ def test_the_whole_project_does_not_start_a_task_for_every_shard(
     run_project(Location(spark, raw), output / "data", output / "model", types, GRID, TINY_SHARDS)
     assert sum(rows_by_task) == 131
     assert 4 <= len(rows_by_task) <= 8
+
+
+def test_many_small_shards_are_fitted_in_one_wave_of_tasks(spark):
+    rows = spark.range(600).selectExpr(
+        "id AS row_no",
+        "'train' AS split_name",
+        "string(id) AS product_id",
+        "'Belts' AS article_type",
+        "array(float(id)) AS features",
+    )
+    tasks = []
+
+    def note_tasks(outputs):
+        tasks.extend(task for (task,) in outputs.selectExpr("spark_partition_id()").collect())
+
+    def add_inputs(shard):
+        order = np.arange(len(shard.labels))
+        return examples.Outcome(shard.inputs.sum(axis=0, dtype=float), order, shard.inputs)
+
+    with TrainingData(rows.drop("features"), rows, "single", 1).shard(1) as dealt:
+        assert dealt.total(add_inputs, "train", note_tasks).tolist() == [sum(range(600))]
+    assert (len(tasks), len(set(tasks))) == (600, examples.MIN_TASKS)
+
+
+def test_photos_are_dealt_out_only_if_one_task_holds_more_than_a_cores_share(spark):
+    def files(start, stop, tasks):
+        return spark.range(start, stop, 1, tasks).selectExpr("concat(id, '.jpg') AS file_path")
+
+    even = files(0, 200, tasks=10)
+    assert images.spread(even) is even
+    dealt = images.spread(even.union(files(200, 1000, tasks=1)))
+    sizes = dealt.rdd.glom().map(len).collect()
+    assert sum(sizes) == 1000 and max(sizes) < 300
+
+
+def test_photos_of_one_size_are_resized_together_and_come_out_as_if_alone(spark, monkeypatch):
+    sizes = [(8, 6), (6, 8), (5, 5)] * 40
+    contents = [pictures.png(pictures.noise(*size, seed)) for seed, size in enumerate(sizes)]
+    contents[7] = contents[50] = None
+    files = few_rows(spark, [(content,) for content in contents], "file_bytes binary")
+    photos = files.select(decode_photo(spark, "file_bytes")).toArrow()[0].combine_chunks()
+
+    def encode(some):
+        return images._encode(some, GRID, GRID.load(), fallback=True).to_pylist()
+
+    alone = [encode(photos.slice(place, 1))[0] for place in range(len(photos))]
+    resized, geometry = [], Preprocessing.geometry
+
+    def note_size(preprocessing, *size):
+        resized.append(size)
+        return geometry(preprocessing, *size)
+
+    monkeypatch.setattr(Preprocessing, "geometry", note_size)
+    assert encode(photos) == alone
+    assert sorted(resized) == [(2, 2), (5, 5), (6, 8), (8, 6)]
+
+
+def test_a_data_set_does_not_get_a_file_for_every_shuffle_partition(
+    spark, output, configure, monkeypatch
+):
+    configure({"spark.sql.shuffle.partitions": "24"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    catalog = spark.range(1000).selectExpr(
+        "string(id) AS product_id",
+        "'Belts' AS article_type",
+        "'Red' AS base_colour",
+        "'Fall' AS season",
+    )
+    # The bytes are made up for the test; they are copied and never decoded.
+    files = spark.range(1000).selectExpr(
+        "concat('images/', id, '.jpg') AS file_path",
+        "timestamp_seconds(0) AS modified_at",
+        "bigint(length(string(id))) AS size_bytes",
+        "binary(string(id)) AS file_bytes",
+    )
+    organize(catalog, files, output)
+    dataset = ProcessedDataset.open(output)
+    assert dataset.images().count() == dataset.metadata().count() == 1000
+    assert len(dataset.images().inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
+    assert len(dataset.metadata().inputFiles()) == 2

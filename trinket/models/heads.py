@@ -112,7 +112,9 @@ class TwoLayerHead(Head):
     HIDDEN_UNITS = 512
 
     def embed(self, inputs):
-        return np.maximum(inputs @ self.weights["hidden_weight"].T + self.weights["hidden_bias"], 0)
+        hidden = inputs @ self.weights["hidden_weight"].T
+        hidden += self.weights["hidden_bias"]
+        return np.maximum(hidden, 0, out=hidden)
 
     def gradients(self, inputs, labels, dropout=None):
         inputs = inputs * _dropout_mask(inputs, INPUT_DROPOUT, dropout)

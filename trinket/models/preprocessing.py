@@ -11,8 +11,8 @@ CROP = 224
 _SIZES_REMEMBERED = 32
 
 
-class Photo(NamedTuple):
-    """A photo's size, and its ``pixels`` (rows, columns, 3) as means of squares of side ``box``."""
+class Photos(NamedTuple):
+    """Equal-sized photos: ``pixels`` (n, rows, columns, 3) are means of squares of side ``box``."""
 
     width: int
     height: int
@@ -35,7 +35,7 @@ class Preprocessing:
 
 
 class TensorMaker:
-    """Applies a ``Preprocessing`` to photo after photo, reusing the weights of recurring sizes.
+    """Applies a ``Preprocessing`` to stacks of photos, reusing the weights of recurring sizes.
 
     Resizing and cropping an axis is one matrix product, so only the kept pixels are computed. With
     a ``side`` below 224, each value is the mean of a square cell of the full tensor. That averaging
@@ -50,17 +50,19 @@ class TensorMaker:
             for values in (preprocessing.mean, preprocessing.deviation)
         )
 
-    def write(self, photo: Photo, tensor: np.ndarray) -> tuple[int, int, int, int]:
-        """Fill a tensor (3, side, side) from a photo, and return the geometry."""
-        width, height, box, pixels = photo
+    def make(self, photos: Photos) -> tuple[np.ndarray, tuple[int, int, int, int]]:
+        """The photos' tensors (n, 3, side, side), and the geometry that they share.
+
+        Each photo has its own matrix products, so its tensor does not depend on the others.
+        """
+        width, height, box, pixels = photos
         geometry = new_width, new_height, left, top = self._preprocessing.geometry(width, height)
         rows, row_weights = self._resampling(height, new_height, top, box)
         columns, column_weights = self._resampling(width, new_width, left, box)
-        channels = pixels[rows, columns].transpose(2, 0, 1).astype(np.float32, order="C")
+        channels = pixels[:, rows, columns].transpose(0, 3, 1, 2).astype(np.float32, order="C")
         # The weights add up to one, so standardising may come between the two products.
         standardised = (channels @ column_weights.T - self._mean) / self._deviation
-        np.matmul(row_weights, standardised, out=tensor)
-        return geometry
+        return row_weights @ standardised, geometry
 
 
 def _resampling(

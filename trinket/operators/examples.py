@@ -25,8 +25,10 @@ from trinket.vocabulary import SPLITS, TRAIN, VAL
 
 # Starting a task costs about as much as fitting a shard, so shards share tasks and add up their
 # results there. Tasks come in waves of one per core, but at least MIN_TASKS, as cores may join.
+# A task is full once it has both so many shards and so many bytes of inputs.
 MIN_TASKS = 8
-MAX_SHARDS_PER_TASK = 32
+FULL_TASK_SHARDS = 32
+FULL_TASK_BYTES = 32 << 20
 
 # How many partial results are added up in one place.
 FAN_IN = 32
@@ -93,19 +95,23 @@ class ShardedExamples:
         self.shards = {name: math.ceil(rows / rows_per_shard) for name, rows in zip(SPLITS, sizes)}
         most = max(*self.shards.values(), 1)
         wave = max(examples.sparkSession.sparkContext.defaultParallelism, MIN_TASKS)
-        self._tasks = min(most, wave * math.ceil(most / (wave * MAX_SHARDS_PER_TASK)))
+        shard_bytes = rows_per_shard * max(width, 1) * np.float32().nbytes
+        shards_per_task = max(FULL_TASK_SHARDS, FULL_TASK_BYTES // shard_bytes)
+        self._tasks = min(most, wave * math.ceil(most / (wave * shards_per_task)))
+        # Packing streams rows in and shards out at the same time, so its tasks are kept short.
+        packers = self._tasks * math.ceil(most / (self._tasks * FULL_TASK_SHARDS))
         # Spark sizes a vector as if it held one number, and would broadcast all of them unhinted.
         self._packed = (
             examples.select("row_no", "split_name", "product_id", "article_type", "features")
             .join(positions.hint("merge"), "row_no")
             .withColumn("shard", quotient("position", rows_per_shard))
-            .repartitionById(self._tasks, (F.col("shard") % self._tasks).cast("int"))
+            .repartitionById(packers, (F.col("shard") % packers).cast("int"))
             .sortWithinPartitions("split_name", "position")
             .mapInArrow(_packer(self.classes, width), _PACKED)
         )
 
     def __enter__(self) -> ShardedExamples:
-        self._packed = checkpoint(self._packed).persist()
+        self._packed = checkpoint(self._packed).coalesce(self._tasks).persist()
         return self
 
     def __exit__(self, *exception) -> None:
@@ -126,11 +132,10 @@ class ShardedExamples:
         zeros = work(empty).values
         blocks = self._packed.where(F.col("split_name") == split) if split else self._packed
         runner = _runner(work, self.width, self._rows_per_shard, shows=record is not None)
-        results = blocks.mapInArrow(runner, _RESULT)
         if record is None:
-            return self._add_up(results, zeros)
+            return self._add_up(blocks.drop("products").mapInArrow(runner, _RESULT), zeros)
 
-        results.persist()
+        results = blocks.mapInArrow(runner, _RESULT).persist()
         try:
             shown = F.posexplode(F.arrays_zip("product_id", "label_idx", "logits"))
             outputs = results.select("first_sample", shown)
@@ -210,16 +215,17 @@ def _runner(
         return pa.record_batch([cells.get(name, [None]) for name in schema.names], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, blocks = _Sum(), (cells for batch in batches for cells in zip(*batch.columns))
-        for split, number, inputs, labels, products in blocks:
-            inputs = np.frombuffer(inputs.as_py(), np.float32).reshape(-1, width)
-            labels = np.frombuffer(labels.as_py(), np.int32)
-            outcome = work(Shard(number.as_py(), split.as_py() == TRAIN, inputs, labels))
+        total = _Sum()
+        for block in _each_row(batches):
+            number = block["shard"].as_py()
+            inputs = np.frombuffer(block["inputs"].as_py(), np.float32).reshape(-1, width)
+            labels = np.frombuffer(block["labels"].as_py(), np.int32)
+            outcome = work(Shard(number, block["split_name"].as_py() == TRAIN, inputs, labels))
             total.add(outcome.values)
             if shows:
                 yield row(
-                    first_sample=[number.as_py() * rows_per_shard],
-                    product_id=_one_list(products.values.take(outcome.order)),
+                    first_sample=[number * rows_per_shard],
+                    product_id=_one_list(block["products"].values.take(outcome.order)),
                     label_idx=[labels[outcome.order]],
                     logits=_one_list(to_vectors(outcome.logits.astype(np.float32))),
                 )
@@ -229,6 +235,11 @@ def _runner(
     return run
 
 
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
+    for batch in batches:
+        yield from (dict(zip(batch.column_names, cells)) for cells in zip(*batch.columns))
+
+
 def _one_list(items: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays([0, len(items)], items)
 

@@ -4,8 +4,10 @@ The JVM decodes, and NumPy does the rest in the same task. A tensor is 600 KB, s
 Python worker only where the caller asks for it; backbones reduce it on the spot.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import batched, compress
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,21 +18,29 @@ from trinket.functions.common import evaluate_once
 from trinket.functions.decode import decode_photo
 from trinket.functions.vectors import elements, to_struct, to_vectors
 from trinket.models.backbones import PROBES, Backbone, Network, tensor_summary, whole_tensor
-from trinket.models.preprocessing import Photo, Preprocessing, TensorMaker
+from trinket.models.preprocessing import Photos, Preprocessing, TensorMaker
 
 CHANNEL_MEANS = ("mean_r", "mean_g", "mean_b")
 GEOMETRY = ("resized_width", "resized_height", "crop_left", "crop_top")
 
 _RESULT_BATCH_VALUES = 1 << 22
+# Small photos are worked on together, up to this many values of their pixels or their tensors.
+_STACKED_VALUES = 1 << 18
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Give every core some of an input that is too small for that; leave a large one alone.
+    """Deal an input out evenly if one task would hold up the others; leave a large one alone.
 
-    For rows read straight from files, before per-photo work.
+    For rows read straight from files, before per-photo work. Spark packs the largest files into the
+    same tasks, so a task can have most of the photos even where there are many tasks.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() > cores else files.repartition(cores, "file_path")
+    if files.rdd.getNumPartitions() > cores:
+        tasks = files.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        fullest, total = tasks.agg(F.max("count"), F.sum("count")).first()
+        if not total or fullest * cores <= total:
+            return files
+    return files.repartition(cores, "file_path")
 
 
 def describe_photos(files: DataFrame) -> DataFrame:
@@ -88,31 +98,49 @@ def _encode(
 ) -> pa.StructArray:
     is_encoded = photos.is_valid().to_numpy(zero_copy_only=False) | fallback
     maker = TensorMaker(backbone.preprocessing, backbone.side)
-    tensors = np.empty((backbone.batch_size, 3, backbone.side, backbone.side), np.float32)
-    geometry, vectors = [], [np.empty((0, backbone.width), np.float32)]
-    for batch in batched(compress(_each_photo(photos), is_encoded), backbone.batch_size):
-        geometry += map(maker.write, batch, tensors)
-        vectors.append(np.array(network(tensors[: len(batch)]), np.float32))
-        if vectors[-1].shape != (len(batch), backbone.width):
-            raise ValueError(
-                f"backbone {backbone.name!r} should give {len(batch)} vectors of width "
-                f"{backbone.width}, but gave the shape {vectors[-1].shape}"
-            )
+    shape = (3, backbone.side, backbone.side)
+    batches_at_once = max(_STACKED_VALUES // (backbone.batch_size * math.prod(shape)), 1)
+    geometry, vectors = [np.empty((0, 4), np.int32)], [np.empty((0, backbone.width), np.float32)]
+    for rows in batched(np.flatnonzero(is_encoded).tolist(), batches_at_once * backbone.batch_size):
+        tensors = np.empty((len(rows), *shape), np.float32)
+        geometry.append(np.empty((len(rows), 4), np.int32))
+        for places, stack in _stacks(photos, np.array(rows)):
+            tensors[places], geometry[-1][places] = maker.make(stack)
+        for start in range(0, len(rows), backbone.batch_size):
+            vectors.append(_run(backbone, network, tensors[start : start + backbone.batch_size]))
     places = pa.array(np.cumsum(is_encoded) - 1, mask=~is_encoded)
     return to_struct(
         is_fallback=photos.is_null(),
-        geometry=to_vectors(np.array(geometry, np.int32)).take(places),
+        geometry=to_vectors(np.concatenate(geometry)).take(places),
         features=to_vectors(np.concatenate(vectors)).take(places),
     )
 
 
-def _each_photo(photos: pa.StructArray) -> Iterator[Photo]:
-    """Decoded photos, with a black one in place of each null."""
+def _run(backbone: Backbone, network: Network, tensors: np.ndarray) -> np.ndarray:
+    vectors = np.array(network(tensors), np.float32)
+    if vectors.shape != (len(tensors), backbone.width):
+        raise ValueError(
+            f"backbone {backbone.name!r} should give {len(tensors)} vectors of width "
+            f"{backbone.width}, but gave the shape {vectors.shape}"
+        )
+    return vectors
+
+
+def _stacks(photos: pa.StructArray, rows: np.ndarray) -> Iterator[tuple[list[int], Photos]]:
+    """Some decoded photos by size, with their places in ``rows``. A black one stands for nulls."""
     widths, heights, *_, boxes, contents = photos.flatten()
-    sizes = zip(widths.to_pylist(), heights.to_pylist(), boxes.to_pylist())
-    for (width, height, box), rgb in zip(sizes, contents):
-        if width is None:
-            yield Photo(2, 2, 1, np.zeros((2, 2, 3), np.uint8))
-        else:
-            pixels = np.frombuffer(rgb.as_buffer(), np.uint8).reshape(-1, -(-width // box), 3)
-            yield Photo(width, height, box, pixels)
+    sizes = (part.take(rows).fill_null(0).to_numpy().tolist() for part in (widths, heights, boxes))
+    places_of_size = defaultdict(list)
+    for place, size in enumerate(zip(*sizes)):
+        places_of_size[size].append(place)
+
+    for (width, height, box), places in places_of_size.items():
+        if not width:
+            yield places, Photos(2, 2, 1, np.zeros((1, 2, 2, 3), np.uint8))
+            continue
+        for some in map(list, batched(places, max(_STACKED_VALUES // (3 * width * height), 1))):
+            buffers = [contents[row].as_buffer() for row in rows[some].tolist()]
+            # A large photo comes alone, and is not copied.
+            rgb = b"".join(buffers) if len(some) > 1 else buffers[0]
+            pixels = np.frombuffer(rgb, np.uint8).reshape(len(some), -1, -(-width // box), 3)
+            yield some, Photos(width, height, box, pixels)

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from trinket.functions import paths
 from trinket.functions.common import sum_if
 from trinket.functions.text import has_value
-from trinket.scaling.joins import SmallTable, lookup
+from trinket.scaling.joins import SmallTable, lookup, shuffle_partitions
 from trinket.sources.datasets import LAYOUT_FOLDERS
 from trinket.vocabulary import TRAIN, VAL
 
+WRITTEN_BYTES_PER_TASK = 128 << 20
+
 
 def list_photos(files: DataFrame) -> DataFrame:
     """The photos at any depth, each with its ``folder`` and the ``product_id`` in its name."""
@@ -84,11 +86,13 @@ def place_photos(wanted: DataFrame, files: DataFrame, gather: bool = False) -> D
     """The file table that results from copying raw ``files`` to the ``wanted`` destinations.
 
     Photos are shuffled at most once. If the join needs no shuffle, ``gather`` spends it on bringing
-    each folder's photos together, which makes fewer and fuller files.
+    each folder's photos together, which makes fewer and fuller files. Otherwise each of the join's
+    tasks adds a file to every folder, and ``gather`` keeps those tasks few.
     """
-    table = SmallTable(wanted)
+    table, sources = SmallTable(wanted), _sources(files)
+    tasks = _writing_tasks(sources) if gather and not table.fits else None
     folder = paths.storable_name("category_dir", "folder").alias("folder")
-    copies = table.match(_sources(files), "source_path").select(
+    copies = table.match(sources, "source_path", tasks).select(
         "file_path", "modified_at", "size_bytes", "file_bytes", "category_dir", "split_name", folder
     )
     return copies.hint("rebalance", *LAYOUT_FOLDERS) if gather and table.fits else copies
@@ -187,6 +191,13 @@ def plan_sync(split_rows: DataFrame, files: DataFrame, stored: DataFrame) -> Dat
     )
 
 
+def _writing_tasks(photos: DataFrame) -> int:
+    """One task per core, or more if the photos' bytes need them, up to the shuffle partitions."""
+    total_bytes = photos.agg(F.sum("size_bytes")).first()[0] or 0
+    cores = photos.sparkSession.sparkContext.defaultParallelism
+    return min(max(cores, 1 + total_bytes // WRITTEN_BYTES_PER_TASK), shuffle_partitions(photos))
+
+
 def _sources(files: DataFrame) -> DataFrame:
     in_raw_folder = F.col("file_path").startswith(f"{paths.RAW_FOLDER}/")
     photos = files.where(in_raw_folder & paths.is_photo())

@@ -69,16 +69,19 @@ class SmallTable:
             return _left_join(rows, self.as_build_side(), list(keys))
         return lookup(rows, self.rows, keys)
 
-    def match(self, rows: DataFrame, key: str) -> DataFrame:
+    def match(self, rows: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
         """An inner join for wide ``rows``, one per key: never sorted, nor moved if this fits.
 
         Otherwise those that may match move once, to as many tasks as keep each hash table small.
+        Where that allows, the shuffled partitions share as few as ``tasks`` tasks.
         """
         if self.fits:
             return rows.join(self.as_build_side(), key)
-        tasks = max(shuffle_partitions(rows), 1 + self._bytes // HASHED_BYTES_PER_TASK)
-        hashed = self.rows.repartition(tasks, key).hint("shuffle_hash")
-        return sift(rows, self.rows, key).repartition(tasks, key).join(hashed, key)
+        fewest = 1 + self._bytes // HASHED_BYTES_PER_TASK
+        parts = max(shuffle_partitions(rows), fewest)
+        hashed = self.rows.repartition(parts, key).hint("shuffle_hash")
+        matched = sift(rows, self.rows, key).repartition(parts, key).join(hashed, key)
+        return matched.coalesce(max(tasks, fewest)) if tasks else matched
 
 
 def sift(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:

@@ -93,7 +93,8 @@ class ProcessedDataset:
         return read_statistics(self._statistics)
 
     def write_metadata(self, split_rows: DataFrame, header: Sequence[str]) -> None:
-        write_rows(split_rows, self._metadata, ["split_name"])
+        # Files of even size give even tasks to every later pass over the metadata.
+        write_rows(split_rows.hint("rebalance"), self._metadata, ["split_name"])
         if not self._header.exists():
             self._header.write_bytes(json.dumps(header).encode())
 
