Let short passes share state in stream_hourly_metrics

Symptom: stream_hourly_metrics took 2,799 CPU seconds a GB, four fifths of them in Python, mostly to drop repeated rows.
Evidence: The stateful pandas stage held 94 of 114 task seconds. Spark builds and joins pandas frames for each state key, and every pass had a key of its own, however few its rows.
Fix: The passes of a run share one key for their first 1,024 images; only longer passes get more. The state is still one bit per image, but its layout differs, so an existing stream must start again in a new output folder.
Effect: at 1 GB of input CPU 1611 -> 790 s, shuffle 0.37 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4969 -> 2672 s, shuffle 2.22 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.12 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 1 GB of input CPU 1111 -> 729 s, shuffle 0.37 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -24,7 +24,7 @@ from trinket.scaling.ordering import (
     sum_before,
     top_per_group,
 )
-from trinket.vocabulary import BATCH_SIZE, VAL
+from trinket.vocabulary import BATCH_SIZE, TRAIN, VAL
 
 PASS = ("run_id", "epoch", "split_name")
 OUTPUT_KEY = (*PASS, "sample_no")
@@ -33,7 +33,10 @@ CONFIDENCE_BANDS = 10
 WORST_MISTAKES = 10
 LOSS_PERCENTILES = (50, 90, 99)
 # A stream remembers which images of a pass it has seen in bitmaps of up to this many bits.
-BITMAP_BITS = 1 << 14
+BITMAP_BITS = 1 << 10
+# A state key has the bitmaps of this many images of a pass, or the first ones of this many epochs.
+IMAGES_PER_KEY = 1 << 14
+EPOCHS_PER_KEY = 32
 
 # Quantile estimates are off by at most one part in this many of the ranks.
 _QUANTILE_ACCURACY = 2000
@@ -76,12 +79,11 @@ def drop_repeats(log: DataFrame) -> DataFrame:
         return log.dropDuplicates(list(OUTPUT_KEY))
     # On a stream Spark shuffles every repeat to its key's task, so they are thinned out first.
     thinned = log.mapInArrow(_distinct_in_each_batch, log.schema)
-    bit = F.zeroifnull(F.pmod("sample_no", BITMAP_BITS))
-    placed = thinned.withColumns({"_bitmap": F.col("sample_no") - bit, "_bit": bit})
-    unseen = placed.groupBy(*PASS, "_bitmap").applyInPandasWithState(
-        _unseen_rows, placed.schema, "seen binary", "append", GroupStateTimeout.NoTimeout
+    placed = _to_state_keys(thinned)
+    unseen = placed.groupBy(*OUTPUT_KEY).applyInPandasWithState(
+        _unseen_rows, placed.schema, "seen map<int, binary>", "append", GroupStateTimeout.NoTimeout
     )
-    return unseen.drop("_bitmap", "_bit")
+    return _from_state_keys(unseen)
 
 
 def is_scorable() -> Column:
@@ -205,18 +207,52 @@ def _distinct_in_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield batch.take(firsts["place_min"].to_numpy())
 
 
+def _to_state_keys(log: DataFrame) -> DataFrame:
+    """Round each image's key down to that of its state, in which it has the place ``_bit``.
+
+    A state key costs milliseconds in pandas however few rows it has. So the passes of a run share
+    one for their first bitmaps, and only a longer pass gets keys of its own.
+    """
+    shares = F.col("sample_no").between(0, BITMAP_BITS - 1)
+    epoch = F.zeroifnull(F.when(shares, F.pmod("epoch", EPOCHS_PER_KEY)))
+    is_val = (shares & (F.col("split_name") == VAL)).eqNullSafe(True)
+    sample = F.zeroifnull(F.pmod("sample_no", IMAGES_PER_KEY))
+    return log.withColumns(
+        {
+            "epoch": F.col("epoch") - epoch,
+            "split_name": F.when(is_val, TRAIN).otherwise(F.col("split_name")),
+            "sample_no": F.col("sample_no") - sample,
+            "_bit": (2 * epoch + is_val.cast("int")) * IMAGES_PER_KEY + sample,
+        }
+    )
+
+
+def _from_state_keys(placed: DataFrame) -> DataFrame:
+    """The inverse of ``_to_state_keys``."""
+    is_val = quotient("_bit", IMAGES_PER_KEY) % 2 == 1
+    return placed.withColumns(
+        {
+            "epoch": F.col("epoch") + quotient("_bit", 2 * IMAGES_PER_KEY).cast("int"),
+            "split_name": F.when(is_val, VAL).otherwise(F.col("split_name")),
+            "sample_no": F.col("sample_no") + F.col("_bit") % IMAGES_PER_KEY,
+        }
+    ).drop("_bit")
+
+
 def _unseen_rows(
     _: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    seen = np.zeros(BITMAP_BITS, bool)
+    seen = np.zeros(2 * EPOCHS_PER_KEY * IMAGES_PER_KEY, bool)
+    bitmaps = seen.reshape(-1, BITMAP_BITS)
     if state.exists:
-        stored = np.unpackbits(np.frombuffer(state.get[0], np.uint8))
-        seen[: len(stored)] = stored
+        for at, stored in state.get[0].items():
+            bitmaps[at] = np.unpackbits(np.frombuffer(stored, np.uint8), count=BITMAP_BITS)
     for frame in frames:
         bits, firsts = np.unique(frame["_bit"].to_numpy(), return_index=True)
         yield frame.take(firsts[~seen[bits]])
         seen[bits] = True
-    state.update((np.packbits(seen).tobytes().rstrip(b"\0"),))
+    used = np.flatnonzero(bitmaps.any(axis=1)).tolist()
+    state.update(({at: np.packbits(bitmaps[at]).tobytes().rstrip(b"\0") for at in used},))
 
 
 def _scorable(log: DataFrame) -> DataFrame:
