@@ -118,6 +118,46 @@ def count_copies(split_rows: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def count_placed(split_rows: DataFrame, copies: DataFrame) -> DataFrame:
+    """Per folder of the split, the files and bytes from ``place_photos`` and the files awaited.
+
+    One shuffle of file names both collapses repeated rows and brings them to their copies.
+    """
+    folder, is_copy = ("split_name", "category_dir"), F.col("is_copy")
+    wanted = split_rows.select(
+        "split_name",
+        paths.category_dir().alias("category_dir"),
+        F.concat("product_id", F.lit(paths.PHOTO_ENDING)).alias("name"),
+        F.lit(False).alias("is_copy"),
+    )
+    # Split names and ids may hold slashes, so any inner piece of a path can be its category.
+    pieces, at = F.array_size(F.split("file_path", "/")), F.col("at")
+    stored = copies.withColumn("at", F.explode(F.sequence(F.lit(2), pieces - 1))).select(
+        F.call_function("substring_index", "file_path", F.lit("/"), at - 1).alias("split_name"),
+        F.split_part("file_path", F.lit("/"), at).alias("category_dir"),
+        F.call_function("substring_index", "file_path", F.lit("/"), at - pieces).alias("name"),
+        F.lit(True).alias("is_copy"),
+        "size_bytes",
+    )
+    return (
+        wanted.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*folder, "name")
+        .agg(
+            F.bool_or(~is_copy).alias("is_wanted"),
+            F.greatest(F.count_if(is_copy), F.lit(1)).alias("due_files"),
+            F.count("size_bytes").alias("n_files"),
+            F.sum("size_bytes").alias("total_bytes"),
+        )
+        .where("is_wanted")
+        .groupBy(*folder)
+        .agg(
+            F.sum("n_files").alias("stored_files"),
+            F.zeroifnull(F.sum("total_bytes")).alias("stored_bytes"),
+            F.sum(F.col("due_files") - F.col("n_files")).alias("awaited_files"),
+        )
+    )
+
+
 def resolve_photos(split_rows: DataFrame, files: DataFrame) -> DataFrame:
     """Add the ``file_path`` that serves each row, and in how many split folders it has ``hits``.
 

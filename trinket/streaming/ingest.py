@@ -62,10 +62,10 @@ class PhotoLayout:
     def __init__(self, output: Location, split_rows: DataFrame):
         self._output = output
         self._table = output / "images"
-        self._wanted = layout.destinations(split_rows)
+        self._split_rows = split_rows
 
     def start(self, image_files: DataFrame, every: str | None = None) -> StreamingQuery:
-        placed = layout.place_photos(self._wanted, image_files)
+        placed = layout.place_photos(layout.destinations(self._split_rows), image_files)
         writer = placed.writeStream.format("parquet").partitionBy(*LAYOUT_FOLDERS)
         return start(writer.option("path", self._table.path), self._output, every)
 
@@ -74,13 +74,4 @@ class PhotoLayout:
 
     def summary(self) -> DataFrame:
         """Per split and category: the files and bytes stored, and the files still awaited."""
-        stored = self.read().select("file_path", "size_bytes")
-        return (
-            self._wanted.join(stored, "file_path", "left")
-            .groupBy("split_name", "category_dir")
-            .agg(
-                F.count("size_bytes").alias("stored_files"),
-                F.zeroifnull(F.sum("size_bytes")).alias("stored_bytes"),
-                F.count_if(F.col("size_bytes").isNull()).alias("awaited_files"),
-            )
-        )
+        return layout.count_placed(self._split_rows, self.read())
