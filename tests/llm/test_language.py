@@ -2,6 +2,7 @@
 
 import math
 import random
+import uuid
 from collections import Counter
 
 import numpy as np
@@ -49,6 +50,21 @@ def textbook_cross_entropy(examples, text, order):
     return -sum(math.log2(probability(gram)) for gram in grams(text)) / len(text)
 
 
+def rows_shuffled(spark, action):
+    """Run the action, and add up the shuffle records that its stages wrote."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(inner.statusStore().lastStageAttempt(at).shuffleWriteRecords() for at in stages)
+
+
 @pytest.fixture(scope="module")
 def identifier(spark):
     labels = ("aa", "bb", "cc", None)
@@ -81,6 +97,22 @@ def test_cross_entropies_equal_the_textbook_formula(spark, like_a_cluster):
     assert lengths.tolist() == [8, 1, 5, 0]
 
 
+@pytest.mark.parametrize("order", [1, 2, 5])
+def test_repeated_counts_add_up_at_any_order(spark, order):
+    texts = ["kari mo", "жи\U00020000e\u0301 жи", "k", ""]
+    counts = count_grams(documents(spark, texts, langs=("aa",)).select("lang", "text"), order)
+    models = estimate_models(counts.union(counts), order, 10**6)
+    found, _ = models.cross_entropies(pa.array(texts[:3]))
+    expected = [textbook_cross_entropy(texts * 2, text, order) for text in texts[:3]]
+    assert found[:, 0] == pytest.approx(expected, rel=1e-5)
+
+
+def test_estimating_shuffles_each_gram_only_a_few_times(spark):
+    text = "".join(random.Random(0).choices("abcdef", k=50_000))
+    counts = count_grams(documents(spark, [text]).select("lang", "text"), 5).localCheckpoint()
+    assert 0 < rows_shuffled(spark, lambda: estimate_models(counts, 5, 10**6)) < 3 * counts.count()
+
+
 def test_a_hundred_skewed_labels_keep_every_gram(spark):
     draws = random.Random(0)
     hot = "".join(draws.choices("abcdefghijklmnopqrstuvwxyz", k=3000))

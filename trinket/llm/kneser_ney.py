Estimate character models one length at a time in language_predictions

Symptom: language_predictions wrote and read 482 MB of shuffle for 0.51 GB of text, and 208 MB for 0.10 GB.
Evidence: About 300 MB came from estimating the two sets of models. Every count was exploded to all five lengths and grouped twice, and three windows over the same context each shuffled the result again.
Fix: Each length is counted from the distinct n-grams of the next longer one, and the three context sums share one window. Every n-gram is kept and nothing more is broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 557 -> 615 s, shuffle 0.27 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 72 -> 42 MB; at 6 GB of input CPU 2991 -> 2935 s, shuffle 0.65 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 18.17 -> 18.17 GB, longest task 40 -> 39 s, peak JVM execution memory of a task 84 -> 50 MB; with hot keys, at 0.6 GB of input CPU 412 -> 390 s, shuffle 0.41 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.58 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 78 -> 50 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 import sys
 import unicodedata
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -189,23 +190,8 @@ def estimate_models(
 
     They come as arrays if they hold at most ``max_values`` numbers in all, and as a table if not.
     """
-    length = F.col("length")
-    by_length = counts.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order))))
-    extended = by_length.groupBy("lang", "length", F.right("gram", length + 1).alias("longer")).agg(
-        F.sum("count").alias("frequency")
-    )
-    context = Window.partitionBy("lang", F.left("gram", length - 1))
-    count = F.when(length == order, F.col("frequency")).otherwise(F.col("continued"))
-    grams = materialize(
-        extended.groupBy("lang", "length", F.right("longer", length).alias("gram"))
-        .agg(F.sum("frequency").alias("frequency"), F.count("*").alias("continued"))
-        .withColumn("count", count)
-        .withColumn("total", F.sum("count").over(context))
-        .withColumn("followers", F.count("*").over(context))
-        .withColumn("is_first", F.col("gram") == F.min("gram").over(context))
-        .drop("frequency", "continued"),
-        "grams",
-    )
+    counts = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+    grams = reduce(DataFrame.unionByName, _grams_by_length(counts, order))
     rare = (F.count_if(F.col("count") == times) for times in (1, 2))
     size = (F.count("*") + F.count_if("is_first")).alias("size")
     census = grams.groupBy("lang", "length").agg(*rare, size).collect()
@@ -227,6 +213,30 @@ def estimate_models(
     return CharacterModels.of(order, languages, entries.toArrow())
 
 
+def _grams_by_length(counts: DataFrame, order: int) -> Iterator[DataFrame]:
+    """A table for each length, longest first: every n-gram's count and the sums of its context.
+
+    Each is counted from the distinct n-grams of the one before, so the shuffles soon get small.
+    """
+    peers = Window.partitionBy("lang", "context")
+    sums = {
+        "total": F.sum("count").over(peers),
+        "followers": F.count("*").over(peers),
+        "is_first": F.col("follower") == F.min("follower").over(peers),
+    }
+    gram = F.concat("context", "follower").alias("gram")
+    for length in range(order, 0, -1):
+        parted = counts.select(
+            "lang",
+            F.substring("gram", 1, length - 1).alias("context"),
+            F.substring("gram", length, 1).alias("follower"),
+            "count",
+        )
+        grams = materialize(parted.withColumns(sums).select("lang", gram, "count", *sums), "grams")
+        yield grams.withColumn("length", F.lit(length))
+        counts = grams.groupBy("lang", F.substring("gram", 2, length - 1).alias("gram")).count()
+
+
 def _distinct_rows(grams: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams among those at these places, and for each place the row of its own."""
     encoded = pa.array(batches.fold(list(grams.T))[places]).dictionary_encode()
