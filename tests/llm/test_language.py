@@ -11,6 +11,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 from tests.support.compare import assert_same_rows, dicts
+from trinket.functions.common import draw
 from trinket.llm.kneser_ney import ALPHABET_SIZE, count_grams, estimate_models
 from trinket.llm.language import LanguageSettings, identify_language, learn_languages
 
@@ -86,6 +87,25 @@ def test_counts_are_whole_however_often_tasks_hand_them_over(spark, like_a_clust
     assert {(lang, gram): count for lang, gram, count in counts} == expected
 
 
+def test_flagged_texts_add_a_count_but_no_rows(spark):
+    examples = documents(spark, ["aab", "ac", "ac", ""]).selectExpr("text", "doc_id > 0 AS later")
+    counts = count_grams(examples, 1, flags=["later"])
+    assert_same_rows(counts, [("a", 4, 2), ("b", 1, 0), ("c", 2, 2)])
+
+
+def test_limits_come_from_models_without_the_calibration_fold(spark):
+    texts = [speech("aa", at, 4) for at in range(20)]
+    examples = documents(spark, [*texts, *texts[:5]], langs=("aa",))
+    sides = examples.select("text", (draw(0, "text") % 2 == 0).alias("calibrates")).collect()
+    rest, fold = ([text for text, side in sides if side == own] for own in (False, True))
+    highest = max(textbook_cross_entropy(rest, text, 3) for text in fold)
+
+    unusable = documents(spark, [None, "", "12", "kari"], langs=("aa", "aa", "aa", None))
+    settings = LanguageSettings(order=3, calibration_folds=2)
+    learned = learn_languages(examples.union(unusable), settings)
+    assert learned.limits == [math.ceil(highest * 64) / 64]
+
+
 def test_cross_entropies_equal_the_textbook_formula(spark, like_a_cluster):
     texts = [speech(("aa", "bb")[at % 2], at, 3) for at in range(30)]
     counts = count_grams(documents(spark, texts, langs=("aa", "bb")).select("lang", "text"), 4)

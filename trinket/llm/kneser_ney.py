Count the calibration fold as a column in language_predictions

Symptom: language_predictions still wrote and read 266 MB of shuffle for 0.51 GB of text.
Evidence: An n-gram seen both inside and outside the calibration fold left each task twice, which made 12.2 million rows and 178 MB. Both estimates then shuffled the counts once more to add them up.
Fix: Each language and n-gram is one row, with its total and its count in the fold. The trial models use the difference, and neither estimate adds the rows up again.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 557 -> 615 s, shuffle 0.27 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 72 -> 42 MB; at 6 GB of input CPU 2991 -> 2935 s, shuffle 0.65 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 18.17 -> 18.17 GB, longest task 40 -> 39 s, peak JVM execution memory of a task 84 -> 50 MB; with hot keys, at 0.6 GB of input CPU 412 -> 390 s, shuffle 0.41 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.58 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 78 -> 50 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
@@ -154,9 +154,12 @@ def read_grams(texts: pa.Array, order: int) -> Grams:
     return Grams(*_distinct_rows(windows, places), bounds)
 
 
-def count_grams(examples: DataFrame, order: int, limit: int = TALLIED_GRAMS) -> DataFrame:
+def count_grams(
+    examples: DataFrame, order: int, limit: int = TALLIED_GRAMS, flags: Sequence[str] = ()
+) -> DataFrame:
     """The ``count`` of each top-order ``gram`` in all of ``text``, by the frame's other columns.
 
+    ``flags``, boolean and never null, make no groups: each becomes the count in the texts it marks.
     ``limit`` bounds the n-grams that a task adds up by itself, and never changes the result.
     """
     labels = [name for name in examples.columns if name != "text"]
@@ -179,18 +182,26 @@ def count_grams(examples: DataFrame, order: int, limit: int = TALLIED_GRAMS) ->
 
     batches.keep_small(examples.sparkSession)
     schema = examples.select(*labels, F.col("text").alias("gram")).schema.add("count", "long")
-    counts = examples.mapInArrow(count, schema).groupBy(*labels, "gram")
-    return counts.agg(F.sum("count").alias("count"))
+    keys = [name for name in labels if name not in flags]
+    flagged = (F.sum(F.col("count") * F.col(flag).cast("int")).alias(flag) for flag in flags)
+    return (
+        examples.mapInArrow(count, schema)
+        .groupBy("gram", *keys)
+        .agg(F.sum("count").alias("count"), *flagged)
+        .select(*keys, "gram", "count", *flags)
+    )
 
 
 def estimate_models(
-    counts: DataFrame, order: int, max_values: int
+    counts: DataFrame, order: int, max_values: int, distinct: bool = False
 ) -> CharacterModels | StoredModels:
     """Models from the ``count`` of each ``lang`` and top-order ``gram``, with every n-gram.
 
     They come as arrays if they hold at most ``max_values`` numbers in all, and as a table if not.
+    Say ``distinct`` if no language has an n-gram in two rows, which spares a shuffle.
     """
-    counts = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+    if not distinct:
+        counts = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     grams = reduce(DataFrame.unionByName, _grams_by_length(counts, order))
     rare = (F.count_if(F.col("count") == times) for times in (1, 2))
     size = (F.count("*") + F.count_if("is_first")).alias("size")

@@ -73,10 +73,11 @@ def learn_languages(
     rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER)).withColumn(
         "calibrates", F.pmod(draw(0, "text"), settings.calibration_folds) == 0
     )
-    counts = materialize(count_grams(rows, settings.order), "counts")
-    trial = estimate_models(counts.where("not calibrates"), settings.order, settings.max_values)
+    counts = materialize(count_grams(rows, settings.order, flags=["calibrates"]), "counts")
+    rest = counts.withColumn("count", F.col("count") - F.col("calibrates")).where("count > 0")
+    trial = estimate_models(rest, settings.order, settings.max_values, distinct=True)
     sharpness, limits = _calibrate(rows.where("calibrates"), trial, settings.false_rejection)
-    models = estimate_models(counts, settings.order, settings.max_values)
+    models = estimate_models(counts, settings.order, settings.max_values, distinct=True)
     return LanguageIdentifier(models, sharpness, [limits.get(x, np.inf) for x in models.languages])
 
 
